@@ -1,0 +1,139 @@
+"""Finding calls whose two breakpoints lie close together.
+
+A call is a point (pos, end_pos) in a plane. Both operators summarise the points of each grid cell
+first and compare only neighbouring cells, so a locus with very many calls never yields all pairs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from svframes.functions.calls import MANTA, SMOOVE, sv_size
+from svframes.functions.text import floor_div, holds
+from svframes.operators.components import connected_components
+from svframes.operators.intervals import each_bin
+from svframes.workspace import materialize
+
+MAX_DISTANCE = 1000
+MIN_SIZE = 30
+
+
+def distance(first: Column, second: Column) -> Column:
+    """The larger of the two breakpoint distances between (pos, end_pos) structs."""
+    return F.greatest(F.abs(first.pos - second.pos), F.abs(first.end_pos - second.end_pos))
+
+
+def cluster_calls(
+    calls: DataFrame, within: Sequence[str], max_distance: int = MAX_DISTANCE, min_size: int = MIN_SIZE
+) -> DataFrame:
+    """Add ``cluster_id`` to the distinct calls: the lowest call_id that a chain of links reaches.
+
+    Calls of known size below ``min_size`` go. Two calls that agree on ``within`` are linked if both
+    breakpoints differ by at most the larger known size of the two, capped at ``max_distance``; the
+    cap itself applies if neither size is known. end_pos must be filled.
+    """
+    size = sv_size()
+    reach = F.when(size.isNotNull(), F.least(size, F.lit(max_distance)))
+    sized = calls.where(~holds(size < min_size)).withColumn("_reach", reach)
+
+    # A cell is no wider than its calls' reach, so all of them are linked without being compared.
+    side = F.pow(2, F.length(F.bin(F.coalesce("_reach", F.lit(max_distance)))) - 1).cast("bigint")
+    corner = {f"_cell_{axis}": F.col(axis) - F.pmod(axis, "_side") for axis in ("pos", "end_pos")}
+    placed = sized.withColumns({"_side": side, "_sized": F.col("_reach").isNotNull()}).withColumns(corner)
+    cell_keys = [*within, "_sized", "_side", *corner]
+
+    point = F.struct("pos", "end_pos", F.coalesce("_reach", F.lit(max_distance)).alias("reach"))
+    cells = materialize(placed.groupBy(*cell_keys).agg(F.min("call_id").alias("node"), F.collect_set(point).alias("points")))
+    components = connected_components(_linked_cells(cells, within, max_distance))
+    labels = cells.join(components, "node", "left").select(
+        *(F.col(key).alias(f"_of{key}") for key in cell_keys), F.coalesce("component", "node").alias("cluster_id")
+    )
+    same_cell = [F.col(key).eqNullSafe(F.col(f"_of{key}")) for key in cell_keys]
+    return placed.distinct().join(labels, same_cell).select(*calls.columns, "cluster_id")
+
+
+def _linked_cells(cells: DataFrame, within: Sequence[str], max_distance: int) -> DataFrame:
+    """(src, dst) for cells where a point of src has a point of dst within its own reach."""
+    bits = max_distance.bit_length() + 1
+    reach = F.array_max("points.reach")
+    seekers = cells.select(
+        *within,
+        "points",
+        "_sized",
+        F.col("node").alias("src"),
+        _box("points", reach).alias("reached"),
+    )
+    for axis in ("pos", "end_pos"):
+        seekers = seekers.withColumn(f"{axis}_bin", each_bin(F.col(f"reached.low_{axis}"), F.col(f"reached.high_{axis}"), bits))
+    targets = cells.select(
+        *(F.col(key).alias(f"target_{key}") for key in [*within, "points", "_sized"]),
+        *(F.shiftright(f"_cell_{axis}", bits).alias(f"target_{axis}_bin") for axis in ("pos", "end_pos")),
+        F.col("node").alias("dst"),
+        _box("points", F.lit(0)).alias("box"),
+    )
+    same_bin = [F.col(key).eqNullSafe(F.col(f"target_{key}")) for key in [*within, "pos_bin", "end_pos_bin"]]
+    reached, box = F.col("reached"), F.col("box")
+    boxes_meet = [
+        (reached[f"low_{axis}"] <= box[f"high_{axis}"]) & (box[f"low_{axis}"] <= reached[f"high_{axis}"])
+        for axis in ("pos", "end_pos")
+    ]
+
+    def finds_target(point: Column) -> Column:
+        near_box = _inside(point, box, point.reach)
+        return near_box & F.exists("target_points", lambda target: distance(point, target) <= point.reach)
+
+    # A call of unknown size reaches only others of unknown size; a sized call reaches both kinds.
+    may_link = (F.col("src") != F.col("dst")) & (F.col("_sized") | ~F.col("target__sized"))
+    return seekers.join(targets, [*same_bin, may_link, *boxes_meet, F.exists("points", finds_target)]).select("src", "dst")
+
+
+def _box(points: str, margin: Column) -> Column:
+    """The bounding box of a list of points, widened by a margin."""
+    return F.struct(
+        *((F.array_min(f"{points}.{axis}") - margin).alias(f"low_{axis}") for axis in ("pos", "end_pos")),
+        *((F.array_max(f"{points}.{axis}") + margin).alias(f"high_{axis}") for axis in ("pos", "end_pos")),
+    )
+
+
+def _inside(point: Column, box: Column, margin: Column) -> Column:
+    along_pos = point.pos.between(box.low_pos - margin, box.high_pos + margin)
+    return along_pos & point.end_pos.between(box.low_end_pos - margin, box.high_end_pos + margin)
+
+
+def confirm_calls(calls: DataFrame, evidence: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Add whether the other discovery caller saw each call too: ``confirmed`` and ``same_type``.
+
+    A partner is a row of ``evidence`` from the other caller with the same sample and chrom and both
+    breakpoints within ``max_distance``. end_pos must be filled on both sides.
+    """
+    # Among partners with one pos and ends in one band, the lowest and highest end together reach
+    # everything that the others do. That bounds a cell's list by its width, not by its calls.
+    side = 2 * max_distance + 1
+    outline = evidence.groupBy("sample_name", "chrom", "call_set", "svtype", "pos", floor_div("end_pos", side)).agg(
+        (F.min("end_pos") - max_distance).alias("lowest"), (F.max("end_pos") + max_distance).alias("highest")
+    )
+
+    def cells(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(floor_div(low, side), floor_div(high, side)))
+
+    cell_keys = ["sample_name", "chrom", "call_set", "_pos_cell", "_end_cell"]
+    nearby = (
+        outline.withColumn("_pos_cell", cells(F.col("pos") - max_distance, F.col("pos") + max_distance))
+        .withColumn("_end_cell", cells(F.col("lowest"), F.col("highest")))
+        .groupBy(*cell_keys)
+        .agg(F.collect_list(F.struct("pos", "lowest", "highest", "svtype")).alias("_partners"))
+        .withColumn("call_set", F.when(F.col("call_set") == MANTA, SMOOVE).when(F.col("call_set") == SMOOVE, MANTA))
+    )
+
+    def is_close(partner: Column) -> Column:
+        return (F.abs(partner.pos - F.col("pos")) <= max_distance) & F.col("end_pos").between(partner.lowest, partner.highest)
+
+    placed = calls.withColumns({"_pos_cell": floor_div("pos", side), "_end_cell": floor_div("end_pos", side)})
+    return placed.join(nearby, cell_keys, "left").select(
+        *calls.columns,
+        holds(F.exists("_partners", is_close)).alias("confirmed"),
+        holds(F.exists("_partners", lambda partner: (partner.svtype == F.col("svtype")) & is_close(partner))).alias("same_type"),
+    )
