@@ -1,50 +1,81 @@
-"""Comparing a job's result with its SQL statement."""
+"""Comparing a job's result with its SQL statement, and reading the files that jobs write."""
 
 from __future__ import annotations
 
-import math
+import gzip
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from svframes.schemas import TABLES
 
 
-def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB session with a view for each input table in the folder."""
-    session = duckdb.connect()
-    session.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            session.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return session
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB session with a view for each table in the folder."""
+    with duckdb.connect() as session:
+        session.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            path = Path(data_dir) / f"{name}.parquet"
+            if path.exists():
+                session.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return session.sql(sql).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.field(place).type))
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in exact_first])
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _same(first, second) -> bool:
-    if isinstance(first, float) and isinstance(second, float):
-        return math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(first) and math.isnan(second))
-    return first == second
+def _differing_rows(found: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    if found.equals(expected):
+        return np.empty(0, dtype=int)
+    if pa.types.is_floating(found.type):
+        close = np.isclose(found.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        return np.flatnonzero(~close | (found.is_null().to_numpy() != expected.is_null().to_numpy()))
+    return np.flatnonzero([one != other for one, other in zip(found.to_pylist(), expected.to_pylist())])
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order."""
     found = result.toArrow()
-    assert found.column_names == expected.column_names
-    assert found.schema.types == expected.schema.types
-    for row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert row == expected_row or all(map(_same, row, expected_row)), f"{row} is not {expected_row}"
+    assert found.column_names == expected.column_names, f"columns are {found.column_names}"
+    assert found.schema.types == expected.schema.types, f"types are {found.schema.types}, not {expected.schema.types}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
+    found, expected = _sorted(found), _sorted(expected)
+    for name in found.column_names:
+        row = _differing_rows(found[name], expected[name])[:1]
+        assert not len(row), f"{name}: {found.take(row).to_pylist()} is not {expected.take(row).to_pylist()}"
+
+
+def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(result, expected.toArrow())
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    with open_tables(data_dir) as session:
-        assert_same_table(result, session.sql(sql).to_arrow_table())
+    assert_same_table(result, run_sql(data_dir, sql))
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples with nulls first."""
+    rows = map(tuple, result.select(*columns or ["*"]).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def part_files(folder: Path) -> list[Path]:
+    """The data files below an output folder, in name order."""
+    return sorted(folder.rglob("part-*"))
+
+
+def lines_of(part: Path) -> list[str]:
+    content = gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes()
+    return content.decode("utf-8").split("\n")[:-1]
+
+
+def read_delimited_parts(folder: Path, separator: str = "\t") -> tuple[list[str], list[list[str]]]:
+    """The header that opens every part of a delimited output, and the rows of all parts."""
+    parts = [[line.split(separator) for line in lines_of(part)] for part in part_files(folder)]
+    assert parts and all(part[0] == parts[0][0] for part in parts)
+    return parts[0][0], [row for part in parts for row in part[1:]]
