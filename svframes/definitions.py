@@ -29,4 +29,5 @@ def definition(name: str, folders: Sequence[Path] = SQL_FOLDERS) -> str:
         steps[table or statement] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from svframes.functions.text import holds
 
+# Limits in bases: the sizes that count as structural variants, and the distance up to which calls merge.
+MIN_SV_SIZE = 30
 MAX_SV_SIZE = 100_000
+MAX_DISTANCE = 1000
+
+# The call sets: each caller's discoveries, and the second caller's re-genotyping at the cohort's sites.
 MANTA, SMOOVE, RECALL = "manta", "smoove", "recall"
 CALLERS = (MANTA, SMOOVE)
 
+SV_TYPES = ("DEL", "DUP", "INV", "INS", "BND")
+
 
 def call_end() -> Column:
     """The call's end, which for a breakend is its position."""

@@ -21,12 +21,18 @@ _COMPLETE = r"\A[0-9]{1,18}(?:[/|][0-9]{1,18})*+\z"
 
 def _usual(gt: Column, hom_ref, het, hom_alt, no_call) -> Column:
     """Answers for the four genotypes that fill nearly all cells, which spares them the patterns."""
-    return F.when(gt == HOM_REF, hom_ref).when(gt == NO_CALL, no_call).when(gt == HOM_ALT, hom_alt).when(gt == HET, het)
+    homozygous = F.when(gt == HOM_REF, hom_ref).when(gt == HOM_ALT, hom_alt)
+    return homozygous.when(gt == NO_CALL, no_call).when(gt == HET, het)
 
 
-def allele_indexes(gt: Column | str) -> Column:
-    """The genotype's indexes in order, null for each missing piece."""
-    return F.transform(F.split(gt, "[/|]", -1), whole_number)
+def _indexes(gt: Column | str) -> Column:
+    """The genotype's indexes in order, without the missing pieces."""
+    return F.regexp_extract_all(gt, F.lit(_INDEX), 0).cast("array<bigint>")
+
+
+def highest_index(gt: Column | str) -> Column:
+    """The genotype's largest index; null if it has none."""
+    return _usual(column(gt), 0, 1, 1, None).otherwise(F.array_max(_indexes(gt)))
 
 
 def called_alleles(gt: Column | str) -> Column:
@@ -53,14 +59,14 @@ def dosage(gt: Column | str) -> Column:
 def unphased(gt: Column | str) -> Column:
     """A genotype of exactly two indexes as ``low/high``; null for all others."""
     gt = column(gt)
-    ordered = F.array_join(F.sort_array(allele_indexes(gt)).cast("array<string>"), "/")
+    ordered = F.array_join(F.sort_array(_indexes(gt)).cast("array<string>"), "/")
     return _usual(gt, HOM_REF, HET, HOM_ALT, None).when(gt.rlike(_DIPLOID), ordered)
 
 
 def zygosity(gt: Column | str) -> Column:
     """One of hom_ref, het, hom_alt, haploid and missing."""
     gt = column(gt)
-    indexes = allele_indexes(gt)
+    indexes = _indexes(gt)
     highest = F.array_max(indexes)
     diploid = F.when(highest == 0, "hom_ref").when(F.array_min(indexes) == highest, "hom_alt").otherwise("het")
     return (
@@ -86,12 +92,13 @@ def renumbered(gt: Column, new_indexes: Column) -> Column:
     """The genotype with index k replaced by the k-th new index; unknown indexes become ``.``."""
     separators = F.regexp_replace(gt, "[^/|]", "")
 
-    def rewrite(index: Column, place: Column) -> Column:
-        known = F.when(index <= F.size(new_indexes), F.get(new_indexes, (index - 1).try_cast("int")))
-        return F.concat(or_text(F.when(index == 0, 0).otherwise(known), "."), separators.substr(place + 1, F.lit(1)))
+    def rewrite(piece: Column, place: Column) -> Column:
+        index = whole_number(piece)
+        new_index = F.when(index == 0, 0).otherwise(F.get(new_indexes, (index - 1).try_cast("int")))
+        return F.concat(or_text(new_index, "."), separators.substr(place + 1, F.lit(1)))
 
     unchanged = gt.isin(HOM_REF, HET, HOM_ALT) & (F.get(new_indexes, 0) == 1)
-    return F.when(unchanged, gt).otherwise(F.array_join(F.transform(allele_indexes(gt), rewrite), ""))
+    return F.when(unchanged, gt).otherwise(F.array_join(F.transform(F.split(gt, "[/|]", -1), rewrite), ""))
 
 
 def loose_code(gt: Column | str, alt_no: Column) -> Column:

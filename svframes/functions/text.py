@@ -47,15 +47,14 @@ def or_text(value: Column | str, placeholder: str) -> Column:
     return F.coalesce(column(value).cast("string"), F.lit(placeholder))
 
 
-def null_if(text: Column | str, *placeholders: str) -> Column:
-    """Null in place of a file format's placeholders."""
-    return F.when(~column(text).isin(*placeholders), column(text))
+def null_if(text: Column | str, placeholder: str) -> Column:
+    """Null in place of a file format's placeholder."""
+    return F.nullif(text, F.lit(placeholder))
 
 
 def joined(values: Column | str, separator: str = ",") -> Column:
     """The non-null entries of a list as one text; null if there are none."""
-    present = F.array_compact(values)
-    return F.when(F.size(present) > 0, F.array_join(present.cast("array<string>"), separator))
+    return F.when(F.array_max(values).isNotNull(), F.concat_ws(separator, column(values).cast("array<string>")))
 
 
 def floor_div(value: Column | str, divisor: Column | int) -> Column:

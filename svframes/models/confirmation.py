@@ -2,72 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from svframes.functions.calls import is_passing, sv_size
+from svframes.functions.calls import SV_TYPES, is_passing, sv_size
 from svframes.functions.genotypes import dosage
-from svframes.functions.text import holds
 from svframes.schemas import columns_of
+from svframes.workspace import single_row
 
-EVIDENCE = ["qual", "filter_status", "svtype", "svlen", "gt", "ft", "gq", "read_depth", "paired_reads", "split_reads"]
-SV_TYPES = ("DEL", "DUP", "INV", "INS", "BND")
+COUNTS = ["gq", "read_depth", "paired_reads", "split_reads"]
+EVIDENCE = ["qual", "filter_status", "svtype", "svlen", "gt", "ft", *COUNTS]
 SIZE_STEPS = (50, 100, 300, 1_000, 10_000, 100_000)
 _SCORE_BINS = 10_000
 
 
-def _usable(value: Column) -> Column:
-    return F.when((value >= 0) & (value < float("inf")), value)
+def _usable(name: str) -> Column:
+    """A measurement, or null if it is negative or not finite."""
+    return F.expr(f"if({name} >= 0 AND {name} < double('inf'), {name}, null)")
 
 
-def evidence_vector() -> Column:
-    """Log-scaled measurements with flags for missing ones, and indicators of type, size and genotype."""
+def with_features(calls: DataFrame) -> DataFrame:
+    """Add ``features``: log-scaled measurements with flags for missing ones, and indicators of the call's kind."""
     support = F.col("paired_reads").cast("bigint") + F.col("split_reads")
-    measures = [*map(F.col, ("qual", "gq", "read_depth", "paired_reads", "split_reads")), sv_size(), F.try_divide(support, "read_depth")]
+    derived = {"size": sv_size(), "support_share": F.try_divide(support, "read_depth"), "dosage": dosage("gt")}
+    measures = [_usable(name) for name in ("qual", *COUNTS, "size", "support_share")]
     flags = [
-        *(_usable(value).isNull() for value in measures),
+        *map(F.isnull, [*measures, "filter_status"]),
         *(F.col("svtype") == kind for kind in SV_TYPES),
-        *(sv_size() > step for step in SIZE_STEPS),
-        *(dosage("gt") == count for count in range(3)),
+        *(F.col("size") > step for step in SIZE_STEPS),
+        *(F.col("dosage") == count for count in range(3)),
+        *(F.col(reads) == 0 for reads in ("paired_reads", "split_reads")),
         is_passing(),
-        F.col("filter_status").isNull(),
         F.col("ft") == "PASS",
-        F.col("paired_reads") == 0,
-        F.col("split_reads") == 0,
     ]
-    scaled = [F.coalesce(F.log1p(_usable(value)), F.lit(0.0)) for value in measures]
-    return array_to_vector(F.array(*scaled, *(holds(flag).cast("double") for flag in flags)))
+    values = [*map(F.log1p, measures), *(flag.cast("double") for flag in flags)]
+    features = array_to_vector(F.array(*map(F.zeroifnull, values)))
+    return calls.withColumns(derived).withColumn("features", features).drop(*derived)
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit rows with ``features`` and ``confirmed``.
+def train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit a logistic regression to rows with ``features`` and ``confirmed``.
 
-    One featureless example of each label is added, which keeps the fit defined for any training set.
+    Reweighted least squares needs only a few passes over the examples. One featureless example of
+    each label is added, which keeps the fit defined for any training set.
     """
-    labelled = examples.select("features", F.col("confirmed").cast("double").alias("label"))
-    blank = examples.sparkSession.range(0, 2, 1, 1).withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in columns_of("sv_calls") if name in EVIDENCE}
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in columns_of("sv_calls") if name in EVIDENCE]
+    prior = single_row(examples.sparkSession, *nothing, F.explode(F.lit([False, True])).alias("confirmed"))
+    both = examples.select("features", "confirmed").union(with_features(prior).select("features", "confirmed"))
+    regression = GeneralizedLinearRegression(
+        family="binomial", predictionCol="probability", regParam=1e-3, maxIter=5, tol=1e-2
     )
-    prior = blank.select(evidence_vector().alias("features"), F.col("id").cast("double").alias("label"))
-    return LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(labelled.unionByName(prior))
+    return regression.fit(both.withColumn("label", F.col("confirmed").cast("double")))
 
 
-def score(calls: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``probability`` of confirmation."""
-    described = calls if "features" in calls.columns else calls.withColumn("features", evidence_vector())
-    return model.transform(described).select(*calls.columns, vector_to_array("probability")[1].alias("probability"))
+def score(described: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
+    """Add the ``probability`` of confirmation to calls with ``features``."""
+    return model.transform(described)
 
 
-def load(path: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.load(path)
+def load(path: str) -> GeneralizedLinearRegressionModel:
+    return GeneralizedLinearRegressionModel.load(path)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of the model and of qual alone, from scores in 10,000 bins."""
-    qual = _usable(F.col("qual"))
-    rankings = F.create_map(F.lit("model"), "probability", F.lit("qual"), F.coalesce(qual / (qual + 100), F.lit(-1.0)))
+    qual = _usable("qual")
+    squeezed_qual = F.coalesce(qual / (qual + 100), F.lit(-1.0))
+    rankings = F.create_map(F.lit("model"), "probability", F.lit("qual"), squeezed_qual)
     ranked = scored.select("confirmed", F.explode(rankings).alias("ranking", "score"))
     bins = ranked.groupBy("ranking", F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
         F.count_if("confirmed").alias("hits"), F.count_if(~F.col("confirmed")).alias("misses")

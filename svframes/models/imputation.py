@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svframes.arrays import to_lists, to_matrix
 from svframes.operators.cohort import Cohort
 from svframes.operators.dosages import site_id
 from svframes.operators.linkage import linked_pairs, packed_sites
-from svframes.operators.relationship import kinship, kinship_rows
+from svframes.operators.relationship import kinship, kinship_rows, require_dense_square
 from svframes.operators.sample_merge import SITE
 from svframes.workspace import concurrently, materialize, measure, ship_with_tasks
 
@@ -31,37 +32,52 @@ def impute(dosages: DataFrame, cohort: Cohort, hold_out_every: int = HOLD_OUT_EV
     measures the error. An estimate is the site's mean plus what relatives and linked sites suggest;
     the weights of the suggestions are a least-squares fit to the visible cells.
     """
-    held_out = F.col("dosage").isNotNull() & (F.col("call_id") % hold_out_every == 0)
-    masked = materialize(dosages.withColumns({"observed": F.col("dosage"), "dosage": F.when(~held_out, F.col("dosage"))}))
-    nothing = F.lit(None).cast("struct<dosage: int, observed: int>")
-    wide = cohort.widen(masked, SITE, F.struct("dosage", "observed"), nothing, site_id(), F.avg("dosage").alias("mean"))
-    sites = materialize(wide.fillna({"mean": 0}).select("site_id", "mean", F.col("cells.dosage").alias("cells"), "cells.observed"))
-
-    relatives, links = concurrently(
-        dosages.sparkSession, lambda: _ask_relatives(sites, cohort), lambda: _ask_linked_sites(sites, masked, cohort)
-    )
-    cells = relatives.select("site_id", "mean", "cells", "observed", F.posexplode("suggested").alias("sample_no", "by_kin"))
-    cells = cells.withColumns({"dosage": F.get("cells", "sample_no"), "observed": F.get("observed", "sample_no")}).drop("cells")
-    cells = cells.join(links, ["site_id", "sample_no"], "left").fillna({"by_link": 0, "strength": 0})
-
+    require_dense_square(cohort)
+    visible_dosage = F.when(F.col("call_id") % hold_out_every != 0, F.col("dosage"))
+    masked = materialize(dosages.withColumns({"observed": F.col("dosage"), "dosage": visible_dosage}))
     features = [F.col(source) * weight for source in ("by_kin", "by_link") for weight in (1, F.col("strength"))]
-    visible, residual = F.col("dosage").isNotNull(), F.col("dosage") - F.col("mean")
-    products = [F.coalesce(F.sum(F.when(visible, row * column)), F.lit(0.0)) for row in features for column in [*features, residual]]
-    cells, sums = measure(cells, **{f"product_{number}": product for number, product in enumerate(products)})
-    equations = np.array([sums[f"product_{number}"] for number in range(len(products))]).reshape(len(features), -1)
-    weights = np.linalg.solve(equations[:, :-1] + np.eye(len(features)), equations[:, -1])
+    cells, weights = _fit(_suggestions(masked, cohort), features, F.col("dosage") - F.col("mean"))
 
     estimate = F.col("mean") + sum(feature * float(weight) for feature, weight in zip(features, weights))
     return cells.select(
         "site_id",
         cohort.name_of("sample_no").alias("sample_name"),
         "observed",
-        (F.col("observed").isNotNull() & ~visible).alias("held_out"),
+        (F.col("observed").isNotNull() & F.col("dosage").isNull()).alias("held_out"),
         F.coalesce("dosage", F.least(F.greatest(estimate, F.lit(0.0)), F.lit(2.0))).alias("imputed"),
         F.col("mean").alias("baseline"),
     )
 
 
+def _suggestions(masked: DataFrame, cohort: Cohort) -> DataFrame:
+    """Every cell with its site's mean and what relatives and linked sites say of its distance from that mean."""
+    mean = F.zeroifnull(F.avg("dosage")).alias("mean")
+    wide = cohort.widen(masked, SITE, F.struct("dosage", "observed"), site_id(), mean)
+    sites = materialize(wide.select("site_id", "mean", F.col("cells.dosage").alias("cells"), "cells.observed"))
+    relatives, links = concurrently(
+        masked.sparkSession, partial(_ask_relatives, sites, cohort), partial(_ask_linked_sites, sites, masked, cohort)
+    )
+    return (
+        relatives.select("site_id", "mean", "cells", "observed", F.posexplode("suggested").alias("sample_no", "by_kin"))
+        .withColumns({"dosage": F.get("cells", "sample_no"), "observed": F.get("observed", "sample_no")})
+        .drop("cells")
+        .join(links, ["site_id", "sample_no"], "left")
+        .fillna({"by_link": 0, "strength": 0})
+    )
+
+
+def _fit(cells: DataFrame, features: list[Column], target: Column) -> tuple[DataFrame, np.ndarray]:
+    """The stored cells and the ridge weights of the features, from sums taken while the cells are stored."""
+    products = {
+        f"product_{row}_{column}": F.zeroifnull(F.sum(F.when(target.isNotNull(), one * other)))
+        for row, one in enumerate(features)
+        for column, other in enumerate([*features, target])
+    }
+    cells, sums = measure(cells, **products)
+    equations = np.array([sums[name] for name in products]).reshape(len(features), -1)
+    return cells, np.linalg.solve(equations[:, :-1] + np.eye(len(features)), equations[:, -1])
+
+
 def _ask_relatives(sites: DataFrame, cohort: Cohort) -> DataFrame:
     """Add ``suggested``: each sample's expected distance from the site's mean, given all other samples."""
     n = len(cohort)
@@ -81,10 +97,12 @@ def _ask_relatives(sites: DataFrame, cohort: Cohort) -> DataFrame:
 def _ask_linked_sites(sites: DataFrame, masked: DataFrame, cohort: Cohort) -> DataFrame:
     """Per site and sample, the regressions on all linked sites, averaged in favour of the tightest."""
     pairs = linked_pairs(packed_sites(masked, cohort), cohort).where(F.col("r2") >= MIN_LINK_R2)
-    directions = [
-        F.struct(F.col(target).alias("target"), F.col(source).alias("site_id"), (F.col("covariance") / F.col(variance)).alias("slope"))
-        for target, source, variance in (("site_id", "later_id", "later_variance"), ("later_id", "site_id", "variance"))
-    ]
+
+    def regression(target: str, source: str, source_variance: str) -> Column:
+        slope = F.col("covariance") / F.col(source_variance)
+        return F.struct(F.col(target).alias("target"), F.col(source).alias("site_id"), slope.alias("slope"))
+
+    directions = regression("site_id", "later_id", "later_variance"), regression("later_id", "site_id", "variance")
     votes = (
         pairs.select("r2", F.inline(F.array(*directions)))
         .join(sites, "site_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from svframes.functions.text import null_if
 from svframes.operators.similarity import kmers
-from svframes.workspace import materialize
+from svframes.workspace import lookup_table
 
 KMER = 12
 
@@ -26,20 +26,29 @@ def classify(sites: DataFrame, k: int = KMER) -> DataFrame:
     larger than any one machine. A contig without votes gets the commonest class.
     """
     in_training = F.col("known_class").isNotNull() & ~F.col("held_out")
-    commonest = sites.where(in_training).groupBy("known_class").count().orderBy(F.desc("count"), "known_class").first()
+    classes = sites.where(in_training).groupBy("known_class").count()
+    commonest = classes.orderBy(F.desc("count"), "known_class").first()
     baseline = F.lit(commonest and commonest.known_class).cast("string")
 
     either_strand = F.least("kmer", F.reverse(F.translate("kmer", "ACGT", "TGCA")))
+    # An outer explode spares the optimizer's test for an empty list, which would cut each contig up twice.
     words = sites.withColumn("kmer", F.explode_outer(kmers(F.upper("contig"), k))).where(F.col("kmer").isNotNull())
     words = words.withColumn("word", F.xxhash64(either_strand))
     counts = words.where(in_training).groupBy("word", F.col("known_class").alias("voted_class")).count()
     agreement = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
-    votes = materialize(counts.select("word", "voted_class", (agreement**4 * 1e6).cast("bigint").alias("vote")))
-
-    totals = words.select("first_line", "word").join(votes, "word").groupBy("first_line", "voted_class").agg(F.sum("vote").alias("votes"))
-    winners = totals.groupBy("first_line").agg(F.min(F.struct(-F.col("votes"), "voted_class")).voted_class.alias("winner"))
+    votes = lookup_table(counts.select("word", "voted_class", (agreement**4 * 1e6).cast("bigint").alias("vote")))
+
+    winners = (
+        words.join(votes, "word")
+        .groupBy("first_line", "voted_class")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("first_line")
+        .agg(F.min(F.struct(-F.col("votes"), "voted_class")).voted_class.alias("winner"))
+    )
     return sites.join(winners, "first_line", "left").select(
-        "query_key", "known_class", "held_out", F.coalesce("winner", baseline).alias("predicted_class"), baseline.alias("baseline")
+        *("query_key", "known_class", "held_out"),
+        F.coalesce("winner", baseline).alias("predicted_class"),
+        baseline.alias("baseline"),
     )
 
 

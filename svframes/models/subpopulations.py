@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from svframes.arrays import to_matrix
-from svframes.operators.relationship import kinship_rows
-from svframes.workspace import ship_with_tasks
+from svframes.operators.cohort import Cohort
+from svframes.operators.relationship import kinship_rows, require_dense_square
+from svframes.workspace import deal_by, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -17,11 +18,12 @@ SEARCHES = 8
 STARTS_PER_SEARCH = 25
 
 
-def subpopulations(kinship: DataFrame, n_clusters: int = 4) -> DataFrame:
+def subpopulations(kinship: DataFrame, cohort: Cohort, n_clusters: int = 4) -> DataFrame:
     """k-means clusters, numbered by their first sample, and each sample's distance to its cluster's mean.
 
     There is one point per sample, so the parallel work is the random starts: the tightest split wins.
     """
+    require_dense_square(cohort)
 
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("sample_name")
@@ -42,7 +44,8 @@ def subpopulations(kinship: DataFrame, n_clusters: int = 4) -> DataFrame:
         )
 
     seeded = kinship_rows(kinship).withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SEARCHES))))
-    splits = seeded.groupBy("seed").applyInArrow(search, "sample_name string, seed int, cost double, cluster_no int, distance double")
+    schema = "sample_name string, seed int, cost double, cluster_no int, distance double"
+    splits = deal_by(seeded, "seed").groupBy("seed").applyInArrow(search, schema)
     best = splits.groupBy("sample_name").agg(F.min(F.struct("cost", "seed", "cluster_no", "distance")).alias("best"))
     return best.select("sample_name", "best.cluster_no", "best.distance")
 

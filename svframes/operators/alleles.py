@@ -1,8 +1,12 @@
-"""Splitting multi-allelic markers and calls, and coding their genotypes as -1, 0 and 1."""
+"""Splitting multi-allelic markers and calls, and coding their genotypes as -1, 0 and 1.
+
+A matrix line has marker, chrom, pos, ref_allele, alt_allele and ``cells``. The lines of one marker
+are ordered by ``section`` and then by ``place``; a section holds a bounded number of them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,47 +15,66 @@ from svframes.functions.genotypes import HOM_ALT, HOM_REF, loose_code, strict_co
 from svframes.functions.markers import marker_repeat
 from svframes.functions.text import pieces
 from svframes.operators.ordering import scan
-from svframes.workspace import lookup_table
 
-FILE_ORDER = ("file_name", "line_no")
 RARE_PERCENT = 5
+HOM_REF_CODE = -1
+
 
+def loosely_coded(lines: DataFrame) -> DataFrame:
+    """All alleles of all lines, coded by the loose rule."""
+    return _code_alleles(_count_alleles(lines), loose_code)
 
-def code_alleles(lines: DataFrame, rule: Callable[[Column, Column], Column], order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """One row per allele for which ``rule`` matches a cell, with all ``cells`` coded; unmatched ones are -1.
 
-    alt_no runs on over all lines of a marker, in the given order.
+def strictly_coded(lines: DataFrame, rare_percent: int = RARE_PERCENT) -> DataFrame:
+    """The alleles of informative markers, coded by the strict rule.
+
+    Lines with the unknown allele N go first. A marker is informative if it has a ``1/1`` cell and
+    ``0/0`` is neither rare nor nearly universal. Each allele counts its line's cells.
     """
-    alts = pieces("alt_allele", ",")
-    counted = scan(lines, ["marker"], order, {"alts_so_far": F.size(alts)})
-    alleles = counted.withColumn("alts_before", F.col("alts_so_far") - F.size(alts)).select(
-        "marker", "chrom", "pos", "ref_allele", "cells", "alts_before", F.posexplode(alts).alias("place", "alt_allele")
-    )
-    numbered = alleles.withColumn("alt_no", (F.col("alts_before") + F.col("place") + 1).cast("int"))
-    matched = numbered.where(F.exists("cells", lambda gt: rule(gt, F.col("alt_no")).isNotNull()))
-    codes = F.transform("cells", lambda gt: F.coalesce(rule(gt, F.col("alt_no")), F.lit(-1)))
-    return matched.withColumns(marker_repeat()).select(
-        "marker", "alt_no", "chrom", "pos", "ref_allele", "alt_allele", "repeat_name", "repeat_class", codes.alias("cells")
-    )
+    known = lines.where((F.col("ref_allele") != "N") & (F.col("alt_allele") != "N"))
+    tallies = {
+        "n_cells": _n_alleles() * F.size("cells"),
+        "n_hom_ref": _n_alleles() * (F.size("cells") - F.size(F.array_remove("cells", HOM_REF))),
+        "n_hom_alt_lines": F.array_contains("cells", HOM_ALT).cast("int"),
+    }
+    is_informative = (F.col("n_hom_alt_lines") > 0) & _is_common(F.col("n_hom_ref"), F.col("n_cells"), rare_percent)
+    return _code_alleles(_count_alleles(known, tallies).where(is_informative), strict_code)
+
+
+def _n_alleles() -> Column:
+    return F.size(pieces("alt_allele", ",")).cast("bigint")
 
 
 def _is_common(n_hom_ref: Column, n_cells: Column, rare_percent: int) -> Column:
     return (100 * n_hom_ref).between(rare_percent * n_cells, (100 - rare_percent) * n_cells)
 
 
-def informative_markers(lines: DataFrame, rare_percent: int = RARE_PERCENT) -> DataFrame:
-    """Lines with known alleles whose marker has a ``1/1`` cell and neither too few nor too many ``0/0``."""
-    known = lines.where((F.col("ref_allele") != "N") & (F.col("alt_allele") != "N"))
-    n_cells = F.sum(F.size("cells"))
-    n_hom_ref = n_cells - F.sum(F.size(F.array_remove("cells", HOM_REF)))
-    keep = F.bool_or(F.array_contains("cells", HOM_ALT)) & _is_common(n_hom_ref, n_cells, rare_percent)
-    kept = known.groupBy("marker").agg(keep.alias("keep")).where("keep").select("marker")
-    return known.join(lookup_table(kept), "marker", "left_semi")
+def _count_alleles(lines: DataFrame, tallies: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add the number of alleles on the marker's earlier lines, and ``tallies`` over all its lines."""
+    counted = scan(lines, ["marker"], F.col("section"), ["place"], {"alts_so_far": _n_alleles()}, overall=tallies)
+    return counted.withColumn("alts_before", F.col("alts_so_far") - _n_alleles())
+
+
+def _code_alleles(counted: DataFrame, rule: Callable[[Column, Column], Column]) -> DataFrame:
+    """One row per allele for which ``rule`` matches a cell; unmatched cells are coded as reference."""
+    alleles = counted.select(
+        *("marker", "chrom", "pos", "ref_allele", "cells", "alts_before"),
+        F.posexplode(pieces("alt_allele", ",")).alias("place", "alt_allele"),
+    )
+    alt_no = F.col("alt_no")
+    return (
+        alleles.withColumn("alt_no", (F.col("alts_before") + F.col("place") + 1).cast("int"))
+        .where(F.exists("cells", lambda gt: rule(gt, alt_no).isNotNull()))
+        .withColumn("cells", F.transform("cells", lambda gt: F.coalesce(rule(gt, alt_no), F.lit(HOM_REF_CODE))))
+        .withColumns(marker_repeat())
+        .select("marker", "alt_no", "chrom", "pos", "ref_allele", "alt_allele", "repeat_name", "repeat_class", "cells")
+    )
 
 
 def genotype_tally(lines: DataFrame, rare_percent: int = RARE_PERCENT) -> DataFrame:
-    """Cells per marker and genotype, and how the marker fares under the two rules."""
-    tally = lines.select("marker", F.explode_outer("cells").alias("gt")).groupBy("marker", "gt").agg(F.count("*").alias("n_cells"))
+    """Cells per marker and genotype, and how the marker fares under the homozygote and frequency rules."""
+    cells = lines.select("marker", F.explode_outer("cells").alias("gt"))
+    tally = cells.groupBy("marker", "gt").agg(F.count("*").alias("n_cells"))
     marker = Window.partitionBy("marker")
     n_cells = F.sum("n_cells").over(marker)
     n_hom_ref = F.sum(F.when(F.col("gt") == HOM_REF, F.col("n_cells")).otherwise(0)).over(marker)
@@ -67,12 +90,12 @@ def genotype_tally(lines: DataFrame, rare_percent: int = RARE_PERCENT) -> DataFr
 def split_calls(calls: DataFrame) -> DataFrame:
     """One row per distinct call and alternate, with its own length and both codes."""
     once = calls.select("call_id", "alt_allele", "svlen", "gt").distinct()
-    alleles = once.select("call_id", "svlen", "gt", F.posexplode(pieces("alt_allele", ",")).alias("place", "alt_allele"))
+    alleles = once.select("call_id", "svlen", "gt", F.posexplode(pieces("alt_allele", ",")).alias("place", "allele"))
     alt_no = F.col("place") + 1
     return alleles.select(
         "call_id",
         alt_no.alias("alt_no"),
-        "alt_allele",
+        F.col("allele").alias("alt_allele"),
         F.get("svlen", "place").alias("svlen"),
         loose_code("gt", alt_no).alias("loose_code"),
         strict_code("gt", alt_no).alias("strict_code"),

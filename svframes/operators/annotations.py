@@ -53,8 +53,8 @@ def rename_genes(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     def rewrite(entry: Column, name: Column) -> Column:
         fields = pieces(entry, "|")
-        renamed = F.concat_ws("|", F.slice(fields, 1, _NAME_FIELD), name, F.slice(fields, _NAME_FIELD + 2, F.length(entry)))
-        return F.when(name.isNotNull(), renamed).otherwise(entry)
+        before, after = F.slice(fields, 1, _NAME_FIELD), F.slice(fields, _NAME_FIELD + 2, F.length(entry))
+        return F.when(name.isNotNull(), F.concat_ws("|", before, name, after)).otherwise(entry)
 
     return (
         records.join(names, RECORD, "left")

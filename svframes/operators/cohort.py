@@ -1,4 +1,9 @@
-"""The list of samples behind wide rows and square matrices."""
+"""The list of samples behind wide rows and square matrices.
+
+Wide data takes two forms. ``calls`` lists (sample_name, value) for just the samples that have a
+value, and is what gets shuffled. ``cells`` has one entry for every sample in name order, and is
+made as late as possible.
+"""
 
 from __future__ import annotations
 
@@ -9,61 +14,64 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes.functions.text import column, constant_array
-from svframes.workspace import lookup_table, materialize
+from svframes.operators.ordering import grouped
+from svframes.workspace import lookup_table, single_row
 
-MAX_SAMPLES = 5_000
+MAX_SAMPLES = 30_000
 
 
 @dataclass(frozen=True)
 class Cohort:
     """Sample names in name order; a sample's place in the list is its ``sample_no``.
 
-    Tables grow with the genome while the cohort stays small. Its checked size is the bound on
-    every per-site list, matrix row and broadcast of names.
+    Only outputs with a column per sample or a row per two samples need it. Its checked size is the
+    bound on every per-site list, matrix row and broadcast of names.
     """
 
     names: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        if len(self.names) > MAX_SAMPLES:
+            raise ValueError(f"a matrix holds at most {MAX_SAMPLES} samples; use the long tables for more")
+
     @classmethod
     def of(cls, rows: DataFrame, name: Column | str = "sample_name") -> Cohort:
-        found = rows.select(column(name).alias("name")).distinct().limit(MAX_SAMPLES + 1).collect()
-        if len(found) > MAX_SAMPLES:
-            raise ValueError(f"a matrix holds at most {MAX_SAMPLES} samples; use the long tables for more")
-        return cls(tuple(sorted(row.name for row in found)))
+        found = rows.select(column(name).alias("name")).distinct().orderBy("name").limit(MAX_SAMPLES + 1)
+        return cls(tuple(row.name for row in found.collect()))
 
     def __len__(self) -> int:
         return len(self.names)
 
+    def array(self) -> Column:
+        return constant_array(self.names, "string")
+
+    def name_of(self, sample_no: Column | str) -> Column:
+        return F.get(self.array(), column(sample_no))
+
     def frame(self, spark: SparkSession, name: str = "sample_name", number: str = "sample_no") -> DataFrame:
         """One row per sample with its number and name."""
-        return spark.range(0, 1, 1, 1).select(F.posexplode(constant_array(self.names, "string")).alias(number, name))
+        return single_row(spark, F.posexplode(self.array()).alias(number, name))
 
     def numbered(self, rows: DataFrame, name: str = "sample_name", number: str = "sample_no") -> DataFrame:
         """Add each row's sample number; rows of other samples go."""
         return rows.join(F.broadcast(self.frame(rows.sparkSession, name, number)), name)
 
-    def name_of(self, sample_no: Column | str) -> Column:
-        return F.get(constant_array(self.names, "string"), column(sample_no))
-
-    def spread(self, cells: Column | str, fill: Column) -> Column:
-        """One entry per sample from ``(sample_no, value)`` cells that are sorted and name no sample twice."""
-        cells = column(cells)
-
-        def gap_after(place: Column, until: Column) -> Column:
-            return F.array_repeat(fill, until - F.coalesce(F.get(cells, place).sample_no, F.lit(-1)) - 1)
-
-        padded = F.transform(cells, lambda cell, at: F.concat(gap_after(at - 1, cell.sample_no), F.array(cell.value)))
-        return F.concat(F.flatten(padded), gap_after(F.size(cells) - 1, F.lit(len(self))))
+    def spread(self, calls: Column | str, fill: Column) -> Column:
+        """The cells for ``calls``, which must name only members of the cohort and none of them twice."""
+        # Zipping hashes both maps, so it takes linear time, and it keeps the order of the first.
+        everyone = F.map_from_arrays(self.array(), self.array())
+        filled = F.map_zip_with(everyone, F.map_from_entries(calls), lambda _, __, value: F.coalesce(value, fill))
+        return F.map_values(filled)
 
-    def widen(self, rows: DataFrame, keys: Sequence[str], value: Column, fill: Column, *aggregates: Column) -> DataFrame:
-        """Pivot rows that are unique per key and sample_name into ``cells``, one entry per sample."""
-        cell = F.struct("sample_no", value.alias("value"))
-        gathered = self.numbered(rows).groupBy(*keys).agg(F.sort_array(F.collect_list(cell)).alias("cells"), *aggregates)
-        return gathered.withColumn("cells", self.spread("cells", fill))
+    def widen(self, rows: DataFrame, keys: Sequence[str], value: Column | str, *aggregates: Column) -> DataFrame:
+        """Pivot rows that are unique per key and sample_name into ``cells``; absent samples get null."""
+        gathered = grouped(rows, keys).agg(F.collect_list(F.struct("sample_name", value)).alias("cells"), *aggregates)
+        return gathered.withColumn("cells", self.spread("cells", F.lit(None)))
 
-    def columns(self, cells: str = "cells") -> list[Column]:
-        """One column per sample, named after it."""
-        return [F.expr(f"get({cells}, {number})").alias(name) for number, name in enumerate(self.names)]
+    def columns(self) -> list[Column]:
+        """The ``cells`` as one column per sample, named after it."""
+        quoted = (name.replace("`", "``") for name in self.names)
+        return [F.expr(f"get(cells, {number}) AS `{name}`") for number, name in enumerate(quoted)]
 
 
 def align_to_cohort(rows: DataFrame, headers: DataFrame, fill: Column) -> tuple[DataFrame, Cohort]:
@@ -71,9 +79,8 @@ def align_to_cohort(rows: DataFrame, headers: DataFrame, fill: Column) -> tuple[
 
     Rows stay wide, so no cell is shuffled alone. A sample that a header names twice has its first column.
     """
-    headers = materialize(headers.select("file_name", "samples"))
     cohort = Cohort.of(headers, F.explode("samples"))
-    order = F.transform(constant_array(cohort.names, "string"), lambda name: F.array_position("samples", name).cast("int") - 1)
+    order = F.transform(cohort.array(), lambda name: F.array_position("samples", name).cast("int") - 1)
     ordered = rows.join(lookup_table(headers.select("file_name", order.alias("_order"))), "file_name")
     cells = F.transform("_order", lambda place: F.coalesce(F.get("cells", place), fill))
     return ordered.withColumn("cells", cells).drop("_order"), cohort

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,32 +18,19 @@ LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Label each ``node`` of the distinct (src, dst) links with the smallest node it reaches.
+    """Label each ``node`` of the (src, dst) links with the smallest node it reaches, its ``component``.
 
-    Each pass deals the links into tasks of bounded size by ranges of (src, dst), which splits a hub
-    over several tasks. A task shrinks its share to stars, and every node moves to one of its star
-    centres. Centres are picked by a hash, so chains of any length take a logarithmic number of
-    passes. The last pass is the one whose remaining links fit a single task's share.
+    The graph is contracted until what is left of it fits one task's share. That rest is solved
+    directly, and the labels are handed back down through the contractions.
     """
-    node_type = links.schema["src"].dataType.simpleString()
-    star_schema = f"node {node_type}, component {node_type}"
     links, size = measure(links.select("src", "dst"), links=F.count("*"))
     levels = []
     while size["links"] > links_per_task:
-        seed = F.lit(len(levels))
-        both_ways = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        dealt = both_ways.repartitionByRange(2 * size["links"] // links_per_task + 1, "src", "dst")
-        ranked = dealt.withColumns({"src_rank": F.xxhash64(seed, "src"), "dst_rank": F.xxhash64(seed, "dst")})
-        stars = materialize(ranked.mapInArrow(_stars, star_schema))
-        best = F.min_by("component", F.xxhash64(seed, "component"))
-        centres = materialize(stars.groupBy("node").agg(best.alias("centre")))
+        centres = _choose_centres(links, n_tasks=2 * size["links"] // links_per_task + 1, seed=len(levels))
         levels.append(centres)
-        for end in ("src", "dst"):
-            links = links.join(centres.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("centre", end)
-        remaining = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        links, size = measure(remaining.where(F.col("src") != F.col("dst")).distinct(), links=F.count("*"))
+        links, size = measure(_contract(links, centres), links=F.count("*"))
 
-    labels = links.coalesce(1).mapInArrow(_stars, star_schema)
+    labels = _stars(links.coalesce(1).withColumns({"src_rank": F.col("src"), "dst_rank": F.col("dst")}))
     if not levels:
         return labels
     for centres in reversed(levels):
@@ -53,17 +40,38 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node of one task's links at its component's best-ranked, or else smallest, node."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays([*links["src"].chunks, *links["dst"].chunks])
-    _, seen_at, number = np.unique(ends.to_numpy(zero_copy_only=False), return_index=True, return_inverse=True)
-    if "src_rank" in links.column_names:
-        ranks = np.concatenate([links["src_rank"].to_numpy(), links["dst_rank"].to_numpy()])
-        by_rank = np.argsort(ranks[seen_at], kind="stable")
-        seen_at, number = seen_at[by_rank], np.argsort(by_rank)[number]
-    root = smallest_reachable(len(seen_at), number[: len(links)], number[len(links) :])
-    yield pa.record_batch({"node": ends.take(seen_at), "component": ends.take(seen_at[root])})
+def _choose_centres(links: DataFrame, n_tasks: int, seed: int) -> DataFrame:
+    """Give every node a ``centre`` in its own component.
+
+    Tasks get ranges of (src, dst), which splits a hub over several of them. Centres are picked by a
+    hash, so chains of any length shrink in a logarithmic number of passes.
+    """
+    both_ways = links.unionByName(links.toDF("dst", "src"))
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    stars = materialize(_stars(both_ways.repartitionByRange(n_tasks, "src", "dst").withColumns(ranks)))
+    best = F.min_by("component", F.xxhash64(F.lit(seed), "component"))
+    return materialize(stars.groupBy("node").agg(best.alias("centre")))
+
+
+def _contract(links: DataFrame, centres: DataFrame) -> DataFrame:
+    """The distinct links between different centres."""
+    for end in ("src", "dst"):
+        links = links.join(centres.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("centre", end)
+    ordered = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return ordered.where(F.col("src") != F.col("dst")).distinct()
+
+
+def _stars(ranked_links: DataFrame) -> DataFrame:
+    """Within each partition's links, point every node at the best-ranked node that it reaches."""
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        links = pa.Table.from_batches(batches)
+        ends = [pa.table({"node": links[end], "rank": links[f"{end}_rank"]}) for end in ("src", "dst")]
+        nodes = pa.concat_tables(ends).sort_by("rank")["node"].unique()
+        src, dst = (pc.index_in(links[end], nodes).to_numpy() for end in ("src", "dst"))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(smallest_reachable(len(nodes), src, dst))})
+
+    node_type = dict(ranked_links.dtypes)["src"]
+    return ranked_links.mapInArrow(shrink, f"node {node_type}, component {node_type}")

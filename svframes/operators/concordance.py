@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from svframes.functions.text import floor_div, holds
 from svframes.operators.components import connected_components
 from svframes.operators.ordering import number_rows
-from svframes.workspace import lookup_table, materialize
+from svframes.workspace import concurrently, lookup_table, materialize, single_row
 
 # Histogram bins per unit of concordance, and the least concordance that the close view shows.
 ZOOM_BINS = {"full": 4_000, "near": 40_000}
@@ -21,16 +21,20 @@ NEAR_FROM = 0.99
 
 @dataclass(frozen=True)
 class IsotypeRules:
-    """``n_sites`` is the number of SNP sites behind the discordance counts."""
+    """When strains are one isotype. ``n_sites`` is the number of SNP sites behind the discordance counts."""
 
     n_sites: int = 1_000_000
     min_concordance: float = 0.9993
     min_coverage: float = 20.0
     laboratory_strain: str = "LSJ1"
 
-    def same_isotype(self) -> Column:
-        """Concordance above the threshold, tested on whole numbers so that the edge is exact."""
-        return F.col("discordance") < math.ceil(self.n_sites * (1 - Fraction(str(self.min_concordance))))
+    def judgement(self, n_sites: Column | None = None) -> dict[str, Column]:
+        """concordance and same_isotype from ``discordance``. The threshold is tested exactly, on whole numbers."""
+        n_sites = F.lit(self.n_sites if n_sites is None else n_sites)
+        tolerated = 1 - Fraction(str(self.min_concordance))
+        limit = -floor_div(-n_sites.cast("bigint") * tolerated.numerator, tolerated.denominator)
+        discordance = F.col("discordance")
+        return {"concordance": (n_sites - discordance) / n_sites, "same_isotype": discordance < limit}
 
 
 def covered_strains(strains: DataFrame, rules: IsotypeRules) -> DataFrame:
@@ -47,21 +51,15 @@ def _covered_pairs(pairs: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def pair_concordance(pairs: DataFrame, covered: DataFrame, rules: IsotypeRules) -> DataFrame:
-    """Concordance of the covered pairs, plus self pairs for unmatched strains and the laboratory strain."""
+    """Concordance of the covered pairs, plus one self pair for each unmatched strain and the laboratory strain."""
     compared = _covered_pairs(pairs, covered)
-    ends = compared.select(F.explode(F.array("strain_i", "strain_j")).alias("strain"), holds(rules.same_isotype()).alias("matched"))
-    single = ends.groupBy("strain").agg(F.bool_or("matched").alias("matched")).where(~F.col("matched")).select("strain")
-    laboratory = pairs.sparkSession.range(0, 1, 1, 1).select(F.lit(rules.laboratory_strain).alias("strain"))
-    added = single.unionByName(laboratory).select(
-        F.col("strain").alias("strain_i"), F.col("strain").alias("strain_j"), F.lit(0).alias("discordance")
-    )
-    both = compared.withColumn("is_added", F.lit(False)).unionByName(added.withColumn("is_added", F.lit(True)))
-    return both.select(
-        *compared.columns,
-        ((rules.n_sites - F.col("discordance")) / rules.n_sites).alias("concordance"),
-        rules.same_isotype().alias("same_isotype"),
-        "is_added",
-    )
+    ends = compared.withColumns(rules.judgement()).withColumn("strain", F.explode(F.array("strain_i", "strain_j")))
+    strains = ends.groupBy("strain").agg(F.bool_or(holds(F.col("same_isotype"))).alias("matched"))
+    unmatched = strains.where(~F.col("matched") & (F.col("strain") != rules.laboratory_strain)).select("strain")
+    alone = unmatched.union(single_row(pairs.sparkSession, F.lit(rules.laboratory_strain)))
+    added = alone.select("strain", "strain", F.lit(0), F.lit(True))
+    both = compared.withColumn("is_added", F.lit(False)).union(added).withColumns(rules.judgement())
+    return both.select(*compared.columns, "concordance", "same_isotype", "is_added")
 
 
 def histogram(concordance: DataFrame, rules: IsotypeRules) -> DataFrame:
@@ -78,41 +76,55 @@ def histogram(concordance: DataFrame, rules: IsotypeRules) -> DataFrame:
 def neighbourhood_groups(concordance: DataFrame, covered: DataFrame, rules: IsotypeRules) -> DataFrame:
     """One group for each distinct set of a strain and its direct partners, checked against the labels.
 
-    Sets are compared by their size and a 180-bit sum of member digests. That adds up in parts, so a
-    strain with very many partners is never gathered into one list.
+    The laboratory strain leaves its groups and forms group 0.
     """
-    ends = ("strain_i", "strain_j")
-    belongs = F.array(*(F.struct(F.col(owner).alias("owner"), F.col(member).alias("strain")) for owner in ends for member in ends))
-    listed = concordance.select("same_isotype", F.inline(belongs))
-    members = materialize(listed.where(F.col("same_isotype") | (F.col("owner") == F.col("strain"))).drop("same_isotype").distinct())
+    spark = concordance.sparkSession
+    members = materialize(_neighbourhoods(concordance))
+    groups = number_rows(_first_owners(members), ["owner"], "group_no")
+    wild = members.where(F.col("strain") != rules.laboratory_strain).join(groups, "owner").select("group_no", "strain")
+    listed = wild.union(single_row(spark, F.lit(0), F.lit(rules.laboratory_strain)))
+    rows = materialize(listed.join(lookup_table(covered), "strain", "left"))
 
-    digests = [F.conv(F.substring("digest", 1 + 15 * part, 15), 16, 10).cast("decimal(20, 0)") for part in range(3)]
-    signature = F.struct(F.count("*"), *map(F.sum, digests))
-    sets = members.withColumn("digest", F.sha2("strain", 256)).groupBy("owner").agg(signature.alias("signature"))
-    groups = number_rows(sets.groupBy("signature").agg(F.min("owner").alias("owner")).select("owner"), ["owner"], "group_no")
-
-    laboratory = members.sparkSession.range(0, 1, 1, 1).select(F.col("id").alias("group_no"), F.lit(rules.laboratory_strain).alias("strain"))
-    wild = members.where(F.col("strain") != rules.laboratory_strain).join(groups, "owner").drop("owner")
-    rows = materialize(wild.unionByName(laboratory).join(lookup_table(covered), "strain", "left"))
     labels = rows.groupBy("group_no").agg(F.count_distinct("isotype").alias("unique_isotypes"))
     repeated = rows.groupBy("strain").agg((F.count("*") > 1).alias("strain_conflicts"))
-    return (
-        rows.join(lookup_table(labels), "group_no")
-        .join(lookup_table(repeated), "strain")
-        .select("group_no", "strain", "isotype", "coverage", "unique_isotypes", "strain_conflicts")
-    )
+    labels, repeated = concurrently(spark, partial(lookup_table, labels), partial(lookup_table, repeated))
+    checked = rows.join(labels, "group_no").join(repeated, "strain")
+    return checked.select("group_no", "strain", "isotype", "coverage", "unique_isotypes", "strain_conflicts")
+
+
+def _neighbourhoods(concordance: DataFrame) -> DataFrame:
+    """The distinct (owner, strain) where the strain is the owner itself or one of its partners."""
+    ends = [F.col("strain_i"), F.col("strain_j")]
+    roles = F.array(*(F.struct(owner.alias("owner"), member.alias("strain")) for owner in ends for member in ends))
+    listed = concordance.select("same_isotype", F.inline(roles))
+    return listed.where(F.col("same_isotype") | (F.col("owner") == F.col("strain"))).drop("same_isotype").distinct()
+
+
+def _first_owners(members: DataFrame) -> DataFrame:
+    """The smallest owner of each distinct set of members.
+
+    Sets are compared by their size and a 180-bit sum of member digests. That adds up in parts, so a
+    strain with very many partners is never gathered into one list.
+    """
+    parts = [F.conv(F.substring("digest", 1 + 15 * part, 15), 16, 10).cast("decimal(20, 0)") for part in range(3)]
+    signature = F.struct(F.count("*"), *map(F.sum, parts))
+    sets = members.withColumn("digest", F.sha2("strain", 256)).groupBy("owner").agg(signature.alias("signature"))
+    return sets.groupBy("signature").agg(F.min("owner").alias("owner")).select("owner")
 
 
 def transitive_groups(pairs: DataFrame, covered: DataFrame, rules: IsotypeRules) -> DataFrame:
     """Disjoint groups that follow near-identity through any number of strains."""
-    close = _covered_pairs(pairs.where(rules.same_isotype() & (F.col("strain_i") != F.col("strain_j"))), covered)
-    links = materialize(close.select(F.least("strain_i", "strain_j").alias("src"), F.greatest("strain_i", "strain_j").alias("dst")).distinct())
-    degrees = links.select(F.explode(F.array("src", "dst")).alias("strain")).groupBy("strain").agg(F.count("*").alias("n_links"))
+    close = pairs.where(rules.judgement()["same_isotype"] & (F.col("strain_i") != F.col("strain_j")))
+    ends = F.least("strain_i", "strain_j").alias("src"), F.greatest("strain_i", "strain_j").alias("dst")
+    links = materialize(_covered_pairs(close, covered).select(*ends).distinct())
+    degrees = links.select(F.explode(F.array("src", "dst")).alias("strain")).groupBy("strain").count()
     strains = materialize(
-        covered.join(connected_components(links).withColumnRenamed("node", "strain"), "strain", "left")
+        covered.select("strain")
+        .join(connected_components(links).withColumnRenamed("node", "strain"), "strain", "left")
         .join(degrees, "strain", "left")
-        .select("strain", F.coalesce("component", "strain").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .withColumns({"component": F.coalesce("component", "strain"), "n_links": F.coalesce("count", F.lit(0))})
     )
     size = F.count("*")
-    components = strains.groupBy("component").agg(size.alias("n_strains"), (F.min("n_links") == size - 1).alias("is_clique"))
-    return strains.join(lookup_table(components), "component").select("strain", "component", "n_strains", "n_links", "is_clique")
+    shapes = strains.groupBy("component").agg(size.alias("n_strains"), (F.min("n_links") == size - 1).alias("is_clique"))
+    described = strains.join(lookup_table(shapes), "component")
+    return described.select("strain", "component", "n_strains", "n_links", "is_clique")

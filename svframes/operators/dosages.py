@@ -15,7 +15,9 @@ def latest_dosages(calls: DataFrame) -> DataFrame:
     """Per site and sample, the call_id and dosage of the latest record, and the id of the first."""
     typed = calls.withColumns({"end_pos": call_end(), "dosage": dosage("gt")})
     return typed.groupBy(*SITE, "sample_name").agg(
-        F.min("call_id").alias("first_call_id"), F.max("call_id").alias("call_id"), F.max_by("dosage", "call_id").alias("dosage")
+        F.min("call_id").alias("first_call_id"),
+        F.max("call_id").alias("call_id"),
+        F.max_by("dosage", "call_id").alias("dosage"),
     )
 
 
@@ -26,17 +28,22 @@ def site_id() -> Column:
 
 def dosage_matrix(dosages: DataFrame, cohort: Cohort) -> DataFrame:
     """One row per site, with each sample's dosage or null in ``cells``."""
-    return cohort.widen(dosages, SITE, F.col("dosage"), F.lit(None).cast("int"), site_id())
+    return cohort.widen(dosages, SITE, "dosage", site_id())
 
 
 def allele_frequencies(dosages: DataFrame, n_samples: int) -> DataFrame:
     """Genotype counts, call rate, allele frequency and inbreeding coefficient of each site."""
-    counts = [F.count_if(F.col("dosage") == value).alias(name) for value, name in enumerate(["n_hom_ref", "n_het", "n_hom_alt"])]
-    sites = dosages.groupBy(*SITE).agg(site_id(), *counts, F.count("dosage").alias("n"), (F.avg("dosage") / 2).alias("af"))
+    counts = ("n_hom_ref", "n_het", "n_hom_alt")
+    sites = dosages.groupBy(*SITE).agg(
+        site_id(),
+        *(F.count_if(F.col("dosage") == value).alias(name) for value, name in enumerate(counts)),
+        F.count("dosage").alias("n"),
+        (F.avg("dosage") / 2).alias("af"),
+    )
     af = F.col("af")
     inbreeding = F.when((af > 0) & (af < 1), 1 - F.col("n_het") / F.col("n") / (2 * af * (1 - af)))
     return sites.select(
-        *("site_id", *SITE, "n_hom_ref", "n_het", "n_hom_alt"),
+        *("site_id", *SITE, *counts),
         (F.col("n") / n_samples).alias("call_rate"),
         "af",
         inbreeding.alias("inbreeding"),

@@ -42,9 +42,8 @@ def ready_for_merge(calls: DataFrame, max_size: int = MAX_SV_SIZE) -> DataFrame:
     """
     is_manta = F.col("call_set") == MANTA
     kept = drop_oversize(passing(of_call_sets(calls, MANTA, RECALL)), max_size).where(is_manta | ~is_reversed())
-    return kept.withColumns(
-        {"caller": F.when(is_manta, MANTA).otherwise(SMOOVE), "ft": F.when(is_manta, F.col("ft")).otherwise("PASS")}
-    )
+    caller, ft = F.when(is_manta, MANTA).otherwise(SMOOVE), F.when(is_manta, F.col("ft")).otherwise("PASS")
+    return kept.withColumns({"caller": caller, "ft": ft})
 
 
 def soft_filter(calls: DataFrame) -> DataFrame:

@@ -1,213 +1,134 @@
-"""Named haplotypes, their runs along each chromosome, and selective sweeps."""
+"""Naming the haplotypes of every segment, and condensing them into runs along each chromosome."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from svframes.arrays import to_lists, to_matrix
 from svframes.functions.text import constant_array
 from svframes.operators.cohort import Cohort
-from svframes.operators.dosages import site_id
-from svframes.operators.intervals import each_bin
-from svframes.operators.ordering import scan
-from svframes.operators.sample_merge import SITE
-from svframes.workspace import lookup_table, materialize
+from svframes.operators.segments import number_stretches
+from svframes.workspace import materialize, ship_with_tasks
 
-CHROMOSOMES = ("I", "II", "III", "IV", "V", "X")
-NEVER_SWEPT = ("II", "III")
-MIN_SWEPT_SHARE = 0.03
-MIN_SWEPT_RUN = 100_000
-_RUN_BIN_BITS = 17
+ship_with_tasks(__name__)
+
+SEGMENT = ["chrom", "start_pos", "stop_pos"]
+_ALONE = 0
 
 
 def sharing_ranks(groups: DataFrame, strains: Cohort) -> DataFrame:
     """Strains ranked by the length of their shared segments, each weighted by the group's size."""
-    members = groups.select((F.col("stop_pos") - F.col("start_pos")).alias("length"), F.posexplode("sizes").alias("strain_no", "size"))
-    shared = members.where(F.col("size") > 1).select("strain_no", (F.col("length") * F.col("size")).alias("sharing"))
-    everyone = strains.frame(groups.sparkSession, number="strain_no").select("strain_no", F.lit(0).alias("sharing"))
-    totals = shared.unionByName(everyone).groupBy("strain_no").agg(F.sum("sharing").alias("sharing"))
+    length = F.col("stop_pos") - F.col("start_pos")
+    members = groups.select(length.alias("length"), F.posexplode("sizes").alias("strain_no", "size"))
+    shared = F.when(F.col("size") > 1, F.col("length") * F.col("size")).otherwise(0)
+    totals = members.groupBy("strain_no").agg(F.sum(shared).alias("sharing"))
+    # The window sees one row per strain of the size-checked cohort.
     rank = F.row_number().over(Window.orderBy(F.desc("sharing"), "strain_no")).cast("bigint")
-    return totals.select("strain_no", strains.name_of("strain_no").alias("strain"), "sharing", rank.alias("sharing_rank"))
+    return totals.select(strains.name_of("strain_no").alias("strain"), "sharing", rank.alias("sharing_rank"))
 
 
 @dataclass(frozen=True)
 class Haplotypes:
-    """Segment groups in which every group of two or more is named after its best-ranked strain."""
+    """Stored segment groups in which every group of two or more is named after its best-ranked strain.
+
+    ``rank_of`` holds the strains' sharing ranks in the order of their names.
+    """
 
     groups: DataFrame
     strains: Cohort
-    ranks: DataFrame
-    ranked: tuple[int, ...]
+    rank_of: tuple[int, ...]
 
     @classmethod
     def of(cls, groups: DataFrame, strains: Cohort) -> Haplotypes:
         groups = materialize(groups)
-        ranks = materialize(sharing_ranks(groups, strains))
-        ranked = tuple(row.strain_no for row in sorted(ranks.collect(), key=lambda row: row.sharing_rank))
-        by_rank = F.transform(constant_array(ranked, "int"), lambda strain_no: F.get("leaders", strain_no))
-        return cls(groups.withColumn("by_rank", by_rank), strains, ranks, ranked)
+        ranks = {row.strain: row.sharing_rank for row in sharing_ranks(groups, strains).collect()}
+        return cls(groups, strains, tuple(ranks[name] for name in strains.names))
 
     def table(self) -> DataFrame:
-        """One row per segment and strain."""
-        rank_of = [rank for _, rank in sorted((strain_no, rank) for rank, strain_no in enumerate(self.ranked, 1))]
-        n_alone = len(self.strains) - F.size(F.array_remove("sizes", F.lit(1).cast("short")))
-        cells = self.groups.withColumn("n_alone", n_alone).select("*", F.posexplode("sizes").alias("strain_no", "size"))
-        return cells.withColumn("haplotype_rank", _haplotype_rank()).select(
-            *("chrom", "start_pos", "stop_pos"),
-            self.strains.name_of("strain_no").alias("isotype"),
-            self._name_of_rank("haplotype_rank").alias("haplotype"),
-            F.when(F.col("size") > 1, F.col("size")).otherwise(F.col("n_alone")).cast("bigint").alias("hap_count"),
-            F.get(constant_array(rank_of, "bigint"), "strain_no").alias("isotype_rank"),
-            "haplotype_rank",
-        )
+        """One row per segment and strain. Strains without a haplotype count as one set."""
+        return self._cells().select(*SEGMENT, "isotype", "haplotype", "hap_count", "isotype_rank", "haplotype_rank")
+
+    def counts(self) -> DataFrame:
+        """One row per segment and haplotype, and one for the strains without any."""
+        names_its_group = F.col("haplotype_rank") == F.col("isotype_rank")
+        first_alone = F.col("strain_no") + 1 == F.col("first_alone")
+        return self._cells().where(names_its_group | first_alone).select(*SEGMENT, "haplotype", "hap_count")
 
     def runs(self) -> DataFrame:
         """Each isotype's stretches of one haplotype. Stretches without one are numbered, then left out.
 
-        Each segment is set beside the one before it, so that only the changes have to be ordered.
+        Every segment knows the groups of the one before it, so only the changes are shuffled.
         """
-        previous = self.groups.select(
-            "chrom",
-            (F.col("segment_no") + 1).alias("segment_no"),
-            F.col("stop_pos").alias("start_pos"),
-            *(F.col(name).alias(f"previous_{name}") for name in ("leaders", "sizes", "by_rank")),
-        )
-        borders = self.groups.join(previous, ["chrom", "segment_no", "start_pos"], "full")
-        cells = borders.withColumn("strain_no", F.explode(constant_array(range(len(self.strains)), "int")))
-        opens_run = (F.col("segment_no") == 1) | ~_haplotype_rank().eqNullSafe(_haplotype_rank("previous_"))
-        changes = cells.where(opens_run).select("chrom", "strain_no", "start_pos", _haplotype_rank().alias("rank"))
-        runs = scan(changes, ["chrom", "strain_no"], ["start_pos"], {"run_no": F.lit(1)}, following={"stop_pos": "start_pos"})
-        return runs.where(F.col("rank").isNotNull()).select(
-            "chrom",
-            self.strains.name_of("strain_no").alias("isotype"),
-            "run_no",
-            self._name_of_rank("rank").alias("haplotype"),
-            "start_pos",
-            "stop_pos",
+        schema = "chrom string, start_pos bigint, strain_no int, rank short"
+        changes = self.groups.drop("sizes").mapInArrow(partial(_changes, self.rank_of), schema)
+        runs = number_stretches(materialize(changes), ["chrom", "strain_no"], {"run_no": F.lit(1)})
+        return self._named(runs.where(F.col("rank") != _ALONE)).select(
+            *("chrom", "isotype", "run_no", "haplotype", "start_pos", "stop_pos"),
             (F.col("stop_pos") - F.col("start_pos")).alias("hap_length"),
+            *("isotype_rank", "haplotype_rank"),
         )
 
-    def _name_of_rank(self, rank: str) -> Column:
-        names = [self.strains.names[strain_no] for strain_no in self.ranked]
-        return F.get(constant_array(names, "string"), F.col(rank).cast("int") - 1)
-
-
-def _haplotype_rank(prefix: str = "") -> Column:
-    """The best rank in the group of strain_no; null if the strain is alone."""
-    shares = F.get(f"{prefix}sizes", "strain_no") > 1
-    return F.when(shares, F.array_position(f"{prefix}by_rank", F.get(f"{prefix}leaders", "strain_no")))
-
-
-def haplotype_counts(table: DataFrame) -> DataFrame:
-    """Strains per segment and haplotype; those without one count together."""
-    names_group = F.col("haplotype").isNull() | (F.col("haplotype") == F.col("isotype"))
-    return table.where(names_group).select("chrom", "start_pos", "stop_pos", "haplotype", "hap_count").distinct()
-
-
-def _carried_lengths(runs: DataFrame) -> DataFrame:
-    """Runs summed per chrom, isotype and haplotype, beside the chrom's swept haplotype.
-
-    A chrom has at most one such row for each two strains, which bounds the windows over it.
-    """
-    carried = runs.groupBy("chrom", "isotype", "haplotype").agg(
-        F.sum("hap_length").alias("length"), F.max("hap_length").alias("longest"), F.count("*").alias("n_runs")
-    )
-    total = F.sum("length").over(Window.partitionBy("chrom", "haplotype"))
-    swept = F.first("haplotype").over(Window.partitionBy("chrom").orderBy(F.desc("total_length"), "haplotype"))
-    return carried.repartition("chrom").withColumn("total_length", total).withColumn("swept_haplotype", swept)
-
-
-def length_totals(runs: DataFrame) -> DataFrame:
-    """Each haplotype's length per chrom; the longest is the swept one."""
-    isotypes = F.size(F.collect_set("isotype").over(Window.partitionBy("chrom"))).cast("bigint")
-    return (
-        _carried_lengths(runs)
-        .withColumn("chrom_isotypes", isotypes)
-        .groupBy("chrom", "haplotype")
-        .agg(
-            F.sum("length").alias("total_length"),
-            F.sum("n_runs").alias("n_runs"),
-            F.count("*").alias("n_isotypes"),
-            F.max("chrom_isotypes").alias("chrom_isotypes"),
-            F.bool_or(F.col("haplotype") == F.col("swept_haplotype")).alias("is_swept_haplotype"),
+    def _cells(self) -> DataFrame:
+        segments = self.groups.dropna(subset="stop_pos").select(*SEGMENT, "sizes", "leaders")
+        schema = f"{segments.drop('leaders').schema.toDDL()}, ranks array<short>"
+        alone = {
+            "n_alone": len(self.strains) - F.size(F.array_remove("ranks", _ALONE)),
+            "first_alone": F.array_position("ranks", _ALONE),
+        }
+        ranked = segments.mapInArrow(partial(_with_ranks, self.rank_of), schema).withColumns(alone)
+        cells = ranked.select("*", F.posexplode("ranks").alias("strain_no", "rank"))
+        count = F.when(F.col("rank") == _ALONE, F.col("n_alone")).otherwise(F.get("sizes", "strain_no"))
+        return self._named(cells).withColumn("hap_count", count.cast("bigint"))
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        """Spell out strain_no and its haplotype's ``rank``."""
+        by_rank = [None, *(name for _, name in sorted(zip(self.rank_of, self.strains.names)))]
+        return rows.withColumns(
+            {
+                "isotype": self.strains.name_of("strain_no"),
+                "isotype_rank": F.get(constant_array(self.rank_of, "bigint"), "strain_no"),
+                "haplotype": F.get(constant_array(by_rank, "string"), "rank"),
+                "haplotype_rank": F.nullif(F.col("rank").cast("bigint"), F.lit(_ALONE)),
+            }
         )
-    )
 
 
-def swept_shares(runs: DataFrame, min_share: float = MIN_SWEPT_SHARE, min_run: int = MIN_SWEPT_RUN) -> DataFrame:
-    """How much of the swept haplotype each isotype carries, relative to the one that carries most."""
-    on_sweep = F.col("haplotype") == F.col("swept_haplotype")
-    carried = (
-        _carried_lengths(runs)
-        .groupBy("chrom", "isotype", "swept_haplotype")
-        .agg(
-            F.sum(F.when(on_sweep, F.col("length")).otherwise(0)).alias("swept_length"),
-            F.bool_or(on_sweep & (F.col("longest") > min_run)).alias("has_long_run"),
-        )
-    )
-    by_length = Window.partitionBy("chrom").orderBy(F.desc("swept_length"), "isotype")
-    share = F.col("swept_length") / F.first("swept_length").over(by_length)
-    return carried.withColumns(
-        {
-            "hap_share": share,
-            "is_swept": (share > min_share) & F.col("has_long_run"),
-            "share_rank": F.row_number().over(by_length).cast("bigint"),
-        }
-    ).drop("has_long_run")
+def _best_ranks(leaders: pa.Array, rank_of: tuple[int, ...]) -> np.ndarray:
+    """Per segment and strain, the best rank in its group, unless it is alone."""
+    n = len(rank_of)
+    group = (to_matrix(leaders, n) + n * np.arange(len(leaders))[:, None]).ravel()
+    best = np.full(len(group), n)
+    np.minimum.at(best, group, np.tile(rank_of, len(leaders)))
+    return np.where(np.bincount(group)[group] > 1, best[group], _ALONE).astype(np.int16).reshape(-1, n)
 
 
-def sweep_summary(shares: DataFrame, chroms: Sequence[str] = CHROMOSOMES, never_swept: Sequence[str] = NEVER_SWEPT) -> DataFrame:
-    """One row per isotype, with a flag and a share for each of ``chroms`` and the number of flags set."""
+def _with_ranks(rank_of: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.drop_columns("leaders").append_column("ranks", to_lists(_best_ranks(batch["leaders"], rank_of)))
 
-    def on(chrom: str, name: str) -> Column:
-        return F.max(F.when(F.col("chrom") == chrom, F.col(name)))
 
-    flags = {chrom: F.lit(False) if chrom in never_swept else on(chrom, "is_swept") for chrom in chroms}
-    return shares.groupBy("isotype").agg(
-        *(flag.alias(f"swept_{chrom.lower()}") for chrom, flag in flags.items()),
-        *(on(chrom, "hap_share").alias(f"{chrom.lower()}_hapshare") for chrom in chroms),
-        sum(flag.cast("int") for flag in flags.values()).alias("swept_chroms"),
-    )
+def _changes(rank_of: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places where a strain's chromosome starts or its haplotype becomes another."""
+    for batch in batches:
+        now, before = (_best_ranks(batch[name], rank_of) for name in ("leaders", "previous"))
+        segment, strain = np.nonzero((now != before) | (batch["segment_no"].to_numpy() == 1)[:, None])
+        places = {name: batch[name].take(segment) for name in ("chrom", "start_pos")}
+        yield pa.record_batch(places | {"strain_no": strain.astype(np.int32), "rank": now[segment, strain]})
 
 
 def length_histogram(runs: DataFrame, decades: int = 6, bins_per_decade: int = 5) -> DataFrame:
     """Run lengths from 1 to 10**decades in logarithmic bins; the last bin includes its upper edge."""
-    bin_no = F.least(F.floor(bins_per_decade * F.log10("hap_length")), F.lit(decades * bins_per_decade - 1))
+    length = F.col("hap_length")
+    bin_no = F.least(F.floor(bins_per_decade * F.log10(length)), F.lit(decades * bins_per_decade - 1))
     return (
-        runs.where(F.col("hap_length").between(1, 10**decades))
+        runs.where(length.between(1, 10**decades))
         .groupBy(bin_no.cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("n_runs"), F.min("hap_length").alias("min_length"), F.max("hap_length").alias("max_length"))
-    )
-
-
-def carriers_by_sweep(dosages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per site, the samples and carriers on and off the swept haplotype, among samples that have runs."""
-    runs = materialize(runs)
-    swept = lookup_table(length_totals(runs).where("is_swept_haplotype").select("chrom", "haplotype"))
-    stretches = runs.join(swept, ["chrom", "haplotype"], "left_semi").select(
-        F.col("chrom").alias("run_chrom"),
-        "isotype",
-        "start_pos",
-        "stop_pos",
-        each_bin(F.col("start_pos"), F.col("stop_pos") - 1, _RUN_BIN_BITS).alias("bin"),
-    )
-    pos = F.col("pos")
-    lies_on = [
-        F.col("chrom") == F.col("run_chrom"),
-        F.col("sample_name") == F.col("isotype"),
-        F.shiftright(pos, _RUN_BIN_BITS) == F.col("bin"),
-        (F.col("start_pos") <= pos) & (pos < F.col("stop_pos")),
-    ]
-    counted = F.col("sample_name").isin(*Cohort.of(runs, "isotype").names) & F.col("dosage").isNotNull()
-    on, carries = F.col("isotype").isNotNull(), F.col("dosage") > 0
-    counts = {"n_on": on, "carriers_on": on & carries, "n_off": ~on, "carriers_off": ~on & carries}
-    sites = (
-        dosages.join(stretches, lies_on, "left")
-        .groupBy(*SITE)
-        .agg(site_id(), *(F.count_if(counted & condition).alias(name) for name, condition in counts.items()))
+        .agg(F.count("*").alias("n_runs"), F.min(length).alias("min_length"), F.max(length).alias("max_length"))
     )
-    gap = F.try_divide("carriers_on", "n_on") - F.try_divide("carriers_off", "n_off")
-    return sites.where(F.col("n_on") + F.col("n_off") > 0).select("site_id", "chrom", "pos", *counts, gap.alias("carrier_gap"))

@@ -29,8 +29,8 @@ def overlap_join(spans: DataFrame, features: DataFrame, how: str = "inner", bin_
     left = spans.withColumn("_bin", each_bin(start, end, bin_bits))
     right = features.withColumnRenamed("chrom", "_chrom").withColumn("_feature_bin", each_bin(first, last, bin_bits))
     meet = [
-        F.col("chrom") == F.col("_chrom"),
         F.col("_bin") == F.col("_feature_bin"),
+        F.col("chrom") == F.col("_chrom"),
         overlaps(start, end, first, last),
         F.shiftright(F.greatest(start, first), bin_bits) == F.col("_bin"),
     ]
@@ -58,7 +58,8 @@ def union_intervals(intervals: DataFrame, within: Sequence[str], tile_bits: int
     parts = union_in_tiles(intervals, within, tile_bits)
     width = 1 << tile_bits
     is_inner = (F.col("start_pos") % width != 0) & (F.col("stop_pos") % width != 0)
-    return _merge_touching(parts.withColumn("tile", F.when(is_inner, F.col("tile"))), [*within, "tile"]).drop("tile")
+    regrouped = parts.withColumn("tile", F.when(is_inner, F.col("tile")))
+    return _merge_touching(regrouped, [*within, "tile"]).drop("tile")
 
 
 def _merge_touching(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

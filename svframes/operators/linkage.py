@@ -32,7 +32,8 @@ def packed_sites(dosages: DataFrame, cohort: Cohort) -> DataFrame:
 
     def plane(least: int) -> Column:
         member = F.col("dosage") >= least
-        return F.array(*(F.bit_or(F.when(member & (word == number), bit).otherwise(0)) for number in range(_words(cohort))))
+        words = range(_words(cohort))
+        return F.array(*(F.bit_or(F.when(member & (word == number), bit).otherwise(0)) for number in words))
 
     sites = (
         cohort.numbered(dosages)
@@ -47,6 +48,12 @@ def packed_sites(dosages: DataFrame, cohort: Cohort) -> DataFrame:
     return materialize(sites.drop("end_pos", "alt_allele"))
 
 
+def unpacked_dosages(cohort: Cohort) -> Column:
+    """A packed site's dosages as a list with an entry per sample, null where it has none."""
+    called, carrier, double = (f"bit_get({name}[int(place div 64)], place % 64)" for name in _PLANES)
+    return F.expr(f"transform(array_repeat(0, {len(cohort)}), (_, place) -> if({called} = 1, {carrier} + {double}, null))")
+
+
 def _words(cohort: Cohort) -> int:
     return max(len(cohort) - 1, 0) // 64 + 1
 
@@ -56,7 +63,7 @@ def linked_pairs(sites: DataFrame, cohort: Cohort, window: int = WINDOW) -> Data
 
     Of each pair, site_id and pos are the earlier site's and later_id and later_pos the other's.
     """
-    earlier = sites.where("varies").select("chrom", "site_id", "pos", *_PLANES).withColumn("bin", floor_div("pos", window))
+    earlier = sites.where("varies").select("chrom", "site_id", "pos", *_PLANES, floor_div("pos", window).alias("bin"))
     renamed = {"site_id": "later_id"} | {name: f"later_{name}" for name in ("pos", *_PLANES)}
     later = earlier.withColumnsRenamed(renamed).withColumn("bin", F.explode(F.array("bin", F.col("bin") - 1)))
     gap = F.col("later_pos") - F.col("pos")
@@ -100,7 +107,9 @@ def prune_sites(
     conflicts = linked_pairs(common, cohort, window).where(F.col("r2") > max_r2)
     tags = tag_sites(conflicts).withColumnRenamed("later_id", "site_id")
     return common.join(tags, "site_id", "left").select(
-        "site_id", "chrom", "pos", F.col("tag").isNull().alias("kept"), F.coalesce("tag", "site_id").alias("tag_site_id")
+        *("site_id", "chrom", "pos"),
+        F.col("tag").isNull().alias("kept"),
+        F.coalesce("tag", "site_id").alias("tag_site_id"),
     )
 
 
@@ -116,7 +125,8 @@ def tag_sites(conflicts: DataFrame, conflicts_per_task: int = CONFLICTS_PER_TASK
     while size["conflicts"]:
         waiting = pending.select(F.col("later_id").alias("site_id"), F.lit(True).alias("waits")).distinct()
         tasks = size["conflicts"] // conflicts_per_task + 1
-        stretches = pending.join(waiting, "site_id", "left").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        marked = pending.join(waiting, "site_id", "left")
+        stretches = marked.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         found = materialize(stretches.select("later_id", "site_id", "waits").mapInArrow(_sweep, "site_id bigint"))
         dropped = dropped.unionByName(found)
         if tasks == 1:

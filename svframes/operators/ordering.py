@@ -1,61 +1,72 @@
 """Ordered computations over groups of any size.
 
-A window runs each group in one task. These operators cut the sorted table into evenly sized
-slices instead, work inside each slice, and pass one summary row per slice to its neighbours.
+A window function runs each group in one task, and one chromosome or sample may hold much of a table.
+These operators cut the groups into pieces, work inside each piece, and pass one summary row per
+piece along the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from svframes.functions.text import floor_div
-from svframes.workspace import lookup_table, measure
+from svframes.workspace import lookup_table, materialize
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str, *aggregates: Column) -> DataFrame:
+def in_order(rows: DataFrame, keys: Sequence[str], ranged: bool = False) -> DataFrame:
+    """Sorted, evenly sized partitions. ``ranged`` rows are cut into ranges already and need no shuffle."""
+    if not keys:
+        return rows
+    return (rows if ranged else rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
+
+
+def grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group for aggregates of text, structs or lists.
+
+    Spark sorts the rows for those and is much faster if the first key tells most of them apart, so
+    positions and ids go ahead of names.
+    """
+    types = dict(rows.dtypes)
+    return rows.groupBy(*sorted(keys, key=lambda key: types[key] != "bigint"))
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: str, *aggregates: Column) -> DataFrame:
     """Per key, the row with the greatest ``order``, and further aggregates over all its rows."""
     return _keep(rows, keys, F.max_by, order, aggregates)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str, *aggregates: Column) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str, *aggregates: Column) -> DataFrame:
     """Per key, the row with the smallest ``order``, and further aggregates over all its rows."""
     return _keep(rows, keys, F.min_by, order, aggregates)
 
 
-def _keep(rows, keys, choose, order, aggregates) -> DataFrame:
+def _keep(rows: DataFrame, keys: Sequence[str], choose: Callable, order: str, more: Sequence[Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), order).alias("_row"), *aggregates)
+    chosen = grouped(rows, keys).agg(choose(F.struct(*others), order).alias("_row"), *more)
     return chosen.select("*", "_row.*").drop("_row")
 
 
-def _slices(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The sorted rows with _slice and a rising _place, and whether they fill several slices.
-
-    The checkpoint freezes the sampled slice bounds, so that every later reader sees the same ones.
-    """
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    marked = ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    stored, seen = measure(marked, first=F.min("_slice"), last=F.max("_slice"))
-    return stored, seen["first"] != seen["last"]
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = (), size_name: str | None = None
 ) -> DataFrame:
     """Number the rows of each ``within`` group from 1, and optionally add the group's size.
 
-    ``order`` must tell the rows of a group apart, and the group columns must not be null.
+    ``order`` must tell the rows of a group apart, and the group columns must not be null. Without
+    groups, the result stays cut into ranges of the order.
     """
-    sliced, _ = _slices(rows, [*within, *order])
+    # The checkpoint freezes the sampled range bounds, so that every later reader sees the same slices.
+    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(in_order(rows, [*within, *order]).withColumns(marks))
     shares = sliced.groupBy("_slice", *within).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+
     group = Window.partitionBy(*within)
     before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     sizes = [F.sum("_rows").over(group).alias(size_name)] if size_name else []
     offsets = shares.select("_slice", *within, (before - F.col("_first") + 1).alias("_offset"), *sizes)
-    # Without groups there is one offset per shuffle partition, which bounds the broadcast.
+    # Without groups there is one offset per shuffle partition, which bounds the window and the broadcast.
     numbered = sliced.join(lookup_table(offsets) if within else F.broadcast(offsets), ["_slice", *within])
     return numbered.withColumn(name, F.col("_place") + F.col("_offset")).drop("_slice", "_place", "_offset")
 
@@ -63,48 +74,40 @@ def number_rows(
 def scan(
     rows: DataFrame,
     within: Sequence[str],
+    block: Column,
     order: Sequence[str],
-    totals: dict[str, Column],
-    following: dict[str, str] | None = None,
+    running: Mapping[str, Column],
+    following: Mapping[str, str] | None = None,
+    overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running totals, the row itself included, and values of the group's next row.
+    """Add ``running`` sums up to each row, ``following`` values of the next row, and ``overall`` sums of its group.
 
-    ``order`` must tell the rows of a group apart, and the group columns must not be null.
+    ``block`` cuts a group into stretches of bounded size and must rise with ``order``, which must
+    tell the rows of a block apart. A followed column must rise too. No key may be null. The rows
+    are read twice, so they should be stored or come straight from a shuffle.
     """
-    following = following or {}
-    sliced, several = _slices(rows, [*within, *order])
-    local = Window.partitionBy("_slice", *within).orderBy("_place")
-    so_far = local.rowsBetween(Window.unboundedPreceding, 0)
-    scanned = sliced.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        | {name: F.lead(source).over(local) for name, source in following.items()}
+    following, overall = following or {}, overall or {}
+    blocked, keys = rows.withColumn("_block", block), [*within, "_block"]
+    blocks = blocked.groupBy(*keys).agg(
+        *(F.sum(value).alias(name) for name, value in {**running, **overall}.items()),
+        *(F.min(source).alias(name) for name, source in following.items()),
     )
-    if several:
-        # One group at most crosses each slice bound, so there are at most two carries per slice.
-        carries = F.broadcast(_carries(sliced, within, totals, following))
-        scanned = scanned.join(carries, ["_slice", *within], "left").withColumns(
-            {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals}
-            | {name: F.coalesce(name, f"_carried_{name}") for name in following}
-        )
-    return scanned.select(*rows.columns, *totals, *following)
-
-
-def _carries(sliced: DataFrame, within: Sequence[str], totals: dict, following: dict) -> DataFrame:
-    """What the other slices of a group contribute to each of its slices."""
-    shares = sliced.groupBy("_slice", *within).agg(
-        *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(F.min_by(source, "_place").alias(name) for name, source in following.items()),
+    across = Window.partitionBy(*within).orderBy("_block")
+    carried = blocks.select(
+        *keys,
+        *((F.sum(name).over(across) - F.col(name)).alias(f"_earlier_{name}") for name in running),
+        *(F.lead(name).over(across).alias(f"_later_{name}") for name in following),
+        *(F.sum(name).over(Window.partitionBy(*within)).alias(name) for name in overall),
     )
-    group = Window.partitionBy(*within).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    carries = shares.select(
-        "_slice",
-        *within,
-        F.coalesce(F.lag("_slice").over(group), F.lead("_slice").over(group)).alias("_neighbour"),
-        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals),
-        *(F.lead(name).over(group).alias(f"_carried_{name}") for name in following),
+
+    # With the overall sums among the window's keys, a later filter on them moves ahead of the shuffle.
+    inside = Window.partitionBy(*keys, *overall).orderBy(*order)
+    return blocked.join(carried, keys).select(
+        *rows.columns,
+        *((F.sum(value).over(inside) + F.col(f"_earlier_{name}")).alias(name) for name, value in running.items()),
+        *(F.coalesce(F.lead(source).over(inside), f"_later_{name}").alias(name) for name, source in following.items()),
+        *overall,
     )
-    return carries.where(F.col("_neighbour").isNotNull())
 
 
 def tile_number(row_no: Column, n_rows: Column, tiles: int) -> Column:

@@ -1,47 +1,59 @@
 """Sample-by-sample matrices summed over sites, and their principal components.
 
-Each task multiplies the sites it reads into one square of partial sums and Spark adds the squares,
-so no site is ever expanded into its pairs of samples.
+Each task multiplies the sites that it reads into one square of partial sums and Spark adds the
+squares, so no site is ever expanded into its pairs of samples.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svframes.arrays import to_matrix
+from svframes.arrays import to_lists, to_matrix
 from svframes.functions.markers import own_set_and_all
 from svframes.operators.cohort import Cohort
-from svframes.workspace import ship_with_tasks
+from svframes.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+PAIRS_PER_TASK = 4_000_000
+MAX_DENSE_SAMPLES = 10_000
 MIN_VARIANCE_RATIO = 1e-10
 
+# Takes the sites' cells, the cohort's size and a band of samples; returns a stack of band-by-cohort sums.
+Summary = Callable[[pa.Array, int, slice], np.ndarray]
 
-def _partial_squares(
-    sites: DataFrame, width: int, summarize: Callable[[pa.Array, int], np.ndarray], names: Sequence[str], by: str | None = None
-) -> DataFrame:
-    """Per task, value of ``by`` and pair (i, j): the sums of the squares that ``summarize`` makes of the cells."""
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_sums(sites: DataFrame, n: int, summarize: Summary, names: Sequence[str]) -> DataFrame:
+    """Per task, ``class_set`` and pair of samples (i, j), the sums that ``summarize`` makes of the cells.
+
+    A square too large for a task's memory is built in bands of rows, each in a pass of its own.
+    """
+
+    def accumulate(band: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            groups = batch["group"].dictionary_encode()
-            for number, group in enumerate(groups.dictionary.to_pylist()):
-                cells = batch["cells"].filter(pa.array(groups.indices.to_numpy() == number))
-                totals[group] = totals.get(group, 0) + summarize(cells, width)
-        i, j = np.indices((width, width), dtype=np.int32).reshape(2, -1)
-        for group, squares in totals.items():
-            sums = {name: square.ravel() for name, square in zip(names, squares)}
-            yield pa.record_batch({by or "group": pa.repeat(group, len(i)), "i": i, "j": j, **sums})
-
-    schema = ", ".join([f"{by or 'group'} string", "i int", "j int", *(f"{name} double" for name in names)])
-    return sites.select((F.col(by) if by else F.lit("")).alias("group"), "cells").mapInArrow(accumulate, schema)
+            for name in batch["class_set"].unique().to_pylist():
+                cells = batch["cells"].filter(pc.equal(batch["class_set"], name))
+                totals[name] = totals.get(name, 0) + summarize(cells, n, band)
+        samples = np.arange(n, dtype=np.int32)
+        i, j = (numbers.ravel() for numbers in np.meshgrid(samples[band], samples, indexing="ij"))
+        for name, sums in totals.items():
+            values = dict(zip(names, sums.reshape(len(names), len(i))))
+            yield pa.record_batch({"class_set": pa.repeat(name, len(i)), "i": i, "j": j, **values})
+
+    height = max(PAIRS_PER_TASK // max(n, 1), 1)
+    bands = [slice(top, top + height) for top in range(0, max(n, 1), height)]
+    cells = sites.select("class_set", "cells")
+    source = materialize(cells) if len(bands) > 1 else cells
+    schema = ", ".join(["class_set string", "i int", "j int", *(f"{name} double" for name in names)])
+    return reduce(DataFrame.unionByName, (source.mapInArrow(partial(accumulate, band), schema) for band in bands))
 
 
 def _pair_sums(partials: DataFrame, cohort: Cohort, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -56,64 +68,67 @@ def kinship(sites: DataFrame, cohort: Cohort, hom_ref: int = 0, by_class: bool =
     variation are left out. ``by_class`` gives one matrix per class_set and one over all of them.
     """
 
-    def summarize(cells: pa.Array, width: int) -> np.ndarray:
-        dosages = to_matrix(cells, width).astype(np.float64) - hom_ref
+    def summarize(cells: pa.Array, n: int, band: slice) -> np.ndarray:
+        dosages = to_matrix(cells, n).astype(np.float64) - hom_ref
         p = np.nansum(dosages, axis=1) / np.maximum(2 * (~np.isnan(dosages)).sum(axis=1), 1)
         varies = (p > 0) & (p < 1)
         centred = np.nan_to_num(dosages[varies] - 2 * p[varies, None])
-        return np.stack(np.broadcast_arrays(centred.T @ centred, 2 * (p * (1 - p)).sum(), varies.sum()))
+        return np.stack(np.broadcast_arrays(centred[:, band].T @ centred, 2 * (p * (1 - p)).sum(), varies.sum()))
 
     names, by = ["product", "scale", "n_markers"], ["class_set"] if by_class else []
-    partials = _partial_squares(sites, len(cohort), summarize, names, *by)
     if by_class:
-        partials = partials.withColumn("class_set", own_set_and_all())
-    return (
-        _pair_sums(partials, cohort, names, by)
-        .where(F.col("n_markers") > 0)
-        .select(*by, "sample_i", "sample_j", (F.col("product") / F.col("scale")).alias("kinship"), F.col("n_markers").cast("bigint"))
-    )
+        partials = _partial_sums(sites, len(cohort), summarize, names).withColumn("class_set", own_set_and_all())
+    else:
+        partials = _partial_sums(sites.withColumn("class_set", F.lit("")), len(cohort), summarize, names)
+    sums = _pair_sums(partials, cohort, names, by).where(F.col("n_markers") > 0)
+    value = F.col("product") / F.col("scale")
+    return sums.select(*by, "sample_i", "sample_j", value.alias("kinship"), F.col("n_markers").cast("bigint"))
 
 
 def discordance(sites: DataFrame, cohort: Cohort) -> DataFrame:
-    """For each two samples, at how many sites both ``cells`` are filled and at how many they differ."""
+    """For each two samples, at how many of the ``n_sites`` both ``cells`` are filled, and at how many they differ."""
 
-    def summarize(cells: pa.Array, width: int) -> np.ndarray:
-        codes = cells.flatten().dictionary_encode().indices.fill_null(-1).to_numpy().reshape(len(cells), width)
+    def summarize(cells: pa.Array, n: int, band: slice) -> np.ndarray:
+        codes = cells.flatten().dictionary_encode().indices.fill_null(-1).to_numpy().reshape(len(cells), n)
         filled = (codes >= 0).astype(np.float64)
-        equal = np.zeros((width, width))
+        compared = filled[:, band].T @ filled
+        differing = compared.copy()
         # Each step takes one genotype out of every site, so rare genotypes cost only their own sites.
         while len(codes := codes[(codes >= 0).any(axis=1)]):
             taken = codes == codes.max(axis=1, keepdims=True)
-            equal += taken.T.astype(np.float64) @ taken
+            differing -= taken[:, band].T.astype(np.float64) @ taken
             codes = np.where(taken, -1, codes)
-        return np.stack([filled.T @ filled, equal])
-
-    names = ["n_compared", "n_equal"]
-    partials = _partial_squares(sites, len(cohort), summarize, names).where((F.col("i") < F.col("j")) & (F.col("n_compared") > 0))
-    return _pair_sums(partials, cohort, names).select(
-        "sample_i",
-        "sample_j",
-        F.col("n_compared").cast("bigint"),
-        (F.col("n_compared") - F.col("n_equal")).cast("bigint").alias("discordance"),
-        (F.col("n_equal") / F.col("n_compared")).alias("concordance"),
-    )
+        return np.stack(np.broadcast_arrays(compared, differing, len(cells)))
+
+    names = ["n_compared", "discordance", "n_sites"]
+    partials = _partial_sums(sites.withColumn("class_set", F.lit("")), len(cohort), summarize, names)
+    sums = _pair_sums(partials.where(F.col("i") < F.col("j")), cohort, names).where(F.col("n_compared") > 0)
+    return sums.withColumns({name: F.col(name).cast("bigint") for name in names})
 
 
 def kinship_rows(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each sample's kinship to all samples, in name order, as ``cells``."""
     row = F.sort_array(F.collect_list(F.struct("sample_j", "kinship"))).kinship
-    return pairs.groupBy(*by, F.col("sample_i").alias("sample_name")).agg(row.alias("cells"))
+    return pairs.groupBy(*by, "sample_i").agg(row.alias("cells")).withColumnRenamed("sample_i", "sample_name")
+
 
+def require_dense_square(cohort: Cohort) -> None:
+    """Refuse a cohort whose kinship matrix is too large to be decomposed in one piece."""
+    if len(cohort) > MAX_DENSE_SAMPLES:
+        raise ValueError(f"a kinship matrix of more than {MAX_DENSE_SAMPLES} samples cannot be held as one array")
 
-def principal_components(pairs: DataFrame, by: str | None = None) -> DataFrame:
-    """Scores of each kinship matrix with centred, unscaled columns; the largest score is positive.
 
-    A matrix has the size of the cohort squared whatever the size of the data, so a task takes one whole.
+def principal_components(pairs: DataFrame, cohort: Cohort, by: str | None = None) -> DataFrame:
+    """Each sample's ``scores`` on the components of its kinship matrix, and the components' ``variances``.
+
+    Columns are centred but not scaled, and each component's largest score is positive. A matrix has
+    the size of the cohort squared however many sites went into it, so a task decomposes it directly.
     """
-    rows = kinship_rows(pairs.withColumn("group", F.col(by) if by else F.lit("")), ["group"])
-    schema = "group string, sample_name string, component int, score double, pc_variance double, variance_share double"
-    scores = rows.groupBy("group").applyInArrow(_decompose, schema)
-    return scores.withColumnRenamed("group", by) if by else scores.drop("group")
+    require_dense_square(cohort)
+    matrices = pairs.withColumn("matrix", F.col(by) if by else F.lit("")).repartition("matrix")
+    schema = "matrix string, sample_name string, scores array<double>, variances array<double>"
+    rows = kinship_rows(matrices, ["matrix"]).groupBy("matrix").applyInArrow(_decompose, schema)
+    return rows.withColumnRenamed("matrix", by) if by else rows.drop("matrix")
 
 
 def _decompose(rows: pa.Table) -> pa.Table:
@@ -122,14 +137,22 @@ def _decompose(rows: pa.Table) -> pa.Table:
     directions, lengths, _ = np.linalg.svd(matrix - matrix.mean(axis=0))
     variances = lengths**2 / max(n - 1, 1)
     scores = directions * lengths * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(n)])
-    sample, component = np.indices((n, (variances > MIN_VARIANCE_RATIO * variances[0]).sum()), dtype=np.int32).reshape(2, -1)
-    return pa.table(
-        {
-            "group": rows["group"].take(sample),
-            "sample_name": rows["sample_name"].take(sample),
-            "component": component + 1,
-            "score": scores[sample, component],
-            "pc_variance": variances[component],
-            "variance_share": variances[component] / variances.sum(),
-        }
+    kept = variances > MIN_VARIANCE_RATIO * variances[0]
+    return (
+        rows.select(["matrix", "sample_name"])
+        .append_column("scores", to_lists(scores[:, kept]))
+        .append_column("variances", to_lists(np.tile(variances[kept], (n, 1))))
+    )
+
+
+def component_scores(components: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per sample and component, numbered from 1 by falling variance."""
+    summed = components.withColumn("total", F.aggregate("variances", F.lit(0.0), lambda total, part: total + part))
+    variance = F.get("variances", "place")
+    return summed.select("*", F.posexplode("scores").alias("place", "score")).select(
+        *(*by, "sample_name"),
+        (F.col("place") + 1).alias("component"),
+        "score",
+        variance.alias("pc_variance"),
+        (variance / F.col("total")).alias("variance_share"),
     )

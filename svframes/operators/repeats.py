@@ -1,32 +1,49 @@
-"""From contigs, cohort calls and repeat hits to genotypes of repeat markers."""
+"""From contigs, cohort calls and repeat hits to genotypes of repeat markers.
+
+Both kinds of searched sequence are first brought into one shape, the *searched lines*, so that all
+later steps serve either source or the union of both. ``hit_source`` tells them apart.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.functions.genotypes import HOM_ALT, is_carrier, no_call_as_ref
 from svframes.functions.markers import class_set, marker_name
-from svframes.functions.text import or_text, pieces
-from svframes.operators.cohort import Cohort
-from svframes.operators.ordering import number_rows, tile_number
+from svframes.functions.text import null_if, or_text, pieces
+from svframes.operators.ordering import grouped, number_rows, tile_number
 from svframes.schemas import MARKER_HEADER
 from svframes.workspace import lookup_table, materialize
 
 CONTIG_SITE = ["chrom", "pos", "ref_allele", "alt_allele"]
 REPEAT = ["repeat_name", "repeat_class"]
+MARKER_LINE = ["hit_source", "class_set", *MARKER_HEADER]
 CHUNKS_PER_CHROM = 20
 
+# What the lines of one searched sequence have in common. call_key is empty for contigs.
+_SEQUENCE = ["pos", "chrom", "ref_allele", "alt_allele", "hit_source", "call_key"]
+
+
+def _contig_range() -> Column:
+    return F.concat_ws("-", F.min("line_no"), F.max("line_no"))
+
+
+def _contig_key() -> Column:
+    """A contig's search key, as an aggregate over the lines of its site."""
+    return F.concat_ws("=", F.lit("CONTIGS"), _contig_range(), F.concat_ws("_", "chrom", "pos"))
+
 
 def contig_sites(contigs: DataFrame) -> DataFrame:
     """Each site's range of lines, its search key and the contig of its first line."""
-    contig_range = F.concat_ws("-", F.min("line_no"), F.max("line_no"))
-    return contigs.groupBy(*CONTIG_SITE).agg(
+    return grouped(contigs, CONTIG_SITE).agg(
         F.min("line_no").alias("first_line"),
-        contig_range.alias("contig_range"),
-        F.concat_ws("=", F.lit("CONTIGS"), contig_range, F.concat_ws("_", "chrom", "pos")).alias("query_key"),
+        _contig_range().alias("contig_range"),
+        _contig_key().alias("query_key"),
         F.min_by("contig", "line_no").alias("contig"),
     )
 
@@ -43,15 +60,60 @@ def keyed_contigs(contigs: DataFrame) -> DataFrame:
     return contigs.join(lookup_table(contig_sites(contigs).drop("first_line", "contig")), CONTIG_SITE)
 
 
+def keyed_calls(refseq_calls: DataFrame) -> DataFrame:
+    """The cohort calls that have no null, with their search key."""
+    key = F.concat_ws("_", F.concat_ws("-", "chrom", "pos", "end_pos"), "svtype")
+    return refseq_calls.dropna().withColumn("query_key", key)
+
+
+def has_even_lists() -> Column:
+    """Whether a cohort call lists as many genotypes as samples."""
+    return F.size(pieces("gt_ft", ",")) == F.size(pieces("samples", ","))
+
+
+def _passing_call(entry: Column, sample_name: Column, gt: Column) -> Column:
+    """(sample_name, gt) if the filter after the entry's first colon is PASS or a dot; else null."""
+    passes = F.get(pieces(entry, ":"), 1).isin("PASS", ".")
+    return F.when(passes, F.struct(sample_name.alias("sample_name"), gt.alias("gt")))
+
+
 def searched_contigs(contigs: DataFrame) -> DataFrame:
-    """The complete contig lines. Incomplete ones go only after they have counted towards the key."""
-    return keyed_contigs(contigs).dropna()
+    """Contig lines as searched lines. Those with a null still count towards their site's key."""
+
+    def call(entry: Column) -> Column:
+        return _passing_call(entry, F.substring_index(entry, ":", 1), F.col("group_gt"))
+
+    is_complete = reduce(and_, map(F.isnotnull, contigs.columns))
+    return contigs.select(
+        *(*CONTIG_SITE, "line_no"),
+        F.lit("contig").alias("hit_source"),
+        F.lit("").alias("call_key"),
+        is_complete.alias("is_complete"),
+        F.transform(pieces("samples", ","), call).alias("calls"),
+    )
 
 
 def searched_calls(refseq_calls: DataFrame) -> DataFrame:
-    """The complete cohort calls with their search key."""
-    key = F.concat_ws("_", F.concat_ws("-", "chrom", "pos", "end_pos"), "svtype")
-    return refseq_calls.dropna().withColumn("query_key", key)
+    """Cohort calls as searched lines. No-calls read as reference; lists of unequal length give no genotypes."""
+
+    def call(entry: Column, sample_name: Column) -> Column:
+        return _passing_call(entry, sample_name, no_call_as_ref(F.substring_index(entry, ":", 1)))
+
+    return keyed_calls(refseq_calls).select(
+        *CONTIG_SITE,
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.lit("refseq").alias("hit_source"),
+        F.col("query_key").alias("call_key"),
+        F.lit(True).alias("is_complete"),
+        F.when(has_even_lists(), F.zip_with(pieces("gt_ft", ","), pieces("samples", ","), call)).alias("calls"),
+    )
+
+
+def _sequences(searched: DataFrame) -> DataFrame:
+    """Each searched sequence that has complete lines, with their number and its query_key."""
+    key = F.coalesce(null_if("call_key", ""), _contig_key())
+    sequences = searched.groupBy(*_SEQUENCE).agg(key.alias("query_key"), F.count_if("is_complete").alias("n_lines"))
+    return sequences.where(F.col("n_lines") > 0)
 
 
 def candidates(hits: DataFrame) -> DataFrame:
@@ -78,11 +140,10 @@ def best_candidates(hits: DataFrame) -> DataFrame:
 
 
 def class_summary(searched: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per hit_source and class: its set, and its matched rows counted without forming them."""
-    lines = searched.groupBy("hit_source", "query_key").agg(F.count("*").alias("n_lines"))
+    """Per hit_source and class: its set, and its pairs of line and hit, counted without forming them."""
     return (
         candidates(hits)
-        .join(lines, "query_key")
+        .join(_sequences(searched), "query_key")
         .groupBy("hit_source", "repeat_class")
         .agg(
             class_set().alias("class_set"),
@@ -93,8 +154,8 @@ def class_summary(searched: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def chunk_summary(searched: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per report file: its hits, the rows they match, how varied these are, and hits that match nothing."""
-    lines = materialize(searched.groupBy("query_key").agg(F.count("*").alias("n_lines")))
+    """Per report file: its hits, the lines they match, how varied these are, and hits that match nothing."""
+    lines = lookup_table(_sequences(searched).groupBy("query_key").agg(F.sum("n_lines").alias("n_lines")))
     found = F.col("n_lines").isNotNull()
     varieties = {"n_scores": "bit_score", "n_classes": "repeat_class", "n_names": "repeat_name"}
     return (
@@ -110,74 +171,63 @@ def chunk_summary(searched: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
-def with_class_sets(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+def with_class_sets(rows: DataFrame, evidence: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the class_set that the repeat names in ``evidence`` give each row's class."""
-    sets = evidence.groupBy("repeat_class").agg(class_set().alias("class_set")).withColumnRenamed("repeat_class", "_class")
-    return rows.join(lookup_table(sets), F.col("repeat_class").eqNullSafe(F.col("_class"))).drop("_class")
+    # Wrapped in a struct, the null class joins like any other.
+    key = F.struct(*by, "repeat_class")
+    sets = evidence.groupBy(*by, "repeat_class").agg(class_set().alias("class_set"))
+    return rows.withColumn("_class", key).join(lookup_table(sets.select(key.alias("_class"), "class_set")), "_class").drop(
+        "_class"
+    )
 
 
-def _with_best_markers(searched: DataFrame, hits: DataFrame, rivals: Sequence[str]) -> DataFrame:
-    """Searched rows, once for each repeat that scores best among the rows equal in ``rivals``.
+def marker_calls(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row per best repeat of a searched line and passing ``call`` on it.
 
-    Winners are settled on the candidates, so rows never multiply by the hits that lose.
+    Contigs that differ only in their reference allele compete with each other. Winners are settled
+    among the candidates, so lines never multiply by the hits that lose.
     """
-    sequences = searched.select(*dict.fromkeys(["query_key", *rivals])).distinct()
-    found = materialize(candidates(hits).join(sequences, "query_key"))
-    rank = F.rank().over(Window.partitionBy(*rivals).orderBy(F.desc("bit_score")))
-    best = with_class_sets(found.withColumn("rank", rank).where(F.col("rank") == 1), found)
-    return searched.join(lookup_table(best.select("query_key", "class_set", *REPEAT)), "query_key").withColumn("marker", marker_name())
+    found = materialize(candidates(hits).join(_sequences(searched), "query_key"))
+    rivals = Window.partitionBy(*(key for key in _SEQUENCE if key != "ref_allele")).orderBy(F.desc("bit_score"))
+    winners = found.withColumn("rank", F.rank().over(rivals)).where(F.col("rank") == 1)
+    markers = with_class_sets(winners, found, ["hit_source"]).select(*_SEQUENCE, "class_set", marker_name().alias("marker"))
+    lines = searched.where("is_complete").join(markers, _SEQUENCE)
+    return lines.select(*MARKER_LINE, F.explode_outer("calls").alias("call")).where(F.col("call").isNotNull())
 
 
-def _passes(entry: Column | str) -> Column:
-    return F.get(pieces(entry, ":"), 1).isin("PASS", ".")
+def gather_calls(calls: DataFrame, keys: Sequence[str] = MARKER_LINE) -> DataFrame:
+    """One line per key with its distinct ``calls`` in order, which the cohort and its genotypes bound."""
+    return grouped(calls, keys).agg(F.sort_array(F.collect_set("call")).alias("calls"))
 
 
-def contig_entries(searched: DataFrame, hits: DataFrame) -> DataFrame:
-    """One row per best marker of a contig line and passing sample listed on it."""
-    marked = _with_best_markers(searched, hits, ["chrom", "pos", "alt_allele"])
-    entries = marked.withColumn("entry", F.explode(pieces("samples", ","))).where(_passes("entry"))
-    sample = F.substring_index("entry", ":", 1)
-    return entries.select("class_set", *MARKER_HEADER, sample.alias("sample_name"), F.col("group_gt").alias("gt"))
+def unite_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the lines of different class sets that spell the same marker, keeping each sample's greatest genotype."""
+    united = grouped(lines, keys).agg(F.sort_array(F.flatten(F.collect_list("calls"))).alias("calls"))
+    return united.withColumn("calls", greatest_calls())
 
 
-def has_even_lists() -> Column:
-    """Whether a cohort call lists as many genotypes as samples."""
-    return F.size(pieces("gt_ft", ",")) == F.size(pieces("samples", ","))
-
+def greatest_calls() -> Column:
+    """Of a line's sorted ``calls``, the last one of each sample."""
+    return F.filter("calls", lambda call, place: ~F.get("calls", place + 1).sample_name.eqNullSafe(call.sample_name))
 
-def call_entries(searched: DataFrame, hits: DataFrame) -> DataFrame:
-    """One row per best marker of a cohort call and passing sample; no-calls read as reference."""
-    marked = _with_best_markers(searched, hits, ["query_key"]).where(has_even_lists())
-    paired = F.arrays_zip(pieces("gt_ft", ",").alias("entry"), pieces("samples", ",").alias("sample_name"))
-    entries = marked.select("class_set", *MARKER_HEADER, F.inline(paired)).where(_passes("entry"))
-    return entries.withColumn("gt", no_call_as_ref(F.substring_index("entry", ":", 1))).drop("entry")
 
+def marker_cells(lines: DataFrame) -> DataFrame:
+    """One row per line and sample, with its greatest genotype."""
+    return lines.select("class_set", *MARKER_HEADER, F.inline(greatest_calls()))
 
-def marker_cells(entries: DataFrame) -> DataFrame:
-    """One row per matrix cell, with all its distinct ``genotypes`` and the greatest as ``gt``."""
-    cells = entries.groupBy("class_set", *MARKER_HEADER, "sample_name").agg(F.collect_set("gt").alias("genotypes"))
-    return cells.withColumn("gt", F.array_max("genotypes"))
 
-
-def conflicts(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The cells for which the entries give more than one genotype."""
-    cell = [*by, "marker", "ref_allele", "sample_name"]
-    seen = entries.groupBy(*cell).agg(F.sort_array(F.collect_set("gt")).alias("seen"))
-    return seen.where(F.size("seen") > 1).select(
-        *cell, F.size("seen").cast("bigint").alias("n_genotypes"), F.array_join("seen", ",").alias("genotypes")
+def conflicts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The samples for which a line has more than one genotype."""
+    disputed = lines.where(F.size(F.array_distinct("calls.sample_name")) < F.size("calls"))
+    outvoted = F.array_distinct(F.array_except("calls", greatest_calls()).sample_name)
+    seen = F.filter("calls", lambda call: call.sample_name == F.col("sample_name"))["gt"]
+    return disputed.withColumn("sample_name", F.explode(outvoted)).select(
+        *keys, "sample_name", F.size(seen).cast("bigint").alias("n_genotypes"), F.array_join(seen, ",").alias("genotypes")
     )
 
 
-def matrix_lines(entries: DataFrame, cohort: Cohort, by: Sequence[str] = ()) -> DataFrame:
-    """One line per marker and alleles, with each sample's greatest genotype or NA in ``cells``."""
-    line = [*by, *MARKER_HEADER]
-    greatest = entries.groupBy(*line, "sample_name").agg(F.max("gt").alias("gt"))
-    return cohort.widen(greatest, line, F.col("gt"), F.lit("NA"))
-
-
-def sample_load(entries: DataFrame) -> DataFrame:
+def sample_load(cells: DataFrame) -> DataFrame:
     """Per sample and class set, the distinct markers it has, carries and is homozygous for."""
-    cells = entries.groupBy("hit_source", "class_set", *MARKER_HEADER, "sample_name").agg(F.max("gt").alias("gt"))
     markers = cells.groupBy("sample_name", "class_set", "marker").agg(
         F.bool_or(is_carrier("gt")).alias("carried"), F.bool_or(F.col("gt") == HOM_ALT).alias("hom_alt")
     )
@@ -187,4 +237,5 @@ def sample_load(entries: DataFrame) -> DataFrame:
         F.count_if("hom_alt").alias("n_hom_alt"),
         (F.count_if("carried") / F.count("*")).alias("carried_share"),
     )
-    return loads.withColumn("load_rank", F.rank().over(Window.partitionBy("class_set").orderBy(F.desc("n_carried"))).cast("bigint"))
+    rank = F.rank().over(Window.partitionBy("class_set").orderBy(F.desc("n_carried")))
+    return loads.withColumn("load_rank", rank.cast("bigint"))

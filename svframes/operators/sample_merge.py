@@ -1,4 +1,8 @@
-"""Single-sample calls side by side: one row per site, with one genotype per sample in ``cells``."""
+"""Single-sample calls side by side: one row per site, with the samples' (sample_name, gt) in ``calls``.
+
+Each sample is reduced to its latest record before a site is gathered, so a site's list is never
+longer than the cohort, however often its records were issued.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +11,26 @@ from pyspark.sql import functions as F
 
 from svframes.functions.calls import call_end, is_oversize
 from svframes.functions.genotypes import NO_CALL, alt_alleles, called_alleles, missing_as_ref, renumbered
-from svframes.functions.text import pieces
+from svframes.functions.text import or_text, pieces
 from svframes.operators.cohort import Cohort
-from svframes.operators.ordering import keep_last
+from svframes.operators.ordering import grouped, keep_last
 
 SITE = ["chrom", "pos", "end_pos", "alt_allele"]
 
 
-def merge_by_position(calls: DataFrame, cohort: Cohort) -> DataFrame:
+def merge_by_position(calls: DataFrame) -> DataFrame:
     """Unite the samples' alleles at each (chrom, pos) and renumber their genotypes to match.
 
-    A sample's latest record counts. The longest reference allele becomes the site's, and shorter
-    records' base alternates are extended by what they lack. The first sample describes the variant.
+    The longest reference allele becomes the site's, and the base alternates of records with a shorter
+    one are extended by what they lack. The first sample by name describes the variant.
     """
     described = ["end_pos", "svtype", "svlen", "contig"]
     needed = calls.select("chrom", "pos", "sample_name", "call_id", "ref_allele", "alt_allele", "gt", *described)
-    latest = cohort.numbered(keep_last(needed, ["chrom", "pos", "sample_name"], "call_id"))
-    record = F.struct("sample_no", F.length("ref_allele").alias("ref_length"), "alt_allele", "gt")
-    sites = latest.groupBy("chrom", "pos").agg(
+    record = F.struct("sample_name", F.length("ref_allele").alias("ref_length"), "alt_allele", "gt")
+    sites = grouped(keep_last(needed, ["chrom", "pos", "sample_name"], "call_id"), ["chrom", "pos"]).agg(
         F.sort_array(F.collect_list(record)).alias("records"),
         F.min(F.struct(-F.length("ref_allele"), "ref_allele")).ref_allele.alias("ref_allele"),
-        F.min_by(F.struct(*described), "sample_no").alias("first"),
+        F.min_by(F.struct(*described), "sample_name").alias("first"),
     )
 
     def extended_alts(record: Column) -> Column:
@@ -37,56 +40,51 @@ def merge_by_position(calls: DataFrame, cohort: Cohort) -> DataFrame:
             lambda alt: F.when(alt.rlike(r"\A[A-Za-z]+\z"), F.concat(alt, tail)).otherwise(alt),
         )
 
-    def cell(record: Column, own_alts: Column) -> Column:
+    def merged_call(record: Column, own_alts: Column) -> Column:
         new_indexes = F.transform(own_alts, lambda alt: F.array_position("alts", alt))
-        gt = F.coalesce(renumbered(record["gt"], new_indexes), F.lit(NO_CALL))
-        return F.struct(record.sample_no.alias("sample_no"), gt.alias("value"))
+        gt = or_text(renumbered(record["gt"], new_indexes), NO_CALL)
+        return F.struct(record.sample_name.alias("sample_name"), gt.alias("gt"))
 
     return (
         sites.withColumn("own_alts", F.transform("records", extended_alts))
         .withColumn("alts", F.array_distinct(F.flatten("own_alts")))
-        .withColumn("cells", F.zip_with("records", "own_alts", cell))
         .select(
             *("chrom", "pos", "ref_allele"),
             F.array_join("alts", ",").alias("alt_allele"),
             F.size("records").cast("bigint").alias("n_samples"),
-            cohort.spread("cells", F.lit(NO_CALL)).alias("cells"),
+            F.zip_with("records", "own_alts", merged_call).alias("calls"),
             "first.*",
         )
     )
 
 
 def fill_missing_genotypes(sites: DataFrame) -> DataFrame:
-    return sites.withColumn("cells", F.transform("cells", missing_as_ref))
+    """Make every partly or wholly missing genotype among the ``calls`` homozygous for the reference allele."""
+    return sites.withColumn("calls", F.transform("calls", lambda call: call.withField("gt", missing_as_ref(call["gt"]))))
 
 
-def paste_square(calls: DataFrame, cohort: Cohort) -> DataFrame:
-    """Paste re-genotyped samples by exact site; ``absent`` lists the numbers of samples without a record."""
+def paste_square(calls: DataFrame) -> DataFrame:
+    """Paste re-genotyped samples by exact site, and tell whether any of their records is ``oversize``."""
     described = ["ref_allele", "svtype", "svlen"]
     needed = calls.withColumn("end_pos", call_end()).select(*SITE, "sample_name", "call_id", "gt", *described)
-    square = cohort.widen(
-        keep_last(needed, [*SITE, "sample_name"], "call_id"),
-        SITE,
-        F.coalesce("gt", F.lit(NO_CALL)),
-        F.lit(NO_CALL),
-        F.collect_list("sample_no").alias("present"),
+    sites = grouped(keep_last(needed, [*SITE, "sample_name"], "call_id"), SITE).agg(
+        F.collect_list(F.struct("sample_name", or_text("gt", NO_CALL).alias("gt"))).alias("calls"),
         F.bool_or(is_oversize()).alias("oversize"),
-        F.min_by(F.struct(*described), "sample_no").alias("first"),
+        F.min_by(F.struct(*described), "sample_name").alias("first"),
     )
-    absent = F.array_except(F.sequence(F.lit(0), F.lit(len(cohort) - 1)), "present")
-    return square.select(*SITE, "first.*", "cells", "oversize", absent.alias("absent"))
+    return sites.select(*SITE, "first.*", "calls", "oversize")
 
 
-def with_allele_counts(sites: DataFrame) -> DataFrame:
-    """Count ``ac`` and ``an`` afresh from the genotypes."""
-    none = F.lit(0).cast("bigint")
-    return sites.withColumns(
-        {
-            "ac": F.aggregate("cells", none, lambda total, gt: total + alt_alleles(gt)),
-            "an": F.aggregate("cells", none, lambda total, gt: total + called_alleles(gt)),
-        }
-    )
+def absent_records(square: DataFrame, cohort: Cohort) -> DataFrame:
+    """One row for each site and sample that lacks a record there."""
+    return square.select(*SITE, F.explode(F.array_except(cohort.array(), "calls.sample_name")).alias("sample_name"))
 
 
 def drop_carrier_free(sites: DataFrame) -> DataFrame:
-    return with_allele_counts(sites).where(F.col("ac") > 0)
+    """Count ``ac`` and ``an`` afresh from the genotypes, and keep the sites with an alternate allele."""
+    none = F.lit(0).cast("bigint")
+    counts = {
+        "ac": F.aggregate("calls.gt", none, lambda total, gt: total + alt_alleles(gt)),
+        "an": F.aggregate("calls.gt", none, lambda total, gt: total + called_alleles(gt)),
+    }
+    return sites.withColumns(counts).where(F.col("ac") > 0)

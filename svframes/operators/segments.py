@@ -3,48 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svframes.arrays import smallest_reachable, to_lists
+from svframes.functions.text import floor_div
 from svframes.operators.cohort import Cohort
-from svframes.operators.intervals import each_bin, union_intervals
+from svframes.operators.intervals import TILE_BITS, union_intervals
 from svframes.operators.ordering import number_rows, scan
-from svframes.workspace import lookup_table, materialize, ship_with_tasks
+from svframes.workspace import concurrently, deal_by, lookup_table, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Outdated strain names and the names that replace them.
 STRAIN_ALIASES = {"PX174": "RC301"}
 
-_TILE_BITS = 6
-_TILE = 1 << _TILE_BITS
+# A tile's own segments and the one before them fill the bits of one mask.
+_MASK_BITS = 64
+_TILE_SEGMENTS = _MASK_BITS - 1
+_PAIRS_AT_ONCE = 50_000
 
 
 def rename_strains(matches: DataFrame, aliases: Mapping[str, str] = STRAIN_ALIASES) -> DataFrame:
     return matches.replace(dict(aliases), subset=["strain1", "strain2"]) if aliases else matches
 
 
-def strains_of(matches: DataFrame) -> Cohort:
-    return Cohort.of(matches, F.explode(F.array("strain1", "strain2")))
+def _linking(matches: DataFrame) -> DataFrame:
+    """The matches between two different strains that cover at least one base."""
+    return matches.where((F.col("stop_pos") > F.col("start_pos")) & (F.col("strain1") != F.col("strain2")))
 
 
-def breakpoints(matches: DataFrame) -> DataFrame:
-    """Each distinct breakpoint as the start of a numbered segment, with the matches that cover it.
+def number_stretches(starts: DataFrame, within: list[str], running: Mapping[str, Column]) -> DataFrame:
+    """Make each distinct start_pos of a group a stretch up to the next, with ``running`` sums.
 
-    A chrom's last breakpoint starts no segment and has a null stop_pos.
+    The last start of a group gets a null stop_pos.
     """
+    block = F.shiftright("start_pos", TILE_BITS)
+    return scan(starts, within, block, ["start_pos"], running, following={"stop_pos": "start_pos"})
+
+
+def breakpoints(matches: DataFrame) -> DataFrame:
+    """Each distinct breakpoint as the start of a numbered segment, with the number of matches that cover it."""
     covers = (F.col("stop_pos") > F.col("start_pos")).cast("int")
     ends = F.array(
         F.struct(F.col("start_pos"), covers.alias("change")),
         F.struct(F.col("stop_pos").alias("start_pos"), (-covers).alias("change")),
     )
     points = matches.select("chrom", F.inline(ends)).groupBy("chrom", "start_pos").agg(F.sum("change").alias("change"))
-    totals = {"segment_no": F.lit(1), "n_matches": F.col("change")}
-    return scan(points, ["chrom"], ["start_pos"], totals, following={"stop_pos": "start_pos"}).drop("change")
+    return number_stretches(points, ["chrom"], {"segment_no": F.lit(1), "n_matches": F.col("change")}).drop("change")
 
 
 def segment_depth(matches: DataFrame, min_size: int) -> DataFrame:
@@ -56,48 +66,73 @@ def segment_depth(matches: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def segment_groups(matches: DataFrame, strains: Cohort) -> DataFrame:
-    """One row per segment with, for each strain, the first strain (``leaders``) and size (``sizes``) of its group.
+def segment_groups(matches: DataFrame) -> tuple[DataFrame, Cohort]:
+    """The connected groups of strains in every segment, and the list of strains.
 
-    Segments are taken 64 at a time. All matches of two strains in such a tile fold into one bit mask
-    before the shuffle, so a tile's work is bounded by the cohort however deep the matches pile up.
+    There is one row per breakpoint; a chrom's last has no stop_pos and no links. Three lists have an
+    entry per strain: the first strain of its group (``leaders``), the group's size (``sizes``), and
+    the leader that it had in the segment before (``previous``).
     """
-    points = materialize(breakpoints(matches).drop("n_matches"))
-    links = matches.where((F.col("stop_pos") > F.col("start_pos")) & (F.col("strain1") != F.col("strain2")))
-    links = strains.numbered(strains.numbered(links, "strain1", "one"), "strain2", "other")
-    for end, number in (("start_pos", "first"), ("stop_pos", "after")):
-        links = links.join(points.select("chrom", F.col("start_pos").alias(end), F.col("segment_no").alias(number)), ["chrom", end])
+    strains, segments = concurrently(
+        matches.sparkSession,
+        partial(Cohort.of, matches, F.explode(F.array("strain1", "strain2"))),
+        partial(materialize, breakpoints(matches).drop("n_matches")),
+    )
+    tiled = segments.withColumn("tile", _tile_of("segment_no"))
+    masks = _pair_masks(matches, segments, strains)
+    tiles, pairs = (deal_by(rows, "chrom", "tile").groupBy("chrom", "tile") for rows in (tiled, masks))
+    n_strains = len(strains)
+    groups = tiles.cogroup(pairs).applyInArrow(
+        lambda tile, linked: _group_tile(tile, linked, n_strains),
+        "chrom string, segment_no bigint, start_pos bigint, stop_pos bigint, "
+        "leaders array<short>, sizes array<short>, previous array<short>",
+    )
+    return groups, strains
+
+
+def _tile_of(segment_no: str) -> Column:
+    return floor_div(F.col(segment_no) - 1, _TILE_SEGMENTS)
 
+
+def _pair_masks(matches: DataFrame, segments: DataFrame, strains: Cohort) -> DataFrame:
+    """Per tile and two strains, a ``mask`` with a bit for each segment in which they are linked.
+
+    All their matches fold into it before the shuffle, so the cohort bounds a tile's work however
+    deep the matches pile up, and no match is ever expanded into its segments.
+    """
+    links = strains.numbered(strains.numbered(_linking(matches), "strain1", "one"), "strain2", "other")
+    for end, number in (("start_pos", "first"), ("stop_pos", "after")):
+        numbers = segments.select("chrom", F.col("start_pos").alias(end), F.col("segment_no").alias(number))
+        links = links.join(numbers, [end, "chrom"])
     covered = F.expr(
-        f"shiftleft(-1L, int(greatest(first - tile * {_TILE}, 0)))"
-        f" & shiftrightunsigned(-1L, int(greatest((tile + 1) * {_TILE} - after, 0)))"
+        f"shiftleft(-1L, int(greatest(first - tile * {_TILE_SEGMENTS}, 0)))"
+        f" & shiftrightunsigned(-1L, int(greatest(tile * {_TILE_SEGMENTS} + {_MASK_BITS} - after, 0)))"
     )
-    masks = (
-        links.withColumn("tile", each_bin(F.col("first"), F.col("after") - 1, _TILE_BITS))
+    return (
+        links.withColumn("tile", F.explode(F.sequence(_tile_of("first"), _tile_of("after"))))
         .groupBy("chrom", "tile", F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
         .agg(F.bit_or(covered).alias("mask"))
     )
-    segments = points.where(F.col("stop_pos").isNotNull()).withColumn("tile", F.shiftright("segment_no", _TILE_BITS))
-    n = len(strains)
-
-    def group_tile(tile: pa.Table, pairs: pa.Table) -> pa.Table:
-        # One graph for the whole tile, with a node for each segment and strain.
-        pair, place = np.nonzero(pairs["mask"].to_numpy()[:, None] >> np.arange(_TILE) & 1)
-        roots = smallest_reachable(_TILE * n, place * n + pairs["one"].to_numpy()[pair], place * n + pairs["other"].to_numpy()[pair])
-        own = roots.reshape(_TILE, n)[tile["segment_no"].to_numpy() % _TILE]
-        return (
-            tile.select(["chrom", "segment_no", "start_pos", "stop_pos"])
-            .append_column("leaders", to_lists((own % n).astype(np.int16)))
-            .append_column("sizes", to_lists(np.bincount(roots)[own].astype(np.int16)))
-        )
 
-    schema = "chrom string, segment_no bigint, start_pos bigint, stop_pos bigint, leaders array<short>, sizes array<short>"
-    return segments.groupBy("chrom", "tile").cogroup(masks.groupBy("chrom", "tile")).applyInArrow(group_tile, schema)
+
+def _group_tile(tile: pa.Table, linked: pa.Table, n: int) -> pa.Table:
+    """Solve a tile as one graph with a node for each segment and strain."""
+    roots = np.arange(_MASK_BITS * n)
+    for pairs in linked.to_batches(_PAIRS_AT_ONCE):
+        pair, bit = np.nonzero(pairs["mask"].to_numpy()[:, None] >> np.arange(_MASK_BITS) & 1)
+        one, other = (roots[bit * n + pairs[end].to_numpy()[pair]] for end in ("one", "other"))
+        roots = smallest_reachable(len(roots), one, other)[roots]
+
+    bit = (tile["segment_no"].to_numpy() - 1) % _TILE_SEGMENTS + 1
+    leaders, sizes = (values.astype(np.int16).reshape(-1, n) for values in (roots % n, np.bincount(roots)[roots]))
+    lists = {"leaders": leaders[bit], "sizes": sizes[bit], "previous": leaders[bit - 1]}
+    segments = {name: tile[name] for name in ("chrom", "segment_no", "start_pos", "stop_pos")}
+    return pa.table(segments | {name: to_lists(values) for name, values in lists.items()})
 
 
 def group_frequencies(groups: DataFrame, strains: Cohort) -> DataFrame:
     """One row per segment and group, with its share of all strains."""
-    members = groups.select("*", F.posexplode("leaders").alias("strain_no", "leader"))
+    members = groups.dropna(subset="stop_pos").select("*", F.posexplode("leaders").alias("strain_no", "leader"))
     size = F.get("sizes", "strain_no").cast("bigint")
     return members.where(F.col("strain_no") == F.col("leader")).select(
         *("chrom", "start_pos", "stop_pos"),
@@ -111,7 +146,7 @@ def homozygosity(groups: DataFrame, strains: Cohort) -> DataFrame:
     """Per segment, the chance that two strains drawn at random are in one group."""
     # Adding every strain's own group size gives the sum of the squared group sizes.
     squares = F.aggregate("sizes", F.lit(0), lambda total, size: total + size)
-    return groups.select(
+    return groups.dropna(subset="stop_pos").select(
         *("chrom", "start_pos", "stop_pos"),
         F.size(F.array_distinct("leaders")).cast("bigint").alias("n_groups"),
         (squares / len(strains) ** 2).alias("homozygosity"),
@@ -121,10 +156,9 @@ def homozygosity(groups: DataFrame, strains: Cohort) -> DataFrame:
 def shared_blocks(matches: DataFrame) -> DataFrame:
     """For each two strains, the blocks of genome that they share, with overlapping matches counted once."""
     pair = {"strain_i": F.least("strain1", "strain2"), "strain_j": F.greatest("strain1", "strain2")}
-    proper = matches.where((F.col("stop_pos") > F.col("start_pos")) & (F.col("strain1") != F.col("strain2")))
     length = F.col("stop_pos") - F.col("start_pos")
     return (
-        union_intervals(proper.withColumns(pair), [*pair, "chrom"])
+        union_intervals(_linking(matches).withColumns(pair), [*pair, "chrom"])
         .groupBy(*pair)
         .agg(
             F.count("*").alias("n_blocks"),

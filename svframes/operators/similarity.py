@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from svframes.arrays import to_lists
 from svframes.operators.joins import spread_join
-from svframes.workspace import materialize, ship_with_tasks, shuffle_width
+from svframes.workspace import deal_by, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -31,44 +31,47 @@ def kmers(sequence: Column | str, k: int) -> Column:
 def similar_pairs(sites: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Pairs of (line_no, contig) rows whose k-mer sets overlap by at least ``min_jaccard``.
 
-    Copies of a contig are searched once and told apart again only in the result.
+    Copies of a contig are searched once, as one text, and told apart again only in the result.
     """
     sites = materialize(sites.where(F.length("contig") >= KMER).withColumn("digest", F.unhex(F.sha2("contig", 256))))
-    distinct = sites.groupBy("digest", "contig").agg(F.min("line_no").alias("text_a"))
-    texts = materialize(distinct.repartition(shuffle_width(sites), "text_a"))
-    copies = materialize(sites.select("digest", "line_no").join(texts.select("digest", "text_a"), "digest").select("text_a", "line_no"))
-
-    signed = materialize(texts.select("text_a", "contig").mapInArrow(_band_keys, "text_a bigint, keys array<bigint>"))
-    buckets = signed.select("text_a", F.explode("keys").alias("key"))
-    met = spread_join(buckets, buckets.withColumnRenamed("text_a", "text_b"), ["key"])
-    proposed = met.where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()
+    distinct = deal_by(sites.groupBy("digest", "contig").agg(F.min("line_no").alias("text")), "text")
+    texts = materialize(distinct.mapInArrow(_with_band_keys, f"{distinct.schema.toDDL()}, keys array<bigint>"))
 
+    similar = materialize(_jaccard(_proposals(texts), texts)).where(F.col("jaccard") >= min_jaccard)
+    pairs = similar.union(texts.select("digest", "digest", F.lit(1.0)))
     for side in "ab":
-        proposed = proposed.join(texts.select(F.col("text_a").alias(f"text_{side}"), F.col("contig").alias(side)), f"text_{side}")
-    sets = proposed.repartition(shuffle_width(sites), "text_a", "text_b").withColumns({side: kmers(side, KMER) for side in "ab"})
-    shared = F.size(F.array_intersect("a", "b"))
-    scored = materialize(sets.select("text_a", "text_b", (shared / (F.size("a") + F.size("b") - shared)).alias("jaccard")))
+        copies = sites.select(F.col("digest").alias(f"digest_{side}"), F.col("line_no").alias(side))
+        pairs = spread_join(pairs, copies, [f"digest_{side}"])
+    once = pairs.where((F.col("digest_a") != F.col("digest_b")) | (F.col("a") < F.col("b")))
+    return once.select(F.least("a", "b").alias("line_a"), F.greatest("a", "b").alias("line_b"), "jaccard")
+
 
-    itself = texts.select("text_a", F.col("text_a").alias("text_b"), F.lit(1.0).alias("jaccard"))
-    pairs = scored.where(F.col("jaccard") >= min_jaccard).unionByName(itself)
+def _proposals(texts: DataFrame) -> DataFrame:
+    """The pairs of texts that agree in a whole band of their signatures."""
+    one, other = (texts.select(F.col("text").alias(f"text_{side}"), F.explode("keys").alias("key")) for side in "ab")
+    return spread_join(one, other, ["key"]).where(F.col("text_a") < F.col("text_b")).drop("key").distinct()
+
+
+def _jaccard(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The digests of both texts and the exact overlap of their k-mer sets."""
     for side in "ab":
-        pairs = spread_join(pairs, copies.toDF(f"text_{side}", side), [f"text_{side}"])
-    once = pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b")))
-    return once.select(F.least("a", "b").alias("line_a"), F.greatest("a", "b").alias("line_b"), "jaccard")
+        renamed = texts.select("text", "digest", "contig").toDF(f"text_{side}", f"digest_{side}", side)
+        pairs = pairs.join(renamed, f"text_{side}")
+    sets = deal_by(pairs, "text_a", "text_b").withColumns({side: kmers(side, KMER) for side in "ab"})
+    shared = F.size(F.array_intersect("a", "b"))
+    return sets.select("digest_a", "digest_b", (shared / (F.size("a") + F.size("b") - shared)).alias("jaccard"))
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each contig's MinHash signature, folded into one key per band."""
-    random = np.random.default_rng(0)
-    letter_weights, orders, band_weights = (
-        random.integers(0, 2**64, size, dtype=np.uint64) | 1 for size in (KMER, BANDS * BAND_HASHES, (BANDS, BAND_HASHES))
-    )
+def _with_band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each contig's MinHash signature, folded into one key per band."""
+    random, shapes = np.random.default_rng(0), (KMER, BANDS * BAND_HASHES, (BANDS, BAND_HASHES))
+    letter_weights, orders, band_weights = (random.integers(0, 2**64, shape, dtype=np.uint64) | 1 for shape in shapes)
     for batch in batches:
         keys = np.empty((len(batch), BANDS), dtype=np.uint64)
         for row, contig in enumerate(batch["contig"].to_pylist()):
             letters = np.frombuffer(contig.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
             hashes = np.lib.stride_tricks.sliding_window_view(letters, KMER) @ letter_weights
-            hashes ^= hashes >> 32
-            least = np.min([(part[:, None] * orders).min(axis=0) for part in np.array_split(hashes, len(hashes) // 1024 + 1)], axis=0)
+            parts = np.array_split(hashes ^ (hashes >> 32), len(hashes) // 256 + 1)
+            least = np.min([(part[:, None] * orders).min(axis=0) for part in parts], axis=0)
             keys[row] = (least.reshape(BANDS, BAND_HASHES) * band_weights).sum(axis=1)
-        yield pa.record_batch({"text_a": batch["text_a"], "keys": to_lists(keys.view(np.int64))})
+        yield batch.append_column("keys", to_lists(keys.view(np.int64)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from svframes.functions.calls import call_end, sv_size
 from svframes.functions.text import constant_array
 from svframes.operators.cohort import Cohort
-from svframes.workspace import materialize, shuffle_width
+from svframes.workspace import deal_by, materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 COUNT_SKETCH_BITS = 15
@@ -21,6 +21,7 @@ def discovery_curve(calls: DataFrame) -> DataFrame:
     """Distinct sites of each sample, and of all samples up to it in name order, to about 0.6%."""
     site = F.xxhash64("chrom", "pos", "end_pos", "svtype", F.isnull("end_pos"))
     sketches = calls.groupBy("sample_name").agg(F.hll_sketch_agg(site, COUNT_SKETCH_BITS).alias("sites"))
+    # The window sees one sketch per sample, not the calls.
     so_far = Window.orderBy("sample_name").rowsBetween(Window.unboundedPreceding, 0)
     return sketches.select(
         "sample_name",
@@ -33,11 +34,14 @@ def discovery_curve(calls: DataFrame) -> DataFrame:
 def size_quantiles(calls: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Sizes at the given percentiles per call set and type, right within 0.1% in rank."""
     sizes = calls.select("call_id", "call_set", "svtype", sv_size().alias("size")).dropna(subset="size").distinct()
-    summary = sizes.groupBy("call_set", "svtype").agg(
-        F.count("*").alias("n_calls"), F.percentile_approx("size", [pct / 100 for pct in percentiles], 1000).alias("sv_size")
+    quantiles = F.percentile_approx("size", [pct / 100 for pct in percentiles], 1000)
+    each = F.arrays_zip(constant_array(percentiles, "int").alias("pct"), "sv_size")
+    return (
+        sizes.groupBy("call_set", "svtype")
+        .agg(F.count("*").alias("n_calls"), quantiles.alias("sv_size"))
+        .select("call_set", "svtype", "n_calls", F.inline(each))
+        .select("call_set", "svtype", "pct", "n_calls", "sv_size")
     )
-    rows = summary.select("call_set", "svtype", "n_calls", F.inline(F.arrays_zip(constant_array(percentiles, "int").alias("pct"), "sv_size")))
-    return rows.select("call_set", "svtype", "pct", "n_calls", "sv_size")
 
 
 def sample_similarity(carried: DataFrame) -> DataFrame:
@@ -53,9 +57,9 @@ def sample_similarity(carried: DataFrame) -> DataFrame:
     cohort = Cohort.of(sketches)
     numbered = cohort.numbered(sketches)
 
-    second = numbered.select(F.col("sample_name").alias("sample_j"), F.col("sites").alias("other_sites"), "sample_no")
-    wanted = second.where(F.col("sample_no") > 0).withColumn("sample_no", F.explode(F.sequence(F.lit(0), F.col("sample_no") - 1)))
-    pairs = wanted.repartition(shuffle_width(wanted), "sample_no").join(numbered, "sample_no")
+    later = numbered.where(F.col("sample_no") > 0).withColumnsRenamed({"sample_name": "sample_j", "sites": "other_sites"})
+    each_earlier = F.explode(F.sequence(F.lit(0), F.col("sample_no") - 1))
+    pairs = deal_by(later, "sample_j").withColumn("sample_no", each_earlier).join(numbered, "sample_no")
     either = union("sites", "other_sites")
     # Intersecting with the union as well puts both counts on the same sample of hashes.
     both = F.theta_intersection(F.theta_intersection("sites", "other_sites"), either)

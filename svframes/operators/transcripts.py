@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from svframes.functions.calls import call_end, sv_size
+from svframes.functions.calls import SV_TYPES, call_end, sv_size
 from svframes.functions.text import holds, null_if, whole_number
 from svframes.operators.intervals import overlap_join
 from svframes.operators.overlap import feature_bases
@@ -24,12 +24,15 @@ def _transcript_parts(features: DataFrame) -> DataFrame:
     """Gene bodies and exons with their transcript's extent; exons reach out over their splice sites."""
     parts = (
         feature_bases(features, "gene", "exon")
-        .select("chrom", F.col("payload").alias("gene_id"), (F.col("track") == "exon").alias("is_exon"), "first_base", "last_base")
+        .withColumns({"gene_id": F.col("payload"), "is_exon": F.col("track") == "exon"})
+        .select("chrom", "gene_id", "is_exon", "first_base", "last_base")
         .dropna(subset="gene_id")
         .distinct()
     )
     extents = parts.groupBy("chrom", "gene_id").agg(
-        F.min("first_base").alias("transcript_start"), F.max("last_base").alias("transcript_end"), F.count_if("is_exon").alias("n_exons")
+        F.min("first_base").alias("transcript_start"),
+        F.max("last_base").alias("transcript_end"),
+        F.count_if("is_exon").alias("n_exons"),
     )
     margin = F.when(F.col("is_exon"), SPLICE_BASES).otherwise(0)
     return parts.join(lookup_table(extents), ["chrom", "gene_id"]).withColumns(
@@ -48,21 +51,23 @@ def _affected_places(calls: DataFrame) -> DataFrame:
     mate_pos = whole_number(F.regexp_extract("alt_allele", _MATE, 2))
 
     def place(chrom: Column, start: Column, end: Column, is_mate: bool) -> Column:
-        return F.struct(chrom.alias("chrom"), start.alias("span_start"), end.alias("span_end"), F.lit(is_mate).alias("is_mate"))
+        bases = start.alias("span_start"), end.alias("span_end")
+        return F.struct(chrom.alias("chrom"), *bases, F.lit(is_mate).alias("is_mate"))
 
     places = F.array(
         place(F.col("chrom"), F.least("pos", "end_pos"), F.greatest("pos", "end_pos"), False),
         place(F.regexp_extract("alt_allele", _MATE, 1), mate_pos, mate_pos, True),
     )
-    located = variants.select(F.struct(*VARIANT).alias("variant"), "size", mate_pos.isNotNull().alias("has_mate"), F.inline(places))
-    return located.dropna(subset="span_start")
+    described = F.struct(*VARIANT).alias("variant"), "size", mate_pos.isNotNull().alias("has_mate")
+    return variants.select(*described, F.inline(places)).dropna(subset="span_start")
 
 
 def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
     """One row per distinct variant and touched transcript: its terms joined by '&', and the worst impact."""
     start, end, part_start, part_end = map(F.col, ("span_start", "span_end", "part_start", "part_end"))
     is_exon, is_mate = F.col("is_exon"), F.col("is_mate")
-    exon_bases = F.when(is_exon, F.greatest(F.least(end, part_end) - F.greatest(start, part_start) + 1, F.lit(0))).otherwise(0)
+    shared_bases = F.least(end, part_end) - F.greatest(start, part_start) + 1
+    exon_bases = F.when(is_exon & (shared_bases > 0), shared_bases).otherwise(0)
     whole_part = (start <= part_start) & (part_end <= end)
     on_splice_site = (F.greatest(start, "first_base") < part_start) | (F.least(end, "last_base") > part_end)
     extent = F.col("transcript_start"), F.col("transcript_end")
@@ -103,11 +108,13 @@ def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
 
 def _consequences() -> list[tuple[str, str, Column]]:
     """Term, impact and condition of each consequence, the gravest first."""
-    deletes, duplicates, inverts, inserts, breaks = (holds(F.col("svtype") == kind) for kind in ("DEL", "DUP", "INV", "INS", "BND"))
+    deletes, duplicates, inverts, inserts, breaks = (holds(F.col("svtype") == kind) for kind in SV_TYPES)
     whole, cut, fused = F.col("whole_transcript"), F.col("cut"), F.col("fused")
     in_exon = ~whole & (F.col("exon_bases") > 0)
     # A duplication that runs out of the transcript leaves one copy of it intact.
-    changed_bases = F.when(in_exon & inserts, F.col("size")).when(in_exon & (deletes | (duplicates & ~cut)), F.col("exon_bases"))
+    resizes = deletes | (duplicates & ~cut)
+    changed_bases = F.when(in_exon & inserts, F.col("size")).when(in_exon & resizes, F.col("exon_bases"))
+    altered = in_exon | (whole & ~deletes & ~duplicates)
     in_frame = changed_bases % 3 == 0
     return [
         ("transcript_ablation", "HIGH", whole & deletes),
@@ -120,5 +127,5 @@ def _consequences() -> list[tuple[str, str, Column]]:
         ("inframe_deletion", "MODERATE", in_frame & deletes),
         ("inframe_insertion", "MODERATE", in_frame & ~deletes),
         ("inversion", "MODERATE", inverts & (whole | in_exon)),
-        ("coding_sequence_variant", "MODERATE", (in_exon | (whole & ~deletes & ~duplicates)) & ~inverts & changed_bases.isNull()),
+        ("coding_sequence_variant", "MODERATE", altered & ~inverts & changed_bases.isNull()),
     ]

@@ -1,5 +1,6 @@
-"""Batch jobs.
+"""Batch jobs. Each module lists its jobs in ``__all__``.
 
-Each job takes a session and the folder of input tables and returns its result. Jobs that publish
-files also take ``out_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
+A job takes a session and the folder of input tables and returns its result. Jobs that publish files
+also take ``out_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
+Arguments that end in ``_file`` or ``_files`` name text files to read in place of a table.
 """

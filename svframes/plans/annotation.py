@@ -1,4 +1,8 @@
-"""Jobs that annotate variants with genes, feature tracks and earlier findings."""
+"""Jobs that annotate variants with genes, feature tracks and earlier findings.
+
+A call's span runs from the smaller to the larger of its breakpoints, both included. Calls known to
+be longer than 100 kb are not annotated.
+"""
 
 from __future__ import annotations
 
@@ -16,27 +20,50 @@ from svframes.sources.lines import landed_lines
 from svframes.sources.tables import read_table
 from svframes.workspace import materialize, output_folder
 
-
-def annotate_gene_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every distinct variant span the genes it touches and its worst effect on them."""
+__all__ = [
+    "annotate_gene_effects",
+    "predict_transcript_effects",
+    "annotate_feature_tracks",
+    "gene_burden",
+    "track_bases_deleted",
+    "match_known_svs",
+    "load_gene_dictionary",
+    "rename_ann_genes",
+    "list_annotations",
+    "effect_stats",
+]
+
+
+def annotate_gene_effects(spark: SparkSession, data_dir: str, track_config: str | None = None) -> DataFrame:
+    """Give every distinct variant span the genes it touches and its worst effect on them.
+
+    The effect is whole_gene if it encloses a gene, else exon, else intron. The first two have high impact.
+    """
     spans = overlap.distinct_spans(filters.drop_oversize(read_table(spark, data_dir, "sv_calls")))
-    return overlap.gene_effects(spans, read_table(spark, data_dir, "feature_tracks"))
+    return overlap.gene_effects(spans, read_input(spark, data_dir, "feature_tracks", track_config))
 
 
-def predict_transcript_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each variant's consequences per transcript, such as frameshift, splice change or fusion."""
+def predict_transcript_effects(spark: SparkSession, data_dir: str, track_config: str | None = None) -> DataFrame:
+    """Predict each variant's consequences per transcript, such as frameshift, splice change or gene fusion.
+
+    Terms are those of the Sequence Ontology, joined by '&' with the gravest first.
+    """
     calls = filters.drop_oversize(read_table(spark, data_dir, "sv_calls"))
-    return transcript_effects(calls, read_table(spark, data_dir, "feature_tracks"))
+    return transcript_effects(calls, read_input(spark, data_dir, "feature_tracks", track_config))
 
 
 def annotate_feature_tracks(spark: SparkSession, data_dir: str, track_config: str | None = None) -> DataFrame:
-    """Label passing variants with the overlapping features of every track but the genes."""
+    """Label the spans of passing variants with the overlapping features of every track but the genes.
+
+    A span that touches nothing keeps one row with an empty track.
+    """
     spans = overlap.distinct_spans(filters.drop_oversize(filters.passing(read_table(spark, data_dir, "sv_calls"))))
-    return overlap.track_labels(spans, read_input(spark, data_dir, "feature_tracks", track_config).where(F.col("track") != "gene"))
+    features = read_input(spark, data_dir, "feature_tracks", track_config)
+    return overlap.track_labels(spans, features.where(F.col("track") != "gene"))
 
 
 def gene_burden(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every gene the calls and samples whose passing variants hit one of its exons."""
+    """Count for every gene the calls and samples whose passing, carried variants hit one of its exons."""
     carried = filters.passing_carriers(read_table(spark, data_dir, "sv_calls"))
     burden = overlap.exon_burden(carried, read_table(spark, data_dir, "feature_tracks"))
     named = annotations.with_gene_names(burden, annotations.gene_dictionary(read_table(spark, data_dir, "gene_ids")))
@@ -44,36 +71,54 @@ def gene_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_bases_deleted(spark: SparkSession, data_dir: str, track_config: str | None = None) -> DataFrame:
-    """Measure how many bases of each feature track every sample has lost to deletions."""
+    """Measure how many distinct bases of each feature track every sample has lost to passing deletions."""
     carried = filters.passing_carriers(read_table(spark, data_dir, "sv_calls"))
     deletions = carried.where((F.col("svtype") == "DEL") & (F.col("end_pos") >= F.col("pos")))
     return overlap.deleted_bases(deletions, read_input(spark, data_dir, "feature_tracks", track_config))
 
 
 def match_known_svs(spark: SparkSession, data_dir: str, bed_files: str | None = None) -> DataFrame:
-    """Tell known from novel variants by 50% reciprocal overlap with an earlier study's sites."""
+    """Tell known from novel variants by 50% reciprocal overlap with an earlier study's sites of the same type."""
     has_extent = F.col("svtype").isin("DEL", "DUP", "INV")
-    calls = filters.passing(read_table(spark, data_dir, "sv_calls")).where(has_extent & (F.col("end_pos") >= F.col("pos")))
-    beds = read_input(spark, data_dir, "sv_beds", bed_files).where(has_extent & (F.col("end_pos") >= F.col("start_pos")))
-    known = beds.select("chrom", "svtype", F.col("start_pos").alias("known_start"), F.col("end_pos").alias("known_end"))
-    return overlap.reciprocal_matches(calls.select("chrom", "pos", "end_pos", "svtype").distinct(), known.distinct())
+    calls = filters.passing(read_table(spark, data_dir, "sv_calls")).select("chrom", "pos", "end_pos", "svtype")
+    beds = read_input(spark, data_dir, "sv_beds", bed_files).select("chrom", "start_pos", "end_pos", "svtype")
+    sites = calls.where(has_extent & (F.col("end_pos") >= F.col("pos"))).distinct()
+    known = beds.where(has_extent & (F.col("end_pos") >= F.col("start_pos"))).distinct()
+    return overlap.reciprocal_matches(sites, known.toDF("chrom", "known_start", "known_end", "svtype"))
 
 
-def load_gene_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None, gene_file: str | None = None) -> DataFrame:
-    """Build the lookup from gene id to display name and store it in place of the earlier one."""
+def load_gene_dictionary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gene_file: str | None = None
+) -> DataFrame:
+    """Build the lookup from live gene id to display name and store it in place of the earlier one.
+
+    The name is the gene's latest symbol, or its sequence name if it has none.
+    """
     table = VersionedTable(spark, f"{output_folder(spark, out_dir, 'genes')}/gene_dictionary")
     table.replace(annotations.gene_dictionary(read_input(spark, data_dir, "gene_ids", gene_file)))
     return table.read()
 
 
 def rename_ann_genes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, vcf_files: str | None = None, dictionary: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    vcf_files: str | None = None,
+    dictionary: str | None = None,
 ) -> DataFrame:
-    """Rewrite annotated VCF files with gene names for gene ids, from gene_ids or a stored ``dictionary``."""
+    """Rewrite annotated VCF files so that gene ids in the name field of ANN become readable names.
+
+    Names come from gene_ids, or from a dictionary that load_gene_dictionary stored. Nothing else in
+    the files changes, except that broken lines are left out.
+    """
+    if dictionary:
+        names = VersionedTable(spark, dictionary).read()
+    else:
+        names = annotations.gene_dictionary(read_table(spark, data_dir, "gene_ids"))
     lines = landed_lines(spark, data_dir, "vcf", vcf_files)
-    names = VersionedTable(spark, dictionary).read() if dictionary else annotations.gene_dictionary(read_table(spark, data_dir, "gene_ids"))
     records = annotations.rename_genes(vcf.records(vcf.check_lines(lines), keep=("line_text",)), names)
-    renamed = materialize(records.select(*RECORD, "ann", "n_renamed", vcf.with_info_value("ANN", F.col("ann")).alias("line_text")))
+    line = vcf.with_info_value("ANN", F.col("ann"))
+    renamed = materialize(records.select(*RECORD, "ann", "n_renamed", line.alias("line_text")))
 
     comments = lines.where(F.col("line_text").startswith("#"))
     rewritten = comments.unionByName(renamed.select(*comments.columns))
@@ -86,8 +131,10 @@ def list_annotations(spark: SparkSession, data_dir: str, vcf_files: str | None =
     return annotations.annotation_entries(vcf.records(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files))))
 
 
-def effect_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, vcf_files: str | None = None) -> DataFrame:
-    """Report how many annotations, records and genes fall under each effect and impact."""
+def effect_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, vcf_files: str | None = None
+) -> DataFrame:
+    """Report how many annotations, records and genes fall under each effect term and impact, also as CSV."""
     report = annotations.effect_report(list_annotations(spark, data_dir, vcf_files))
     write_delimited(report, f"{output_folder(spark, out_dir, 'effects')}/effect_stats.csv", extension="csv")
     return report

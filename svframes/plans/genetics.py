@@ -1,4 +1,8 @@
-"""Population genetics of the re-genotyped sites."""
+"""Population genetics of the re-genotyped sites.
+
+A site is a distinct position, end and alternate allele, and its site_id is its lowest call_id. Each
+sample's latest record counts. A genotype of two called alleles has a dosage of 0, 1 or 2; others have none.
+"""
 
 from __future__ import annotations
 
@@ -9,29 +13,25 @@ from svframes.functions.calls import RECALL
 from svframes.operators import linkage, relationship
 from svframes.operators.cohort import Cohort
 from svframes.operators.dosages import allele_frequencies, dosage_matrix, latest_dosages
-from svframes.plans.call_sets import read_call_set
-
+from svframes.sources.inputs import read_call_set
 
-def read_dosages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cohort]:
-    """The latest dosage of every re-genotyped site and sample, and those samples."""
-    calls = read_call_set(spark, data_dir, RECALL)
-    return latest_dosages(calls), Cohort.of(calls)
+__all__ = ["site_allele_frequencies", "sv_kinship", "sv_linkage_pairs", "prune_linked_sites", "pruned_sv_pca"]
 
 
 def site_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute call rate, genotype counts, allele frequency and inbreeding at every site."""
+    """Compute call rate, genotype counts, allele frequency and inbreeding coefficient at every site."""
     calls = read_call_set(spark, data_dir, RECALL)
     return allele_frequencies(latest_dosages(calls), calls.select("sample_name").distinct().count())
 
 
 def sv_kinship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the relationship matrix over all sites, with missing genotypes at the site's mean."""
+    """Compute the additive relationship matrix over all sites, with missing genotypes at the site's mean."""
     dosages, cohort = read_dosages(spark, data_dir)
     return relationship.kinship(dosage_matrix(dosages, cohort), cohort).drop("n_markers")
 
 
 def sv_linkage_pairs(spark: SparkSession, data_dir: str, window: int = linkage.WINDOW) -> DataFrame:
-    """Measure the linkage of nearby sites as the squared correlation of their dosages."""
+    """Measure the linkage of sites at most window bases apart as the squared correlation of their dosages."""
     dosages, cohort = read_dosages(spark, data_dir)
     return linkage.linked_pairs(linkage.packed_sites(dosages, cohort), cohort, window).select(
         F.least("site_id", "later_id").alias("site_a"),
@@ -44,8 +44,31 @@ def sv_linkage_pairs(spark: SparkSession, data_dir: str, window: int = linkage.W
 
 
 def prune_linked_sites(
-    spark: SparkSession, data_dir: str, max_r2: float = linkage.MAX_R2, min_af: float = linkage.MIN_AF, window: int = linkage.WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    max_r2: float = linkage.MAX_R2,
+    min_af: float = linkage.MIN_AF,
+    window: int = linkage.WINDOW,
 ) -> DataFrame:
-    """Thin the common sites to a nearly independent set, so that linked blocks do not dominate kinship."""
+    """Thin the common sites to a nearly independent set, so that linked blocks do not dominate kinship.
+
+    From left to right, a site is kept unless its r2 with an earlier kept site is above max_r2. A
+    dropped site is tagged by the earliest such site.
+    """
     dosages, cohort = read_dosages(spark, data_dir)
     return linkage.prune_sites(linkage.packed_sites(dosages, cohort), cohort, max_r2, min_af, window)
+
+
+def pruned_sv_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show population structure as the principal components of kinship over the sites that pruning keeps."""
+    dosages, cohort = read_dosages(spark, data_dir)
+    sites = linkage.packed_sites(dosages, cohort)
+    kept = sites.join(linkage.prune_sites(sites, cohort).where("kept"), "site_id", "left_semi")
+    pairs = relationship.kinship(kept.withColumn("cells", linkage.unpacked_dosages(cohort)), cohort)
+    return relationship.component_scores(relationship.principal_components(pairs, cohort))
+
+
+def read_dosages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cohort]:
+    """The latest dosage of every re-genotyped site and sample, and those samples."""
+    calls = read_call_set(spark, data_dir, RECALL)
+    return latest_dosages(calls), Cohort.of(calls)

@@ -1,4 +1,4 @@
-"""Jobs from identity-by-descent matches to haplotypes and selective sweeps."""
+"""Jobs from identity-by-descent (IBD) matches to haplotypes and selective sweeps."""
 
 from __future__ import annotations
 
@@ -7,105 +7,160 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from svframes.functions.calls import RECALL
-from svframes.operators import haplotypes, segments
+from svframes.operators import haplotypes, segments, sweeps
 from svframes.operators.cohort import Cohort
 from svframes.operators.dosages import latest_dosages
 from svframes.operators.haplotypes import Haplotypes
-from svframes.plans.call_sets import read_call_set
 from svframes.sinks.tables import write_table
 from svframes.sinks.text import write_delimited
-from svframes.sources.inputs import read_input
+from svframes.sources.inputs import read_call_set, read_input
 from svframes.workspace import concurrently, materialize, output_folder
 
+__all__ = [
+    "ibd_sweep_summary",
+    "ibd_segment_depth",
+    "pairwise_ibd_sharing",
+    "segment_haplotype_frequencies",
+    "haplotype_homozygosity",
+    "strain_sharing_rank",
+    "ibd_haplotypes",
+    "haplotype_counts",
+    "haplotype_runs",
+    "haplotype_length_totals",
+    "haplotype_length_histogram",
+    "swept_haplotype_shares",
+    "swept_haplotype_runs",
+    "svs_on_swept_haplotypes",
+]
+
+
+def ibd_sweep_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, match_file: str | None = None
+) -> DataFrame:
+    """Run the whole haplotype analysis and tell which chromosomes are swept in each isotype.
+
+    Chromosomes II and III never count as swept. Writes the long haplotype table, the haplotype
+    counts, the ranked strains and the summary.
+    """
+    folder = output_folder(spark, out_dir, "sweeps")
+    named = _haplotypes(spark, data_dir, match_file)
 
-def _matches(spark: SparkSession, data_dir: str, match_file: str | None) -> DataFrame:
-    return segments.rename_strains(read_input(spark, data_dir, "ibd_matches", match_file))
-
-
-def _groups(spark: SparkSession, data_dir: str, match_file: str | None) -> tuple[DataFrame, Cohort]:
-    matches = _matches(spark, data_dir, match_file)
-    strains = segments.strains_of(matches)
-    return segments.segment_groups(matches, strains), strains
+    def summarize() -> DataFrame:
+        summary = materialize(sweeps.sweep_summary(sweeps.swept_shares(named.runs()).repartitionByRange("isotype")))
+        write_delimited(summary, f"{folder}/sweep_summary.tsv", order=["isotype"], ranged=True)
+        return summary
 
+    def list_strains() -> None:
+        write_delimited(haplotypes.sharing_ranks(named.groups, named.strains), f"{folder}/ranked_strains.tsv")
 
-def _publish_haplotypes(named: Haplotypes, folder: str) -> DataFrame:
-    table = named.table()
-    concurrently(
-        table.sparkSession,
-        partial(write_table, table, f"{folder}/haplotypes"),
-        partial(write_table, haplotypes.haplotype_counts(table), f"{folder}/haplotype_counts"),
-    )
-    return table
+    summary, *_ = concurrently(spark, summarize, partial(_publish_haplotypes, named, folder), list_strains)
+    return summary
 
 
-def ibd_segment_depth(spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 1000) -> DataFrame:
-    """List the segments between match breakpoints, without tiny ones, and the matches covering each."""
+def ibd_segment_depth(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 1000
+) -> DataFrame:
+    """List the segments between match breakpoints that are longer than min_size, and the matches covering each."""
     return segments.segment_depth(_matches(spark, data_dir, match_file), min_size)
 
 
 def pairwise_ibd_sharing(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Total the genome that every two strains share by descent."""
+    """Total the genome that every two strains share by descent, merging matches that overlap or meet."""
     return segments.shared_blocks(_matches(spark, data_dir, match_file))
 
 
 def segment_haplotype_frequencies(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Find the groups of strains that share a haplotype in each segment, and their frequencies."""
+    """Find the groups of strains that share a haplotype in each segment, and their frequencies.
+
+    Chromosomes are cut at every match breakpoint. In a segment, strains are in one group if a chain
+    of covering matches joins them; any other strain is a group of its own.
+    """
     return segments.group_frequencies(*_groups(spark, data_dir, match_file))
 
 
 def haplotype_homozygosity(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Scan the genome for segments with little haplotype diversity."""
+    """Scan for low diversity: per segment, the chance that two strains drawn at random share a haplotype."""
     return segments.homozygosity(*_groups(spark, data_dir, match_file))
 
 
 def strain_sharing_rank(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Rank the strains by how much haplotype they share with others."""
-    return haplotypes.sharing_ranks(*_groups(spark, data_dir, match_file)).drop("strain_no")
+    """Rank the strains by the length of genome that they share, weighted by how many they share it with."""
+    return haplotypes.sharing_ranks(*_groups(spark, data_dir, match_file))
 
 
-def ibd_haplotypes(spark: SparkSession, data_dir: str, out_dir: str | None = None, match_file: str | None = None) -> DataFrame:
-    """Name every strain's haplotype in each segment after the best-ranked strain that has it."""
-    return _publish_haplotypes(Haplotypes.of(*_groups(spark, data_dir, match_file)), output_folder(spark, out_dir, "haplotypes"))
+def ibd_haplotypes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, match_file: str | None = None
+) -> DataFrame:
+    """Name every strain's haplotype in each segment after the best-ranked strain that has it.
 
+    That keeps a widespread haplotype's name steady along the chromosome. A strain that shares with
+    no other has none. Writes the long table and the counts per segment and haplotype.
+    """
+    return _publish_haplotypes(_haplotypes(spark, data_dir, match_file), output_folder(spark, out_dir, "haplotypes"))
 
-def haplotype_runs(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Condense each isotype's segments into runs of one haplotype."""
-    return Haplotypes.of(*_groups(spark, data_dir, match_file)).runs()
 
+def haplotype_counts(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+    """Count the strains that have each named haplotype in every segment, and those that have none."""
+    return _haplotypes(spark, data_dir, match_file).counts()
 
-def haplotype_length_totals(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Total each haplotype's length per chromosome and mark the longest as swept."""
-    return haplotypes.length_totals(haplotype_runs(spark, data_dir, match_file))
 
+def haplotype_runs(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+    """Condense each isotype's consecutive segments of one haplotype into runs.
+
+    Stretches without a haplotype are numbered too and then left out, so run numbers can have gaps.
+    """
+    return _haplotypes(spark, data_dir, match_file).runs().drop("isotype_rank", "haplotype_rank")
 
-def swept_haplotype_shares(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Measure and rank how much of each chromosome's swept haplotype the isotypes carry."""
-    return haplotypes.swept_shares(haplotype_runs(spark, data_dir, match_file))
+
+def haplotype_length_totals(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+    """Total each haplotype's runs per chromosome, and mark the one with the largest total as swept."""
+    return sweeps.length_totals(haplotype_runs(spark, data_dir, match_file))
 
 
 def haplotype_length_histogram(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
-    """Count haplotype runs by length on a logarithmic scale."""
+    """Count the haplotype runs of up to a megabase in five logarithmic length bins per decade."""
     return haplotypes.length_histogram(haplotype_runs(spark, data_dir, match_file))
 
 
-def ibd_sweep_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, match_file: str | None = None) -> DataFrame:
-    """Run the whole haplotype analysis and tell which chromosomes are swept in each isotype."""
-    folder = output_folder(spark, out_dir, "sweeps")
-    named = Haplotypes.of(*_groups(spark, data_dir, match_file))
+def swept_haplotype_shares(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+    """Measure and rank how much of each chromosome's swept haplotype the isotypes carry.
 
-    def summarize() -> DataFrame:
-        summary = materialize(haplotypes.sweep_summary(haplotypes.swept_shares(named.runs())))
-        write_delimited(summary, f"{folder}/sweep_summary.tsv", order=["isotype"])
-        return summary
+    An isotype is swept if it has over 3% of what the top carrier has, and one run of it above 100 kb.
+    """
+    return sweeps.swept_shares(haplotype_runs(spark, data_dir, match_file))
 
-    ranked = named.ranks.drop("strain_no")
-    summary, *_ = concurrently(
-        spark, summarize, partial(_publish_haplotypes, named, folder), partial(write_delimited, ranked, f"{folder}/ranked_strains.tsv")
-    )
-    return summary
+
+def swept_haplotype_runs(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+    """List every haplotype run with the ranks and the sweep flag that a chromosome painting needs.
+
+    isotype_rank or share_rank gives a run its row, and haplotype_rank or is_swept_run its colour.
+    """
+    return sweeps.mark_swept_runs(_haplotypes(spark, data_dir, match_file).runs())
 
 
 def svs_on_swept_haplotypes(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
     """Find variants that travel with a sweep by comparing carriers on and off the swept haplotype."""
     dosages = latest_dosages(read_call_set(spark, data_dir, RECALL))
-    return haplotypes.carriers_by_sweep(dosages, haplotype_runs(spark, data_dir, match_file))
+    return sweeps.carriers_by_sweep(dosages, haplotype_runs(spark, data_dir, match_file))
+
+
+def _matches(spark: SparkSession, data_dir: str, match_file: str | None) -> DataFrame:
+    return segments.rename_strains(read_input(spark, data_dir, "ibd_matches", match_file))
+
+
+def _groups(spark: SparkSession, data_dir: str, match_file: str | None) -> tuple[DataFrame, Cohort]:
+    return segments.segment_groups(_matches(spark, data_dir, match_file))
+
+
+def _haplotypes(spark: SparkSession, data_dir: str, match_file: str | None) -> Haplotypes:
+    return Haplotypes.of(*_groups(spark, data_dir, match_file))
+
+
+def _publish_haplotypes(named: Haplotypes, folder: str) -> DataFrame:
+    table = named.table()
+    concurrently(
+        table.sparkSession,
+        partial(write_table, table, f"{folder}/haplotypes"),
+        lambda: write_table(named.counts(), f"{folder}/haplotype_counts"),
+    )
+    return table

@@ -1,8 +1,7 @@
-"""Jobs that bring text files and delivered calls into tables, and calls back out into files."""
+"""Jobs that bring text files into typed tables."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -10,150 +9,115 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes import files
-from svframes.functions.calls import call_end
-from svframes.functions.text import floor_div, or_text
-from svframes.operators.ordering import keep_last, number_rows
-from svframes.operators.quality import with_verdicts
-from svframes.sinks.stages import Stages, content_hash, fingerprint
 from svframes.sinks.tables import write_table
-from svframes.sinks.text import write_numbered_lines
-from svframes.sinks.vcf import sv_info, vcf_header, vcf_line
-from svframes.sinks.versioned import VersionedTable
 from svframes.sources import matrices, repeat_reports, vcf
 from svframes.sources.delimited import TABLE_LAYOUTS, read_delimited
 from svframes.sources.lines import landed_lines, rejected
 from svframes.sources.tables import read_table
-from svframes.workspace import concurrently, materialize, output_folder
+from svframes.workspace import concurrently, output_folder
 
-IDENTITY = ["sample_name", "call_set", "chrom", "pos", "end_pos", "alt_allele"]
-CURRENT_CALL = [*IDENTITY, "call_id", "gt", "filter_status", "called_at"]
-SECONDS_PER_DAY = 86_400
+__all__ = [
+    "read_vcf_records",
+    "read_vcf_genotypes",
+    "vcf_bed_lines",
+    "read_repeat_reports",
+    "read_genotype_matrices",
+    "rejected_text_lines",
+    "load_text_tables",
+]
 
+LINE_CHECKS = {"vcf": vcf.check_lines, "repeat_out": repeat_reports.check_lines, "gmatrix": matrices.check_lines}
 
-def _store_with_quarantine(rows: DataFrame, checked: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the parsed rows and the rejected lines, and return the stored rows."""
-    spark = rows.sparkSession
-    concurrently(spark, partial(write_table, rows, f"{folder}/{name}"), partial(write_table, rejected(checked), f"{folder}/quarantine"))
-    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
+def read_vcf_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, vcf_files: str | None = None
+) -> DataFrame:
+    """Read VCF text into a stored table of typed site records.
 
-def read_vcf_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, vcf_files: str | None = None) -> DataFrame:
-    """Read VCF text into a table of typed site records, setting broken lines aside."""
+    A line is sound if it follows its file's header, has as many fields and a numeric position. Other
+    lines are quarantined with their reason.
+    """
     checked = vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files))
-    return _store_with_quarantine(vcf.records(checked), checked, output_folder(spark, out_dir, "vcf-records"), "records")
+    folder = output_folder(spark, out_dir, "vcf-records")
+    return _store_with_quarantine(vcf.records(checked), checked, folder, "records")
 
 
 def read_vcf_genotypes(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
-    """Read the sample columns of VCF files into one long genotype table."""
+    """Read the sample columns of VCF files, each file with its own samples, into one long genotype table."""
     return vcf.genotypes(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files)))
 
 
-def read_repeat_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, report_files: str | None = None) -> DataFrame:
-    """Read the repeat search's reports into a table of typed hits, setting broken lines aside."""
+def vcf_bed_lines(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
+    """Turn VCF files that other tools merged and annotated into BED lines with their first annotation.
+
+    The lines have the 15 columns that clean_sample_beds takes, one for each record and sample column.
+    """
+    return vcf.bed_lines(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files)))
+
+
+def read_repeat_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_files: str | None = None
+) -> DataFrame:
+    """Read the repeat search's space-aligned reports into a stored table of hits, quarantining broken lines."""
     checked = repeat_reports.check_lines(landed_lines(spark, data_dir, "repeat_out", report_files))
-    hits = _store_with_quarantine(repeat_reports.hits(checked), checked, output_folder(spark, out_dir, "repeat-reports"), "hits")
+    folder = output_folder(spark, out_dir, "repeat-reports")
+    hits = _store_with_quarantine(repeat_reports.hits(checked), checked, folder, "hits")
     return hits.drop("remaining_query", "repeat_seq_before_match", "repeat_match_start", "repeat_match_end", "rm_no")
 
 
-def read_genotype_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None) -> DataFrame:
-    """Read wide matrix files, each with its own samples, into one long table, setting broken lines aside."""
+def read_genotype_matrices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None
+) -> DataFrame:
+    """Read wide matrix files, each with its own samples, into one long table, quarantining broken lines."""
     checked = matrices.check_lines(landed_lines(spark, data_dir, "gmatrix", matrix_files))
     write_table(rejected(checked), f"{output_folder(spark, out_dir, 'matrix-lines')}/quarantine")
     return matrices.long_genotypes(checked)
 
 
-def load_tables(spark: SparkSession, folders: Mapping[str, str], out_dir: str) -> DataFrame:
-    """Store each table's folder of delimited files as ``{out_dir}/{table}.parquet``, and count what arrived."""
+def rejected_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every line of the landing folder that its reader would set aside, and why, before anything is loaded."""
 
-    def load(table: str) -> DataFrame:
-        rows, path = read_delimited(spark, folders[table], TABLE_LAYOUTS[table]), f"{out_dir}/{table}.parquet"
-        write_table(rows, path)
-        copies = spark.read.schema(rows.schema).parquet(path).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
-        return copies.agg(
-            F.lit(table).alias("table_name"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("n_loaded"),
-            F.count("*").alias("n_distinct"),
-            F.coalesce(F.sum(nulls * F.col("copies")), F.lit(0)).alias("n_nulls"),
-        )
+    def broken(kind: str) -> DataFrame:
+        checked = LINE_CHECKS[kind](landed_lines(spark, data_dir, kind))
+        return rejected(checked).withColumn("file_kind", F.lit(kind))
 
-    return reduce(DataFrame.unionByName, concurrently(spark, *(partial(load, table) for table in folders)))
+    return reduce(DataFrame.unionByName, concurrently(spark, *(partial(broken, kind) for kind in LINE_CHECKS)))
 
 
 def load_text_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the folders of delimited files in ``data_dir``, each named after its table, into typed tables."""
+    """Load the folders of delimited files in data_dir, each named after its table, into typed tables.
+
+    Afterwards out_dir can serve as the data_dir of the other jobs. Returns what arrived in each table.
+    """
     folders = {name: f"{data_dir}/{name}" for name in files.list_names(spark, data_dir) if name in TABLE_LAYOUTS}
     if not folders:
         raise FileNotFoundError(f"{data_dir} has none of the folders {', '.join(TABLE_LAYOUTS)}")
     return load_tables(spark, folders, output_folder(spark, out_dir, "loaded"))
 
 
-def land_sv_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each sound call once, by chromosome and position, and quarantine the others with their fault."""
-    calls, manifest = read_table(spark, data_dir, "sv_calls"), read_table(spark, data_dir, "sample_manifest")
-    is_sound = F.col("verdict") == "ok"
+def load_tables(spark: SparkSession, folders: Mapping[str, str], out_dir: str) -> DataFrame:
+    """Store each table's folder of delimited files as ``{out_dir}/{table}.parquet``, and count what arrived."""
 
-    def land(folder: str) -> None:
-        judged = materialize(with_verdicts(calls, manifest))
-        concurrently(
-            spark,
-            partial(write_table, judged.where(is_sound).drop("verdict"), f"{folder}/calls", ["chrom"], ["pos", "call_id"]),
-            partial(write_table, judged.where(~is_sound), f"{folder}/quarantine"),
+    def load(table: str) -> DataFrame:
+        write_table(read_delimited(spark, folders[table], TABLE_LAYOUTS[table]), f"{out_dir}/{table}.parquet")
+        rows = read_table(spark, out_dir, table)
+        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
+        return copies.agg(
+            F.lit(table).alias("table_name"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("n_loaded"),
+            F.count("*").alias("n_distinct"),
+            F.coalesce(F.sum(nulls * F.col("copies")), F.lit(0)).alias("n_nulls"),
         )
 
-    inputs = concurrently(spark, partial(fingerprint, calls), partial(fingerprint, manifest))
-    with Stages(spark, output_folder(spark, out_dir, "landing")) as stages:
-        folder = stages.run("landed", inputs, land).folder
-    # A folder name cannot tell empty text from null, and chrom is never null.
-    sound = spark.read.schema(calls.schema).parquet(f"{folder}/calls").fillna({"chrom": ""}).withColumn("verdict", F.lit("ok"))
-    faulty = spark.read.schema(sound.schema).parquet(f"{folder}/quarantine")
-    return sound.unionByName(faulty).select("call_id", "sample_name", "chrom", "pos", "verdict")
-
-
-def merge_delivery(table: VersionedTable, calls: DataFrame, progress=None) -> None:
-    """Insert a delivery's new identities into the table of current calls and update the reissued ones."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, IDENTITY, "call_id", F.min("seen_at").alias("first_called_at")).select(*CURRENT_CALL, "first_called_at")
-
-    arrived = calls.withColumn("end_pos", call_end()).select(*CURRENT_CALL, F.col("called_at").alias("seen_at"))
-    if table.version:
-        stored = table.read(only=arrived.select(*IDENTITY).distinct())
-        arrived = arrived.unionByName(stored.withColumnRenamed("first_called_at", "seen_at"))
-    table.upsert(latest(arrived), IDENTITY, progress)
-
+    return reduce(DataFrame.unionByName, concurrently(spark, *(partial(load, table) for table in folders)))
 
-def upsert_latest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None, merges: int = 2) -> DataFrame:
-    """Bring the table of current calls up to date with the daily deliveries that it has not seen.
 
-    The waiting days are applied in up to ``merges`` commits. A day that has gained rows waits again.
-    """
-    calls = read_table(spark, data_dir, "sv_calls").select(*CURRENT_CALL)
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir, 'current-calls')}/current_calls")
-    day = floor_div(F.unix_seconds("called_at"), SECONDS_PER_DAY)
-    delivered = {str(number): key for number, key in sorted(calls.groupBy(day).agg(content_hash(calls)).collect())}
-    applied = table.progress or {}
-    waiting = [number for number, key in delivered.items() if applied.get(number) != key]
-
-    days_per_merge = max(math.ceil(len(waiting) / merges), 1)
-    for first in range(0, len(waiting), days_per_merge):
-        days = waiting[first : first + days_per_merge]
-        since, until = (F.timestamp_seconds(F.lit(number * SECONDS_PER_DAY)) for number in (int(days[0]), int(days[-1]) + 1))
-        batch = calls.where(F.col("called_at").between(since, until) & day.isin(*map(int, days)))
-        applied = applied | {number: delivered[number] for number in days}
-        merge_delivery(table, batch, applied)
-    if not table.version:
-        merge_delivery(table, calls, applied)
-    return table.read()
-
-
-def write_sample_vcfs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the calls as one sorted VCF per sample and call set, for outside tools."""
-    calls, info, formats = read_table(spark, data_dir, "sv_calls"), sv_info(), ["GT", "FT"]
-    line = vcf_line(calls.columns, info, formats, [F.concat_ws(":", or_text("gt", "."), or_text("ft", "."))])
-    order = ["chrom", "pos", "call_id"]
-    lines = calls.select(F.concat_ws("_", "sample_name", "call_set").alias("file_label"), *order, line.alias("line_text")).distinct()
-    records = number_rows(lines, order, "record_no", within=["file_label"])
-    header = vcf_header(list(info), formats, [F.col("file_label")])
-    write_numbered_lines(records, f"{output_folder(spark, out_dir, 'sample-vcfs')}/calls.vcf", "file_label", "record_no", header)
-    return records.select("call_id", "file_label", "record_no", "line_text")
+def _store_with_quarantine(rows: DataFrame, checked: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the parsed rows and the rejected lines, and return the stored rows."""
+    concurrently(
+        rows.sparkSession,
+        partial(write_table, rows, f"{folder}/{name}"),
+        partial(write_table, rejected(checked), f"{folder}/quarantine"),
+    )
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

@@ -1,4 +1,4 @@
-"""Jobs that compare strains and group the near-identical ones."""
+"""Jobs that compare strains and group the near-identical ones into isotypes."""
 
 from __future__ import annotations
 
@@ -18,27 +18,16 @@ from svframes.sources.delimited import read_strain_files
 from svframes.sources.inputs import read_input
 from svframes.sources.lines import landed_lines
 from svframes.sources.tables import read_table
-from svframes.workspace import concurrently, output_folder
+from svframes.workspace import concurrently, lookup_table, output_folder
 
-
-def _comparisons(spark: SparkSession, data_dir: str, n_sites: int) -> tuple[DataFrame, DataFrame, IsotypeRules]:
-    rules = IsotypeRules(n_sites)
-    return read_table(spark, data_dir, "strain_pairs"), concordance.covered_strains(read_table(spark, data_dir, "strains"), rules), rules
-
-
-def strain_concordance(spark: SparkSession, data_dir: str, n_sites: int = IsotypeRules.n_sites) -> DataFrame:
-    """Turn the discordance of well-covered pairs into concordance; unmatched strains pair with themselves."""
-    return concordance.pair_concordance(*_comparisons(spark, data_dir, n_sites))
-
-
-def concordance_histogram(spark: SparkSession, data_dir: str, n_sites: int = IsotypeRules.n_sites) -> DataFrame:
-    """Count pairs by concordance, overall and close to the isotype threshold."""
-    return concordance.histogram(strain_concordance(spark, data_dir, n_sites), IsotypeRules(n_sites))
-
-
-def isotype_components(spark: SparkSession, data_dir: str, n_sites: int = IsotypeRules.n_sites) -> DataFrame:
-    """Resolve overlapping isotype groups into disjoint ones."""
-    return concordance.transitive_groups(*_comparisons(spark, data_dir, n_sites))
+__all__ = [
+    "isotype_groups",
+    "strain_concordance",
+    "concordance_histogram",
+    "isotype_components",
+    "pairwise_snp_discordance",
+    "snp_concordance",
+]
 
 
 def isotype_groups(
@@ -50,11 +39,19 @@ def isotype_groups(
     sheet_file: str | None = None,
     pair_file: str | None = None,
 ) -> DataFrame:
-    """Group near-identical strains and flag the groups and strains at odds with the curated sheet."""
+    """Group near-identical strains and flag the groups and strains at odds with the curated sheet.
+
+    A strain's group is itself and its direct partners, so groups overlap where near-identity is not
+    transitive; strain_conflicts marks that, and unique_isotypes counts a group's curated labels.
+    Writes the pairs with their concordance, and the groups.
+    """
     if bool(coverage_file) != bool(sheet_file):
         raise ValueError("coverage_file and sheet_file stand for the strains table together; give both or neither")
     folder, rules = output_folder(spark, out_dir, "isotypes"), IsotypeRules(n_sites)
-    strains = read_strain_files(spark, coverage_file, sheet_file) if sheet_file else read_table(spark, data_dir, "strains")
+    if sheet_file:
+        strains = read_strain_files(spark, coverage_file, sheet_file)
+    else:
+        strains = read_table(spark, data_dir, "strains")
     covered = concordance.covered_strains(strains, rules)
     pairs = concordance.pair_concordance(read_input(spark, data_dir, "strain_pairs", pair_file), covered, rules)
 
@@ -67,9 +64,52 @@ def isotype_groups(
     return groups
 
 
+def strain_concordance(spark: SparkSession, data_dir: str, n_sites: int = IsotypeRules.n_sites) -> DataFrame:
+    """Turn the discordance of pairs of strains covered more than 20-fold into concordance.
+
+    Above 99.93% two strains are one isotype. A strain that matches no other gets a pair with itself,
+    and so does the laboratory strain, so that each of them forms a group later.
+    """
+    return concordance.pair_concordance(*_comparisons(spark, data_dir, n_sites))
+
+
+def concordance_histogram(spark: SparkSession, data_dir: str, n_sites: int = IsotypeRules.n_sites) -> DataFrame:
+    """Count pairs by concordance, overall and in finer bins near 1, to see if the threshold lies in a gap."""
+    return concordance.histogram(strain_concordance(spark, data_dir, n_sites), IsotypeRules(n_sites))
+
+
+def isotype_components(spark: SparkSession, data_dir: str, n_sites: int = IsotypeRules.n_sites) -> DataFrame:
+    """Resolve overlapping isotype groups into disjoint ones by following near-identity through any strains.
+
+    is_clique is false for a component whose members are not all directly linked, which needs a curator.
+    """
+    return concordance.transitive_groups(*_comparisons(spark, data_dir, n_sites))
+
+
 def pairwise_snp_discordance(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
-    """Count the SNP genotypes in which every two samples differ, the evidence for isotypes and swaps."""
+    """Count the SNP genotypes in which every two samples differ, the evidence for isotypes and swaps.
+
+    Only records at which both have two called alleles are compared, whatever their order and phase.
+    """
+    agreeing = F.col("n_compared") - F.col("discordance")
+    pairs = _snp_discordance(spark, data_dir, vcf_files)
+    return pairs.drop("n_sites").withColumn("concordance", agreeing / F.col("n_compared"))
+
+
+def snp_concordance(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
+    """Apply the isotype threshold straight to VCF files, with their number of SNP records as the site count."""
+    return _snp_discordance(spark, data_dir, vcf_files).withColumns(IsotypeRules().judgement(F.col("n_sites")))
+
+
+def _comparisons(spark: SparkSession, data_dir: str, n_sites: int) -> tuple[DataFrame, DataFrame, IsotypeRules]:
+    rules = IsotypeRules(n_sites)
+    covered = concordance.covered_strains(read_table(spark, data_dir, "strains"), rules)
+    return read_table(spark, data_dir, "strain_pairs"), covered, rules
+
+
+def _snp_discordance(spark: SparkSession, data_dir: str, vcf_files: str | None) -> DataFrame:
     lines = landed_lines(spark, data_dir, "vcf", vcf_files)
-    snps = vcf.records(vcf.check_lines(lines), keep=("fields",)).where(F.array_contains(allele_kinds(), "snp"))
-    called = vcf.with_format_values(snps, "GT", "cells").select("file_name", F.transform("cells", unphased).alias("cells"))
-    return relationship.discordance(*align_to_cohort(called, vcf.headers(lines), F.lit(None)))
+    headers = lookup_table(vcf.headers(lines))
+    snps = vcf.records(vcf.check_lines(lines, headers), keep=("fields",)).where(F.array_contains(allele_kinds(), "snp"))
+    called = vcf.with_format_values(snps, "GT", "cells").withColumn("cells", F.transform("cells", unphased))
+    return relationship.discordance(*align_to_cohort(called, headers, F.lit(None)))

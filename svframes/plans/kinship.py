@@ -2,180 +2,150 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from svframes.functions.genotypes import loose_code, strict_code
 from svframes.functions.markers import MATRIX_NAMES, own_set_and_all
 from svframes.operators import alleles, relationship, repeats
 from svframes.operators.cohort import Cohort
-from svframes.plans.repeats import from_both_sources, publish_genotype_matrices, publish_matched_hits, quarantine_uneven_calls
 from svframes.schemas import MARKER_HEADER
-from svframes.sinks.stages import Stage, Stages, fingerprint
 from svframes.sinks.text import titled, write_delimited, write_matrices
-from svframes.sources.inputs import read_input
 from svframes.sources.lines import landed_lines
 from svframes.sources.matrices import united_matrix
-from svframes.workspace import concurrently, materialize, measure, output_folder
+from svframes.workspace import materialize, measure, output_folder
+
+__all__ = [
+    "marker_genotype_tally",
+    "combine_repeat_matrices",
+    "repeat_kinship_by_class",
+    "repeat_pca_by_class",
+    "filter_repeat_matrices",
+    "filtered_repeat_kinship",
+    "filtered_repeat_pca",
+]
 
 CODED_HEADER = MARKER_HEADER | {"alt_no": "ALT_ALLELE", "repeat_name": "repeat_name", "repeat_class": "repeat_class"}
-HOM_REF_CODE = -1
-
 
-def _read_matrix(spark: SparkSession, data_dir: str, matrix_files: str | None) -> tuple[DataFrame, Cohort]:
-    return united_matrix(landed_lines(spark, data_dir, "gmatrix", matrix_files))
 
+def marker_genotype_tally(spark: SparkSession, data_dir: str, matrix_files: str | None = None) -> DataFrame:
+    """Tally each marker's genotypes and show whether the homozygote and frequency rules would keep it.
 
-def _loosely_coded(lines: DataFrame) -> DataFrame:
-    coded = materialize(alleles.code_alleles(lines, loose_code))
-    return repeats.with_class_sets(coded, coded)
+    Samples that a file lacks count as NA.
+    """
+    lines, _ = _read_matrix(spark, data_dir, matrix_files)
+    return alleles.genotype_tally(lines)
 
 
-def _with_code_text(coded: DataFrame) -> DataFrame:
-    return coded.withColumn("codes", F.array_join(F.col("cells").cast("array<string>"), ",")).drop("cells")
+def combine_repeat_matrices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None
+) -> DataFrame:
+    """Unite the matrix files, split their markers into alleles and code genotypes as -1, 0 and 1.
 
+    By the loose rule 0/0 is -1, 0/1 is 0, and any other genotype that mentions the allele's number
+    is 1. Writes the numeric matrices Transposon, SimpleRepeats, Unknown and All_Repeats.
+    """
+    lines, cohort = _read_matrix(spark, data_dir, matrix_files)
+    coded, order = _loosely_coded(lines), ["chrom", "pos", "marker", "alt_no"]
+    ranged = coded.withColumn("class_set", own_set_and_all()).repartitionByRange("class_set", *order)
+    path = f"{output_folder(spark, out_dir, 'coded-matrices')}/matrices"
+    write_matrices(ranged, path, "class_set", MATRIX_NAMES, titled(CODED_HEADER) + cohort.columns(), order)
+    return _with_code_text(coded)
 
-def _kinship_by_class(lines: DataFrame, cohort: Cohort) -> DataFrame:
-    return relationship.kinship(_loosely_coded(lines), cohort, HOM_REF_CODE, by_class=True).drop("n_markers")
 
+def repeat_kinship_by_class(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None
+) -> DataFrame:
+    """Compute the samples' additive relationship matrix for each class set and for all repeats.
 
-def _filtered_kinship(lines: DataFrame, cohort: Cohort, order=alleles.FILE_ORDER) -> DataFrame:
-    return relationship.kinship(alleles.code_alleles(alleles.informative_markers(lines), strict_code, order), cohort, HOM_REF_CODE)
+    Markers are coded as in combine_repeat_matrices. Writes each matrix as a square table.
+    """
+    pairs, cohort = _kinship_by_class(spark, data_dir, matrix_files)
+    return publish_kinship(pairs, cohort, f"{output_folder(spark, out_dir, 'class-kinship')}/kinship", "class_set")
 
 
-def publish_kinship(pairs: DataFrame, cohort: Cohort, path: str, *by: str) -> DataFrame:
-    """Write each kinship matrix as a square table whose rows follow the order of its columns."""
-    pairs = materialize(pairs)
-    write_delimited(relationship.kinship_rows(pairs, by), path, cohort.columns() or ["sample_name"], folders=by, order=["sample_name"])
-    return pairs
+def repeat_pca_by_class(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None
+) -> DataFrame:
+    """Show population structure as the principal components of each class set's kinship matrix.
 
+    Writes a table per class set with a row per sample and a column per component.
+    """
+    pairs, cohort = _kinship_by_class(spark, data_dir, matrix_files)
+    path = f"{output_folder(spark, out_dir, 'class-components')}/components"
+    return publish_components(pairs, cohort, path, "class_set").drop("variance_share")
 
-def publish_components(pairs: DataFrame, path: str, *by: str) -> DataFrame:
-    """Write each matrix's principal components with a row per sample and a column per component."""
-    scores, seen = measure(relationship.principal_components(pairs, *by), components=F.max("component"))
-    row = F.sort_array(F.collect_list(F.struct("component", "score"))).score
-    columns = [F.expr(f"get(scores, {place}) AS PC{place + 1}") for place in range(seen["components"] or 0)]
-    wide = scores.groupBy(*by, "sample_name").agg(row.alias("scores"))
-    write_delimited(wide, path, [F.col("sample_name").alias("SAMPLE"), *columns], folders=by, order=["sample_name"])
-    return scores
 
+def filter_repeat_matrices(spark: SparkSession, data_dir: str, matrix_files: str | None = None) -> DataFrame:
+    """Keep the common markers that have a homozygous carrier, and code their alleles by the strict rule.
 
-def marker_genotype_tally(spark: SparkSession, data_dir: str, matrix_files: str | None = None) -> DataFrame:
-    """Tally each marker's genotypes and show whether the homozygote and frequency rules keep it."""
+    Common means that 0/0 fills 5% to 95% of the cells. By the strict rule a genotype counts only for
+    the allele in which it ends: as 0 beside the reference allele, and otherwise as 1.
+    """
     lines, _ = _read_matrix(spark, data_dir, matrix_files)
-    return alleles.genotype_tally(lines)
+    return _with_code_text(alleles.strictly_coded(lines))
 
 
-def combine_repeat_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None) -> DataFrame:
-    """Unite the matrix files, split their markers by the loose rule and code genotypes as -1, 0 and 1."""
+def filtered_repeat_kinship(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    matrix_files: str | None = None,
+    name: str = "Filtered",
+) -> DataFrame:
+    """Compute the relationship matrix over the markers of filter_repeat_matrices, and write it under a name."""
     lines, cohort = _read_matrix(spark, data_dir, matrix_files)
-    coded = _loosely_coded(lines)
-    write_matrices(
-        coded.withColumn("class_set", own_set_and_all()),
-        f"{output_folder(spark, out_dir, 'coded-matrices')}/matrices",
-        "class_set",
-        MATRIX_NAMES,
-        titled(CODED_HEADER) + cohort.columns(),
-        ["chrom", "pos", "marker", "alt_no"],
-    )
-    return _with_code_text(coded)
+    path = f"{output_folder(spark, out_dir, 'filtered-kinship')}/{name}_Kinship.tsv"
+    return publish_kinship(filtered_kinship(lines, cohort), cohort, path)
 
 
-def repeat_kinship_by_class(spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None) -> DataFrame:
-    """Compute the samples' relationship matrix for each class set and for all repeats."""
+def filtered_repeat_pca(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    matrix_files: str | None = None,
+    name: str = "Filtered",
+) -> DataFrame:
+    """Find the principal components of the filtered kinship matrix, and write them under a name."""
     lines, cohort = _read_matrix(spark, data_dir, matrix_files)
-    path = f"{output_folder(spark, out_dir, 'class-kinship')}/kinship"
-    return publish_kinship(_kinship_by_class(lines, cohort), cohort, path, "class_set")
+    path = f"{output_folder(spark, out_dir, 'filtered-components')}/{name}_Kinship_PCA.tsv"
+    return publish_components(filtered_kinship(lines, cohort), cohort, path)
 
 
-def repeat_pca_by_class(spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None) -> DataFrame:
-    """Show population structure as the principal components of each class set's kinship."""
-    pairs = _kinship_by_class(*_read_matrix(spark, data_dir, matrix_files))
-    path = f"{output_folder(spark, out_dir, 'class-components')}/components"
-    return publish_components(pairs, path, "class_set").drop("variance_share")
+def _read_matrix(spark: SparkSession, data_dir: str, matrix_files: str | None) -> tuple[DataFrame, Cohort]:
+    return united_matrix(landed_lines(spark, data_dir, "gmatrix", matrix_files))
 
 
-def filter_repeat_matrices(spark: SparkSession, data_dir: str, matrix_files: str | None = None) -> DataFrame:
-    """Keep the common markers that have a homozygous carrier, and code their alleles by the strict rule."""
-    lines, _ = _read_matrix(spark, data_dir, matrix_files)
-    return _with_code_text(alleles.code_alleles(alleles.informative_markers(lines), strict_code))
+def _loosely_coded(lines: DataFrame) -> DataFrame:
+    coded = materialize(alleles.loosely_coded(lines))
+    return repeats.with_class_sets(coded, coded)
 
 
-def filtered_repeat_kinship(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None, name: str = "Filtered"
-) -> DataFrame:
-    """Compute the relationship matrix over the common, strictly coded markers."""
+def _with_code_text(coded: DataFrame) -> DataFrame:
+    return coded.withColumn("codes", F.concat_ws(",", F.col("cells").cast("array<string>"))).drop("cells")
+
+
+def _kinship_by_class(spark: SparkSession, data_dir: str, matrix_files: str | None) -> tuple[DataFrame, Cohort]:
     lines, cohort = _read_matrix(spark, data_dir, matrix_files)
-    path = f"{output_folder(spark, out_dir, 'filtered-kinship')}/{name}_Kinship.tsv"
-    return publish_kinship(_filtered_kinship(lines, cohort), cohort, path)
+    pairs = relationship.kinship(_loosely_coded(lines), cohort, alleles.HOM_REF_CODE, by_class=True)
+    return pairs.drop("n_markers"), cohort
 
 
-def filtered_repeat_pca(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, matrix_files: str | None = None, name: str = "Filtered"
-) -> DataFrame:
-    """Find the principal components of the filtered kinship matrix."""
-    pairs = _filtered_kinship(*_read_matrix(spark, data_dir, matrix_files))
-    return publish_components(pairs, f"{output_folder(spark, out_dir, 'filtered-components')}/{name}_Kinship_PCA.tsv")
+def filtered_kinship(lines: DataFrame, cohort: Cohort) -> DataFrame:
+    return relationship.kinship(alleles.strictly_coded(lines), cohort, alleles.HOM_REF_CODE)
 
 
-def repeat_kinship_run(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    contig_file: str | None = None,
-    call_file: str | None = None,
-    report_files: str | None = None,
-) -> DataFrame:
-    """Publish every stage from contigs, calls and hits to filtered kinship; run it again to resume."""
-    contigs = read_input(spark, data_dir, "sv_contigs", contig_file)
-    calls = read_input(spark, data_dir, "refseq_calls", call_file)
-    hits = read_input(spark, data_dir, "repeat_hits", report_files)
-    with Stages(spark, output_folder(spark, out_dir, "repeat-run")) as stages:
-        return run_repeats(stages, contigs, calls, hits)
-
-
-def run_repeats(stages: Stages, contigs: DataFrame, calls: DataFrame, hits: DataFrame) -> DataFrame:
-    """Store both sources' genotypes, then write their files and the kinship side by side."""
-    spark = stages.spark
-    contigs_key, calls_key, hits_key = concurrently(spark, *(partial(fingerprint, rows) for rows in (contigs, calls, hits)))
-
-    def genotype(searched: DataFrame, entries, folder: str) -> DataFrame:
-        found, _ = concurrently(spark, partial(entries, searched, hits), partial(publish_matched_hits, searched, hits, folder))
-        return repeats.marker_cells(found)
-
-    def of_contigs(folder: str) -> DataFrame:
-        return genotype(repeats.searched_contigs(contigs), repeats.contig_entries, folder)
-
-    def of_calls(folder: str) -> DataFrame:
-        quarantine_uneven_calls(calls, folder)
-        return genotype(repeats.searched_calls(calls), repeats.call_entries, folder)
-
-    sources = concurrently(
-        spark,
-        partial(stages.table, "contig_genotypes", [contigs_key, hits_key], of_contigs),
-        partial(stages.table, "refseq_genotypes", [calls_key, hits_key], of_calls),
-    )
-
-    def relate(folder: str) -> DataFrame:
-        cells = from_both_sources(*(source.rows() for source in sources))
-        cohort = Cohort.of(cells)
-        lines = materialize(repeats.matrix_lines(cells, cohort, ["hit_source"]))
-        pairs = materialize(_filtered_kinship(lines, cohort, ["hit_source", "ref_allele", "chrom", "pos", "alt_allele"]))
-        concurrently(
-            spark,
-            partial(publish_kinship, pairs, cohort, f"{folder}/kinship.tsv"),
-            partial(publish_components, pairs, f"{folder}/components.tsv"),
-        )
-        return pairs
-
-    def export(name: str, source: Stage) -> Stage:
-        return stages.run(name, [source.key], lambda folder: publish_genotype_matrices(source.rows(), folder))
-
-    kinship, *_ = concurrently(
-        spark,
-        partial(stages.table, "kinship", [source.key for source in sources], relate),
-        *(partial(export, name, source) for name, source in zip(("contig_matrices", "refseq_matrices"), sources)),
-    )
-    return kinship.rows()
+def publish_kinship(pairs: DataFrame, cohort: Cohort, path: str, *by: str) -> DataFrame:
+    """Write each kinship matrix as a square table whose rows follow the order of its columns."""
+    pairs = materialize(pairs)
+    rows = relationship.kinship_rows(pairs.repartitionByRange(*by, "sample_i"), by)
+    write_delimited(rows, path, cohort.columns() or ["sample_name"], folders=by, order=["sample_name"], ranged=True)
+    return pairs
+
+
+def publish_components(pairs: DataFrame, cohort: Cohort, path: str, *by: str) -> DataFrame:
+    """Write each matrix's principal components with a row per sample and a column per component."""
+    rows, widest = measure(relationship.principal_components(pairs, cohort, *by), components=F.max(F.size("scores")))
+    scores = [F.expr(f"get(scores, {place}) AS PC{place + 1}") for place in range(widest["components"] or 0)]
+    columns = [F.col("sample_name").alias("SAMPLE"), *scores]
+    write_delimited(rows, path, columns, folders=by, order=["sample_name"], ranged=True)
+    return relationship.component_scores(rows, by)

@@ -10,59 +10,89 @@ from pyspark.sql import functions as F
 from svframes.functions.calls import MANTA, SMOOVE, call_end
 from svframes.models import confirmation, imputation, repeat_classes
 from svframes.models.subpopulations import subpopulations
+from svframes.operators.dosages import dosage_matrix
 from svframes.operators.filters import of_call_sets
-from svframes.operators.proximity import confirm_calls
+from svframes.operators.partners import confirm_calls
+from svframes.operators.relationship import kinship
 from svframes.operators.repeats import contig_sites
-from svframes.plans.genetics import read_dosages, sv_kinship
+from svframes.plans.genetics import read_dosages
 from svframes.sinks.text import write_delimited
+from svframes.sources.inputs import read_call_set
 from svframes.sources.tables import read_table
-from svframes.workspace import concurrently, materialize, output_folder, shuffle_width
+from svframes.workspace import concurrently, deal_by, materialize, output_folder
+
+__all__ = [
+    "learn_call_confirmation",
+    "score_call_confirmation",
+    "cluster_samples",
+    "impute_recall_genotypes",
+    "classify_unknown_repeats",
+]
 
 HELD_OUT_CHROM = "X"
 
 
-def learn_call_confirmation(spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_chrom: str = HELD_OUT_CHROM) -> DataFrame:
-    """Learn which of the first caller's calls the second confirms, and store the model."""
+def learn_call_confirmation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_chrom: str = HELD_OUT_CHROM
+) -> DataFrame:
+    """Learn from a call's own evidence whether the second caller will confirm it, to rank unconfirmed calls.
+
+    Stores the model, and its area under the ROC curve on the held-out chromosome beside that of qual alone.
+    """
     folder = output_folder(spark, out_dir, "confirmation")
     calls = read_table(spark, data_dir, "sv_calls").withColumn("end_pos", call_end())
-    own = of_call_sets(calls, MANTA).select("call_id", "sample_name", "call_set", "chrom", "pos", "end_pos", *confirmation.EVIDENCE)
-    labelled = confirm_calls(own.distinct(), of_call_sets(calls, SMOOVE))
+    placed = ("call_id", "sample_name", "call_set", "chrom", "pos", "end_pos")
+    own = of_call_sets(calls, MANTA).select(*placed, *confirmation.EVIDENCE).distinct()
+    labelled = confirmation.with_features(confirm_calls(own, of_call_sets(calls, SMOOVE)))
     held_out = (F.col("chrom") == held_out_chrom).alias("held_out")
-    examples = materialize(labelled.select("call_id", "qual", "confirmed", held_out, confirmation.evidence_vector().alias("features")))
+    examples = materialize(labelled.select("call_id", "qual", "confirmed", held_out, "features"))
 
     model = confirmation.train(examples.where(~F.col("held_out")))
     scored = confirmation.score(examples, model)
-    concurrently(
-        spark,
-        partial(model.save, f"{folder}/model"),
-        partial(write_delimited, confirmation.ranking_quality(scored.where("held_out")), f"{folder}/held_out_quality.tsv"),
-    )
+
+    def report() -> None:
+        write_delimited(confirmation.ranking_quality(scored.where("held_out")), f"{folder}/held_out_quality.tsv")
+
+    concurrently(spark, partial(model.save, f"{folder}/model"), report)
     return scored.select("call_id", "confirmed", "held_out", "probability")
 
 
 def score_call_confirmation(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Score the first caller's calls with a stored confirmation model, without training."""
-    calls = of_call_sets(read_table(spark, data_dir, "sv_calls"), MANTA).select("call_id", *confirmation.EVIDENCE).distinct()
-    return confirmation.score(calls, confirmation.load(model_dir)).select("call_id", "probability")
+    """Score the first caller's calls with a model that learn_call_confirmation stored, without training."""
+    calls = read_call_set(spark, data_dir, MANTA).select("call_id", *confirmation.EVIDENCE).distinct()
+    scored = confirmation.score(confirmation.with_features(calls), confirmation.load(model_dir))
+    return scored.select("call_id", "probability")
 
 
 def cluster_samples(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> DataFrame:
-    """Group the samples into subpopulations by their kinship to all others."""
-    return subpopulations(sv_kinship(spark, data_dir), n_clusters)
+    """Group the samples into subpopulations by k-means on their kinship to all others."""
+    dosages, cohort = read_dosages(spark, data_dir)
+    return subpopulations(kinship(dosage_matrix(dosages, cohort), cohort), cohort, n_clusters)
 
 
 def impute_recall_genotypes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate missing genotypes from relatives and linked sites instead of calling them reference."""
+    """Estimate missing genotypes from relatives and linked sites instead of calling them reference.
+
+    Every tenth record is hidden from the model and estimated too. Writes the error on those beside
+    that of the site's mean.
+    """
     imputed = imputation.impute(*read_dosages(spark, data_dir))
-    write_delimited(imputation.held_out_error(imputed), f"{output_folder(spark, out_dir, 'imputation')}/held_out_error.tsv")
+    path = f"{output_folder(spark, out_dir, 'imputation')}/held_out_error.tsv"
+    write_delimited(imputation.held_out_error(imputed), path)
     return imputed.drop("baseline")
 
 
-def classify_unknown_repeats(spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_chrom: str = HELD_OUT_CHROM) -> DataFrame:
-    """Propose a repeat class for every contig from its sequence, also where the search found none."""
+def classify_unknown_repeats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_chrom: str = HELD_OUT_CHROM
+) -> DataFrame:
+    """Propose a repeat class for every contig from its sequence, also where the search found none.
+
+    Writes the accuracy on the held-out chromosome beside that of always naming the commonest class.
+    """
     sites = contig_sites(read_table(spark, data_dir, "sv_contigs")).where(F.col("contig") != "NA")
-    labelled = sites.join(repeat_classes.known_classes(read_table(spark, data_dir, "repeat_hits")), "query_key", "left")
-    examples = labelled.withColumn("held_out", F.col("chrom") == held_out_chrom).repartition(shuffle_width(sites), "first_line")
-    classified = materialize(repeat_classes.classify(materialize(examples)))
-    write_delimited(repeat_classes.held_out_accuracy(classified), f"{output_folder(spark, out_dir, 'repeat-classes')}/held_out_accuracy.tsv")
+    known = repeat_classes.known_classes(read_table(spark, data_dir, "repeat_hits"))
+    examples = sites.join(known, "query_key", "left").withColumn("held_out", F.col("chrom") == held_out_chrom)
+    classified = materialize(repeat_classes.classify(materialize(deal_by(examples, "first_line"))))
+    path = f"{output_folder(spark, out_dir, 'repeat-classes')}/held_out_accuracy.tsv"
+    write_delimited(repeat_classes.held_out_accuracy(classified), path)
     return classified.drop("baseline")

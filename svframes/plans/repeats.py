@@ -12,20 +12,44 @@ from svframes.operators import repeats, similarity
 from svframes.operators.cohort import Cohort
 from svframes.operators.joins import spread_join
 from svframes.operators.repeats import CHUNKS_PER_CHROM, CONTIG_SITE
-from svframes.schemas import MARKER_HEADER, columns_of
+from svframes.schemas import MARKER_HEADER, column_names
 from svframes.sinks.tables import write_table
 from svframes.sinks.text import titled, write_delimited, write_lines, write_matrices
 from svframes.sources.inputs import read_input
+from svframes.sources.repeat_reports import read_matched_calls, read_matched_contigs
 from svframes.sources.tables import read_table
 from svframes.workspace import concurrently, materialize, output_folder
 
+__all__ = [
+    "chunk_contigs_fasta",
+    "join_contig_hits",
+    "join_refseq_hits",
+    "contig_repeat_genotypes",
+    "refseq_repeat_genotypes",
+    "repeat_class_sets",
+    "repeat_chunk_qc",
+    "best_repeat_hits",
+    "repeat_genotype_conflicts",
+    "repeat_load_per_sample",
+    "similar_contigs",
+]
+
 HIT_COLUMNS = ["chunk_file", "bit_score", "query_match_start", "query_match_end", "repeat_name", "repeat_class"]
+CONFLICT_KEY = ["hit_source", "marker", "ref_allele"]
 
 
 def chunk_contigs_fasta(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, contig_file: str | None = None, chunks: int = CHUNKS_PER_CHROM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contig_file: str | None = None,
+    chunks: int = CHUNKS_PER_CHROM,
 ) -> DataFrame:
-    """Give each site's contig a search key and write every chromosome as FASTA chunks."""
+    """Give each site's contig a search key and write every chromosome as FASTA chunks of equal size.
+
+    The key cites the site's first and last line, so that hits can be traced back to all its lines.
+    Also writes every contig line with its number, range and key.
+    """
     folder = output_folder(spark, out_dir, "contig-chunks")
     contigs = read_input(spark, data_dir, "sv_contigs", contig_file)
 
@@ -36,125 +60,170 @@ def chunk_contigs_fasta(
         return sites
 
     def write_keys() -> None:
-        columns = [*(name for name, _ in columns_of("sv_contigs")[1:]), "line_no", "contig_range", "query_key"]
-        write_delimited(repeats.keyed_contigs(contigs), f"{folder}/keyed_contigs.tsv", columns, order=["line_no"])
+        columns = [*column_names("sv_contigs")[1:], "line_no", "contig_range", "query_key"]
+        write_delimited(repeats.keyed_contigs(contigs), f"{folder}/keyed_contigs.tsv", columns)
 
     sites, _ = concurrently(spark, write_chunks, write_keys)
     return sites.select(*CONTIG_SITE, "contig_range", "query_key", "contig", "chunk")
 
 
-def publish_matched_hits(searched: DataFrame, hits: DataFrame, folder: str) -> DataFrame:
-    """Store searched rows beside their hits by report file; a report without matches adds no rows."""
-    matched = spread_join(searched, hits, ["query_key"])
-    write_table(matched, f"{folder}/matched_hits", ["chunk_file"])
-    return matched
-
-
 def join_contig_hits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, contig_file: str | None = None, report_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contig_file: str | None = None,
+    report_files: str | None = None,
 ) -> DataFrame:
-    """Attach repeat hits to the contig lines in which they were found."""
-    lines = repeats.searched_contigs(read_input(spark, data_dir, "sv_contigs", contig_file))
+    """Attach repeat hits to the complete contig lines in which they were found, and store them by report."""
+    lines = repeats.keyed_contigs(read_input(spark, data_dir, "sv_contigs", contig_file)).dropna()
     hits = read_input(spark, data_dir, "repeat_hits", report_files)
     matched = publish_matched_hits(lines, hits, output_folder(spark, out_dir, "contig-hits"))
     return matched.select("line_no", *CONTIG_SITE, "group_gt", "samples", "query_key", *HIT_COLUMNS)
 
 
 def join_refseq_hits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, call_file: str | None = None, report_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    call_file: str | None = None,
+    report_files: str | None = None,
 ) -> DataFrame:
-    """Attach repeat hits in the reference sequence to the cohort calls that span them."""
-    calls = repeats.searched_calls(read_input(spark, data_dir, "refseq_calls", call_file))
+    """Attach repeat hits in the reference sequence to the cohort calls that span them, and store them by report."""
+    calls = repeats.keyed_calls(read_input(spark, data_dir, "refseq_calls", call_file))
     hits = read_input(spark, data_dir, "repeat_hits", report_files)
-    matched = publish_matched_hits(calls, hits, output_folder(spark, out_dir, "refseq-hits"))
-    return matched.select("query_key", "chrom", "pos", "end_pos", "svtype", "ref_allele", "alt_allele", "gt_ft", "samples", *HIT_COLUMNS)
-
-
-def publish_genotype_matrices(cells: DataFrame, folder: str) -> None:
-    """Write stored cells as the four matrices, and list the cells whose genotypes conflict."""
-
-    def write_four() -> None:
-        cohort = Cohort.of(cells)
-        lines = materialize(repeats.matrix_lines(cells.withColumn("class_set", own_set_and_all()), cohort, ["class_set"]))
-        write_matrices(lines, f"{folder}/matrices", "class_set", MATRIX_NAMES, titled(MARKER_HEADER) + cohort.columns(), list(MARKER_HEADER))
-
-    conflicts = repeats.conflicts(cells.withColumn("gt", F.explode("genotypes")))
-    concurrently(cells.sparkSession, write_four, partial(write_delimited, conflicts, f"{folder}/conflicts.tsv"))
-
-
-def quarantine_uneven_calls(refseq_calls: DataFrame, folder: str) -> None:
-    uneven = refseq_calls.where(~repeats.has_even_lists()).withColumn("reason", F.lit("list_lengths_differ"))
-    write_table(uneven, f"{folder}/quarantine")
+    return publish_matched_hits(calls, hits, output_folder(spark, out_dir, "refseq-hits")).select(
+        "query_key", "chrom", "pos", "end_pos", "svtype", "ref_allele", "alt_allele", "gt_ft", "samples", *HIT_COLUMNS
+    )
 
 
 def contig_repeat_genotypes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, contig_file: str | None = None, report_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contig_file: str | None = None,
+    report_files: str | None = None,
+    matched_files: str | None = None,
 ) -> DataFrame:
-    """Genotype every sample at the best repeat of each assembled contig."""
-    lines = repeats.searched_contigs(read_input(spark, data_dir, "sv_contigs", contig_file))
-    cells = materialize(repeats.marker_cells(repeats.contig_entries(lines, read_input(spark, data_dir, "repeat_hits", report_files))))
-    publish_genotype_matrices(cells, output_folder(spark, out_dir, "contig-genotypes"))
-    return cells.drop("genotypes")
+    """Genotype the samples at the best-scoring repeat of each assembled contig.
+
+    The best hit is chosen over all classes, ties all staying, and only passing genotypes count. If a
+    sample has several, the greatest is shown and all are reported as a conflict. Writes the matrices
+    Transposon, SimpleRepeats, Unknown and All_Repeats.
+    """
+    if matched_files:
+        contigs, hits = read_matched_contigs(spark, matched_files)
+    else:
+        contigs = read_input(spark, data_dir, "sv_contigs", contig_file)
+        hits = read_input(spark, data_dir, "repeat_hits", report_files)
+    lines = materialize(marker_lines(repeats.searched_contigs(contigs), hits))
+    publish_genotype_matrices(lines, output_folder(spark, out_dir, "contig-genotypes"))
+    return repeats.marker_cells(lines)
 
 
 def refseq_repeat_genotypes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, call_file: str | None = None, report_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    call_file: str | None = None,
+    report_files: str | None = None,
+    matched_files: str | None = None,
 ) -> DataFrame:
-    """Genotype every sample at the best repeat in the reference sequence of each cohort call."""
+    """Genotype the samples at the best-scoring repeat in the reference sequence of each cohort call.
+
+    Works like contig_repeat_genotypes, except that a passing no-call reads 0/0. Calls whose lists of
+    genotypes and samples differ in length are quarantined.
+    """
+    if matched_files:
+        calls, hits = read_matched_calls(spark, matched_files)
+    else:
+        calls = read_input(spark, data_dir, "refseq_calls", call_file)
+        hits = read_input(spark, data_dir, "repeat_hits", report_files)
     folder = output_folder(spark, out_dir, "refseq-genotypes")
-    calls, hits = read_input(spark, data_dir, "refseq_calls", call_file), read_input(spark, data_dir, "repeat_hits", report_files)
-    cells = materialize(repeats.marker_cells(repeats.call_entries(repeats.searched_calls(calls), hits)))
-    concurrently(spark, partial(publish_genotype_matrices, cells, folder), partial(quarantine_uneven_calls, calls, folder))
-    return cells.drop("genotypes")
-
-
-def _searched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    contigs, calls = read_table(spark, data_dir, "sv_contigs"), read_table(spark, data_dir, "refseq_calls")
-    return repeats.searched_contigs(contigs), repeats.searched_calls(calls)
-
-
-def from_both_sources(of_contigs: DataFrame, of_calls: DataFrame) -> DataFrame:
-    """The rows of both sources, told apart by hit_source."""
-    labelled = of_contigs.withColumn("hit_source", F.lit("contig"))
-    return labelled.unionByName(of_calls.withColumn("hit_source", F.lit("refseq")), allowMissingColumns=True)
+    lines, _ = concurrently(
+        spark,
+        lambda: materialize(marker_lines(repeats.searched_calls(calls), hits)),
+        partial(quarantine_uneven_calls, calls, folder),
+    )
+    publish_genotype_matrices(lines, folder)
+    return repeats.marker_cells(lines)
 
 
 def repeat_class_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the repeat classes of each source into transposons, simple repeats and unknown repeats."""
-    return repeats.class_summary(from_both_sources(*_searched(spark, data_dir)), read_table(spark, data_dir, "repeat_hits"))
+    """Sort the repeat classes found in each source into transposons, simple repeats and unknown repeats.
+
+    A few classes have a fixed set. Any other is a transposon class if one of its hits has a proper name.
+    """
+    return repeats.class_summary(*_both_sources(spark, data_dir))
 
 
 def repeat_chunk_qc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each report of the repeat search: its hits, their variety and those that match nothing."""
-    return repeats.chunk_summary(from_both_sources(*_searched(spark, data_dir)), read_table(spark, data_dir, "repeat_hits"))
+    """Check each report of the repeat search: its hits, their variety and those that match no sequence.
+
+    Many orphans mean that keys were cut off or that the report belongs to another run.
+    """
+    return repeats.chunk_summary(*_both_sources(spark, data_dir))
 
 
 def best_repeat_hits(spark: SparkSession, data_dir: str, report_files: str | None = None) -> DataFrame:
-    """Find each searched sequence's best repeat and how clearly it wins."""
+    """Find each searched sequence's best-scoring repeats and their margin over the runner-up."""
     return repeats.best_candidates(read_input(spark, data_dir, "repeat_hits", report_files))
 
 
-def _all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    contigs, calls, hits = (read_table(spark, data_dir, name) for name in ("sv_contigs", "refseq_calls", "repeat_hits"))
-    entries = concurrently(
-        spark,
-        lambda: repeats.contig_entries(repeats.searched_contigs(contigs), hits),
-        lambda: repeats.call_entries(repeats.searched_calls(calls), hits),
-    )
-    return from_both_sources(*entries)
-
-
 def repeat_genotype_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matrix cells for which one source gives a sample several genotypes."""
-    return repeats.conflicts(_all_entries(spark, data_dir), by=["hit_source"])
+    """List the matrix cells for which one source gives a sample several genotypes, which a matrix hides."""
+    calls = repeats.marker_calls(*_both_sources(spark, data_dir))
+    return repeats.conflicts(repeats.gather_calls(calls, CONFLICT_KEY), CONFLICT_KEY)
 
 
 def repeat_load_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the repeat variants of each class set that every sample carries."""
-    return repeats.sample_load(_all_entries(spark, data_dir))
+    """Count and rank the repeat variants of each class set that every sample carries, over both sources."""
+    return repeats.sample_load(repeats.marker_cells(marker_lines(*_both_sources(spark, data_dir))))
 
 
 def similar_contigs(spark: SparkSession, data_dir: str, contig_file: str | None = None) -> DataFrame:
-    """Find sites with nearly the same contig: freshly copied repeats, or one event called twice."""
+    """Find sites with nearly the same contig: freshly copied repeats, or one event called twice.
+
+    Two contigs are similar if they share 80% of their distinct 21-mers. Every returned pair is
+    checked exactly; about 3 in 1000 pairs right at the threshold are missed, and none that are equal.
+    """
     sites = repeats.contig_sites(read_input(spark, data_dir, "sv_contigs", contig_file))
     return similarity.similar_pairs(sites.select(F.col("first_line").alias("line_no"), "contig"))
+
+
+def _both_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The searched lines of contigs and cohort calls, and the hits."""
+    contigs = repeats.searched_contigs(read_table(spark, data_dir, "sv_contigs"))
+    calls = repeats.searched_calls(read_table(spark, data_dir, "refseq_calls"))
+    return contigs.unionByName(calls), read_table(spark, data_dir, "repeat_hits")
+
+
+def marker_lines(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    return repeats.gather_calls(repeats.marker_calls(searched, hits))
+
+
+def publish_matched_hits(keyed: DataFrame, hits: DataFrame, folder: str) -> DataFrame:
+    """Store keyed rows beside their hits by report file; a report without matches adds no rows."""
+    matched = spread_join(keyed, hits, ["query_key"])
+    write_table(matched, f"{folder}/matched_hits", ["chunk_file"])
+    return matched
+
+
+def publish_genotype_matrices(lines: DataFrame, folder: str) -> None:
+    """Write one source's stored marker lines as the four matrices, and list the genotypes in conflict."""
+
+    def write_four() -> None:
+        cohort, keys = Cohort.of(lines, F.explode("calls.sample_name")), ["class_set", *MARKER_HEADER]
+        ranged = lines.withColumn("class_set", own_set_and_all()).repartitionByRange(*keys)
+        wide = repeats.unite_lines(ranged, keys).withColumn("cells", cohort.spread("calls", F.lit("NA")))
+        columns = titled(MARKER_HEADER) + cohort.columns()
+        write_matrices(wide, f"{folder}/matrices", "class_set", MATRIX_NAMES, columns, list(MARKER_HEADER))
+
+    def write_conflicts() -> None:
+        write_delimited(repeats.conflicts(lines, CONFLICT_KEY), f"{folder}/conflicts.tsv")
+
+    concurrently(lines.sparkSession, write_four, write_conflicts)
+
+
+def quarantine_uneven_calls(refseq_calls: DataFrame, folder: str) -> None:
+    uneven = refseq_calls.where(~repeats.has_even_lists()).withColumn("reason", F.lit("list_lengths_differ"))
+    write_table(uneven, f"{folder}/quarantine")

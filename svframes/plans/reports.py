@@ -6,64 +6,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes import files
-from svframes.functions.calls import CALLERS, RECALL
+from svframes.functions.calls import CALLERS, MAX_DISTANCE, RECALL
 from svframes.functions.genotypes import is_carrier
 from svframes.functions.text import whole_number
-from svframes.operators import filters, quality, sketches, statistics
-from svframes.plans.call_sets import read_call_set
+from svframes.operators import filters, partners, quality, sketches, statistics
 from svframes.sinks.text import write_delimited
 from svframes.sources import vcf
+from svframes.sources.inputs import read_call_set
 from svframes.sources.lines import landed_lines
 from svframes.sources.tables import read_table
 from svframes.workspace import measure, output_folder
 
+__all__ = [
+    "check_sample_manifest",
+    "vcf_summary_stats",
+    "vcf_sample_stats",
+    "caller_agreement",
+    "sample_qc_outliers",
+    "sv_density_windows",
+    "approx_distinct_sites",
+    "approx_size_quantiles",
+    "approx_sample_similarity",
+]
+
 
 def check_sample_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check before a run that every sample has its alignment, its index and calls from both callers."""
-    return quality.sample_readiness(read_table(spark, data_dir, "sample_manifest"), read_table(spark, data_dir, "sv_calls"))
+    manifest, calls = read_table(spark, data_dir, "sample_manifest"), read_table(spark, data_dir, "sv_calls")
+    return quality.sample_readiness(manifest, calls)
+
 
+def vcf_summary_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, vcf_files: str | None = None
+) -> DataFrame:
+    """Report each VCF file's samples and its records by kind: SNPs, MNPs, indels and others.
 
-def vcf_summary_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, vcf_files: str | None = None) -> DataFrame:
-    """Report each VCF file's samples and kinds of records, and the SNP total that concordance needs."""
+    Writes the report, and the total of SNP records, which the concordance jobs take as n_sites.
+    """
     folder = output_folder(spark, out_dir, "vcf-stats")
     records = vcf.records(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files)), keep=("n_fields",))
-    described = records.withColumn("n_samples", F.greatest(F.col("n_fields") - vcf.FIXED_FIELDS, F.lit(0)).cast("bigint"))
-    report, total = measure(statistics.record_counts(described, ["file_name", "n_samples"]), snps=F.sum("n_snps"))
+    n_samples = F.greatest(F.col("n_fields") - vcf.FIXED_FIELDS, F.lit(0)).cast("bigint")
+    counts = statistics.record_counts(records.withColumn("n_samples", n_samples), ["file_name", "n_samples"])
+    report, total = measure(counts, snps=F.sum("n_snps"))
     write_delimited(report, f"{folder}/file_stats.tsv")
     files.write_note(spark, f"{folder}/snp_sites.tsv", f"n_snps\n{total['snps'] or 0}\n")
     return report
 
 
 def vcf_sample_stats(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
-    """Count each sample's genotypes and singletons, and average its depth, over all VCF files."""
+    """Count each sample's genotypes and singletons, and average its read depth, over all VCF files."""
     sites = vcf.records(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files)), keep=("fields", "samples"))
     judged = vcf.with_format_values(sites, "GT", "cells").withColumn("one_carrier", statistics.has_one_carrier("cells"))
     cells = vcf.sample_values(judged, {"gt": "GT", "read_depth": "DP"})
-    return statistics.sample_counts(cells.withColumn("read_depth", whole_number("read_depth")))
+    return statistics.genotype_counts(cells, ["sample_name"], F.avg(whole_number("read_depth")).alias("mean_depth"))
+
 
+def caller_agreement(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Tell for each sample, caller and type how often the other caller found the same variant.
 
-def caller_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each sample, caller and type how often the other caller found the same variant."""
-    return quality.agreement(read_table(spark, data_dir, "sv_calls"))
+    A call is confirmed by any call of the other caller with both breakpoints within max_distance.
+    """
+    return partners.agreement(read_table(spark, data_dir, "sv_calls"), max_distance)
 
 
 def sample_qc_outliers(spark: SparkSession, data_dir: str, mads: float = quality.OUTLIER_MADS) -> DataFrame:
-    """Flag the libraries whose number of discovered calls is far from the cohort's."""
+    """Flag the libraries whose number of discovered calls is over mads median deviations from the median."""
     return quality.outlier_libraries(read_table(spark, data_dir, "sv_calls"), mads)
 
 
-def sv_density_windows(spark: SparkSession, data_dir: str, size: int = quality.WINDOW_SIZE, step: int = quality.WINDOW_STEP) -> DataFrame:
-    """Find hot spots by counting passing, carried variants in sliding windows."""
+def sv_density_windows(
+    spark: SparkSession, data_dir: str, size: int = quality.WINDOW_SIZE, step: int = quality.WINDOW_STEP
+) -> DataFrame:
+    """Find hot spots by counting passing, carried variants in sliding windows along the genome."""
     return quality.density_windows(filters.passing_carriers(read_table(spark, data_dir, "sv_calls")), size, step)
 
 
 def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the discovery curve: the cohort's distinct passing sites after each further sample."""
-    return sketches.discovery_curve(filters.passing(filters.of_call_sets(read_table(spark, data_dir, "sv_calls"), *CALLERS)))
+    calls = filters.of_call_sets(read_table(spark, data_dir, "sv_calls"), *CALLERS)
+    return sketches.discovery_curve(filters.passing(calls))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the size distribution of each call set's types, to judge the size limits."""
+    """Estimate the size distribution of each call set's types, to judge the minimum size and the cap."""
     return sketches.size_quantiles(read_table(spark, data_dir, "sv_calls"))
 
 

@@ -5,7 +5,7 @@ WITH compared AS (
 ), single AS (
     (SELECT unnest([strain_i, strain_j]) AS strain FROM compared
         EXCEPT SELECT unnest([strain_i, strain_j]) FROM compared WHERE discordance < 700)
-    UNION ALL SELECT 'LSJ1'
+    UNION SELECT 'LSJ1'
 )
 SELECT strain_i, strain_j, discordance, (1000000 - discordance) / 1000000 AS concordance,
     discordance < 700 AS same_isotype, is_added

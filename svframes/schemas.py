@@ -75,3 +75,7 @@ MARKER_HEADER = {"chrom": "CHROM", "pos": "POS", "marker": "MARKER", "ref_allele
 def columns_of(table: str) -> list[tuple[str, str]]:
     """A table's (name, type) pairs in order."""
     return [tuple(column.split()) for column in TABLES[table].split(", ")]
+
+
+def column_names(table: str) -> list[str]:
+    return [name for name, _ in columns_of(table)]

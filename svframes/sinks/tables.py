@@ -8,11 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from svframes import files
-
-
-def in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sorted, evenly sized partitions. A folder key that holds many rows is spread over several."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
+from svframes.operators.ordering import in_order
 
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()) -> None:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svframes import files
 from svframes.functions.text import floor_div
-from svframes.sinks.tables import in_order
+from svframes.operators.ordering import in_order
+from svframes.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 LINES_PER_FILE = 2_000_000
 
@@ -26,6 +31,7 @@ def write_delimited(
     *,
     folders: Sequence[str] = (),
     order: Sequence[str] = (),
+    ranged: bool = False,
     header: bool = True,
     extension: str = "tsv",
     compression: str = "none",
@@ -33,9 +39,10 @@ def write_delimited(
     """Write tab-separated text, or comma-separated for the extension csv, with NA for null.
 
     Every part has the header. Only a value that holds a separator, quote or line break is quoted.
+    ``ranged`` says that the rows are cut into ranges of the folders and the order already.
     """
     columns = columns or [name for name in rows.columns if name not in folders]
-    writer = in_order(rows, [*folders, *order]).select(*folders, *columns).write.partitionBy(*folders)
+    writer = in_order(rows, [*folders, *order], ranged).select(*folders, *columns).write.partitionBy(*folders)
     writer.option("extension", extension).csv(
         path,
         sep="," if extension == "csv" else "\t",
@@ -50,20 +57,47 @@ def write_delimited(
 
 
 def write_matrices(
-    rows: DataFrame, path: str, folder: str, names: Sequence[str], columns: Sequence[Column], order: Sequence[str]
+    ranged: DataFrame, path: str, folder: str, names: Sequence[str], columns: Sequence[Column], order: Sequence[str]
 ) -> None:
     """Write a sorted table for each of the ``names`` that ``folder`` takes; one without rows has just its header."""
-    write_delimited(rows, path, columns, folders=[folder], order=order)
-    written = files.list_names(rows.sparkSession, path)
+    write_delimited(ranged, path, columns, folders=[folder], order=order, ranged=True)
+    written = files.list_names(ranged.sparkSession, path)
     for name in names:
         if f"{folder}={name}" not in written:
-            header = "\t".join(rows.select(*columns).columns)
-            files.write_note(rows.sparkSession, f"{path}/{folder}={name}/part-00000.tsv", header + "\n")
+            header = "\t".join(ranged.select(*columns).columns)
+            files.write_note(ranged.sparkSession, f"{path}/{folder}={name}/part-00000.tsv", header + "\n")
 
 
 def write_lines(rows: DataFrame, path: str, line: Column, folders: Sequence[str], order: Sequence[str]) -> None:
-    """Write free text in order, with a folder per value of ``folders``."""
-    in_order(rows, [*folders, *order]).select(*folders, line.alias("line")).write.partitionBy(*folders).text(path)
+    """Write free text with a folder per value of ``folders``, sorting the rows where they lie."""
+    ordered = rows.sortWithinPartitions(*folders, *order)
+    ordered.select(*folders, line.alias("line")).write.partitionBy(*folders).text(path)
+
+
+def write_headed_lines(ordered: DataFrame, path: str, header: Column, line: Column, folder: str | None = None) -> None:
+    """Write sorted rows as text in which the header opens every part, optionally by the values of ``folder``."""
+
+    def headed(opens_file: Column, text: Column) -> Column:
+        return F.concat_ws("\n", F.when(opens_file, header), text)
+
+    place = F.monotonically_increasing_id()
+    if folder is None:
+        # The low 33 bits of the id count the rows of a partition, and each partition becomes a file.
+        ordered.select(headed(place % (1 << 33) == 0, line)).write.text(path)
+    else:
+        lines = ordered.select(folder, place.alias("place"), line.alias("line"))
+        marked = lines.mapInArrow(_mark_first_rows, f"{lines.schema.toDDL()}, opens_file boolean")
+        write_lines(marked, path, headed(F.col("opens_file"), F.col("line")), [folder], ["place"])
+
+
+def _mark_first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell which rows of a partition differ in their first column from the row before."""
+    last = None
+    for batch in batches:
+        folders = batch.column(0)
+        opens = np.append(folders[0].as_py() != last, np.diff(folders.dictionary_encode().indices.to_numpy()) != 0)
+        last = folders[-1].as_py()
+        yield batch.append_column("opens_file", pa.array(opens))
 
 
 def write_numbered_lines(

@@ -59,10 +59,9 @@ class VersionedTable:
 
         Only the given rows are written, until there are so many parts that they are folded into one.
         """
-        parts = self._note.get("parts", [])
-        if len(parts) >= MAX_PARTS:
-            rows, parts = rows.unionByName(self.read().join(rows, list(keys), "left_anti")), []
-        self._commit(rows, keys, parts, progress)
+        self._commit(rows, keys, self._note.get("parts", []), progress)
+        if len(self._note["parts"]) > MAX_PARTS:
+            self._commit(self.read(), keys, [], progress)
 
     def _commit(self, rows: DataFrame, keys: Sequence[str], earlier_parts: list[str], progress: Any) -> None:
         version, part = self.version + 1, uuid.uuid4().hex

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from svframes import files
 from svframes.functions.text import null_if, padded_fields, pieces
 from svframes.operators.ordering import number_rows
-from svframes.schemas import CLEANED_BED, columns_of
+from svframes.schemas import CLEANED_BED, column_names, columns_of
 from svframes.sources.lines import read_lines, read_text, with_fields
 from svframes.workspace import lookup_table
 
@@ -52,22 +52,22 @@ def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The plain or gzip files under a path, typed. Lacking fields and unreadable numbers are null.
 
     Fields are taken literally, so empty text, quotes and white space arrive as they were written.
+    A header is any line that names all the layout's columns, so concatenated files read well too.
     """
+    lines = read_text(spark, path).select("_metadata.file_path", F.col("value").alias("line_text"))
     if not layout.header:
-        return _typed(read_text(spark, path).toDF("line_text"), layout, range(len(layout.columns)))
+        return _typed(lines, layout, range(len(layout.columns)))
 
-    lines = read_lines(spark, path)
-    names = layout.split("line_text")
+    titles = layout.split("line_text")
+    spellings = [(name, HEADER_ALIASES.get(name, name)) for name, _ in layout.columns]
+    places = F.array(*(F.greatest(*(F.array_position(titles, title) for title in both)) - 1 for both in spellings))
+    is_header = F.col("line_text").contains(layout.columns[-1][0]) & (F.array_min(places) >= 0)
+    headers = lines.where(is_header).groupBy("file_path").agg(F.min(places.cast("array<int>")).alias("places"))
 
-    def place_of(name: str) -> Column:
-        found = F.greatest(F.array_position(names, name), F.array_position(names, HEADER_ALIASES.get(name, name)))
-        lacking = F.raise_error(F.concat("file_name", F.lit(f" has no column named {name}")))
-        return F.when(found > 0, found.cast("int") - 1).otherwise(lacking)
-
-    places = F.array(*(place_of(name) for name, _ in layout.columns))
-    headers = lookup_table(lines.where(F.col("line_no") == 1).select("file_name", places.alias("places")))
-    data = lines.where(F.col("line_no") > 1).join(headers, "file_name")
-    return _typed(data, layout, [F.get("places", number) for number in range(len(layout.columns))])
+    wanted = ", ".join(name for name, _ in layout.columns)
+    lacking = F.raise_error(F.concat("file_path", F.lit(f" has no header with the columns {wanted}")))
+    data = lines.where(~is_header).join(lookup_table(headers), "file_path", "left")
+    return _typed(data, layout, [F.get(F.coalesce("places", lacking), place) for place in range(len(spellings))])
 
 
 def _typed(lines: DataFrame, layout: Layout, places: Sequence, *keep: str) -> DataFrame:
@@ -86,7 +86,7 @@ def _read_numbered(spark: SparkSession, path: str, table: str) -> DataFrame:
     layout = TABLE_LAYOUTS[table]
     (number, _), *stored = layout.columns
     rows = _typed(read_lines(spark, path), replace(layout, columns=stored), range(len(stored)), "file_name", "line_no")
-    return number_rows(rows, ["file_name", "line_no"], number).select(*(name for name, _ in layout.columns))
+    return number_rows(rows, ["file_name", "line_no"], number).select(*column_names(table))
 
 
 def read_bed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -116,8 +116,9 @@ def read_ibd_file(spark: SparkSession, path: str) -> DataFrame:
 
 def read_strain_files(spark: SparkSession, coverage_path: str, sheet_path: str) -> DataFrame:
     """A coverage file (strain, coverage) and a curated sheet (strain, isotype) as a strains table."""
-    coverage = read_delimited(spark, coverage_path, Layout([("strain", "string"), ("coverage", "double")], header=True))
-    sheet = read_delimited(spark, sheet_path, Layout([("strain", "string"), ("isotype", "string")], header=True))
+    strain, depth, label = columns_of("strains")
+    coverage = read_delimited(spark, coverage_path, Layout([strain, depth], header=True))
+    sheet = read_delimited(spark, sheet_path, Layout([strain, label], header=True))
     labels = sheet.groupBy("strain").agg(F.min(null_if("isotype", "")).alias("isotype"))
     return coverage.join(lookup_table(labels), "strain", "left")
 
@@ -154,4 +155,4 @@ def read_track_files(spark: SparkSession, config_path: str) -> DataFrame:
         features = _typed(read_lines(spark, path), layout, places, "file_name", "line_no")
         tracks.append(features.dropna(subset=["chrom", "start_pos", "end_pos"]).withColumn("track", F.lit(track["name"])))
     numbered = number_rows(reduce(DataFrame.unionByName, tracks), ["track", "file_name", "line_no"], "feature_id")
-    return numbered.select(*(name for name, _ in columns_of("feature_tracks")))
+    return numbered.select(*column_names("feature_tracks"))

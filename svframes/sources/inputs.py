@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from svframes.operators.filters import of_call_sets
 from svframes.sources import delimited
 from svframes.sources.repeat_reports import read_hit_files
 from svframes.sources.tables import read_table
@@ -23,3 +24,7 @@ FILE_READERS = {
 def read_input(spark: SparkSession, data_dir: str, table: str, text_path: str | None) -> DataFrame:
     """The text files at ``text_path`` if there is one, and otherwise the table in ``data_dir``."""
     return FILE_READERS[table](spark, text_path) if text_path else read_table(spark, data_dir, table)
+
+
+def read_call_set(spark: SparkSession, data_dir: str, call_set: str) -> DataFrame:
+    return of_call_sets(read_table(spark, data_dir, "sv_calls"), call_set)

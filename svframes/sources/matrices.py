@@ -11,6 +11,8 @@ from svframes.schemas import MARKER_HEADER
 from svframes.sources.lines import accepted, with_fields
 from svframes.workspace import lookup_table, materialize, use_all_cores
 
+_SECTION_BITS = 14
+
 
 def _after_marker(fields: Column | str) -> Column:
     return F.slice(fields, len(MARKER_HEADER) + 1, F.size(fields))
@@ -55,7 +57,11 @@ def long_genotypes(checked: DataFrame) -> DataFrame:
 
 
 def united_matrix(lines: DataFrame) -> tuple[DataFrame, Cohort]:
-    """All files as one stored matrix, whose ``cells`` follow the cohort and read NA where a file lacks the sample."""
-    markers = materialize(_marker_lines(check_lines(lines)).drop("samples"))
-    used = _headers(lines).where(F.size("samples") > 0).join(markers.select("file_name").distinct(), "file_name", "left_semi")
-    return align_to_cohort(markers, used, F.lit("NA"))
+    """All files as one stored matrix, whose ``cells`` follow the cohort and read NA where a file lacks the sample.
+
+    ``section`` and ``place`` give the lines in file order.
+    """
+    markers = materialize(_marker_lines(check_lines(lines)).drop("samples").where(F.size("cells") > 0))
+    used = materialize(_headers(lines).join(markers.select("file_name").distinct(), "file_name"))
+    section = F.struct("file_name", F.shiftright("line_no", _SECTION_BITS).alias("lines"))
+    return align_to_cohort(markers.withColumns({"section": section, "place": F.col("line_no")}), used, F.lit("NA"))

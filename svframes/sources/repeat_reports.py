@@ -1,17 +1,25 @@
-"""The repeat search's space-aligned reports."""
+"""The repeat search's space-aligned reports, and files in which its hits stand beside their sequences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from svframes.functions.text import padded_fields, plain_decimal, whole_number
-from svframes.schemas import columns_of
+from svframes.functions.text import padded_fields, pieces, plain_decimal, whole_number
+from svframes.schemas import column_names, columns_of
+from svframes.sources.delimited import WHITE_SPACE, Layout, read_delimited
 from svframes.sources.lines import accepted, read_lines, with_fields
 
 HEADER_LINES = 3
 HIT_FIELDS = columns_of("repeat_hits")[1:]
 
+# Matched files: a contig line with its numbers (26 columns) or a cohort call (28 columns), and then a hit.
+_KEY = ("query_key", "string")
+_HIT = [field for field in HIT_FIELDS if field != _KEY]
+_NUMBERED_CONTIG = [*columns_of("sv_contigs")[1:], ("line_no", "bigint"), ("contig_range", "string")]
+MATCHED_CONTIGS = Layout([*_NUMBERED_CONTIG, _KEY, *_HIT], WHITE_SPACE)
+MATCHED_CALLS = Layout([_KEY, *columns_of("refseq_calls"), *_HIT], WHITE_SPACE)
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines after the header, with their fields and, if they are broken, the ``reason``."""
@@ -34,3 +42,19 @@ def hits(checked: DataFrame) -> DataFrame:
 def read_hit_files(spark: SparkSession, path: str) -> DataFrame:
     """The report files under a path as a repeat_hits table."""
     return hits(check_lines(read_lines(spark, path))).withColumnRenamed("file_name", "chunk_file").drop("line_no")
+
+
+def read_matched_contigs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Files of contig lines beside their hits, taken apart into contigs and hits.
+
+    Each line is given both ends of its site's range as its number, so that the site gets the key it had.
+    """
+    matched = read_delimited(spark, path, MATCHED_CONTIGS)
+    renumbered = matched.withColumn("line_no", F.explode(pieces("contig_range", "-").try_cast("array<bigint>")))
+    return renumbered.select(*column_names("sv_contigs")).distinct(), matched.select(*dict(HIT_FIELDS))
+
+
+def read_matched_calls(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Files of cohort calls beside their hits, taken apart into calls and hits."""
+    matched = read_delimited(spark, path, MATCHED_CALLS)
+    return matched.select(*column_names("refseq_calls")).distinct(), matched.select(*dict(HIT_FIELDS))

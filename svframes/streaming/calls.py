@@ -10,20 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from svframes.functions.calls import MANTA, RECALL, SMOOVE, call_end, is_oversize, is_passing, is_reversed, span
+from svframes.functions.calls import (
+    MANTA,
+    MAX_DISTANCE,
+    RECALL,
+    SMOOVE,
+    call_end,
+    is_oversize,
+    is_passing,
+    is_reversed,
+    span,
+)
 from svframes.functions.genotypes import HOM_ALT, is_carrier
 from svframes.functions.text import holds
 from svframes.operators import annotations, filters, overlap
 from svframes.operators.intervals import each_bin
+from svframes.operators.ordering import grouped
 from svframes.operators.overlap import SPAN
-from svframes.operators.proximity import MAX_DISTANCE
 from svframes.operators.sample_merge import SITE
 from svframes.sinks.tables import append_once
 from svframes.sinks.versioned import VersionedTable
 from svframes.sources.tables import read_table, stream_table
-from svframes.streaming.runner import append_to_table, drain, keep_summary, read_appended, stored_or_empty
+from svframes.streaming.runner import append_to_table, drain, keep_summary, keep_updated, read_appended
 from svframes.workspace import lookup_table, materialize, output_folder
 
+__all__ = [
+    "stream_filter_calls",
+    "stream_hourly_call_qc",
+    "stream_delivery_sessions",
+    "stream_site_carriers",
+    "stream_caller_pairs",
+    "stream_exon_hits",
+]
+
 
 def _once(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["call_id"])
@@ -37,7 +56,7 @@ def stream_filter_calls(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_hourly_call_qc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep hourly counts of calls, passes and suspect records for each call set."""
+    """Keep hourly counts of calls, passes and suspect records for each call set; late calls correct them."""
     flags = {
         "n_pass": is_passing(),
         "n_oversize": is_oversize(),
@@ -48,11 +67,16 @@ def stream_hourly_call_qc(spark: SparkSession, data_dir: str, out_dir: str | Non
     hours = _once(calls).groupBy(F.window("called_at", "1 hour"), "call_set")
     counts = hours.agg(F.count("*").alias("n_calls"), *(F.count_if(name).alias(name) for name in flags))
     rows = counts.select(F.col("window.start").alias("hour_start"), "call_set", "n_calls", *flags)
-    return keep_summary(rows, output_folder(spark, out_dir, "hourly-counts"))
+    return keep_updated(rows, ["hour_start", "call_set"], output_folder(spark, out_dir, "hourly-counts"))
+
 
+def stream_delivery_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_minutes: int = 60
+) -> DataFrame:
+    """Track the bursts in which each sample's call sets were delivered, to see when samples go quiet.
 
-def stream_delivery_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_minutes: int = 60) -> DataFrame:
-    """Track the bursts in which each sample's call sets were delivered, to see when samples go quiet."""
+    A pause of more than gap_minutes ends a session. A late call can unite two of them.
+    """
     calls = _once(stream_table(spark, data_dir, "sv_calls").select("call_id", "sample_name", "call_set", "called_at"))
     sessions = calls.groupBy("sample_name", "call_set", F.session_window("called_at", f"{gap_minutes} minutes")).agg(
         F.min("called_at").alias("first_at"), F.max("called_at").alias("last_at"), F.count("*").alias("n_calls")
@@ -65,7 +89,7 @@ def _count_carriers(records: DataFrame) -> DataFrame:
     latest = records.groupBy(*SITE, "sample_name").agg(
         F.max("call_id").alias("call_id"), *(F.max_by(flag, "call_id").alias(flag) for flag in ("carrier", "hom_alt"))
     )
-    return latest.groupBy(*SITE).agg(
+    return grouped(latest, SITE).agg(
         F.count("*").alias("n_samples"),
         F.count_if("carrier").alias("n_carriers"),
         F.count_if("hom_alt").alias("n_hom_alt"),
@@ -89,15 +113,23 @@ def stream_site_carriers(spark: SparkSession, data_dir: str, out_dir: str | None
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The latest record wins whatever the order, so a replayed batch changes nothing.
         if table.version:
-            batch = batch.unionByName(table.read(only=batch.select(*SITE).distinct()).select(*SITE, F.inline("records")))
+            stored = table.read(only=batch.select(*SITE).distinct())
+            batch = batch.unionByName(stored.select(*SITE, F.inline("records")))
         table.upsert(_count_carriers(batch), SITE, batch_id)
 
-    drain(spark, _carrier_records(stream_table(spark, data_dir, "sv_calls")).writeStream.foreachBatch(upsert), folder)
-    return stored_or_empty(table, _count_carriers(_carrier_records(read_table(spark, data_dir, "sv_calls")))).drop("records")
+    records = _carrier_records(stream_table(spark, data_dir, "sv_calls"))
+    drain(spark, records.writeStream.foreachBatch(upsert), folder)
+    sites = table.read() if table.version else _count_carriers(spark.createDataFrame([], records.schema))
+    return sites.select(*SITE, "n_samples", "n_carriers", "n_hom_alt", "carrier_share")
+
 
+def stream_caller_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Pair a sample's passing calls from the two callers as soon as both have arrived.
 
-def stream_caller_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pair a sample's passing calls from the two callers as soon as both have arrived."""
+    Two calls are a pair if both breakpoints lie within max_distance, however far apart in time they come.
+    """
     calls = filters.passing(stream_table(spark, data_dir, "sv_calls")).withColumn("end_pos", call_end())
     own = ("call_id", "pos", "end_pos", "called_at")
 

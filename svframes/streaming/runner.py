@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,12 +11,14 @@ from svframes import files
 from svframes.sinks.versioned import VersionedTable
 
 # Calls count however late they are, so state never expires and belongs on disk, not on the heap.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
@@ -22,14 +26,15 @@ def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
 
     State settings that the session leaves open apply to this stream alone.
     """
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
     query.awaitTermination()
 
 
@@ -52,6 +57,17 @@ def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     return read_appended(stream, f"{folder}/table")
 
 
+def keep_updated(stream: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Drain an aggregate, upserting the rows that each batch changes into a table, and return that table."""
+    table = VersionedTable(stream.sparkSession, f"{folder}/table")
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, keys, batch_id)
+
+    drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(upsert), folder)
+    return stored_or_empty(table, stream)
+
+
 def keep_summary(stream: DataFrame, folder: str) -> DataFrame:
     """Drain a small aggregate, storing its whole corrected state after every batch, and return the last one."""
     table = VersionedTable(stream.sparkSession, f"{folder}/table")

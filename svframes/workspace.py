@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
-BYTES_PER_BUSY_CORE = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,23 +53,30 @@ def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str,
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose key may be hot on the other side.
 
-    The rows are materialized and weighed. A light table is broadcast. A heavy one is shuffled
-    afresh, which is the plan shape in which adaptive execution can split a hot key.
+    The rows are materialized and weighed. Up to BROADCAST_BYTES they are broadcast. A heavier table
+    is shuffled afresh, which is the plan shape in which adaptive execution can split a hot key.
     """
-    stored, size = measure(rows, weight=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(stored) if (size["weight"] or 0) <= BROADCAST_BYTES else stored
+    stored, size = measure(rows, weight=F.expr("sum(octet_length(to_json(struct(*))))"))
+    return stored.hint("broadcast" if (size["weight"] or 0) <= BROADCAST_BYTES else "merge")
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to be split over the cores, ahead of costly row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if size < cores * BYTES_PER_BUSY_CORE else rows
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def deal_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key at the session's full width, for rows that are few in bytes but cause much work.
+
+    Adaptive execution would merge such partitions, since it judges them by their size alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """One row of constants, or the rows that a generator makes of them."""
+    return spark.range(0, 1, 1, 1).select(*columns)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -250,7 +250,8 @@ class AwkwardStudy:
         def line(samples: list[str]) -> str:
             pos, alt = self.pick(*LOCI), self.pick("T", "T", "T,TG", "T,,G", "N")
             repeat = self.pick("_Tc1_DNA", "_)n_RC", "_(AT)n_Simple_repeat", "_x_Unknown", "_a_b_c_d", "_x", "_x_", "")
-            fields = ["I", self.pick(*[str(pos)] * 9, "x"), f"I_{pos}_{alt}{repeat}", self.pick("A", "A", "C", "N"), alt]
+            marker = f"I_{pos}_{self.pick('T', 'G')}{repeat}"
+            fields = ["I", self.pick(*[str(pos)] * 9, "x"), marker, self.pick("A", "A", "C", "N"), alt]
             genotypes = self.pick(GENOTYPES, GENOTYPES, ["0/0", "1/1"], ["0/0"], ["0/1"], ["./."])
             cells = [self.pick(*genotypes, "NA").strip() or "NA" for _ in samples]
             return self.damaged(fields + cells, self.pick("\t", " ", "  "))
