@@ -13,9 +13,14 @@ SQL_FOLDERS = tuple(Path(__file__).parent / package / "sql" for package in ("pla
 _USES = "-- uses:"
 
 
+def statements(folders: Sequence[Path] = SQL_FOLDERS) -> dict[str, Path]:
+    """The file of each statement, by name."""
+    return {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+
+
 def definition(name: str, folders: Sequence[Path] = SQL_FOLDERS) -> str:
     """One self-contained statement over the input tables."""
-    paths = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+    paths = statements(folders)
     steps: dict[str, str] = {}
 
     def include(statement: str, table: str | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Whether the other discovery caller saw a call too, without forming the pairs of calls."""
+"""Partners: calls of one sample by the two discovery callers whose breakpoints both lie close together."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from svframes.functions.calls import CALLERS, MANTA, MAX_DISTANCE, SMOOVE, call_end
 from svframes.functions.text import floor_div, holds
 from svframes.operators.filters import of_call_sets
+from svframes.operators.intervals import each_bin
+from svframes.operators.joins import spread_join
 
 _CELL = ["_pos_cell", "_end_cell", "sample_name", "chrom", "call_set"]
 
@@ -73,3 +75,27 @@ def agreement(calls: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
             (F.count_if("confirmed") / F.count("*")).alias("confirmed_share"),
         )
     )
+
+
+def partner_pairs(calls: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The pairs of partners among distinct calls of which at least one ``is_new``. end_pos must be filled."""
+    own = ("call_id", "pos", "end_pos", "called_at", "is_new")
+
+    def side(caller: str) -> DataFrame:
+        renamed = (F.col(name).alias(f"{caller}_{name}") for name in own)
+        return of_call_sets(calls, caller).select("sample_name", "chrom", *renamed)
+
+    # A call of the second caller enters every grid cell in its reach, and meets old calls only if it is new.
+    wanted = F.when(F.col("smoove_is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    first, second, gaps = side(MANTA), side(SMOOVE).withColumn("manta_is_new", F.explode(wanted)), {}
+    bits = max_distance.bit_length() + 2
+    for axis, gap in (("pos", "pos_gap"), ("end_pos", "end_gap")):
+        here, there = F.col(f"{MANTA}_{axis}"), F.col(f"{SMOOVE}_{axis}")
+        first = first.withColumn(f"{axis}_cell", F.shiftright(here, bits))
+        second = second.withColumn(f"{axis}_cell", each_bin(there - max_distance, there + max_distance, bits))
+        gaps[gap] = there - here
+
+    met = spread_join(first, second, ["pos_cell", "end_pos_cell", "sample_name", "chrom", "manta_is_new"])
+    close = met.withColumns(gaps).where(F.greatest(*map(F.abs, gaps)) <= max_distance)
+    paired_at = F.greatest("manta_called_at", "smoove_called_at")
+    return close.select("manta_call_id", "smoove_call_id", "sample_name", "chrom", *gaps, paired_at.alias("paired_at"))

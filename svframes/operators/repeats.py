@@ -18,7 +18,7 @@ from svframes.functions.markers import class_set, marker_name
 from svframes.functions.text import null_if, or_text, pieces
 from svframes.operators.ordering import grouped, number_rows, tile_number
 from svframes.schemas import MARKER_HEADER
-from svframes.workspace import lookup_table, materialize
+from svframes.workspace import lookup_table, materialize, use_all_cores
 
 CONTIG_SITE = ["chrom", "pos", "ref_allele", "alt_allele"]
 REPEAT = ["repeat_name", "repeat_class"]
@@ -71,41 +71,28 @@ def has_even_lists() -> Column:
     return F.size(pieces("gt_ft", ",")) == F.size(pieces("samples", ","))
 
 
-def _passing_call(entry: Column, sample_name: Column, gt: Column) -> Column:
-    """(sample_name, gt) if the filter after the entry's first colon is PASS or a dot; else null."""
-    passes = F.get(pieces(entry, ":"), 1).isin("PASS", ".")
-    return F.when(passes, F.struct(sample_name.alias("sample_name"), gt.alias("gt")))
-
-
 def searched_contigs(contigs: DataFrame) -> DataFrame:
     """Contig lines as searched lines. Those with a null still count towards their site's key."""
-
-    def call(entry: Column) -> Column:
-        return _passing_call(entry, F.substring_index(entry, ":", 1), F.col("group_gt"))
-
-    is_complete = reduce(and_, map(F.isnotnull, contigs.columns))
     return contigs.select(
-        *(*CONTIG_SITE, "line_no"),
+        *(*CONTIG_SITE, "line_no", "group_gt", "samples"),
+        F.col("samples").alias("entries"),
         F.lit("contig").alias("hit_source"),
         F.lit("").alias("call_key"),
-        is_complete.alias("is_complete"),
-        F.transform(pieces("samples", ","), call).alias("calls"),
+        reduce(and_, map(F.isnotnull, contigs.columns)).alias("is_complete"),
     )
 
 
 def searched_calls(refseq_calls: DataFrame) -> DataFrame:
-    """Cohort calls as searched lines. No-calls read as reference; lists of unequal length give no genotypes."""
-
-    def call(entry: Column, sample_name: Column) -> Column:
-        return _passing_call(entry, sample_name, no_call_as_ref(F.substring_index(entry, ":", 1)))
-
+    """Cohort calls as searched lines. One whose two lists differ in length has no entries."""
     return keyed_calls(refseq_calls).select(
         *CONTIG_SITE,
         F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("string").alias("group_gt"),
+        "samples",
+        F.when(has_even_lists(), F.col("gt_ft")).alias("entries"),
         F.lit("refseq").alias("hit_source"),
         F.col("query_key").alias("call_key"),
         F.lit(True).alias("is_complete"),
-        F.when(has_even_lists(), F.zip_with(pieces("gt_ft", ","), pieces("samples", ","), call)).alias("calls"),
     )
 
 
@@ -174,25 +161,41 @@ def chunk_summary(searched: DataFrame, hits: DataFrame) -> DataFrame:
 def with_class_sets(rows: DataFrame, evidence: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the class_set that the repeat names in ``evidence`` give each row's class."""
     # Wrapped in a struct, the null class joins like any other.
-    key = F.struct(*by, "repeat_class")
-    sets = evidence.groupBy(*by, "repeat_class").agg(class_set().alias("class_set"))
-    return rows.withColumn("_class", key).join(lookup_table(sets.select(key.alias("_class"), "class_set")), "_class").drop(
-        "_class"
-    )
+    key = F.struct(*by, "repeat_class").alias("_class")
+    sets = evidence.groupBy(*by, "repeat_class").agg(class_set().alias("class_set")).select(key, "class_set")
+    return rows.select("*", key).join(lookup_table(sets), "_class").drop("_class")
 
 
-def marker_calls(searched: DataFrame, hits: DataFrame) -> DataFrame:
-    """One row per best repeat of a searched line and passing ``call`` on it.
+def _best_markers(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    """The marker and class_set of each sequence's best repeats.
 
-    Contigs that differ only in their reference allele compete with each other. Winners are settled
-    among the candidates, so lines never multiply by the hits that lose.
+    Contigs that differ only in their reference allele compete with each other. Class sets are judged
+    on all candidates, also those that lose.
     """
     found = materialize(candidates(hits).join(_sequences(searched), "query_key"))
     rivals = Window.partitionBy(*(key for key in _SEQUENCE if key != "ref_allele")).orderBy(F.desc("bit_score"))
     winners = found.withColumn("rank", F.rank().over(rivals)).where(F.col("rank") == 1)
-    markers = with_class_sets(winners, found, ["hit_source"]).select(*_SEQUENCE, "class_set", marker_name().alias("marker"))
-    lines = searched.where("is_complete").join(markers, _SEQUENCE)
-    return lines.select(*MARKER_LINE, F.explode_outer("calls").alias("call")).where(F.col("call").isNotNull())
+    classed = with_class_sets(winners, found, ["hit_source"])
+    return classed.select(*_SEQUENCE, "class_set", marker_name().alias("marker"))
+
+
+def marker_calls(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row per best repeat of a searched line and passing ``call`` on it.
+
+    Winners are settled first, so lines never multiply by the hits that lose. An entry is
+    ``sample:filter`` on a contig line, which has one genotype for all, and ``genotype:filter`` on a
+    cohort call, whose no-calls read as reference.
+    """
+    markers = lookup_table(_best_markers(searched, hits))
+    lines = use_all_cores(searched.where("is_complete")).join(markers, _SEQUENCE)
+    paired = F.arrays_zip(pieces("entries", ",").alias("entry"), pieces("samples", ",").alias("sample"))
+    entry = F.substring_index("entry", ":", 2)
+    passing = lines.select("*", F.inline(paired)).where(entry.endswith(":PASS") | entry.endswith(":."))
+
+    value, is_grouped = F.substring_index("entry", ":", 1), F.col("group_gt").isNotNull()
+    sample = F.when(is_grouped, value).otherwise(F.col("sample"))
+    call = F.struct(sample.alias("sample_name"), F.coalesce("group_gt", no_call_as_ref(value)).alias("gt"))
+    return passing.select(*MARKER_LINE, call.alias("call"))
 
 
 def gather_calls(calls: DataFrame, keys: Sequence[str] = MARKER_LINE) -> DataFrame:
@@ -222,7 +225,9 @@ def conflicts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     outvoted = F.array_distinct(F.array_except("calls", greatest_calls()).sample_name)
     seen = F.filter("calls", lambda call: call.sample_name == F.col("sample_name"))["gt"]
     return disputed.withColumn("sample_name", F.explode(outvoted)).select(
-        *keys, "sample_name", F.size(seen).cast("bigint").alias("n_genotypes"), F.array_join(seen, ",").alias("genotypes")
+        *(*keys, "sample_name"),
+        F.size(seen).cast("bigint").alias("n_genotypes"),
+        F.array_join(seen, ",").alias("genotypes"),
     )
 
 

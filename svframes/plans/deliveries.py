@@ -38,12 +38,12 @@ def land_sv_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None
     is_sound = F.col("verdict") == "ok"
 
     def land(folder: str) -> None:
-        judged = materialize(with_verdicts(calls, manifest))
-        sound = judged.where(is_sound).drop("verdict")
+        judged = with_verdicts(calls, manifest)
+        sound, faulty = judged.where(is_sound).drop("verdict").distinct(), judged.where(~is_sound).distinct()
         concurrently(
             spark,
             partial(write_table, sound, f"{folder}/calls", ["chrom"], ["pos", "call_id"]),
-            partial(write_table, judged.where(~is_sound), f"{folder}/quarantine"),
+            partial(write_table, faulty, f"{folder}/quarantine"),
         )
 
     with Stages(spark, output_folder(spark, out_dir, "landing")) as stages:

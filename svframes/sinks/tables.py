@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from svframes import files
 from svframes.operators.ordering import in_order
 
+BATCH_COLUMN = "batch"
+
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()) -> None:
     """Write a new table, with a folder per value of ``folders`` and sorted by ``order`` inside it."""
@@ -22,7 +24,7 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order:
 
 def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch to a table as a folder of its own, unless an earlier attempt already did."""
-    spark, folder = rows.sparkSession, f"{path}/batch={batch_id}"
+    spark, folder = rows.sparkSession, f"{path}/{BATCH_COLUMN}={batch_id}"
     if not files.exists(spark, folder):
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
         rows.write.parquet(draft)

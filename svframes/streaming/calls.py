@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes.functions.calls import (
-    MANTA,
+    CALLERS,
     MAX_DISTANCE,
     RECALL,
-    SMOOVE,
     call_end,
     is_oversize,
     is_passing,
@@ -24,11 +23,11 @@ from svframes.functions.calls import (
 from svframes.functions.genotypes import HOM_ALT, is_carrier
 from svframes.functions.text import holds
 from svframes.operators import annotations, filters, overlap
-from svframes.operators.intervals import each_bin
 from svframes.operators.ordering import grouped
 from svframes.operators.overlap import SPAN
+from svframes.operators.partners import partner_pairs
 from svframes.operators.sample_merge import SITE
-from svframes.sinks.tables import append_once
+from svframes.sinks.tables import BATCH_COLUMN, append_once
 from svframes.sinks.versioned import VersionedTable
 from svframes.sources.tables import read_table, stream_table
 from svframes.streaming.runner import append_to_table, drain, keep_summary, keep_updated, read_appended
@@ -43,6 +42,12 @@ __all__ = [
     "stream_exon_hits",
 ]
 
+PAIR_SCHEMA = (
+    "manta_call_id bigint, smoove_call_id bigint, sample_name string, chrom string, "
+    "pos_gap bigint, end_gap bigint, paired_at timestamp"
+)
+HIT_SCHEMA = "call_id bigint, gene_id string, gene_name string, sample_name string, svtype string, n_exons bigint"
+
 
 def _once(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["call_id"])
@@ -128,29 +133,25 @@ def stream_caller_pairs(
 ) -> DataFrame:
     """Pair a sample's passing calls from the two callers as soon as both have arrived.
 
-    Two calls are a pair if both breakpoints lie within max_distance, however far apart in time they come.
+    Two calls are a pair if both breakpoints lie within max_distance, however far apart in time they
+    come. So calls wait in a table and not in a join's state, which could not split a crowded locus.
     """
-    calls = filters.passing(stream_table(spark, data_dir, "sv_calls")).withColumn("end_pos", call_end())
-    own = ("call_id", "pos", "end_pos", "called_at")
-
-    def side(caller: str) -> DataFrame:
-        rows = _once(filters.of_call_sets(calls, caller).select("sample_name", "chrom", *own))
-        return rows.withColumnsRenamed({name: f"{caller}_{name}" for name in own})
-
-    # State is keyed by cells of both breakpoints; the second caller's calls enter every cell in reach.
-    bits = max_distance.bit_length() + 3
-    first, second, gaps = side(MANTA), side(SMOOVE), {}
-    for axis, gap in (("pos", "pos_gap"), ("end_pos", "end_gap")):
-        here, there = F.col(f"{MANTA}_{axis}"), F.col(f"{SMOOVE}_{axis}")
-        first = first.withColumn(f"{axis}_cell", F.shiftright(here, bits))
-        second = second.withColumn(f"{axis}_cell", each_bin(there - max_distance, there + max_distance, bits))
-        gaps[gap] = there - here
-    met = first.join(second, ["sample_name", "chrom", "pos_cell", "end_pos_cell"]).withColumns(gaps)
-    pairs = met.where(F.greatest(*map(F.abs, gaps)) <= max_distance).select(
-        *("manta_call_id", "smoove_call_id", "sample_name", "chrom", *gaps),
-        F.greatest("manta_called_at", "smoove_called_at").alias("paired_at"),
-    )
-    return append_to_table(pairs, output_folder(spark, out_dir, "caller-pairs"))
+    folder = output_folder(spark, out_dir, "caller-pairs")
+    passing = filters.passing(filters.of_call_sets(stream_table(spark, data_dir, "sv_calls"), *CALLERS))
+    columns = ("call_id", "sample_name", "call_set", "chrom", "pos", call_end().alias("end_pos"), "called_at")
+    calls = _once(passing.select(*columns))
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, f"{folder}/calls", batch_id)
+        seen = spark.read.schema(calls.schema).parquet(f"{folder}/calls")
+        seen = seen.withColumn("is_new", F.col(BATCH_COLUMN) == batch_id)
+        if batch_id:
+            active = seen.where("is_new").select("sample_name", "chrom").distinct()
+            seen = seen.join(lookup_table(active), active.columns, "left_semi")
+        append_once(partner_pairs(seen, max_distance), f"{folder}/table", batch_id)
+
+    drain(spark, calls.writeStream.foreachBatch(pair), folder)
+    return read_appended(spark, PAIR_SCHEMA, f"{folder}/table")
 
 
 def _homozygous_spans(calls: DataFrame) -> DataFrame:
@@ -173,4 +174,4 @@ def stream_exon_hits(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     calls = _homozygous_spans(stream_table(spark, data_dir, "sv_calls"))
     drain(spark, calls.writeStream.foreachBatch(append), folder)
-    return read_appended(hits_of(spark.createDataFrame([], calls.schema)), f"{folder}/table")
+    return read_appended(spark, HIT_SCHEMA, f"{folder}/table")

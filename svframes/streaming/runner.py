@@ -6,8 +6,10 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from svframes import files
+from svframes.sinks.tables import BATCH_COLUMN
 from svframes.sinks.versioned import VersionedTable
 
 # Calls count however late they are, so state never expires and belongs on disk, not on the heap.
@@ -43,18 +45,17 @@ def stored_or_empty(table: VersionedTable, like: DataFrame) -> DataFrame:
     return table.read() if table.version else table.spark.createDataFrame([], like.schema)
 
 
-def read_appended(like: DataFrame, path: str) -> DataFrame:
+def read_appended(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
     """The rows appended at a path; none if the stream has not had a batch yet."""
-    spark = like.sparkSession
     if not files.exists(spark, path):
-        return spark.createDataFrame([], like.schema)
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
 
 
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Drain a stream into ``{folder}/table``, each row exactly once, and return that table."""
     drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
-    return read_appended(stream, f"{folder}/table")
+    return read_appended(stream.sparkSession, stream.schema, f"{folder}/table")
 
 
 def keep_updated(stream: DataFrame, keys: list[str], folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -64,6 +66,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def part_files(folder: Path) -> list[Path]:
     """The data files below an output folder, in name order."""
     return sorted(folder.rglob("part-*"))
