@@ -24,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--result", metavar="PATH", help="store the returned rows as Parquet instead of showing some")
+        command.add_argument("--result", metavar="PATH", help="store the result as Parquet instead of showing it")
         command.add_argument("--local-cores", type=int, metavar="N", help="run on N local cores, without spark-submit")
         for argument in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, argument)
@@ -37,6 +37,8 @@ def _add_option(command: argparse.ArgumentParser, argument: inspect.Parameter) -
         command.add_argument(flag, required=True, metavar="PATH")
     elif argument.default is None:
         command.add_argument(flag, metavar="PATH")
+    elif isinstance(argument.default, tuple):
+        command.add_argument(flag, nargs="*", default=argument.default, help=f"default: {' '.join(argument.default)}")
     else:
         command.add_argument(flag, type=type(argument.default), default=argument.default, help="default: %(default)s")
 

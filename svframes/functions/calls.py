@@ -15,6 +15,7 @@ MAX_DISTANCE = 1000
 # The call sets: each caller's discoveries, and the second caller's re-genotyping at the cohort's sites.
 MANTA, SMOOVE, RECALL = "manta", "smoove", "recall"
 CALLERS = (MANTA, SMOOVE)
+CALL_SETS = (MANTA, SMOOVE, RECALL)
 
 SV_TYPES = ("DEL", "DUP", "INV", "INS", "BND")
 

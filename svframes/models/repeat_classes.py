@@ -46,7 +46,7 @@ def classify(sites: DataFrame, k: int = KMER) -> DataFrame:
         .agg(F.min(F.struct(-F.col("votes"), "voted_class")).voted_class.alias("winner"))
     )
     return sites.join(winners, "first_line", "left").select(
-        *("query_key", "known_class", "held_out"),
+        "query_key", "known_class", "held_out",
         F.coalesce("winner", baseline).alias("predicted_class"),
         baseline.alias("baseline"),
     )

@@ -58,7 +58,7 @@ def _count_alleles(lines: DataFrame, tallies: Mapping[str, Column] | None = None
 def _code_alleles(counted: DataFrame, rule: Callable[[Column, Column], Column]) -> DataFrame:
     """One row per allele for which ``rule`` matches a cell; unmatched cells are coded as reference."""
     alleles = counted.select(
-        *("marker", "chrom", "pos", "ref_allele", "cells", "alts_before"),
+        "marker", "chrom", "pos", "ref_allele", "cells", "alts_before",
         F.posexplode(pieces("alt_allele", ",")).alias("place", "alt_allele"),
     )
     alt_no = F.col("alt_no")

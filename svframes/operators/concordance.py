@@ -38,15 +38,15 @@ class IsotypeRules:
 
 
 def covered_strains(strains: DataFrame, rules: IsotypeRules) -> DataFrame:
-    """One row per strain that is sequenced deeply enough, with its first label and best coverage."""
+    """A lookup table of the strains that are sequenced deeply enough, with their first label and best coverage."""
     deep = strains.where((F.col("coverage") > rules.min_coverage) & ~F.isnan("coverage"))
-    return deep.groupBy("strain").agg(F.min("isotype").alias("isotype"), F.max("coverage").alias("coverage"))
+    best = F.min("isotype").alias("isotype"), F.max("coverage").alias("coverage")
+    return lookup_table(deep.groupBy("strain").agg(*best))
 
 
 def _covered_pairs(pairs: DataFrame, covered: DataFrame) -> DataFrame:
-    names = lookup_table(covered.select("strain"))
     for end in ("strain_i", "strain_j"):
-        pairs = pairs.join(names.toDF(end), end, "left_semi")
+        pairs = pairs.join(covered.select(F.col("strain").alias(end)), end, "left_semi")
     return pairs.select("strain_i", "strain_j", "discordance")
 
 
@@ -83,7 +83,7 @@ def neighbourhood_groups(concordance: DataFrame, covered: DataFrame, rules: Isot
     groups = number_rows(_first_owners(members), ["owner"], "group_no")
     wild = members.where(F.col("strain") != rules.laboratory_strain).join(groups, "owner").select("group_no", "strain")
     listed = wild.union(single_row(spark, F.lit(0), F.lit(rules.laboratory_strain)))
-    rows = materialize(listed.join(lookup_table(covered), "strain", "left"))
+    rows = materialize(listed.join(covered, "strain", "left"))
 
     labels = rows.groupBy("group_no").agg(F.count_distinct("isotype").alias("unique_isotypes"))
     repeated = rows.groupBy("strain").agg((F.count("*") > 1).alias("strain_conflicts"))
@@ -125,6 +125,7 @@ def transitive_groups(pairs: DataFrame, covered: DataFrame, rules: IsotypeRules)
         .withColumns({"component": F.coalesce("component", "strain"), "n_links": F.coalesce("count", F.lit(0))})
     )
     size = F.count("*")
-    shapes = strains.groupBy("component").agg(size.alias("n_strains"), (F.min("n_links") == size - 1).alias("is_clique"))
+    is_clique = F.min("n_links") == size - 1
+    shapes = strains.groupBy("component").agg(size.alias("n_strains"), is_clique.alias("is_clique"))
     described = strains.join(lookup_table(shapes), "component")
     return described.select("strain", "component", "n_strains", "n_links", "is_clique")

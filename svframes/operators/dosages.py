@@ -43,7 +43,7 @@ def allele_frequencies(dosages: DataFrame, n_samples: int) -> DataFrame:
     af = F.col("af")
     inbreeding = F.when((af > 0) & (af < 1), 1 - F.col("n_het") / F.col("n") / (2 * af * (1 - af)))
     return sites.select(
-        *("site_id", *SITE, *counts),
+        "site_id", *SITE, *counts,
         (F.col("n") / n_samples).alias("call_rate"),
         "af",
         inbreeding.alias("inbreeding"),

@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.arrays import to_lists, to_matrix
@@ -70,9 +70,9 @@ class Haplotypes:
         changes = self.groups.drop("sizes").mapInArrow(partial(_changes, self.rank_of), schema)
         runs = number_stretches(materialize(changes), ["chrom", "strain_no"], {"run_no": F.lit(1)})
         return self._named(runs.where(F.col("rank") != _ALONE)).select(
-            *("chrom", "isotype", "run_no", "haplotype", "start_pos", "stop_pos"),
+            "chrom", "isotype", "run_no", "haplotype", "start_pos", "stop_pos",
             (F.col("stop_pos") - F.col("start_pos")).alias("hap_length"),
-            *("isotype_rank", "haplotype_rank"),
+            "isotype_rank", "haplotype_rank",
         )
 
     def _cells(self) -> DataFrame:

@@ -51,7 +51,8 @@ def packed_sites(dosages: DataFrame, cohort: Cohort) -> DataFrame:
 def unpacked_dosages(cohort: Cohort) -> Column:
     """A packed site's dosages as a list with an entry per sample, null where it has none."""
     called, carrier, double = (f"bit_get({name}[int(place div 64)], place % 64)" for name in _PLANES)
-    return F.expr(f"transform(array_repeat(0, {len(cohort)}), (_, place) -> if({called} = 1, {carrier} + {double}, null))")
+    dosage = f"if({called} = 1, {carrier} + {double}, null)"
+    return F.expr(f"transform(array_repeat(0, {len(cohort)}), (_, place) -> {dosage})")
 
 
 def _words(cohort: Cohort) -> int:
@@ -107,7 +108,7 @@ def prune_sites(
     conflicts = linked_pairs(common, cohort, window).where(F.col("r2") > max_r2)
     tags = tag_sites(conflicts).withColumnRenamed("later_id", "site_id")
     return common.join(tags, "site_id", "left").select(
-        *("site_id", "chrom", "pos"),
+        "site_id", "chrom", "pos",
         F.col("tag").isNull().alias("kept"),
         F.coalesce("tag", "site_id").alias("tag_site_id"),
     )

@@ -150,7 +150,7 @@ def component_scores(components: DataFrame, by: Sequence[str] = ()) -> DataFrame
     summed = components.withColumn("total", F.aggregate("variances", F.lit(0.0), lambda total, part: total + part))
     variance = F.get("variances", "place")
     return summed.select("*", F.posexplode("scores").alias("place", "score")).select(
-        *(*by, "sample_name"),
+        *by, "sample_name",
         (F.col("place") + 1).alias("component"),
         "score",
         variance.alias("pc_variance"),

@@ -74,7 +74,7 @@ def has_even_lists() -> Column:
 def searched_contigs(contigs: DataFrame) -> DataFrame:
     """Contig lines as searched lines. Those with a null still count towards their site's key."""
     return contigs.select(
-        *(*CONTIG_SITE, "line_no", "group_gt", "samples"),
+        *CONTIG_SITE, "line_no", "group_gt", "samples",
         F.col("samples").alias("entries"),
         F.lit("contig").alias("hit_source"),
         F.lit("").alias("call_key"),
@@ -225,7 +225,7 @@ def conflicts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     outvoted = F.array_distinct(F.array_except("calls", greatest_calls()).sample_name)
     seen = F.filter("calls", lambda call: call.sample_name == F.col("sample_name"))["gt"]
     return disputed.withColumn("sample_name", F.explode(outvoted)).select(
-        *(*keys, "sample_name"),
+        *keys, "sample_name",
         F.size(seen).cast("bigint").alias("n_genotypes"),
         F.array_join(seen, ",").alias("genotypes"),
     )

@@ -49,7 +49,7 @@ def merge_by_position(calls: DataFrame) -> DataFrame:
         sites.withColumn("own_alts", F.transform("records", extended_alts))
         .withColumn("alts", F.array_distinct(F.flatten("own_alts")))
         .select(
-            *("chrom", "pos", "ref_allele"),
+            "chrom", "pos", "ref_allele",
             F.array_join("alts", ",").alias("alt_allele"),
             F.size("records").cast("bigint").alias("n_samples"),
             F.zip_with("records", "own_alts", merged_call).alias("calls"),
@@ -60,7 +60,8 @@ def merge_by_position(calls: DataFrame) -> DataFrame:
 
 def fill_missing_genotypes(sites: DataFrame) -> DataFrame:
     """Make every partly or wholly missing genotype among the ``calls`` homozygous for the reference allele."""
-    return sites.withColumn("calls", F.transform("calls", lambda call: call.withField("gt", missing_as_ref(call["gt"]))))
+    filled = F.transform("calls", lambda call: call.withField("gt", missing_as_ref(call["gt"])))
+    return sites.withColumn("calls", filled)
 
 
 def paste_square(calls: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def number_stretches(starts: DataFrame, within: list[str], running: Mapping[str,
 
     The last start of a group gets a null stop_pos.
     """
-    block = F.shiftright("start_pos", TILE_BITS)
+    # A block that cannot be null gets no null filter, which would keep the scan from sharing its input's shuffle.
+    block = F.zeroifnull(F.shiftright("start_pos", TILE_BITS))
     return scan(starts, within, block, ["start_pos"], running, following={"stop_pos": "start_pos"})
 
 
@@ -135,7 +136,7 @@ def group_frequencies(groups: DataFrame, strains: Cohort) -> DataFrame:
     members = groups.dropna(subset="stop_pos").select("*", F.posexplode("leaders").alias("strain_no", "leader"))
     size = F.get("sizes", "strain_no").cast("bigint")
     return members.where(F.col("strain_no") == F.col("leader")).select(
-        *("chrom", "start_pos", "stop_pos"),
+        "chrom", "start_pos", "stop_pos",
         strains.name_of("strain_no").alias("first_strain"),
         size.alias("n_strains"),
         (size / len(strains)).alias("frequency"),
@@ -147,7 +148,7 @@ def homozygosity(groups: DataFrame, strains: Cohort) -> DataFrame:
     # Adding every strain's own group size gives the sum of the squared group sizes.
     squares = F.aggregate("sizes", F.lit(0), lambda total, size: total + size)
     return groups.dropna(subset="stop_pos").select(
-        *("chrom", "start_pos", "stop_pos"),
+        "chrom", "start_pos", "stop_pos",
         F.size(F.array_distinct("leaders")).cast("bigint").alias("n_groups"),
         (squares / len(strains) ** 2).alias("homozygosity"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from svframes.functions.calls import call_end, sv_size
 from svframes.functions.text import constant_array
 from svframes.operators.cohort import Cohort
-from svframes.workspace import deal_by, materialize
+from svframes.workspace import deal_by, lookup_table, materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 COUNT_SKETCH_BITS = 15
@@ -57,9 +57,12 @@ def sample_similarity(carried: DataFrame) -> DataFrame:
     cohort = Cohort.of(sketches)
     numbered = cohort.numbered(sketches)
 
-    later = numbered.where(F.col("sample_no") > 0).withColumnsRenamed({"sample_name": "sample_j", "sites": "other_sites"})
-    each_earlier = F.explode(F.sequence(F.lit(0), F.col("sample_no") - 1))
-    pairs = deal_by(later, "sample_j").withColumn("sample_no", each_earlier).join(numbered, "sample_no")
+    pairs = (
+        deal_by(numbered.where(F.col("sample_no") > 0), "sample_name")
+        .withColumnsRenamed({"sample_name": "sample_j", "sites": "other_sites"})
+        .withColumn("sample_no", F.explode(F.sequence(F.lit(0), F.col("sample_no") - 1)))
+        .join(lookup_table(numbered), "sample_no")
+    )
     either = union("sites", "other_sites")
     # Intersecting with the union as well puts both counts on the same sample of hashes.
     both = F.theta_intersection(F.theta_intersection("sites", "other_sites"), either)

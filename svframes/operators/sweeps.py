@@ -69,7 +69,7 @@ def swept_shares(runs: DataFrame, min_share: float = MIN_SWEPT_SHARE, min_run: i
     by_length = Window.partitionBy("chrom").orderBy(F.desc("swept_length"), "isotype")
     share = F.col("swept_length") / F.first("swept_length").over(by_length)
     return carried.select(
-        *("chrom", "isotype", "swept_haplotype", "swept_length"),
+        "chrom", "isotype", "swept_haplotype", "swept_length",
         share.alias("hap_share"),
         ((share > min_share) & F.col("has_long_run")).alias("is_swept"),
         F.row_number().over(by_length).cast("bigint").alias("share_rank"),
@@ -111,7 +111,7 @@ def carriers_by_sweep(dosages: DataFrame, runs: DataFrame) -> DataFrame:
     )
     stretches = runs.join(swept, ["chrom", "haplotype"], "left_semi").select(
         F.col("chrom").alias("run_chrom"),
-        *("isotype", "start_pos", "stop_pos"),
+        "isotype", "start_pos", "stop_pos",
         each_bin(F.col("start_pos"), F.col("stop_pos") - 1, _RUN_BIN_BITS).alias("bin"),
     )
     pos = F.col("pos")

@@ -13,17 +13,19 @@ from svframes.operators import annotations, filters, overlap
 from svframes.operators.annotations import RECORD
 from svframes.operators.transcripts import transcript_effects
 from svframes.sinks.text import write_delimited, write_numbered_lines
+from svframes.sinks.vcf import info_text, track_definition
 from svframes.sinks.versioned import VersionedTable
 from svframes.sources import vcf
 from svframes.sources.inputs import read_input
 from svframes.sources.lines import landed_lines
 from svframes.sources.tables import read_table
-from svframes.workspace import materialize, output_folder
+from svframes.workspace import lookup_table, materialize, output_folder
 
 __all__ = [
     "annotate_gene_effects",
     "predict_transcript_effects",
     "annotate_feature_tracks",
+    "annotate_vcf_tracks",
     "gene_burden",
     "track_bases_deleted",
     "match_known_svs",
@@ -58,8 +60,37 @@ def annotate_feature_tracks(spark: SparkSession, data_dir: str, track_config: st
     A span that touches nothing keeps one row with an empty track.
     """
     spans = overlap.distinct_spans(filters.drop_oversize(filters.passing(read_table(spark, data_dir, "sv_calls"))))
-    features = read_input(spark, data_dir, "feature_tracks", track_config)
-    return overlap.track_labels(spans, features.where(F.col("track") != "gene"))
+    labels = overlap.track_labels(spans, _label_tracks(spark, data_dir, track_config))
+    return spans.join(labels, overlap.SPAN, "left").fillna({"track": "", "n_features": 0})
+
+
+def annotate_vcf_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    vcf_files: str | None = None,
+    track_config: str | None = None,
+) -> DataFrame:
+    """Rewrite VCF files with an INFO item for each feature track that a record overlaps, and return the items.
+
+    An item is named after its track and lists the features' labels in position order. Each file's
+    header gains the definitions of the items that it uses.
+    """
+    lines = landed_lines(spark, data_dir, "vcf", vcf_files)
+    records = vcf.records(vcf.check_lines(lines), keep=("line_text",))
+    stored = materialize(records.select(*RECORD, "chrom", "pos", "end_pos", "ref_allele", "line_text"))
+    labelled = overlap.with_track_items(stored, _label_tracks(spark, data_dir, track_config))
+    labelled = labelled.withColumn("track_info", info_text("items"))
+
+    keys = labelled.select("file_name", F.explode("items.key").alias("key")).groupBy("file_name")
+    used = lookup_table(keys.agg(F.sort_array(F.collect_set(track_definition("key"))).alias("definitions")))
+    definitions = F.when(F.col("line_text").startswith("#CHROM"), F.col("definitions"))
+    _rewrite_vcfs(
+        lines.join(used, "file_name", "left").withColumn("line_text", F.concat_ws("\n", definitions, "line_text")),
+        labelled.withColumn("line_text", vcf.with_more_info(F.col("track_info"))),
+        f"{output_folder(spark, out_dir, 'track-annotated')}/annotated.vcf",
+    )
+    return labelled.select(*RECORD, "track_info")
 
 
 def gene_burden(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +150,7 @@ def rename_ann_genes(
     records = annotations.rename_genes(vcf.records(vcf.check_lines(lines), keep=("line_text",)), names)
     line = vcf.with_info_value("ANN", F.col("ann"))
     renamed = materialize(records.select(*RECORD, "ann", "n_renamed", line.alias("line_text")))
-
-    comments = lines.where(F.col("line_text").startswith("#"))
-    rewritten = comments.unionByName(renamed.select(*comments.columns))
-    write_numbered_lines(rewritten, f"{output_folder(spark, out_dir, 'renamed')}/renamed.vcf", "file_name", "line_no")
+    _rewrite_vcfs(lines, renamed, f"{output_folder(spark, out_dir, 'renamed')}/renamed.vcf")
     return renamed.drop("line_text")
 
 
@@ -138,3 +166,13 @@ def effect_stats(
     report = annotations.effect_report(list_annotations(spark, data_dir, vcf_files))
     write_delimited(report, f"{output_folder(spark, out_dir, 'effects')}/effect_stats.csv", extension="csv")
     return report
+
+
+def _label_tracks(spark: SparkSession, data_dir: str, track_config: str | None) -> DataFrame:
+    return read_input(spark, data_dir, "feature_tracks", track_config).where(F.col("track") != "gene")
+
+
+def _rewrite_vcfs(lines: DataFrame, records: DataFrame, path: str) -> None:
+    """Write each file again from its header lines and its changed records."""
+    comments = lines.where(F.col("line_text").startswith("#")).select(*RECORD, "line_text")
+    write_numbered_lines(comments.union(records.select(*comments.columns)), path, "file_name", "line_no")

@@ -13,13 +13,13 @@ from svframes.functions.calls import call_end
 from svframes.functions.text import floor_div, or_text
 from svframes.operators.ordering import keep_last, number_rows
 from svframes.operators.quality import with_verdicts
-from svframes.sinks.stages import Stages, content_hash, fingerprints, row_hash
+from svframes.sinks.stages import Stages, fingerprints, fingerprints_by
 from svframes.sinks.tables import write_table
 from svframes.sinks.text import write_numbered_lines
 from svframes.sinks.vcf import sv_info, vcf_header, vcf_line
 from svframes.sinks.versioned import VersionedTable
 from svframes.sources.tables import read_table
-from svframes.workspace import concurrently, materialize, output_folder
+from svframes.workspace import concurrently, output_folder
 
 __all__ = ["land_sv_calls", "upsert_latest_calls", "write_sample_vcfs"]
 
@@ -65,7 +65,7 @@ def upsert_latest_calls(spark: SparkSession, data_dir: str, out_dir: str | None
     calls = read_table(spark, data_dir, "sv_calls").select(*CURRENT_CALL)
     table = VersionedTable(spark, f"{output_folder(spark, out_dir, 'current-calls')}/current_calls")
     day = floor_div(F.unix_seconds("called_at"), SECONDS_PER_DAY)
-    delivered = dict(calls.groupBy(day).agg(content_hash(row_hash(calls))).collect())
+    delivered = fingerprints_by(calls, day)
     applied = table.progress or {}
     waiting = sorted(number for number, key in delivered.items() if applied.get(str(number)) != key)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +36,24 @@ __all__ = [
 
 
 def ibd_sweep_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, match_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    match_file: str | None = None,
+    chroms: Sequence[str] = sweeps.CHROMOSOMES,
+    never_swept: Sequence[str] = sweeps.NEVER_SWEPT,
 ) -> DataFrame:
     """Run the whole haplotype analysis and tell which chromosomes are swept in each isotype.
 
-    Chromosomes II and III never count as swept. Writes the long haplotype table, the haplotype
-    counts, the ranked strains and the summary.
+    Each of chroms gets a flag and a share; the flags of those in never_swept are always false. Writes
+    the long haplotype table, the haplotype counts, the ranked strains and the summary.
     """
     folder = output_folder(spark, out_dir, "sweeps")
     named = _haplotypes(spark, data_dir, match_file)
 
     def summarize() -> DataFrame:
-        summary = materialize(sweeps.sweep_summary(sweeps.swept_shares(named.runs()).repartitionByRange("isotype")))
+        shares = sweeps.swept_shares(named.runs())
+        summary = materialize(sweeps.sweep_summary(shares.repartitionByRange("isotype"), chroms, never_swept))
         write_delimited(summary, f"{folder}/sweep_summary.tsv", order=["isotype"], ranged=True)
         return summary
 

@@ -35,6 +35,9 @@ def isotype_groups(
     data_dir: str,
     out_dir: str | None = None,
     n_sites: int = IsotypeRules.n_sites,
+    min_concordance: float = IsotypeRules.min_concordance,
+    min_coverage: float = IsotypeRules.min_coverage,
+    laboratory_strain: str = IsotypeRules.laboratory_strain,
     coverage_file: str | None = None,
     sheet_file: str | None = None,
     pair_file: str | None = None,
@@ -47,7 +50,8 @@ def isotype_groups(
     """
     if bool(coverage_file) != bool(sheet_file):
         raise ValueError("coverage_file and sheet_file stand for the strains table together; give both or neither")
-    folder, rules = output_folder(spark, out_dir, "isotypes"), IsotypeRules(n_sites)
+    folder = output_folder(spark, out_dir, "isotypes")
+    rules = IsotypeRules(n_sites, min_concordance, min_coverage, laboratory_strain)
     if sheet_file:
         strains = read_strain_files(spark, coverage_file, sheet_file)
     else:

@@ -13,4 +13,5 @@ SELECT DISTINCT bed_id, unnest(coalesce(string_split(if(gene_id = '', 'Intergeni
     string_split(if(transcript = '', 'Intergenic', transcript), '&')[1] AS transcript, end_pos - start_pos AS sv_size,
     CASE WHEN impact = 'HIGH' THEN 'HIGH' WHEN impact <> 'HIGH' THEN 'LOW-MOD' END AS high_eff
 FROM typed
-WHERE kind <> 'BND' AND NOT contains(kind, 'TRA') AND NOT (chrom = 'MtDNA' AND svtype_clean IN ('DUP', 'INV', 'COMPLEX'))
+WHERE kind <> 'BND' AND NOT contains(kind, 'TRA')
+    AND NOT (chrom = 'MtDNA' AND svtype_clean IN ('DUP', 'INV', 'COMPLEX'))

@@ -1,6 +1,7 @@
 -- uses: strain_concordance
 WITH partners AS (
-    SELECT unnest([strain_i, strain_j]) AS owner, unnest(if(same_isotype, [strain_j, strain_i], [strain_i, strain_j])) AS strain
+    SELECT unnest([strain_i, strain_j]) AS owner,
+        unnest(if(same_isotype, [strain_j, strain_i], [strain_i, strain_j])) AS strain
     FROM strain_concordance
 ), own_sets AS (
     SELECT owner, list_sort(list_distinct(list_append(list(strain), owner))) AS members FROM partners GROUP BY owner

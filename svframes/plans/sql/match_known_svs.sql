@@ -2,7 +2,8 @@ WITH sites AS (
     SELECT DISTINCT chrom, pos, end_pos, svtype FROM sv_calls
     WHERE filter_status = 'PASS' AND svtype IN ('DEL', 'DUP', 'INV') AND end_pos >= pos
 ), known AS (
-    SELECT DISTINCT chrom, start_pos AS known_start, end_pos AS known_end, svtype FROM sv_beds WHERE end_pos >= start_pos
+    SELECT DISTINCT chrom, start_pos AS known_start, end_pos AS known_end, svtype FROM sv_beds
+        WHERE end_pos >= start_pos
 ), matches AS (
     SELECT *, least(end_pos, known_end) - greatest(pos, known_start) + 1 AS shared_bases
     FROM sites JOIN known USING (chrom, svtype)

@@ -11,7 +11,8 @@ WITH RECURSIVE calls AS (
     UNION
     SELECT other, root FROM reached JOIN links ON one = call_id
 ), clusters AS (
-    SELECT first(call_id ORDER BY pos, call_id) AS call_id, count(*) AS n_calls, count(DISTINCT sample_name) AS n_samples
+    SELECT first(call_id ORDER BY pos, call_id) AS call_id, count(*) AS n_calls,
+        count(DISTINCT sample_name) AS n_samples
     FROM calls JOIN (SELECT call_id, min(root) AS root FROM reached GROUP BY ALL) USING (call_id)
     GROUP BY root
 )

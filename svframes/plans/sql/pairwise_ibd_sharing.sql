@@ -1,6 +1,7 @@
 -- uses: renamed_matches
 WITH pairs AS (
-    SELECT DISTINCT least(strain1, strain2) AS strain_i, greatest(strain1, strain2) AS strain_j, chrom, start_pos, stop_pos
+    SELECT DISTINCT least(strain1, strain2) AS strain_i, greatest(strain1, strain2) AS strain_j, chrom, start_pos,
+        stop_pos
     FROM renamed_matches WHERE strain1 <> strain2 AND stop_pos > start_pos
 ), changes AS (
     SELECT strain_i, strain_j, chrom, point, sum(step) AS step

@@ -4,6 +4,7 @@ WITH cells AS (
         unnest(titles[10:]) AS sample_name, string_split(f[9], ':') AS keys, string_split(unnest(f[10:]), ':') AS parts
     FROM vcf_fields
 )
-SELECT * EXCLUDE (keys, parts), parts[list_position(keys, 'GT')] AS gt, nullif(parts[list_position(keys, 'FT')], '.') AS ft,
+SELECT * EXCLUDE (keys, parts), parts[list_position(keys, 'GT')] AS gt,
+    nullif(parts[list_position(keys, 'FT')], '.') AS ft,
     try_cast(regexp_extract(parts[list_position(keys, 'DP')], '^[0-9]{1,18}$') AS BIGINT) AS read_depth
 FROM cells

@@ -2,7 +2,8 @@
 WITH cohort AS (
     SELECT list(DISTINCT sample_name ORDER BY sample_name) AS samples FROM read_genotype_matrices
 ), cells AS (
-    SELECT matrix AS class_set, marker, alt_no, unnest(samples) AS name, unnest(string_split(codes, ','))::INT + 1 AS dosage
+    SELECT matrix AS class_set, marker, alt_no, unnest(samples) AS name,
+        unnest(string_split(codes, ','))::INT + 1 AS dosage
     FROM (SELECT *, unnest([class_set, 'All_Repeats']) AS matrix FROM combine_repeat_matrices), cohort
 ), centred AS (
     SELECT *, avg(dosage) OVER (PARTITION BY class_set, marker, alt_no) / 2 AS p FROM cells QUALIFY p > 0 AND p < 1

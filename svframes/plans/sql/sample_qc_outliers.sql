@@ -1,6 +1,7 @@
 -- uses: distinct_calls
 WITH libraries AS (
-    SELECT call_set, sample_name, count(*) AS n_calls, count(*) FILTER (filter_status = 'PASS') / count(*) AS pass_share,
+    SELECT call_set, sample_name, count(*) AS n_calls,
+        count(*) FILTER (filter_status = 'PASS') / count(*) AS pass_share,
         median(count(*)::DOUBLE) OVER (PARTITION BY call_set) AS median_calls
     FROM distinct_calls WHERE call_set IN ('manta', 'smoove') GROUP BY call_set, sample_name
 )

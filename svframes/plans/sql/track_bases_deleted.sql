@@ -14,7 +14,8 @@ WITH deletions AS (
     SELECT DISTINCT s.chrom, point, sample_name
     FROM stretches s JOIN deletions d ON d.chrom = s.chrom AND start_pos <= point AND point < end_pos
 )
-SELECT sample_name, track, sum(bases)::BIGINT AS deleted_bases, track_bases, deleted_bases / track_bases AS deleted_share
+SELECT sample_name, track, sum(bases)::BIGINT AS deleted_bases, track_bases,
+    deleted_bases / track_bases AS deleted_share
 FROM (SELECT *, (sum(bases) OVER (PARTITION BY track))::BIGINT AS track_bases FROM covered)
 JOIN lost USING (chrom, point)
 GROUP BY sample_name, track, track_bases

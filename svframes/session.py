@@ -12,7 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Genotypes compress so well that a megabyte of shuffle can hold seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A run plans and compiles many stages, several of them more than once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

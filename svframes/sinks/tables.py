@@ -25,7 +25,10 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order:
 def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch to a table as a folder of its own, unless an earlier attempt already did."""
     spark, folder = rows.sparkSession, f"{path}/{BATCH_COLUMN}={batch_id}"
-    if not files.exists(spark, folder):
+    if files.exists(spark, folder):
+        # A stream updates its state only as its batch is read, so a replayed batch must be read too.
+        rows.write.format("noop").mode("append").save()
+    else:
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
         rows.write.parquet(draft)
         files.publish(spark, draft, folder)

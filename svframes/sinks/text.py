@@ -16,7 +16,7 @@ from svframes.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LINES_PER_FILE = 2_000_000
+LINES_PER_FILE = 500_000
 
 
 def titled(header: Mapping[str, str]) -> list[Column]:

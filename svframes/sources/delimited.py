@@ -153,6 +153,7 @@ def read_track_files(spark: SparkSession, config_path: str) -> DataFrame:
         layout = Layout(columns_of("feature_tracks")[2:], null_text=".")
         places = [numbers.get(name, 0) - 1 for name, _ in layout.columns]
         features = _typed(read_lines(spark, path), layout, places, "file_name", "line_no")
-        tracks.append(features.dropna(subset=["chrom", "start_pos", "end_pos"]).withColumn("track", F.lit(track["name"])))
+        placed = features.dropna(subset=["chrom", "start_pos", "end_pos"])
+        tracks.append(placed.withColumn("track", F.lit(track["name"])))
     numbered = number_rows(reduce(DataFrame.unionByName, tracks), ["track", "file_name", "line_no"], "feature_id")
     return numbered.select(*column_names("feature_tracks"))

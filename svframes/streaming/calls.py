@@ -68,8 +68,9 @@ def stream_hourly_call_qc(spark: SparkSession, data_dir: str, out_dir: str | Non
         "n_reversed": is_reversed(),
         "n_missing_gt": F.col("gt").isNull() | F.col("gt").contains("."),
     }
-    calls = stream_table(spark, data_dir, "sv_calls").withColumns(flags).select("call_id", "call_set", "called_at", *flags)
-    hours = _once(calls).groupBy(F.window("called_at", "1 hour"), "call_set")
+    calls = stream_table(spark, data_dir, "sv_calls").withColumns(flags)
+    once = _once(calls.select("call_id", "call_set", "called_at", *flags))
+    hours = once.groupBy(F.window("called_at", "1 hour"), "call_set")
     counts = hours.agg(F.count("*").alias("n_calls"), *(F.count_if(name).alias(name) for name in flags))
     rows = counts.select(F.col("window.start").alias("hour_start"), "call_set", "n_calls", *flags)
     return keep_updated(rows, ["hour_start", "call_set"], output_folder(spark, out_dir, "hourly-counts"))

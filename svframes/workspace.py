@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="svframes-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    if f"{urlparse(folder).path}/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

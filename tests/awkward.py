@@ -22,7 +22,7 @@ ALTS = ["<DEL>"] * 4 + ["<DUP>", "T", "T,TG", "g", "A[II:77[", "N", "T,<DEL>,T",
 FILTERS = ["PASS"] * 8 + ["MinQUAL", "MinGQ;Ploidy", "pass", "", None]
 GENES = ["g1", "g2", "g3", "G1", "γ4", "", None]
 REPEAT_NAMES = ["Tc1", "Tc1", "(AT)n", ")n", ")n", "CELE_14", "CELE", "NA", None]
-REPEAT_CLASSES = ["DNA/Tc1", "DNA/Tc1", "Simple_repeat", "Satellite", "Unknown", "Low_complexity", "14_DNA", "DNA", None]
+REPEAT_CLASSES = ["DNA/Tc1"] * 2 + ["Simple_repeat", "Satellite", "Unknown", "Low_complexity", "14_DNA", "DNA", None]
 TRACKS = ["gene", "gene", "exon", "exon", "exon", "tf_site", "promoter", "histone"]
 
 # Loci lie on the edges of the bins that the operators use, and one lies beyond 32 bits.
@@ -105,7 +105,7 @@ class AwkwardStudy:
                 "ft": self.pick(*FILTERS),
                 **{name: self.pick(0, 7, 2**31 - 1, -1, None) for name in ("gq", "read_depth")},
                 **{name: self.pick(0, 3, 2**31 - 1, None) for name in ("paired_reads", "split_reads")},
-                "called_at": START + timedelta(minutes=30 * self.random.randrange(200), microseconds=self.pick(0, 0, 1)),
+                "called_at": START + timedelta(hours=self.random.randrange(200) / 2, microseconds=self.pick(0, 0, 1)),
             }
             for call_id, call_set in enumerate(sets)
         ]
@@ -223,7 +223,8 @@ class AwkwardStudy:
             return ":".join([self.pick(*values[key]) for key in keys][: self.pick(3, 3, 3, 2, 1)])
 
         def file(name: str, samples: list[str] | None, has_header: bool = True) -> list[dict]:
-            titles = "#CHROM POS ID REF ALT QUAL FILTER INFO".split() + ([] if samples is None else ["FORMAT", *samples])
+            titles = "#CHROM POS ID REF ALT QUAL FILTER INFO".split()
+            titles += [] if samples is None else ["FORMAT", *samples]
             header = ["\t".join(titles), record(samples), "#CHROM\tagain", "# remark"] if has_header else []
             records = [record(samples) for _ in range(90)]
             return text_file(name, "vcf", ["##fileformat=VCFv4.2", record(samples), *header, *records, *records[:5]])
@@ -244,7 +245,8 @@ class AwkwardStudy:
             fields += [self.pick("Tc1", "NA"), "DNA/Tc1", "(0)", self.pick("7", "(7)"), "9", "1", *self.pick([], ["*"])]
             return self.pick("", "  ", "\t") + self.damaged(fields, self.pick(" ", "   ", " \t")) + self.pick("", " ")
 
-        return text_file("a.out", "repeat_out", [line() for _ in range(150)]) + text_file("b.out", "repeat_out", [line()])
+        lines = [line() for _ in range(150)]
+        return text_file("a.out", "repeat_out", lines) + text_file("b.out", "repeat_out", [line()])
 
     def matrix_lines(self) -> list[dict]:
         def line(samples: list[str]) -> str:
@@ -279,7 +281,9 @@ class AwkwardStudy:
 
     def strain_pairs(self) -> list[dict]:
         counts = [0, 699, -3, 700, 700, 725, 750, 9_999, 10_000, 10_001, 250_000, 1_000_000, 1_000_001, None]
-        rows = [dict(strain_i=self.strain(), strain_j=self.strain(), discordance=self.pick(*counts)) for _ in range(300)]
+        rows = [
+            dict(strain_i=self.strain(), strain_j=self.strain(), discordance=self.pick(*counts)) for _ in range(300)
+        ]
         return self.with_copies(rows)
 
     def ibd_matches(self) -> list[dict]:

@@ -36,7 +36,8 @@ def are_linked(one: tuple, other: tuple) -> bool:
 def assert_clusters(spark, calls: list[tuple]) -> set[frozenset]:
     kept = {call[0]: call for call in calls if not call[4] or abs(call[4][0]) >= 30}
     links = [(one[0], other[0]) for one, other in combinations(kept.values(), 2) if are_linked(one, other)]
-    found = cluster_calls(spark.createDataFrame(calls, CALL_SCHEMA), ["svtype"]).select("call_id", "cluster_id").collect()
+    clustered = cluster_calls(spark.createDataFrame(calls, CALL_SCHEMA), ["svtype"])
+    found = clustered.select("call_id", "cluster_id").collect()
     assert len(found) == len(kept)
     assert groups_by_label(found) == groups_of(kept, links)
     return groups_by_label(found)

@@ -23,7 +23,8 @@ def describe(gt: str) -> tuple:
         zygosity = "haploid" if len(pieces) == len(called) == 1 else "missing"
     unphased = "{}/{}".format(*sorted(called)) if diploid else None
     filled = gt if pieces == called else "0/0"
-    return len(called), n_alt, n_alt > 0, n_alt if diploid else None, zygosity, unphased, filled, max(called, default=None)
+    dosage = n_alt if diploid else None
+    return len(called), n_alt, n_alt > 0, dosage, zygosity, unphased, filled, max(called, default=None)
 
 
 def test_genotype_functions(spark):
@@ -58,8 +59,8 @@ def test_loose_and_strict_codes(spark):
 
 
 def test_unknown_sizes_are_never_oversize(spark):
-    lengths = [None, [], [None], [100_000], [-100_001], [5, None, 100_001]]
-    found = evaluate(spark, "svlen array<bigint>", [(svlen,) for svlen in lengths], calls.sv_size(), calls.is_oversize())
+    rows = [(svlen,) for svlen in (None, [], [None], [100_000], [-100_001], [5, None, 100_001])]
+    found = evaluate(spark, "svlen array<bigint>", rows, calls.sv_size(), calls.is_oversize())
     assert found == [(None, False)] * 3 + [(100_000, False), (100_001, True), (100_001, True)]
 
 

@@ -129,7 +129,7 @@ def test_subpopulations_are_the_tightest_of_all_splits(spark, tmp_path):
     points = square_of(run_sql(data_dir, definition("sv_kinship")).to_pandas())
 
     def distances(split: np.ndarray) -> np.ndarray:
-        return np.array([np.linalg.norm(point - points[split == own].mean(axis=0)) for point, own in zip(points, split)])
+        return np.linalg.norm(points - [points[split == own].mean(axis=0) for own in split], axis=1)
 
     found = learning.cluster_samples(spark, data_dir).toPandas().sort_values("sample_name")
     best = min((distances(np.array((0, *split))) ** 2).sum() for split in product(range(4), repeat=6))

@@ -29,7 +29,7 @@ def test_overlap_join_reports_each_touching_pair_once(spark):
 
     def intervals() -> list[tuple]:
         starts = [pick.randrange(-40, 200) for _ in range(80)]
-        return [(n, pick.choice("IX"), start, start + pick.choice([0, 1, 15, 16, 90])) for n, start in enumerate(starts)]
+        return [(n, pick.choice("IX"), at, at + pick.choice([0, 1, 15, 16, 90])) for n, at in enumerate(starts)]
 
     spans, features = intervals(), intervals()
     joined = overlap_join(

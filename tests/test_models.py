@@ -50,7 +50,7 @@ def test_confirmation_labels_are_exact_and_held_out_ones_are_not_learned(spark,
 @pytest.mark.parametrize("tables", ["small", "medium"])
 def test_imputation_beats_the_site_mean(spark, request, tables, tmp_path):
     cells = learning.impute_recall_genotypes(spark, request.getfixturevalue(tables), str(tmp_path)).toPandas()
-    means = cells[~cells.held_out].groupby("site_id").observed.mean()
+    means = cells[~cells.held_out].groupby("site_id")["observed"].mean()
     hidden = cells[cells.held_out]
     model = ((hidden.imputed - hidden.observed) ** 2).mean()
     baseline = ((hidden.site_id.map(means).fillna(0) - hidden.observed) ** 2).mean()
@@ -64,7 +64,10 @@ def test_imputation_fills_every_cell_without_seeing_hidden_ones(spark, awkward,
     cells = f"""
         WITH records AS ({definition("recall_records")})
         SELECT site_id, sample_name, dosage AS observed, coalesce(call_id % 10 = 0 AND dosage >= 0, false) AS held_out
-        FROM (SELECT DISTINCT site_id, unnest((SELECT list(DISTINCT sample_name) FROM records)) sample_name FROM records)
+        FROM (
+            SELECT DISTINCT site_id, unnest((SELECT list(DISTINCT sample_name) FROM records)) AS sample_name
+            FROM records
+        )
         LEFT JOIN records USING (site_id, sample_name)"""
     sound = imputed.where("imputed BETWEEN 0 AND 2 AND (held_out OR observed IS NULL OR imputed = observed)")
     assert_matches_sql(sound.drop("imputed"), awkward, cells)

@@ -51,7 +51,7 @@ def test_first_row_is_kept_whole_with_its_nulls(spark):
 
 def test_cells_follow_the_names_by_code_point(spark):
     names = sorted(["b", "B", "10", "9", "Ａ", "\U0001d400", *(f"s{number}" for number in range(200))])
-    rows = spark.createDataFrame([(1, name, name) for name in reversed(names)], "site int, sample_name string, v string")
+    rows = spark.createDataFrame([(1, name, name) for name in names[::-1]], "site int, sample_name string, v string")
     cohort = Cohort.of(rows)
     wide = cohort.widen(rows.where(F.col("sample_name") != "b"), ["site"], "v")
     assert cohort.names == tuple(names)

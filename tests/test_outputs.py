@@ -9,7 +9,7 @@ from svframes.functions.markers import MATRIX_NAMES
 from svframes.plans import annotation, call_sets, deliveries, haplotypes, ingest, isotypes, kinship, population, repeats
 from svframes.sinks.text import write_numbered_lines
 from tests.comparison import assert_same_rows, lines_of, part_files, read_delimited_parts, rows_of
-from tests.tables import deliver, text_file
+from tests.tables import deliver, feature, text_file
 
 
 def read_vcf_parts(folder) -> tuple[list[str], list[list[str]]]:
@@ -199,3 +199,18 @@ def test_readers_quarantine_broken_lines(spark, awkward, tmp_path, job, kind):
     broken = ingest.rejected_text_lines(spark, awkward).where(F.col("file_kind") == kind).drop("file_kind")
     assert not broken.isEmpty()
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), broken)
+
+
+def test_track_labels_are_added_to_info_and_defined_in_the_header(spark, tmp_path):
+    titles, record = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO", "I\t{}\t.\tACG\tA\t.\t.\t{}"
+    lines = [titles, record.format(8, "DP=3"), record.format(9, "."), record.format(1, "END=50")]
+    features = [feature(1, "promoter", 10, 20, "a;b"), feature(2, "promoter", 30, 40, None)]
+    data_dir = deliver(tmp_path / "data", text_lines=text_file("a.vcf", "vcf", lines), feature_tracks=features)
+    annotation.annotate_vcf_tracks(spark, data_dir, str(tmp_path / "out"))
+    [part] = part_files(tmp_path / "out")
+    assert lines_of(part) == [
+        '##INFO=<ID=promoter,Number=.,Type=String,Description="Overlapping features">',
+        *lines[:2],
+        record.format(9, "promoter=a%3Bb"),
+        record.format(1, "END=50;promoter=a%3Bb,."),
+    ]

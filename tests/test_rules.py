@@ -103,7 +103,8 @@ def test_frequency_rule_counts_a_line_once_for_each_of_its_alleles(spark, tmp_pa
         "I 1 common A G" + " 0/0" * 10,
     ]
     data_dir = deliver(tmp_path, text_lines=text_file("m.tsv", "gmatrix", [header, *lines]))
-    assert rows_of(kinship.filter_repeat_matrices(spark, data_dir), "marker", "alt_no") == [("common", 1), ("common", 2)]
+    kept = kinship.filter_repeat_matrices(spark, data_dir)
+    assert rows_of(kept, "marker", "alt_no") == [("common", 1), ("common", 2)]
 
 
 def test_runs_break_at_segments_without_a_haplotype(spark, tmp_path):

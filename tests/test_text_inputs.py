@@ -57,7 +57,8 @@ def test_loaded_tables_keep_empty_text_quotes_and_white_space(spark, tmp_path):
     write(tmp_path / "in" / "gene_ids" / "genes.csv.gz", "1,9,g1,,Y1.1,Live\n1,9,g1,,Y1.1,Live\n")
     counts = ingest.load_text_tables(spark, str(tmp_path / "in"), str(tmp_path))
     assert rows_of(counts) == [("gene_ids", 2, 1, 0), ("strains", 3, 3, 3)]
-    assert rows_of(read_table(spark, str(tmp_path), "strains")) == [(" b ", None, None), ('"a"', 1.5, ""), ("c", None, "Ω")]
+    strains = read_table(spark, str(tmp_path), "strains")
+    assert rows_of(strains) == [(" b ", None, None), ('"a"', 1.5, ""), ("c", None, "Ω")]
 
 
 def test_file_without_the_needed_columns_is_an_error(spark, tmp_path):
