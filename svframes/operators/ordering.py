@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from svframes.functions.text import floor_div
+from svframes.functions.text import constant_array, floor_div
 from svframes.workspace import lookup_table, materialize
 
 
@@ -49,26 +49,40 @@ def _keep(rows: DataFrame, keys: Sequence[str], choose: Callable, order: str, mo
     return chosen.select("*", "_row.*").drop("_row")
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = (), size_name: str | None = None
-) -> DataFrame:
-    """Number the rows of each ``within`` group from 1, and optionally add the group's size.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows from 1. ``order`` must tell them apart, and they stay cut into ranges of it."""
+    sliced, shares = _slices(rows, [], order)
+    # There is one share per shuffle partition, however many rows there are.
+    found = {share["_slice"]: share for share in shares.collect()}
+    offsets, before = [0] * (max(found, default=0) + 1), 0
+    for slice_no, share in sorted(found.items()):
+        offsets[slice_no] = before + 1 - share["_first"]
+        before += share["_rows"]
+    number = F.col("_place") + F.get(constant_array(offsets, "bigint"), "_slice")
+    return sliced.withColumn(name, number).drop("_slice", "_place")
 
-    ``order`` must tell the rows of a group apart, and the group columns must not be null. Without
-    groups, the result stays cut into ranges of the order.
-    """
-    # The checkpoint freezes the sampled range bounds, so that every later reader sees the same slices.
-    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(in_order(rows, [*within, *order]).withColumns(marks))
-    shares = sliced.groupBy("_slice", *within).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
 
+def number_within(rows: DataFrame, within: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1, and add its ``group_size``.
+
+    ``order`` must tell the rows of a group apart, and the group columns must not be null.
+    """
+    sliced, shares = _slices(rows, within, order)
     group = Window.partitionBy(*within)
     before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
-    sizes = [F.sum("_rows").over(group).alias(size_name)] if size_name else []
-    offsets = shares.select("_slice", *within, (before - F.col("_first") + 1).alias("_offset"), *sizes)
-    # Without groups there is one offset per shuffle partition, which bounds the window and the broadcast.
-    numbered = sliced.join(lookup_table(offsets) if within else F.broadcast(offsets), ["_slice", *within])
-    return numbered.withColumn(name, F.col("_place") + F.col("_offset")).drop("_slice", "_place", "_offset")
+    offsets = shares.withColumns({"_offset": before + 1 - F.col("_first"), "group_size": F.sum("_rows").over(group)})
+    numbered = sliced.join(lookup_table(offsets), ["_slice", *within])
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name), "group_size")
+
+
+def _slices(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The sorted rows with their _slice and a _place that counts up in it, and each group's share of each slice.
+
+    The checkpoint freezes the sampled range bounds, so that every later reader sees the same slices.
+    """
+    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(in_order(rows, [*within, *order]).withColumns(marks))
+    return sliced, sliced.groupBy("_slice", *within).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
 
 
 def scan(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from svframes.functions.genotypes import HOM_ALT, is_carrier, no_call_as_ref
 from svframes.functions.markers import class_set, marker_name
 from svframes.functions.text import null_if, or_text, pieces
-from svframes.operators.ordering import grouped, number_rows, tile_number
+from svframes.operators.ordering import grouped, number_within, tile_number
 from svframes.schemas import MARKER_HEADER
 from svframes.workspace import lookup_table, materialize, use_all_cores
 
@@ -50,8 +50,8 @@ def contig_sites(contigs: DataFrame) -> DataFrame:
 
 def chunk_sites(sites: DataFrame, chunks: int = CHUNKS_PER_CHROM) -> DataFrame:
     """Cut each chrom's sites, in position order, into chunks of nearly equal size."""
-    numbered = number_rows(sites, ["pos", "first_line"], "site_no", within=["chrom"], size_name="n_sites")
-    chunk = tile_number(F.col("site_no"), F.col("n_sites"), chunks)
+    numbered = number_within(sites, ["chrom"], ["pos", "first_line"], "site_no")
+    chunk = tile_number(F.col("site_no"), F.col("group_size"), chunks)
     return numbered.withColumns({"contig": or_text("contig", "NA"), "chunk": chunk})
 
 

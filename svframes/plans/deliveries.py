@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from svframes.functions.calls import call_end
 from svframes.functions.text import floor_div, or_text
-from svframes.operators.ordering import keep_last, number_rows
+from svframes.operators.ordering import keep_last, number_within
 from svframes.operators.quality import with_verdicts
 from svframes.sinks.stages import Stages, fingerprints, fingerprints_by
 from svframes.sinks.tables import write_table
@@ -87,7 +87,7 @@ def write_sample_vcfs(spark: SparkSession, data_dir: str, out_dir: str | None =
     line = vcf_line(calls.columns, info, formats, [F.concat_ws(":", or_text("gt", "."), or_text("ft", "."))])
     label, order = F.concat_ws("_", "sample_name", "call_set"), ["chrom", "pos", "call_id"]
     lines = calls.select(label.alias("file_label"), *order, line.alias("line_text")).distinct()
-    records = number_rows(lines, order, "record_no", within=["file_label"])
+    records = number_within(lines, ["file_label"], order, "record_no")
 
     path = f"{output_folder(spark, out_dir, 'sample-vcfs')}/calls.vcf"
     header = vcf_header(list(info), formats, [F.col("file_label")])

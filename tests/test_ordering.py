@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from svframes.operators.cohort import MAX_SAMPLES, Cohort
-from svframes.operators.ordering import keep_first, number_rows, scan, tile_number
+from svframes.operators.ordering import keep_first, number_rows, number_within, scan, tile_number
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -22,8 +22,8 @@ def rows(spark):
 
 
 def test_numbers_and_tiles_within_groups(rows, along):
-    numbered = number_rows(rows, ["id"], "number", within=["key"], size_name="size")
-    tiled = numbered.withColumn("tile", tile_number(F.col("number"), F.col("size"), 20))
+    numbered = number_within(rows, ["key"], ["id"], "number")
+    tiled = numbered.withColumn("tile", tile_number(F.col("number"), F.col("group_size"), 20))
     expected = rows.select("id", F.row_number().over(along), F.ntile(20).over(along))
     assert rows_of(tiled, "id", "number", "tile") == rows_of(expected)
 
