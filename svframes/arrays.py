@@ -21,6 +21,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def opens_run(keys: np.ndarray) -> np.ndarray:
+    """Which columns of a matrix differ from the one before; the first always does."""
+    return np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+
+
 def smallest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For nodes 0 to n_nodes - 1, the smallest node that a chain of the given links leads to."""
     root = np.arange(n_nodes)

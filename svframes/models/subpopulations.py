@@ -15,7 +15,7 @@ from svframes.workspace import deal_by, ship_with_tasks
 ship_with_tasks(__name__)
 
 SEARCHES = 8
-STARTS_PER_SEARCH = 25
+MAX_STEPS = 1000
 
 
 def subpopulations(kinship: DataFrame, cohort: Cohort, n_clusters: int = 4) -> DataFrame:
@@ -30,8 +30,9 @@ def subpopulations(kinship: DataFrame, cohort: Cohort, n_clusters: int = 4) -> D
         # Equal samples must be equal points, whatever the order in which their sums were added.
         points = to_matrix(rows["cells"].combine_chunks(), len(rows)).round(10)
         random = np.random.default_rng(rows["seed"][0].as_py())
-        splits = (_k_means(points, n_clusters, random) for _ in range(STARTS_PER_SEARCH))
-        cluster, squares = min(splits, key=lambda split: split[1].sum())
+        splits = (_k_means(points, n_clusters, random) for _ in range(_n_starts(len(points))))
+        # A start can lose a cluster on the way, so those that kept the most come first.
+        cluster, squares = min(splits, key=lambda split: (-split[0].max(), split[1].sum()))
         first_members = np.unique(cluster, return_index=True)[1]
         return pa.table(
             {
@@ -50,24 +51,32 @@ def subpopulations(kinship: DataFrame, cohort: Cohort, n_clusters: int = 4) -> D
     return best.select("sample_name", "best.cluster_no", "best.distance")
 
 
-def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Clusters and squared distances of a k-means++ start, refined until no point has a nearer mean."""
+def _n_starts(n_points: int) -> int:
+    """Starts per search. Each costs the square of the cohort, so large cohorts get fewer."""
+    return min(max(3000 // n_points, 2), 25)
 
-    def squared_distances(centres) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
-    centres = [points[random.integers(len(points))]]
-    while len(centres) < k and (nearest := squared_distances(centres).min(axis=0)).any():
+def _spread_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """A k-means++ start: up to k distinct points, each likely to lie far from those before it."""
+    centres, nearest = [points[random.integers(len(points))]], np.inf
+    while len(centres) < k and (nearest := np.minimum(nearest, _squares(points - centres[-1]))).any():
         centres.append(points[random.choice(len(points), p=nearest / nearest.sum())])
+    return np.stack(centres)
+
+
+def _squares(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
 
-    everyone = np.arange(len(points))
-    cluster = squared_distances(centres).argmin(axis=0)
-    while True:
-        distances = squared_distances(points[cluster == number].mean(axis=0) for number in range(len(centres)))
-        own = distances[cluster, everyone]
-        moves = distances.min(axis=0) < own - 1e-14
-        if not moves.any():
-            return cluster, own
-        cluster = np.where(moves, distances.argmin(axis=0), cluster)
-        if len(np.unique(cluster)) < len(centres):
-            return _k_means(points, k, random)
+
+def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Clusters and squared distances of one start, refined until no point has a nearer mean."""
+    centres, cluster = _spread_centres(points, k, random), None
+    for _ in range(MAX_STEPS):
+        # A point's own length is the same for all centres, so one matrix product finds the nearest.
+        nearest = (_squares(centres) - 2 * points @ centres.T).argmin(axis=1)
+        if np.array_equal(nearest, cluster):
+            break
+        cluster = np.unique(nearest, return_inverse=True)[1]
+        members = np.eye(cluster.max() + 1)[cluster]
+        centres = members.T @ points / members.sum(axis=0)[:, None]
+    return cluster, _squares(points - centres[cluster])

@@ -24,8 +24,8 @@ MAX_SAMPLES = 30_000
 class Cohort:
     """Sample names in name order; a sample's place in the list is its ``sample_no``.
 
-    Only outputs with a column per sample or a row per two samples need it. Its checked size is the
-    bound on every per-site list, matrix row and broadcast of names.
+    Its checked size is the bound on every list per site or segment, every matrix row and every
+    broadcast of names.
     """
 
     names: tuple[str, ...]
@@ -68,19 +68,17 @@ class Cohort:
         gathered = grouped(rows, keys).agg(F.collect_list(F.struct("sample_name", value)).alias("cells"), *aggregates)
         return gathered.withColumn("cells", self.spread("cells", F.lit(None)))
 
+    def align(self, rows: DataFrame, headers: DataFrame, fill: Column) -> DataFrame:
+        """Rearrange ``cells`` from the order of their file's ``samples`` to that of the cohort.
+
+        Rows stay wide, so no cell is shuffled alone. A sample that a header names twice has its first column.
+        """
+        order = F.transform(self.array(), lambda name: F.array_position("samples", name).cast("int") - 1)
+        ordered = rows.join(lookup_table(headers.select("file_name", order.alias("_order"))), "file_name")
+        cells = F.transform("_order", lambda place: F.coalesce(F.get("cells", place), fill))
+        return ordered.withColumn("cells", cells).drop("_order")
+
     def columns(self) -> list[Column]:
         """The ``cells`` as one column per sample, named after it."""
         quoted = (name.replace("`", "``") for name in self.names)
         return [F.expr(f"get(cells, {number}) AS `{name}`") for number, name in enumerate(quoted)]
-
-
-def align_to_cohort(rows: DataFrame, headers: DataFrame, fill: Column) -> tuple[DataFrame, Cohort]:
-    """Rearrange ``cells`` from the order of their file's ``samples`` to that of all files' samples.
-
-    Rows stay wide, so no cell is shuffled alone. A sample that a header names twice has its first column.
-    """
-    cohort = Cohort.of(headers, F.explode("samples"))
-    order = F.transform(cohort.array(), lambda name: F.array_position("samples", name).cast("int") - 1)
-    ordered = rows.join(lookup_table(headers.select("file_name", order.alias("_order"))), "file_name")
-    cells = F.transform("_order", lambda place: F.coalesce(F.get("cells", place), fill))
-    return ordered.withColumn("cells", cells).drop("_order"), cohort

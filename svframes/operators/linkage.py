@@ -12,6 +12,7 @@ from svframes.functions.text import floor_div
 from svframes.operators.cohort import Cohort
 from svframes.operators.dosages import site_id
 from svframes.operators.joins import spread_join
+from svframes.operators.ordering import grouped
 from svframes.operators.sample_merge import SITE
 from svframes.workspace import materialize, measure, ship_with_tasks
 
@@ -21,31 +22,40 @@ WINDOW = 100_000
 MAX_R2 = 0.5
 MIN_AF = 0.05
 CONFLICTS_PER_TASK = 1_000_000
+_UNROLLED_WORDS = 4
 
 # Sets of samples that together give a site's dosages, by the least dosage of their members.
 _PLANES = {"called": 0, "carrier": 1, "double": 2}
 
 
 def packed_sites(dosages: DataFrame, cohort: Cohort) -> DataFrame:
-    """One stored row per site, its dosages packed into three bit sets of 64 samples per word."""
-    word, bit = F.shiftright("sample_no", 6), F.expr("shiftleft(1L, sample_no % 64)")
+    """One stored row per site with its ``af``, whether it ``varies``, and its dosages as three bit sets.
 
-    def plane(least: int) -> Column:
-        member = F.col("dosage") >= least
-        words = range(_words(cohort))
-        return F.array(*(F.bit_or(F.when(member & (word == number), bit).otherwise(0)) for number in words))
-
-    sites = (
+    A bit set is a list of words of 64 samples each.
+    """
+    bit = F.expr("shiftleft(1L, sample_no % 64)")
+    planes = [F.bit_or(F.when(F.col("dosage") >= least, bit)).alias(name) for name, least in _PLANES.items()]
+    # A site has one row per sample at most, so it can be gathered by one shuffle for both aggregates.
+    words = (
         cohort.numbered(dosages)
-        .groupBy(*SITE)
-        .agg(
-            site_id(),
-            (F.avg("dosage") / 2).alias("af"),
-            (F.min("dosage") < F.max("dosage")).alias("varies"),
-            *(plane(least).alias(name) for name, least in _PLANES.items()),
-        )
+        .repartition(*SITE)
+        .groupBy(*SITE, F.shiftright("sample_no", 6).alias("word_no"))
+        .agg(F.min("first_call_id").alias("first_call_id"), F.struct(*planes).alias("word"))
+    )
+    gathered = grouped(words, SITE).agg(
+        site_id(), F.map_from_entries(F.collect_list(F.struct("word_no", "word"))).alias("words")
     )
-    return materialize(sites.drop("end_pos", "alt_allele"))
+
+    def bit_set(name: str) -> Column:
+        return F.expr(f"transform(sequence(0, {_n_words(cohort) - 1}), number -> coalesce(words[number].{name}, 0L))")
+
+    n_called, n_carriers, n_double = (_shared(name, name, cohort) for name in _PLANES)
+    frequency = {
+        "af": F.try_divide(n_carriers + n_double, 2 * n_called),
+        "varies": (n_carriers > 0) & (n_double < n_called) & ((n_carriers < n_called) | (n_double > 0)),
+    }
+    packed = gathered.select("site_id", "chrom", "pos", *(bit_set(name).alias(name) for name in _PLANES))
+    return materialize(packed.withColumns(frequency))
 
 
 def unpacked_dosages(cohort: Cohort) -> Column:
@@ -55,37 +65,47 @@ def unpacked_dosages(cohort: Cohort) -> Column:
     return F.expr(f"transform(array_repeat(0, {len(cohort)}), (_, place) -> {dosage})")
 
 
-def _words(cohort: Cohort) -> int:
+def _n_words(cohort: Cohort) -> int:
     return max(len(cohort) - 1, 0) // 64 + 1
 
 
-def linked_pairs(sites: DataFrame, cohort: Cohort, window: int = WINDOW) -> DataFrame:
-    """The dosage correlation of packed sites within ``window`` bases, over the samples called at both.
+def _shared(one: str, other: str, cohort: Cohort) -> Column:
+    """The number of samples in both bit sets. A short sum is spelled out, so that Spark can compile it."""
+    if _n_words(cohort) > _UNROLLED_WORDS:
+        return F.expr(f"aggregate(zip_with({one}, {other}, (a, b) -> a & b), 0L, (n, both) -> n + bit_count(both))")
+    counts = (f"bit_count({one}[{word}] & {other}[{word}])" for word in range(_n_words(cohort)))
+    return F.expr(f"bigint({' + '.join(counts)})")
 
-    Of each pair, site_id and pos are the earlier site's and later_id and later_pos the other's.
-    """
-    earlier = sites.where("varies").select("chrom", "site_id", "pos", *_PLANES, floor_div("pos", window).alias("bin"))
+
+def _nearby_pairs(sites: DataFrame, window: int) -> DataFrame:
+    """Each two sites within ``window`` bases, once. The later one's columns start with later_."""
+    earlier = sites.select("chrom", "site_id", "pos", *_PLANES, floor_div("pos", window).alias("bin"))
     renamed = {"site_id": "later_id"} | {name: f"later_{name}" for name in ("pos", *_PLANES)}
     later = earlier.withColumnsRenamed(renamed).withColumn("bin", F.explode(F.array("bin", F.col("bin") - 1)))
     gap = F.col("later_pos") - F.col("pos")
     in_reach = gap.between(1, window) | ((gap == 0) & (F.col("site_id") < F.col("later_id")))
-    pairs = spread_join(earlier, later, ["chrom", "bin"]).where(in_reach)
+    return spread_join(earlier, later, ["bin", "chrom"]).where(in_reach)
+
+
+def linked_pairs(sites: DataFrame, cohort: Cohort, window: int = WINDOW) -> DataFrame:
+    """The dosage correlation of packed sites within ``window`` bases, over the samples called at both.
+
+    Of each pair, site_id and pos are the earlier site's and later_id and later_pos the other's. The
+    moments are whole numbers, scaled by the square of n_samples, so r2 is rounded only once.
+    """
 
     def both(own: str, other: str) -> Column:
-        counts = (f"bit_count({own}[{word}] & later_{other}[{word}])" for word in range(_words(cohort)))
-        return F.expr(" + ".join(counts)).cast("bigint")
+        return _shared(own, f"later_{other}", cohort)
 
     # A dosage is carrier + double, and its square is carrier + 3 * double.
-    sums = pairs.withColumns(
-        {
-            "n_samples": both("called", "called"),
-            "x": both("carrier", "called") + both("double", "called"),
-            "y": both("called", "carrier") + both("called", "double"),
-            "xx": both("carrier", "called") + 3 * both("double", "called"),
-            "yy": both("called", "carrier") + 3 * both("called", "double"),
-            "xy": sum(both(own, other) for own in ("carrier", "double") for other in ("carrier", "double")),
-        }
-    )
+    sums = {
+        "n_samples": both("called", "called"),
+        "x": both("carrier", "called") + both("double", "called"),
+        "y": both("called", "carrier") + both("called", "double"),
+        "xx": both("carrier", "called") + 3 * both("double", "called"),
+        "yy": both("called", "carrier") + 3 * both("called", "double"),
+        "xy": sum(both(own, other) for own in ("carrier", "double") for other in ("carrier", "double")),
+    }
     moments = {
         "covariance": F.expr("n_samples * xy - x * y"),
         "variance": F.expr("n_samples * xx - x * x"),
@@ -93,7 +113,9 @@ def linked_pairs(sites: DataFrame, cohort: Cohort, window: int = WINDOW) -> Data
     }
     spread = F.col("variance") * F.col("later_variance")
     return (
-        sums.withColumns(moments)
+        _nearby_pairs(sites.where("varies"), window)
+        .withColumns(sums)
+        .withColumns(moments)
         .where(spread > 0)
         .withColumn("r2", F.col("covariance") * F.col("covariance") / spread)
         .select("chrom", "site_id", "pos", "later_id", "later_pos", "n_samples", "r2", *moments)

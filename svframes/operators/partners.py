@@ -2,78 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from svframes.functions.calls import CALLERS, MANTA, MAX_DISTANCE, SMOOVE, call_end
-from svframes.functions.text import floor_div, holds
+from svframes.functions.text import floor_div
 from svframes.operators.filters import of_call_sets
 from svframes.operators.intervals import each_bin
 from svframes.operators.joins import spread_join
+from svframes.workspace import lookup_table, materialize
 
-_CELL = ["_pos_cell", "_end_cell", "sample_name", "chrom", "call_set"]
-
+_POINT = ["sample_name", "call_set", "chrom", "pos", "end_pos", "svtype"]
 
-def confirm_calls(calls: DataFrame, evidence: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Add whether each call has a partner (``confirmed``), and whether it has one of its ``same_type``.
 
-    A partner is a row of ``evidence`` from the other caller with the same sample and chrom and both
-    breakpoints within ``max_distance``. end_pos must be filled on both sides. Each call meets a
-    single row, which outlines the evidence within reach of its grid cell.
-    """
-    side = 8 * max_distance + 1
+def _cell_bits(max_distance: int) -> int:
+    """Grid cells are about four times as wide as a call's reach, so a call reaches two of them on average."""
+    return max_distance.bit_length() + 2
 
-    def is_close(partner: Column) -> Column:
-        near_start = F.abs(partner.pos - F.col("pos")) <= max_distance
-        return near_start & F.col("end_pos").between(partner.lowest, partner.highest)
 
-    def is_alike(partner: Column) -> Column:
-        return (partner.svtype == F.col("svtype")) & is_close(partner)
+def _outlines(evidence: DataFrame, max_distance: int) -> DataFrame:
+    """Each start among the evidence with the range of ends that it confirms, once for every grid cell in reach.
 
-    placed = calls.withColumns({"_pos_cell": floor_div("pos", side), "_end_cell": floor_div("end_pos", side)})
-    return placed.join(_outlines(evidence, max_distance, side), _CELL, "left").select(
-        *calls.columns,
-        holds(F.exists("_partners", is_close)).alias("confirmed"),
-        holds(F.exists("_partners", is_alike)).alias("same_type"),
+    Among calls with one start and ends in one narrow band, the lowest and highest end together
+    confirm everything that the others do. That bounds a cell's rows by its width, not by its calls.
+    """
+    pos, bits = F.col("pos"), _cell_bits(max_distance)
+    outlines = (
+        evidence.withColumn("band", floor_div("end_pos", 2 * max_distance + 1))
+        .groupBy("sample_name", "call_set", "chrom", "svtype", "pos", "band")
+        .agg((F.min("end_pos") - max_distance).alias("lowest"), (F.max("end_pos") + max_distance).alias("highest"))
+        .withColumn("pos_cell", each_bin(pos - max_distance, pos + max_distance, bits))
+        .withColumn("end_pos_cell", each_bin(F.col("lowest"), F.col("highest"), bits))
+        .drop("band")
     )
+    return lookup_table(outlines.toDF(*(f"other_{name}" for name in outlines.columns)))
 
 
-def _outlines(evidence: DataFrame, max_distance: int, side: int) -> DataFrame:
-    """Per grid cell and for the other caller, each start in reach and the range of ends that it confirms.
+def _having_partner(calls: DataFrame, outlines: DataFrame, max_distance: int, same_type: bool = False) -> DataFrame:
+    """The calls with a partner. A semi join stops at a call's first one and never forms the pairs."""
+    shared = ["sample_name", "chrom", *(["svtype"] if same_type else [])]
+    is_partner = [
+        *(F.shiftright(axis, _cell_bits(max_distance)) == F.col(f"other_{axis}_cell") for axis in ("pos", "end_pos")),
+        *(F.col(name) == F.col(f"other_{name}") for name in shared),
+        F.when(F.col("call_set") == MANTA, SMOOVE).otherwise(MANTA) == F.col("other_call_set"),
+        F.abs(F.col("pos") - F.col("other_pos")) <= max_distance,
+        F.col("end_pos").between(F.col("other_lowest"), F.col("other_highest")),
+    ]
+    return calls.join(outlines, is_partner, "left_semi")
 
-    Among calls with one start and ends in one narrow band, the lowest and highest end together
-    confirm everything that the others do. That bounds a cell's list by its width, not by its calls.
-    """
-
-    def cells(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(floor_div(low, side), floor_div(high, side)))
 
-    band = floor_div("end_pos", 2 * max_distance + 1)
-    return (
-        evidence.groupBy("sample_name", "chrom", "call_set", "svtype", "pos", band)
-        .agg((F.min("end_pos") - max_distance).alias("lowest"), (F.max("end_pos") + max_distance).alias("highest"))
-        .withColumn("_pos_cell", cells(F.col("pos") - max_distance, F.col("pos") + max_distance))
-        .withColumn("_end_cell", cells(F.col("lowest"), F.col("highest")))
-        .groupBy(*_CELL)
-        .agg(F.collect_list(F.struct("pos", "lowest", "highest", "svtype")).alias("_partners"))
-        .replace({MANTA: SMOOVE, SMOOVE: MANTA}, subset=["call_set"])
-    )
+def confirm_calls(calls: DataFrame, evidence: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The distinct calls, and whether a partner among the evidence has ``confirmed`` each. end_pos must be filled."""
+    partnered = _having_partner(calls, _outlines(evidence, max_distance), max_distance)
+    confirmed = partnered.select("call_id", F.lit(True).alias("confirmed")).distinct()
+    return calls.distinct().join(confirmed, "call_id", "left").fillna({"confirmed": False})
 
 
 def agreement(calls: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Per sample, discovery caller and type, how many calls the other caller confirms."""
-    points = of_call_sets(calls, *CALLERS).select(
-        "call_id", "sample_name", "call_set", "chrom", "pos", call_end().alias("end_pos"), "svtype"
-    )
+    once = of_call_sets(calls, *CALLERS).withColumn("end_pos", call_end()).select("call_id", *_POINT).distinct()
+    points = materialize(once.groupBy(*_POINT).count())
+    outlines = _outlines(points, max_distance)
+    tallied = {
+        "n_calls": points,
+        "n_confirmed": _having_partner(points, outlines, max_distance),
+        "n_same_type": _having_partner(points, outlines, max_distance, same_type=True),
+    }
     return (
-        confirm_calls(points.distinct(), points, max_distance)
+        reduce(DataFrame.union, (rows.withColumn("tally", F.lit(name)) for name, rows in tallied.items()))
         .groupBy("sample_name", "call_set", "svtype")
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if("confirmed").alias("n_confirmed"),
-            F.count_if("same_type").alias("n_same_type"),
-            (F.count_if("confirmed") / F.count("*")).alias("confirmed_share"),
-        )
+        .agg(*(F.sum(F.when(F.col("tally") == name, F.col("count")).otherwise(0)).alias(name) for name in tallied))
+        .withColumn("confirmed_share", F.col("n_confirmed") / F.col("n_calls"))
     )
 
 
@@ -88,7 +89,7 @@ def partner_pairs(calls: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
     # A call of the second caller enters every grid cell in its reach, and meets old calls only if it is new.
     wanted = F.when(F.col("smoove_is_new"), F.lit([True, False])).otherwise(F.lit([True]))
     first, second, gaps = side(MANTA), side(SMOOVE).withColumn("manta_is_new", F.explode(wanted)), {}
-    bits = max_distance.bit_length() + 2
+    bits = _cell_bits(max_distance)
     for axis, gap in (("pos", "pos_gap"), ("end_pos", "end_gap")):
         here, there = F.col(f"{MANTA}_{axis}"), F.col(f"{SMOOVE}_{axis}")
         first = first.withColumn(f"{axis}_cell", F.shiftright(here, bits))

@@ -61,6 +61,12 @@ def _pair_sums(partials: DataFrame, cohort: Cohort, names: Sequence[str], by: Se
     return sums.select(*by, cohort.name_of("i").alias("sample_i"), cohort.name_of("j").alias("sample_j"), *names)
 
 
+def _sums_of_different(sites: DataFrame, cohort: Cohort, summarize: Summary, names: Sequence[str]) -> DataFrame:
+    """The sums over all sites for each two different samples, the smaller name first."""
+    partials = _partial_sums(sites.withColumn("class_set", F.lit("")), len(cohort), summarize, names)
+    return _pair_sums(partials.where(F.col("i") < F.col("j")), cohort, names)
+
+
 def kinship(sites: DataFrame, cohort: Cohort, hom_ref: int = 0, by_class: bool = False) -> DataFrame:
     """The additive relationship matrix (VanRaden 2008) as sample_i, sample_j, kinship and n_markers.
 
@@ -101,11 +107,22 @@ def discordance(sites: DataFrame, cohort: Cohort) -> DataFrame:
         return np.stack(np.broadcast_arrays(compared, differing, len(cells)))
 
     names = ["n_compared", "discordance", "n_sites"]
-    partials = _partial_sums(sites.withColumn("class_set", F.lit("")), len(cohort), summarize, names)
-    sums = _pair_sums(partials.where(F.col("i") < F.col("j")), cohort, names).where(F.col("n_compared") > 0)
+    sums = _sums_of_different(sites, cohort, summarize, names).where(F.col("n_compared") > 0)
     return sums.withColumns({name: F.col(name).cast("bigint") for name in names})
 
 
+def jaccard(sites: DataFrame, cohort: Cohort) -> DataFrame:
+    """For each two samples, the sites where both ``cells`` are 1 as a share of those where either is."""
+
+    def summarize(cells: pa.Array, n: int, band: slice) -> np.ndarray:
+        present = to_matrix(cells, n).astype(np.float64)
+        sizes, both = present.sum(axis=0), present[:, band].T @ present
+        return np.stack([both, sizes[band, None] + sizes - both])
+
+    sums = _sums_of_different(sites, cohort, summarize, ["n_both", "n_either"])
+    return sums.select("sample_i", "sample_j", (F.col("n_both") / F.col("n_either")).alias("jaccard"))
+
+
 def kinship_rows(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each sample's kinship to all samples, in name order, as ``cells``."""
     row = F.sort_array(F.collect_list(F.struct("sample_j", "kinship"))).kinship
@@ -134,7 +151,8 @@ def principal_components(pairs: DataFrame, cohort: Cohort, by: str | None = None
 def _decompose(rows: pa.Table) -> pa.Table:
     rows, n = rows.sort_by("sample_name"), len(rows)
     matrix = to_matrix(rows["cells"].combine_chunks(), n)
-    directions, lengths, _ = np.linalg.svd(matrix - matrix.mean(axis=0))
+    # Kinship is symmetric and its columns sum to zero, so centring leaves it symmetric.
+    directions, lengths, _ = np.linalg.svd(matrix - matrix.mean(axis=0), hermitian=True)
     variances = lengths**2 / max(n - 1, 1)
     scores = directions * lengths * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(n)])
     kept = variances > MIN_VARIANCE_RATIO * variances[0]

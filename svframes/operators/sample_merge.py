@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.functions.calls import call_end, is_oversize
+from svframes.functions.calls import call_end, is_oversize, is_passing
 from svframes.functions.genotypes import NO_CALL, alt_alleles, called_alleles, missing_as_ref, renumbered
 from svframes.functions.text import or_text, pieces
 from svframes.operators.cohort import Cohort
 from svframes.operators.ordering import grouped, keep_last
 
 SITE = ["chrom", "pos", "end_pos", "alt_allele"]
+_RECORD = ["sample_name", "call_id", "gt", "qual", "filter_status"]
+
+
+def _site_quality() -> list[Column]:
+    """A site has the best qual of its records, and passes if one of them does; else it fails as its first sample."""
+    status = F.when(F.bool_or(is_passing()), "PASS").otherwise(F.min_by("filter_status", "sample_name"))
+    return [F.max("qual").alias("qual"), status.alias("filter_status")]
 
 
 def merge_by_position(calls: DataFrame) -> DataFrame:
@@ -25,12 +32,13 @@ def merge_by_position(calls: DataFrame) -> DataFrame:
     one are extended by what they lack. The first sample by name describes the variant.
     """
     described = ["end_pos", "svtype", "svlen", "contig"]
-    needed = calls.select("chrom", "pos", "sample_name", "call_id", "ref_allele", "alt_allele", "gt", *described)
+    needed = calls.select("chrom", "pos", "ref_allele", "alt_allele", *_RECORD, *described)
     record = F.struct("sample_name", F.length("ref_allele").alias("ref_length"), "alt_allele", "gt")
     sites = grouped(keep_last(needed, ["chrom", "pos", "sample_name"], "call_id"), ["chrom", "pos"]).agg(
         F.sort_array(F.collect_list(record)).alias("records"),
         F.min(F.struct(-F.length("ref_allele"), "ref_allele")).ref_allele.alias("ref_allele"),
         F.min_by(F.struct(*described), "sample_name").alias("first"),
+        *_site_quality(),
     )
 
     def extended_alts(record: Column) -> Column:
@@ -53,7 +61,7 @@ def merge_by_position(calls: DataFrame) -> DataFrame:
             F.array_join("alts", ",").alias("alt_allele"),
             F.size("records").cast("bigint").alias("n_samples"),
             F.zip_with("records", "own_alts", merged_call).alias("calls"),
-            "first.*",
+            "first.*", "qual", "filter_status",
         )
     )
 
@@ -67,13 +75,14 @@ def fill_missing_genotypes(sites: DataFrame) -> DataFrame:
 def paste_square(calls: DataFrame) -> DataFrame:
     """Paste re-genotyped samples by exact site, and tell whether any of their records is ``oversize``."""
     described = ["ref_allele", "svtype", "svlen"]
-    needed = calls.withColumn("end_pos", call_end()).select(*SITE, "sample_name", "call_id", "gt", *described)
+    needed = calls.withColumn("end_pos", call_end()).select(*SITE, *_RECORD, *described)
     sites = grouped(keep_last(needed, [*SITE, "sample_name"], "call_id"), SITE).agg(
         F.collect_list(F.struct("sample_name", or_text("gt", NO_CALL).alias("gt"))).alias("calls"),
         F.bool_or(is_oversize()).alias("oversize"),
         F.min_by(F.struct(*described), "sample_name").alias("first"),
+        *_site_quality(),
     )
-    return sites.select(*SITE, "first.*", "calls", "oversize")
+    return sites.select(*SITE, "first.*", "qual", "filter_status", "calls", "oversize")
 
 
 def absent_records(square: DataFrame, cohort: Cohort) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.functions.calls import call_end, sv_size
 from svframes.functions.text import constant_array
 from svframes.operators.cohort import Cohort
-from svframes.workspace import deal_by, lookup_table, materialize
+from svframes.operators.relationship import jaccard
+from svframes.workspace import measure
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 COUNT_SKETCH_BITS = 15
-SET_SKETCH_BITS = 13
+SITES_PER_SAMPLE = 8192
+_LARGEST_HASH = 2**63 - 1
 
 
 def discovery_curve(calls: DataFrame) -> DataFrame:
@@ -44,27 +46,19 @@ def size_quantiles(calls: DataFrame, percentiles: Sequence[int] = PERCENTILES) -
     )
 
 
-def sample_similarity(carried: DataFrame) -> DataFrame:
-    """The Jaccard index of every two samples' sites, from one theta sketch per sample."""
+def sample_similarity(carried: DataFrame, sites_per_sample: int = SITES_PER_SAMPLE) -> DataFrame:
+    """The Jaccard index of every two samples' sites, estimated on the sites with the lowest hashes.
 
-    def union(first: str, second: str) -> Column:
-        return F.theta_union(first, second, SET_SKETCH_BITS)
+    All samples share one hash limit, set so that even the smallest keeps about ``sites_per_sample``.
+    That gives a standard error below 0.006, and the exact index if a sample has no more sites than that.
+    """
+    site = F.shiftrightunsigned(F.xxhash64("chrom", "pos", call_end(), "alt_allele"), 1)
+    hashed = carried.select("sample_name", site.alias("site"))
+    sizes = hashed.groupBy("sample_name").agg(F.approx_count_distinct("site").alias("n_sites"))
+    sizes, smallest = measure(sizes, n_sites=F.min("n_sites"))
+    limit = _LARGEST_HASH * sites_per_sample // max(smallest["n_sites"] or 0, sites_per_sample)
 
-    site = F.xxhash64("chrom", "pos", call_end(), "alt_allele")
-    sketches = carried.groupBy("sample_name").agg(F.theta_sketch_agg(site, SET_SKETCH_BITS).alias("sites"))
-    # A union trims a sketch to its nominal size, which makes the sketches of equal sets identical.
-    sketches = materialize(sketches.withColumn("sites", union("sites", "sites")))
-    cohort = Cohort.of(sketches)
-    numbered = cohort.numbered(sketches)
-
-    pairs = (
-        deal_by(numbered.where(F.col("sample_no") > 0), "sample_name")
-        .withColumnsRenamed({"sample_name": "sample_j", "sites": "other_sites"})
-        .withColumn("sample_no", F.explode(F.sequence(F.lit(0), F.col("sample_no") - 1)))
-        .join(lookup_table(numbered), "sample_no")
-    )
-    either = union("sites", "other_sites")
-    # Intersecting with the union as well puts both counts on the same sample of hashes.
-    both = F.theta_intersection(F.theta_intersection("sites", "other_sites"), either)
-    jaccard = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
-    return pairs.select(F.col("sample_name").alias("sample_i"), "sample_j", jaccard.alias("jaccard"))
+    cohort = Cohort.of(sizes)
+    carriers = F.collect_set(F.struct("sample_name", F.lit(1))).alias("calls")
+    sites = hashed.where(F.col("site") <= limit).groupBy("site").agg(carriers)
+    return jaccard(sites.withColumn("cells", cohort.spread("calls", F.lit(0))), cohort)

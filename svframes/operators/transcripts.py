@@ -62,8 +62,8 @@ def _affected_places(calls: DataFrame) -> DataFrame:
     return variants.select(*described, F.inline(places)).dropna(subset="span_start")
 
 
-def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per distinct variant and touched transcript: its terms joined by '&', and the worst impact."""
+def _touched_transcripts(calls: DataFrame, features: DataFrame) -> DataFrame:
+    """Per distinct variant and transcript, which parts the variant covers and which breakpoints lie inside."""
     start, end, part_start, part_end = map(F.col, ("span_start", "span_end", "part_start", "part_end"))
     is_exon, is_mate = F.col("is_exon"), F.col("is_mate")
     shared_bases = F.least(end, part_end) - F.greatest(start, part_start) + 1
@@ -72,7 +72,7 @@ def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
     on_splice_site = (F.greatest(start, "first_base") < part_start) | (F.least(end, "last_base") > part_end)
     extent = F.col("transcript_start"), F.col("transcript_end")
 
-    touched = (
+    return (
         overlap_join(_affected_places(calls), _transcript_parts(features))
         .groupBy("variant", "gene_id")
         .agg(
@@ -87,6 +87,14 @@ def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
             F.bool_or((is_mate | ~F.col("has_mate")) & end.between(*extent)).alias("has_second_break"),
         )
     )
+
+
+def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
+    """One row per distinct variant and touched transcript: its terms joined by '&', and the worst impact.
+
+    Two transcripts are fused if each holds just one of the variant's breakpoints.
+    """
+    touched = _touched_transcripts(calls, features)
     first_only = F.col("has_first_break") & ~F.col("has_second_break") & ~F.col("whole_transcript")
     second_only = F.col("has_second_break") & ~F.col("has_first_break") & ~F.col("whole_transcript")
     variant = Window.partitionBy("variant")

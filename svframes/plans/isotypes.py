@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from svframes.functions.genotypes import unphased
 from svframes.operators import concordance, relationship
-from svframes.operators.cohort import align_to_cohort
+from svframes.operators.cohort import Cohort
 from svframes.operators.concordance import IsotypeRules
 from svframes.operators.statistics import allele_kinds
 from svframes.sinks.text import write_delimited
@@ -116,4 +116,5 @@ def _snp_discordance(spark: SparkSession, data_dir: str, vcf_files: str | None)
     headers = lookup_table(vcf.headers(lines))
     snps = vcf.records(vcf.check_lines(lines, headers), keep=("fields",)).where(F.array_contains(allele_kinds(), "snp"))
     called = vcf.with_format_values(snps, "GT", "cells").withColumn("cells", F.transform("cells", unphased))
-    return relationship.discordance(*align_to_cohort(called, headers, F.lit(None)))
+    cohort = Cohort.of(headers, F.explode("samples"))
+    return relationship.discordance(cohort.align(called, headers, F.lit(None)), cohort)

@@ -42,7 +42,7 @@ def learn_call_confirmation(
     folder = output_folder(spark, out_dir, "confirmation")
     calls = read_table(spark, data_dir, "sv_calls").withColumn("end_pos", call_end())
     placed = ("call_id", "sample_name", "call_set", "chrom", "pos", "end_pos")
-    own = of_call_sets(calls, MANTA).select(*placed, *confirmation.EVIDENCE).distinct()
+    own = of_call_sets(calls, MANTA).select(*placed, *confirmation.EVIDENCE)
     labelled = confirmation.with_features(confirm_calls(own, of_call_sets(calls, SMOOVE)))
     held_out = (F.col("chrom") == held_out_chrom).alias("held_out")
     examples = materialize(labelled.select("call_id", "qual", "confirmed", held_out, "features"))

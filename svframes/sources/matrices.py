@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svframes.functions.text import null_if, padded_fields, whole_number
-from svframes.operators.cohort import Cohort, align_to_cohort
+from svframes.operators.cohort import Cohort
 from svframes.schemas import MARKER_HEADER
 from svframes.sources.lines import accepted, with_fields
 from svframes.workspace import lookup_table, materialize, use_all_cores
@@ -62,6 +62,8 @@ def united_matrix(lines: DataFrame) -> tuple[DataFrame, Cohort]:
     ``section`` and ``place`` give the lines in file order.
     """
     markers = materialize(_marker_lines(check_lines(lines)).drop("samples").where(F.size("cells") > 0))
-    used = materialize(_headers(lines).join(markers.select("file_name").distinct(), "file_name"))
+    headers = _headers(lines)
+    cohort = Cohort.of(headers.join(markers.select("file_name").distinct(), "file_name"), F.explode("samples"))
     section = F.struct("file_name", F.shiftright("line_no", _SECTION_BITS).alias("lines"))
-    return align_to_cohort(markers.withColumns({"section": section, "place": F.col("line_no")}), used, F.lit("NA"))
+    ordered = markers.withColumns({"section": section, "place": F.col("line_no")})
+    return cohort.align(ordered, headers, F.lit("NA")), cohort

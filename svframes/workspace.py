@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
+_BYTES_PER_FIELD = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +59,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The rows are materialized and weighed. Up to BROADCAST_BYTES they are broadcast. A heavier table
     is shuffled afresh, which is the plan shape in which adaptive execution can split a hot key.
     """
-    stored, size = measure(rows, weight=F.expr("sum(octet_length(to_json(struct(*))))"))
+    row_bytes = f"{_BYTES_PER_FIELD * len(rows.columns)} + octet_length(string(struct(*)))"
+    stored, size = measure(rows, weight=F.expr(f"sum({row_bytes})"))
     return stored.hint("broadcast" if (size["weight"] or 0) <= BROADCAST_BYTES else "merge")
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from svframes import cli, workspace
 from svframes.catalog import JOBS
@@ -31,6 +32,13 @@ def test_outputs_and_checkpoints_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_modules_with_task_code_travel_with_their_tasks():
+    root = Path(workspace.__file__).parents[1]
+    with_task_code = [path for path in root.glob("svframes/**/*.py") if "import pyarrow" in path.read_text()]
+    names = {".".join(path.relative_to(root).with_suffix("").parts) for path in with_task_code}
+    assert names and names <= cloudpickle.list_registry_pickle_by_value()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,12 +1,17 @@
 """Breakpoint clusters and connected components against brute force."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from svframes.operators.clustering import cluster_calls
 from svframes.operators.components import connected_components
+from svframes.operators.points import Points
 
 CALL_SCHEMA = "call_id bigint, svtype string, pos bigint, end_pos bigint, svlen array<bigint>"
 
@@ -71,6 +76,27 @@ def test_crowded_point_stays_one_cluster_beside_its_neighbours(spark):
     assert len(assert_clusters(spark, crowd + neighbours)) == 3
 
 
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(*[st.integers(-20, 20)] * 2, st.none() | st.integers(0, 9)), min_size=1, max_size=60))
+def test_points_on_a_small_grid(rows):
+    pos, end, sizes = zip(*rows)
+    reach, everyone = [9 if size is None else size for size in sizes], range(len(rows))
+    table = pa.table({"pos": pos, "end_pos": end, "_reach": reach, "_sized": [size is not None for size in sizes]})
+    points = Points(table, np.zeros(len(rows), dtype=int))
+
+    def is_link(one: int, other: int) -> bool:
+        limit = max((sizes[row] for row in (one, other) if sizes[row] is not None), default=9)
+        return max(abs(pos[one] - pos[other]), abs(end[one] - end[other])) <= limit
+
+    def reached_by(chosen) -> set[tuple]:
+        steps = {row: product(range(-reach[row], reach[row] + 1), repeat=2) for row in chosen}
+        return {(points.cell[row], pos[row] + right, end[row] + up) for row in steps for right, up in steps[row]}
+
+    links = [pair for pair in combinations(everyone, 2) if is_link(*pair)]
+    assert groups_by_label(enumerate(points.first_linked())) == groups_of(everyone, links)
+    assert reached_by(np.flatnonzero(points.outermost())) == reached_by(everyone)
+
+
 def test_components_of_a_graph_that_needs_several_contractions(spark):
     pick = random.Random(3)
     path = pick.sample(range(300), 300)

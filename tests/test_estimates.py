@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from svframes.definitions import definition
+from svframes.operators.sketches import sample_similarity
 from svframes.plans import repeats, reports
+from svframes.sources.inputs import read_call_set
 from tests.comparison import rows_of, run_sql
 from tests.tables import call, deliver
 
@@ -52,6 +54,12 @@ def test_sample_similarity(spark, request, tables):
         assert jaccard == (1 if exact == 1 else pytest.approx(exact, abs=0.03))
 
 
+def test_sample_similarity_from_a_share_of_the_sites(spark, crowded):
+    large = read_call_set(spark, crowded, "recall").where("sample_name != 'D'")
+    same, first, second = (jaccard for *_, jaccard in rows_of(sample_similarity(large)))
+    assert same == 1 and first == second == pytest.approx(0.3, abs=0.02) and first != 0.3
+
+
 @pytest.mark.parametrize("tables", ["awkward", "medium"])
 def test_size_quantiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

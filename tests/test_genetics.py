@@ -75,7 +75,9 @@ def test_squares_built_in_bands_are_the_same(spark, awkward, monkeypatch, job):
     assert_matches_sql(JOBS[job](spark, awkward), awkward, definition(job))
 
 
-def test_linkage_over_more_than_64_samples(spark, linked):
+@pytest.mark.parametrize("unrolled_words", [1, 2])
+def test_linkage_over_more_than_64_samples(spark, linked, monkeypatch, unrolled_words):
+    monkeypatch.setattr(linkage, "_UNROLLED_WORDS", unrolled_words)
     assert_matches_sql(genetics.sv_linkage_pairs(spark, linked), linked, definition("sv_linkage_pairs"))
 
 

@@ -9,7 +9,7 @@ from svframes.functions.markers import MATRIX_NAMES
 from svframes.plans import annotation, call_sets, deliveries, haplotypes, ingest, isotypes, kinship, population, repeats
 from svframes.sinks.text import write_numbered_lines
 from tests.comparison import assert_same_rows, lines_of, part_files, read_delimited_parts, rows_of
-from tests.tables import deliver, feature, text_file
+from tests.tables import call, deliver, feature, text_file
 
 
 def read_vcf_parts(folder) -> tuple[list[str], list[list[str]]]:
@@ -214,3 +214,13 @@ def test_track_labels_are_added_to_info_and_defined_in_the_header(spark, tmp_pat
         record.format(9, "promoter=a%3Bb"),
         record.format(1, "END=50;promoter=a%3Bb,."),
     ]
+
+
+def test_merged_site_has_the_best_qual_and_passes_if_any_record_does(spark, tmp_path):
+    calls = [
+        call(1, qual=5.0, filter_status="MinQUAL"),
+        call(2, qual=70.125, sample_name="B"),
+        call(3, 5000, filter_status="MinGQ"),
+    ]
+    call_sets.merge_manta_cohort(spark, deliver(tmp_path / "data", sv_calls=calls), str(tmp_path))
+    assert [row[5:7] for row in read_vcf_parts(tmp_path / "calls.vcf")[1]] == [["70.13", "PASS"], [".", "MinGQ"]]
