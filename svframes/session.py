@@ -1,29 +1,37 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. Their results do not depend on any of them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+START_UP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Genotypes compress so well that a megabyte of shuffle can hold seconds of work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A run plans and compiles many stages, several of them more than once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# These apply only where neither the cluster nor the caller has a value.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Genotypes compress so well that a megabyte of shuffle can hold seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
-def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that spark-submit names, or on ``local_cores`` local cores."""
-    builder = SparkSession.builder.appName("svframes").config(map=SETTINGS)
+    builder = SparkSession.builder.appName("svframes").config(map=START_UP)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=settings or {}).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -1,4 +1,4 @@
-"""The command line and the shared folder."""
+"""The command line, the session and what a cluster needs."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 
 from svframes import cli, workspace
 from svframes.catalog import JOBS
+from svframes.session import build_session
 from tests.comparison import part_files, rows_of
 from tests.tables import call, deliver
 
@@ -20,6 +21,12 @@ def test_job_runs_with_typed_options(spark, tmp_path):
     assert part_files(out_dir / "kept_calls" / "sample_name=A" / "caller=manta")
 
 
+def test_session_defaults_give_way_to_the_callers_settings(spark, set_option):
+    set_option("spark.sql.session.timeZone", "Asia/Kolkata")
+    assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_every_job_is_described_in_the_help_and_in_the_readme():
     overview, readme = cli.build_parser().format_help(), (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in JOBS if name not in overview or f"`{name}`" not in readme] == []
