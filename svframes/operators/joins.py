@@ -12,16 +12,14 @@ from svframes.workspace import deal_by, lookup_table
 ROWS_PER_SHARE = 256
 
 
-def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int = ROWS_PER_SHARE
-) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that can be frequent on both sides.
 
     Adaptive execution judges skew by input bytes and overlooks a key whose output is the product
     of two modest inputs. Here each side of a hot key is dealt into shares, and every combination
     of a left and a right share becomes a join key of its own.
     """
-    hot = _hot_keys(left, right, keys, rows_per_share)
+    hot = _hot_keys(left, right, keys)
     if hot.isEmpty():
         return left.join(right, list(keys))
     shares, grid = lookup_table(hot), [*keys, "_left_share", "_right_share"]
@@ -30,19 +28,19 @@ def spread_join(
         # The share comes from the row's content, so that a retried task deals it the same way. Equal
         # rows travel as one, in bundles of a share's size, and are set free again after the shuffle.
         counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        bundles = counted.withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), F.lit(-rows_per_share))))
+        bundles = counted.withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), F.lit(-ROWS_PER_SHARE))))
         share = F.pmod(F.xxhash64(*bundles.columns), F.coalesce(f"{own}s", F.lit(1)))
         every_other = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
         placed = bundles.join(shares, list(keys), "left")
         dealt = deal_by(placed.select(*bundles.columns, share.alias(own), every_other.alias(other)), *grid)
-        each_copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(rows_per_share))))
+        each_copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(ROWS_PER_SHARE))))
         return dealt.withColumn("_copies", each_copy).drop("_copies")
 
     paired = deal(left, "_left_share", "_right_share").join(deal(right, "_right_share", "_left_share"), grid)
     return paired.drop("_left_share", "_right_share")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose output is larger than that of two full shares, with each side's number of shares."""
     marked = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in (("left", left), ("right", right))]
     counts = [F.count_if(F.col("side") == side).alias(side) for side in ("left", "right")]
@@ -51,6 +49,6 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_s
         .unionByName(marked[1])
         .groupBy(*keys)
         .agg(*counts)
-        .where(F.col("left").cast("double") * F.col("right") > rows_per_share**2)
-        .select(*keys, *(F.ceil(F.col(side) / rows_per_share).alias(f"_{side}_shares") for side in ("left", "right")))
+        .where(F.col("left").cast("double") * F.col("right") > ROWS_PER_SHARE**2)
+        .select(*keys, *(F.ceil(F.col(side) / ROWS_PER_SHARE).alias(f"_{side}_shares") for side in ("left", "right")))
     )

@@ -8,22 +8,29 @@ from pyspark.sql import functions as F
 from svframes import workspace
 from svframes.catalog import JOBS
 from svframes.definitions import definition
+from svframes.operators import joins
 from svframes.operators.intervals import overlap_join, union_intervals
-from svframes.operators.joins import spread_join
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize("distinct_rows", [1000, 2])
-def test_spread_join_is_complete_and_splits_a_hot_key(spark, set_option, distinct_rows):
+def test_spread_join_is_complete_and_splits_a_hot_key(spark, set_option, monkeypatch, distinct_rows):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", 8)
     set_option("spark.sql.shuffle.partitions", 8)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     left, right = (spark.range(600).select(key, (F.col("id") % distinct_rows).alias(name)) for name in "ab")
-    joined = spread_join(left, right, ["key"], rows_per_share=8)
+    joined = joins.spread_join(left, right, ["key"])
     assert_same_rows(joined, left.join(right, "key"))
     shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(shares) < sum(shares) / 4
 
 
+@pytest.mark.parametrize("job", ["join_refseq_hits", "sv_linkage_pairs", "stream_caller_pairs"])
+def test_results_stay_the_same_when_most_keys_are_hot(spark, monkeypatch, awkward, job):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", 1)
+    assert_matches_sql(JOBS[job](spark, awkward), awkward, definition(job))
+
+
 def test_overlap_join_reports_each_touching_pair_once(spark):
     pick = random.Random(1)
 
