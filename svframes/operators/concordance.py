@@ -28,7 +28,7 @@ class IsotypeRules:
     min_coverage: float = 20.0
     laboratory_strain: str = "LSJ1"
 
-    def judgement(self, n_sites: Column | None = None) -> dict[str, Column]:
+    def pair_columns(self, n_sites: Column | None = None) -> dict[str, Column]:
         """concordance and same_isotype from ``discordance``. The threshold is tested exactly, on whole numbers."""
         n_sites = F.lit(self.n_sites if n_sites is None else n_sites)
         tolerated = 1 - Fraction(str(self.min_concordance))
@@ -53,12 +53,12 @@ def _covered_pairs(pairs: DataFrame, covered: DataFrame) -> DataFrame:
 def pair_concordance(pairs: DataFrame, covered: DataFrame, rules: IsotypeRules) -> DataFrame:
     """Concordance of the covered pairs, plus one self pair for each unmatched strain and the laboratory strain."""
     compared = _covered_pairs(pairs, covered)
-    ends = compared.withColumns(rules.judgement()).withColumn("strain", F.explode(F.array("strain_i", "strain_j")))
+    ends = compared.withColumns(rules.pair_columns()).withColumn("strain", F.explode(F.array("strain_i", "strain_j")))
     strains = ends.groupBy("strain").agg(F.bool_or(holds(F.col("same_isotype"))).alias("matched"))
     unmatched = strains.where(~F.col("matched") & (F.col("strain") != rules.laboratory_strain)).select("strain")
     alone = unmatched.union(single_row(pairs.sparkSession, F.lit(rules.laboratory_strain)))
     added = alone.select("strain", "strain", F.lit(0), F.lit(True))
-    both = compared.withColumn("is_added", F.lit(False)).union(added).withColumns(rules.judgement())
+    both = compared.withColumn("is_added", F.lit(False)).union(added).withColumns(rules.pair_columns())
     return both.select(*compared.columns, "concordance", "same_isotype", "is_added")
 
 
@@ -114,7 +114,7 @@ def _first_owners(members: DataFrame) -> DataFrame:
 
 def transitive_groups(pairs: DataFrame, covered: DataFrame, rules: IsotypeRules) -> DataFrame:
     """Disjoint groups that follow near-identity through any number of strains."""
-    close = pairs.where(rules.judgement()["same_isotype"] & (F.col("strain_i") != F.col("strain_j")))
+    close = pairs.where(rules.pair_columns()["same_isotype"] & (F.col("strain_i") != F.col("strain_j")))
     ends = F.least("strain_i", "strain_j").alias("src"), F.greatest("strain_i", "strain_j").alias("dst")
     links = materialize(_covered_pairs(close, covered).select(*ends).distinct())
     degrees = links.select(F.explode(F.array("src", "dst")).alias("strain")).groupBy("strain").count()

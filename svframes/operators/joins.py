@@ -4,51 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.workspace import deal_by, lookup_table
+from svframes.workspace import deal_by, lookup_table, shuffle_width
 
 ROWS_PER_SHARE = 256
+CELLS_PER_PARTITION = 16
+
+_GRID = ["_left_share", "_right_share"]
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that can be frequent on both sides.
 
-    Adaptive execution judges skew by input bytes and overlooks a key whose output is the product
-    of two modest inputs. Here each side of a hot key is dealt into shares, and every combination
-    of a left and a right share becomes a join key of its own.
+    Adaptive execution finds skew by input bytes and overlooks a key whose output is the product of
+    two modest inputs. Here each side of a hot key is dealt into shares, and every cell of the grid
+    of left and right shares becomes a join key of its own.
     """
     hot = _hot_keys(left, right, keys)
     if hot.isEmpty():
         return left.join(right, list(keys))
-    shares, grid = lookup_table(hot), [*keys, "_left_share", "_right_share"]
+    shares = lookup_table(hot)
+    lefts, rights = _deal(left, shares, keys, *_GRID), _deal(right, shares, keys, *reversed(_GRID))
+    return lefts.join(rights, [*keys, *_GRID]).drop(*_GRID)
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # The share comes from the row's content, so that a retried task deals it the same way. Equal
-        # rows travel as one, in bundles of a share's size, and are set free again after the shuffle.
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        bundles = counted.withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), F.lit(-ROWS_PER_SHARE))))
-        share = F.pmod(F.xxhash64(*bundles.columns), F.coalesce(f"{own}s", F.lit(1)))
-        every_other = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
-        placed = bundles.join(shares, list(keys), "left")
-        dealt = deal_by(placed.select(*bundles.columns, share.alias(own), every_other.alias(other)), *grid)
-        each_copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(ROWS_PER_SHARE))))
-        return dealt.withColumn("_copies", each_copy).drop("_copies")
 
-    paired = deal(left, "_left_share", "_right_share").join(deal(right, "_right_share", "_left_share"), grid)
-    return paired.drop("_left_share", "_right_share")
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose output is larger than that of two full shares, with each side's number of shares.
 
+    A grid gets no more cells than can keep all partitions evenly busy, which bounds how often a row is copied.
+    """
+    cells = CELLS_PER_PARTITION * shuffle_width(left)
+
+    def n_shares(own: str, other: str) -> Column:
+        balanced = F.sqrt(F.col(own) / F.col(other) * cells)
+        return F.ceil(F.least(F.col(own) / ROWS_PER_SHARE, balanced, F.lit(cells))).alias(f"_{own}_shares")
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose output is larger than that of two full shares, with each side's number of shares."""
-    marked = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in (("left", left), ("right", right))]
-    counts = [F.count_if(F.col("side") == side).alias(side) for side in ("left", "right")]
     return (
-        marked[0]
-        .unionByName(marked[1])
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, F.lit(False)))
         .groupBy(*keys)
-        .agg(*counts)
+        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
         .where(F.col("left").cast("double") * F.col("right") > ROWS_PER_SHARE**2)
-        .select(*keys, *(F.ceil(F.col(side) / ROWS_PER_SHARE).alias(f"_{side}_shares") for side in ("left", "right")))
+        .select(*keys, n_shares("left", "right"), n_shares("right", "left"))
+    )
+
+
+def _deal(rows: DataFrame, shares: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """Put each row in one of its ``own`` side's shares, and send it to meet every share of the ``other`` side.
+
+    The share comes from the row's content, so a retried task deals it the same way. Equal rows take
+    the shares in turn from there, and travel as one row per share.
+    """
+    n_own, n_other = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
+    bundles = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .join(shares, list(keys), "left")
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least("_copies", n_own) - 1)))
+        .withColumn(own, F.pmod(F.hash(*rows.columns) + F.col("_turn"), n_own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
     )
+    each_copy = F.explode(F.sequence("_turn", F.col("_copies") - 1, n_own))
+    return deal_by(bundles, *keys, *_GRID).withColumn("_turn", each_copy).select(*rows.columns, *_GRID)

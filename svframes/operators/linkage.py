@@ -49,6 +49,7 @@ def packed_sites(dosages: DataFrame, cohort: Cohort) -> DataFrame:
     def bit_set(name: str) -> Column:
         return F.expr(f"transform(sequence(0, {_n_words(cohort) - 1}), number -> coalesce(words[number].{name}, 0L))")
 
+    # A site varies unless its dosages are all 0, all 2 or all 1.
     n_called, n_carriers, n_double = (_shared(name, name, cohort) for name in _PLANES)
     frequency = {
         "af": F.try_divide(n_carriers + n_double, 2 * n_called),

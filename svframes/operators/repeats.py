@@ -169,7 +169,7 @@ def with_class_sets(rows: DataFrame, evidence: DataFrame, by: Sequence[str] = ()
 def _best_markers(searched: DataFrame, hits: DataFrame) -> DataFrame:
     """The marker and class_set of each sequence's best repeats.
 
-    Contigs that differ only in their reference allele compete with each other. Class sets are judged
+    Contigs that differ only in their reference allele compete with each other. Class sets are based
     on all candidates, also those that lose.
     """
     found = materialize(candidates(hits).join(_sequences(searched), "query_key"))

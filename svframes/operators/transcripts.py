@@ -99,11 +99,11 @@ def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
     second_only = F.col("has_second_break") & ~F.col("has_first_break") & ~F.col("whole_transcript")
     variant = Window.partitionBy("variant")
     fused = (first_only & F.bool_or(second_only).over(variant)) | (second_only & F.bool_or(first_only).over(variant))
-    judged = touched.withColumns({"fused": fused, "cut": first_only | second_only}).select("variant.*", "*")
+    marked = touched.withColumns({"fused": fused, "cut": first_only | second_only}).select("variant.*", "*")
 
     terms = _consequences()
     listed = F.concat_ws("&", *(F.when(applies, term) for term, _, applies in terms))
-    return judged.select(
+    return marked.select(
         *VARIANT,
         "gene_id",
         F.coalesce(null_if(listed, ""), F.lit("intron_variant")).alias("effect"),

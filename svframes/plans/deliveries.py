@@ -38,8 +38,8 @@ def land_sv_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None
     is_sound = F.col("verdict") == "ok"
 
     def land(folder: str) -> None:
-        judged = with_verdicts(calls, manifest)
-        sound, faulty = judged.where(is_sound).drop("verdict").distinct(), judged.where(~is_sound).distinct()
+        checked = with_verdicts(calls, manifest)
+        sound, faulty = checked.where(is_sound).drop("verdict").distinct(), checked.where(~is_sound).distinct()
         concurrently(
             spark,
             partial(write_table, sound, f"{folder}/calls", ["chrom"], ["pos", "call_id"]),

@@ -102,7 +102,7 @@ def pairwise_snp_discordance(spark: SparkSession, data_dir: str, vcf_files: str
 
 def snp_concordance(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
     """Apply the isotype threshold straight to VCF files, with their number of SNP records as the site count."""
-    return _snp_discordance(spark, data_dir, vcf_files).withColumns(IsotypeRules().judgement(F.col("n_sites")))
+    return _snp_discordance(spark, data_dir, vcf_files).withColumns(IsotypeRules().pair_columns(F.col("n_sites")))
 
 
 def _comparisons(spark: SparkSession, data_dir: str, n_sites: int) -> tuple[DataFrame, DataFrame, IsotypeRules]:

@@ -56,8 +56,8 @@ def vcf_summary_stats(
 def vcf_sample_stats(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
     """Count each sample's genotypes and singletons, and average its read depth, over all VCF files."""
     sites = vcf.records(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files)), keep=("fields", "samples"))
-    judged = vcf.with_format_values(sites, "GT", "cells").withColumn("one_carrier", statistics.has_one_carrier("cells"))
-    cells = vcf.sample_values(judged, {"gt": "GT", "read_depth": "DP"})
+    marked = vcf.with_format_values(sites, "GT", "cells").withColumn("one_carrier", statistics.has_one_carrier("cells"))
+    cells = vcf.sample_values(marked, {"gt": "GT", "read_depth": "DP"})
     return statistics.genotype_counts(cells, ["sample_name"], F.avg(whole_number("read_depth")).alias("mean_depth"))
 
 
@@ -88,7 +88,7 @@ def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the size distribution of each call set's types, to judge the minimum size and the cap."""
+    """Estimate the size distribution of each call set's types, to choose the minimum size and the cap."""
     return sketches.size_quantiles(read_table(spark, data_dir, "sv_calls"))
 
 

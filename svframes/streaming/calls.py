@@ -105,10 +105,10 @@ def _count_carriers(records: DataFrame) -> DataFrame:
 
 
 def _carrier_records(calls: DataFrame) -> DataFrame:
-    judged = filters.of_call_sets(calls, RECALL).withColumns(
+    marked = filters.of_call_sets(calls, RECALL).withColumns(
         {"end_pos": call_end(), "carrier": is_carrier("gt"), "hom_alt": holds(F.col("gt") == HOM_ALT)}
     )
-    return judged.select(*SITE, "sample_name", "call_id", "carrier", "hom_alt")
+    return marked.select(*SITE, "sample_name", "call_id", "carrier", "hom_alt")
 
 
 def stream_site_carriers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,6 +147,7 @@ def stream_caller_pairs(
         seen = spark.read.schema(calls.schema).parquet(f"{folder}/calls")
         seen = seen.withColumn("is_new", F.col(BATCH_COLUMN) == batch_id)
         if batch_id:
+            # Stored calls matter only where this batch has calls too.
             active = seen.where("is_new").select("sample_name", "chrom").distinct()
             seen = seen.join(lookup_table(active), active.columns, "left_semi")
         append_once(partner_pairs(seen, max_distance), f"{folder}/table", batch_id)

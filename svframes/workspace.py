@@ -70,12 +70,17 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by key at the session's full width, for rows that are few in bytes but cause much work.
 
-    Adaptive execution would merge such partitions, since it judges them by their size alone.
+    Adaptive execution would merge such partitions, since it goes by their size alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows), *keys)
 
 
 def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
