@@ -47,10 +47,11 @@ def size_quantiles(calls: DataFrame, percentiles: Sequence[int] = PERCENTILES) -
 
 
 def sample_similarity(carried: DataFrame, sites_per_sample: int = SITES_PER_SAMPLE) -> DataFrame:
-    """The Jaccard index of every two samples' sites, estimated on the sites with the lowest hashes.
+    """The Jaccard index of every two samples' sites, estimated from FracMinHash sketches.
 
-    All samples share one hash limit, set so that even the smallest keeps about ``sites_per_sample``.
-    That gives a standard error below 0.006, and the exact index if a sample has no more sites than that.
+    Every site is hashed, and a sample's sketch is its hashes below a limit that all samples share.
+    The limit leaves even the smallest sample about ``sites_per_sample``. That gives a standard error
+    below 0.006, and the exact index if some sample has no more sites than that.
     """
     site = F.shiftrightunsigned(F.xxhash64("chrom", "pos", call_end(), "alt_allele"), 1)
     hashed = carried.select("sample_name", site.alias("site"))
