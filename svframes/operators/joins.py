@@ -67,4 +67,5 @@ def _deal(rows: DataFrame, shares: DataFrame, keys: Sequence[str], own: str, oth
         .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
     )
     each_copy = F.explode(F.sequence("_turn", F.col("_copies") - 1, n_own))
-    return deal_by(bundles, *keys, *_GRID).withColumn("_turn", each_copy).select(*rows.columns, *_GRID)
+    dealt = deal_by(bundles, *keys, *_GRID, tasks=shuffle_width(rows))
+    return dealt.withColumn("_turn", each_copy).select(*rows.columns, *_GRID)

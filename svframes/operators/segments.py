@@ -15,7 +15,7 @@ from svframes.functions.text import floor_div
 from svframes.operators.cohort import Cohort
 from svframes.operators.intervals import TILE_BITS, union_intervals
 from svframes.operators.ordering import number_rows, scan
-from svframes.workspace import concurrently, deal_by, lookup_table, materialize, ship_with_tasks
+from svframes.workspace import concurrently, deal_by, lookup_table, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,6 +26,7 @@ STRAIN_ALIASES = {"PX174": "RC301"}
 _MASK_BITS = 64
 _TILE_SEGMENTS = _MASK_BITS - 1
 _PAIRS_AT_ONCE = 50_000
+_CELLS_PER_TASK = 2_000_000
 
 
 def rename_strains(matches: DataFrame, aliases: Mapping[str, str] = STRAIN_ALIASES) -> DataFrame:
@@ -74,15 +75,16 @@ def segment_groups(matches: DataFrame) -> tuple[DataFrame, Cohort]:
     entry per strain: the first strain of its group (``leaders``), the group's size (``sizes``), and
     the leader that it had in the segment before (``previous``).
     """
-    strains, segments = concurrently(
+    strains, (segments, size) = concurrently(
         matches.sparkSession,
         partial(Cohort.of, matches, F.explode(F.array("strain1", "strain2"))),
-        partial(materialize, breakpoints(matches).drop("n_matches")),
+        partial(measure, breakpoints(matches).drop("n_matches"), segments=F.count("*")),
     )
     tiled = segments.withColumn("tile", _tile_of("segment_no"))
     masks = _pair_masks(matches, segments, strains)
-    tiles, pairs = (deal_by(rows, "chrom", "tile").groupBy("chrom", "tile") for rows in (tiled, masks))
     n_strains = len(strains)
+    tasks = size["segments"] * n_strains // _CELLS_PER_TASK
+    tiles, pairs = (deal_by(rows, "chrom", "tile", tasks=tasks).groupBy("chrom", "tile") for rows in (tiled, masks))
     groups = tiles.cogroup(pairs).applyInArrow(
         lambda tile, linked: _group_tile(tile, linked, n_strains),
         "chrom string, segment_no bigint, start_pos bigint, stop_pos bigint, "

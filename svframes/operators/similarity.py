@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from svframes.arrays import to_lists
 from svframes.operators.joins import spread_join
-from svframes.workspace import deal_by, materialize, ship_with_tasks
+from svframes.workspace import deal_by, materialize, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -22,6 +22,8 @@ MIN_JACCARD = 0.8
 BANDS = 32
 BAND_HASHES = 8
 
+_CONTIGS_PER_TASK = 10_000
+
 
 def kmers(sequence: Column | str, k: int) -> Column:
     """The distinct substrings of k characters."""
@@ -33,11 +35,13 @@ def similar_pairs(sites: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFra
 
     Copies of a contig are searched once, as one text, and told apart again only in the result.
     """
-    sites = materialize(sites.where(F.length("contig") >= KMER).withColumn("digest", F.unhex(F.sha2("contig", 256))))
-    distinct = deal_by(sites.groupBy("digest", "contig").agg(F.min("line_no").alias("text")), "text")
+    digested = sites.where(F.length("contig") >= KMER).withColumn("digest", F.unhex(F.sha2("contig", 256)))
+    sites, size = measure(digested, contigs=F.count("*"))
+    tasks = size["contigs"] // _CONTIGS_PER_TASK
+    distinct = deal_by(sites.groupBy("digest", "contig").agg(F.min("line_no").alias("text")), "text", tasks=tasks)
     texts = materialize(distinct.mapInArrow(_with_band_keys, f"{distinct.schema.toDDL()}, keys array<bigint>"))
 
-    similar = materialize(_jaccard(_proposals(texts), texts)).where(F.col("jaccard") >= min_jaccard)
+    similar = materialize(_jaccard(_proposals(texts), texts, tasks)).where(F.col("jaccard") >= min_jaccard)
     pairs = similar.union(texts.select("digest", "digest", F.lit(1.0)))
     for side in "ab":
         copies = sites.select(F.col("digest").alias(f"digest_{side}"), F.col("line_no").alias(side))
@@ -52,12 +56,12 @@ def _proposals(texts: DataFrame) -> DataFrame:
     return spread_join(one, other, ["key"]).where(F.col("text_a") < F.col("text_b")).drop("key").distinct()
 
 
-def _jaccard(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _jaccard(pairs: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
     """The digests of both texts and the exact overlap of their k-mer sets."""
     for side in "ab":
         renamed = texts.select("text", "digest", "contig").toDF(f"text_{side}", f"digest_{side}", side)
         pairs = pairs.join(renamed, f"text_{side}")
-    sets = deal_by(pairs, "text_a", "text_b").withColumns({side: kmers(side, KMER) for side in "ab"})
+    sets = deal_by(pairs, "text_a", "text_b", tasks=tasks).withColumns({side: kmers(side, KMER) for side in "ab"})
     shared = F.size(F.array_intersect("a", "b"))
     return sets.select("digest_a", "digest_b", (shared / (F.size("a") + F.size("b") - shared)).alias("jaccard"))
 

@@ -19,7 +19,7 @@ from svframes.plans.genetics import read_dosages
 from svframes.sinks.text import write_delimited
 from svframes.sources.inputs import read_call_set
 from svframes.sources.tables import read_table
-from svframes.workspace import concurrently, deal_by, materialize, output_folder
+from svframes.workspace import concurrently, materialize, output_folder, use_all_cores
 
 __all__ = [
     "learn_call_confirmation",
@@ -92,7 +92,7 @@ def classify_unknown_repeats(
     sites = contig_sites(read_table(spark, data_dir, "sv_contigs")).where(F.col("contig") != "NA")
     known = repeat_classes.known_classes(read_table(spark, data_dir, "repeat_hits"))
     examples = sites.join(known, "query_key", "left").withColumn("held_out", F.col("chrom") == held_out_chrom)
-    classified = materialize(repeat_classes.classify(materialize(deal_by(examples, "first_line"))))
+    classified = materialize(repeat_classes.classify(use_all_cores(materialize(examples))))
     path = f"{output_folder(spark, out_dir, 'repeat-classes')}/held_out_accuracy.tsv"
     write_delimited(repeat_classes.held_out_accuracy(classified), path)
     return classified.drop("baseline")

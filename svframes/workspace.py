@@ -75,12 +75,14 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by key at the session's full width, for rows that are few in bytes but cause much work.
+def deal_by(rows: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
+    """Shuffle by key over all cores, or over more ``tasks`` up to the session's shuffle width.
 
-    Adaptive execution would merge such partitions, since it goes by their size alone.
+    This is for rows that are few in bytes but cause much work. Adaptive execution would merge their
+    partitions, since it goes by size alone.
     """
-    return rows.repartition(shuffle_width(rows), *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(max(tasks, cores), shuffle_width(rows)), *keys)
 
 
 def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
