@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ _NORMALIZER = {
     ],
 }
 _CHUNK_END = "\n"
+# Beyond Latin, Greek and Cyrillic, Unicode versions disagree on some characters' case, class and composition.
+_VERSION_DEPENDENT_CHUNK = regex.compile(r"(?m)^([\x00-\x09\x0b-\u052f]*+[^\x00-\u052f].*)")
 
 
 class WordBpe:
@@ -47,7 +50,10 @@ class WordBpe:
         self.special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self.word = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|" + _CHUNK_END)
+        word_pattern = config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.word = regex.compile(f"{word_pattern}|{_CHUNK_END}")
+        self.normalizer = tokenizers.Tokenizer.from_file(path).normalizer
+        self.splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(word_pattern), "removed", invert=True)
         self.table = MergeTable((ids[a], ids[b], rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"]))
         self.inner_bytes = np.array([ids[letter] for letter in _byte_letters()])
         self.final_bytes = np.array([ids[letter + model["end_of_word_suffix"]] for letter in _byte_letters()])
@@ -83,11 +89,18 @@ class WordBpe:
         """Special tokens as they stand, and the normalized words between them."""
         words = []
         for part in self.special.split(text):
-            if part in self.special_ids:
-                words.append(part)
+            words += [part] if part in self.special_ids else self._ordinary_words(part)
+        return words
+
+    def _ordinary_words(self, text: str) -> list[str]:
+        """Chunks that depend on the Unicode version take the slower way through the tokenizer's own tables."""
+        words = []
+        for at, run in enumerate(_VERSION_DEPENDENT_CHUNK.split(text)):
+            if at % 2:
+                words += [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(run))]
             else:
                 # The tokenizer lowers each character alone, so a capital sigma never takes its final form.
-                words += self.word.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                words += self.word.findall(unicodedata.normalize("NFC", run).replace("Σ", "σ").lower())
         return words
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

@@ -12,32 +12,42 @@ UNMARKED, BOILERPLATE, FORM, MAIN, ARTICLE = range(5)
 # Groups of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
+    tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
-_CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th", "tr"), "th": ("td", "th", "tr"), "tr": ("tr",), "p": _BLOCKS}
+_CLOSED_BY = {
+    "p": _BLOCKS,
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 _ZONES = {"article": ARTICLE, "main": MAIN, "form": FORM} | dict.fromkeys(
     "aside dialog footer header menu nav".split(), BOILERPLATE
 )
 
 # Words by which sites name the parts of a page in class, id and role attributes.
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sharing sidebar social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _MODIFIERS = frozenset("category has no tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_RAW_TEXT = "script|style|title|textarea|noscript|iframe"
+# A comment, an element whose content is not markup, a tag, or a declaration.
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>])" + _ATTRIBUTES + r"(?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*>?|\Z))"
-    r"|(/?)([a-z][^\s/>]*+)(" + _ATTRIBUTES + r")>?"
+    rf"|({_RAW_TEXT})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*>?|\Z))"
+    rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )

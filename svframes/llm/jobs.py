@@ -60,7 +60,9 @@ def language_model_scores(spark: SparkSession, data_dir: str, depth: int = CONTE
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str, max_disclosure: float = privacy.MAX_DISCLOSURE) -> DataFrame:
+def personal_data_spans(
+    spark: SparkSession, data_dir: str, max_disclosure: float = privacy.MAX_DISCLOSURE
+) -> DataFrame:
     """Count and locate every document's personal data, and the terms that would give it away once it is masked."""
     found = privacy.sanitise(read_texts(spark, data_dir).select("doc_id", "text"), max_disclosure=max_disclosure)
     return _span_report(found.select("doc.doc_id", "spans"), privacy.RULES)
@@ -80,7 +82,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20, scale: int = 64) -> DataFrame:
-    """Find the exact k best inner products, after quantizing, of each vector whose id is a multiple of query_every."""
+    """Find the exact k best quantized inner products of each vector whose id is a multiple of query_every."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding"), scale).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)

@@ -74,8 +74,9 @@ def add_up(docs: DataFrame, tables: Sequence[KeyTable], head_bytes: int = HEAD_B
     partial = map_rows(docs, ["doc_id"], whole_text(), add_heads, ", ".join(fields))
     totals = partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     for table, chosen in zip(tables, in_head):
-        rare = partial.select("row", F.explode(f"rare_{table.name}").alias("key")).join(table.rows.where(~chosen), "key")
-        rest = rare.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in table.values)).alias("rest"))
+        rare = partial.select("row", F.explode(f"rare_{table.name}").alias("key"))
+        sums = F.struct(*(F.sum(name).alias(name) for name in table.values))
+        rest = rare.join(table.rows.where(~chosen), "key").groupBy("row").agg(sums.alias("rest"))
         completed = {name: F.col(name) + F.coalesce(f"rest.{name}", F.lit(0.0)) for name in table.values}
         totals = totals.join(rest, "row", "left").withColumns(completed).drop("rest", f"rare_{table.name}")
     return totals.drop("row")

@@ -41,8 +41,8 @@ def near_duplicates(
     words is one shingle; null, empty and blank texts have the fingerprint zero and link like any other.
 
     Every row gets ``doc_id``, ``document_key``, its ``fingerprint``, its group's smallest fingerprint as ``group`` and
-    smallest id as ``component_id``, which is null only if all the group's ids are. Ids play no part in linking, repeated
-    rows stay, other columns are ignored, and no documents give no rows.
+    smallest id as ``component_id``, which is null only if all the group's ids are. Ids play no part in linking,
+    repeated rows stay, other columns are ignored, and no documents give no rows.
     """
     keyed = docs.select("doc_id", "text", document_key().alias("document_key"))
     kernel = partial(_fingerprints, shingle_words=shingle_words)

@@ -4,14 +4,14 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
 ), numbered AS MATERIALIZED (SELECT * FROM texts),
-windows AS (
-    SELECT id AS item_id, least(len(words), 13) AS size,
-        unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS phrase
-    FROM numbered WHERE is_item AND len(words) > 0
+ahead AS MATERIALIZED (
+    SELECT is_item, id, n, first, list(word) OVER (PARTITION BY n ORDER BY first ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) AS words
+    FROM (SELECT is_item, id, n, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM numbered)
+), windows AS (
+    SELECT id AS item_id, len(words) AS size, words AS phrase FROM ahead WHERE is_item AND (first = 1 OR len(words) = 13)
 ), stretches AS (
-    SELECT n, unnest(range(1, len(words) - size + 2)) AS first,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM numbered JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words) WHERE NOT is_item
+    SELECT n, first, words[:size] AS phrase
+    FROM ahead JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words) WHERE NOT is_item
 ), hits AS (
     SELECT n, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
