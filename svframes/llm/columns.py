@@ -41,6 +41,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The whole ``text`` beside all columns under names that cannot clash, and those columns under their own names."""
+    places = [f"_{place}" for place in range(len(docs.columns))]
+    carried = docs.select("*", F.explode(F.array(whole_text()))).toDF(*places, "text")
+    return carried, [F.col(place).alias(name) for place, name in zip(places, docs.columns)]
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of an array under an associative ``combine``.
 

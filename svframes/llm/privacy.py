@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.llm.columns import computed_once, let, whole_text
+from svframes.llm.columns import computed_once, let, set_aside, whole_text
 from svframes.llm.spans import Rule, covered_before, find_spans, locate, replace_spans, span, with_excerpts
 from svframes.workspace import lookup_table, materialize
 
@@ -69,15 +69,14 @@ def sanitise(
     document carries no information, so no term discloses it. Repeated rows each count and each stay, ids are not read,
     other columns travel in ``doc`` whatever their names, and no documents give no rows. Texts are read whole.
     """
-    text = F.col("text")
-    texts = computed_once(docs.select(F.struct("*").alias("doc")), text=whole_text("doc.text"))
+    texts, columns = set_aside(docs)
+    text, doc = F.col("text"), F.struct(columns).alias("doc")
     may_match = [text.rlike(_TELLTALES[rule.kind]) if rule in RULES else F.lit(True) for rule in rules]
-    scanned = computed_once(texts, spans=find_spans(text, rules, may_match)).drop("text")
-    clean = scanned.where(F.size("spans") == 0).select("doc", F.col("doc.text").alias("sanitised"), "spans")
+    scanned = computed_once(texts, spans=find_spans(text, rules, may_match))
+    clean = scanned.where(F.size("spans") == 0).select(doc, doc["text"].alias("sanitised"), "spans")
 
     # Only documents with an entity are stored and joined.
     flagged = materialize(scanned.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()))
-    flagged = computed_once(flagged, text=whole_text("doc.text"))
     neighbours = materialize(_neighbours(flagged, reach))
     revealing = _disclosure(neighbours, docs).where(F.col("disclosure") >= max_disclosure).select("entity", "form")
     added = _term_spans(flagged, _verdicts(neighbours, lookup_table(revealing)), order=len(rules))
@@ -85,7 +84,7 @@ def sanitise(
     merged = F.sort_array(F.concat("spans", F.coalesce("added", F.array())))
     outside_entities = let(merged, lambda spans: _drop_covered_terms(spans, len(rules)))
     final = computed_once(flagged.join(added, "row", "left"), final=outside_entities)
-    rewritten = final.select("doc", replace_spans(text, F.col("final"), _replacement), "final")
+    rewritten = final.select(doc, replace_spans(text, F.col("final"), _replacement), "final")
     return clean.union(rewritten)
 
 

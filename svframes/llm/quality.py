@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.llm.columns import computed_once, whole_text
+from svframes.llm.columns import computed_once, set_aside
 from svframes.workspace import materialize, measure
 
 MAX_TRAINING_ROWS = 20_000
@@ -90,12 +90,14 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     A null text scores as the empty one. Null ids and repeated rows stay as they are, other columns are ignored, and no
     documents give no rows.
     """
-    return _with_statistics(docs.select("doc_id", "text")).select("doc.doc_id", ensemble.probability().alias("score"))
+    measured, (doc_id, _) = _with_statistics(docs.select("doc_id", "text"))
+    return measured.select(doc_id, ensemble.probability().alias("score"))
 
 
 def keep_good(docs: DataFrame, ensemble: RuleEnsemble, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """The rows that score at least ``accept_from``, with all their columns unchanged."""
-    return _with_statistics(docs).where(ensemble.probability() >= accept_from).select("doc.*")
+    measured, columns = _with_statistics(docs)
+    return measured.where(ensemble.probability() >= accept_from).select(columns)
 
 
 def _statistics() -> dict[str, Column]:
@@ -122,14 +124,13 @@ def _statistics() -> dict[str, Column]:
     }
 
 
-def _with_statistics(docs: DataFrame) -> DataFrame:
-    """Each row as a struct ``doc``, where its names cannot clash, and one column per statistic."""
-    texts = computed_once(docs.select(F.struct("*").alias("doc")), text=whole_text("doc.text"))
+def _with_statistics(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows with one column per statistic, and the expressions that give their own columns back."""
+    texts, columns = set_aside(docs)
     words, lines = (F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (r"\S+", r"[^\n]+"))
     parts = computed_once(texts, words=words, lines=lines, length=F.length("text"))
-    statistics = _statistics()
     counted = computed_once(parts, n_distinct=F.size(F.array_distinct("words")))
-    return computed_once(counted, **statistics).select("doc", *statistics)
+    return computed_once(counted, **_statistics()), columns
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -138,8 +139,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = usable.select("doc_id", F.col("quality").cast("double").alias("label")).distinct()
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id"), "label").limit(limit)
-    measured = _with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    rows = measured.select("doc.doc_id", "doc.label", *_statistics()).distinct()
+    measured, (doc_id, _, label) = _with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    rows = measured.select(doc_id, label, *_statistics()).distinct()
     return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
 
 

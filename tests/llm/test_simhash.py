@@ -42,8 +42,8 @@ def crowd(rng, n):
 def test_groups_equal_brute_force(spark, small, tmp_path):
     rng = random.Random(9)
     chain = [prose(rng, 900, vocabulary=4000)]
-    for _ in range(40):
-        chain.append(f"{chain[-1]} {prose(rng, 2)}")
+    for _ in range(80):
+        chain.append(f"{chain[-1]} {prose(rng, 4)}")
     rows = odd_rows([*chain, prose(rng, 70_000)]) + [(n + 100, t) for n, t in given(small, "documents", "doc_id", "text")]
     prints = [(n, fingerprint(text)) for n, text in rows]
     group, ids = groups_within([value for _, value in prints], 2), defaultdict(set)
