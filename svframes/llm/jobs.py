@@ -81,7 +81,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     return encode_and_decode(read_texts(spark, data_dir), tokenizer_file).drop("token_ids")
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20, scale: int = 64) -> DataFrame:
+def nearest_vectors(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20, scale: int = 64
+) -> DataFrame:
     """Find the exact k best quantized inner products of each vector whose id is a multiple of query_every."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding"), scale).alias("vector"))

@@ -37,7 +37,8 @@ def brute_force(rows, items, window_words, containment):
 def test_hits_equal_brute_force(spark, window_words, containment):
     rng = random.Random(7)
     items = list(enumerate(prose(rng, n) for n in (30, 14, 13, 12, 5, 3)))
-    items += [items[0], (10, items[1][1]), (11, "Two—words here"), (12, "ALONE"), (13, "?!"), (14, None), (None, "no id")]
+    items += [items[0], (10, items[1][1]), (11, "Two—words here"), (12, "ALONE")]
+    items += [(13, "?!"), (14, None), (None, "no id")]
 
     def quote():
         words = (rng.choice(items)[1] or "").split()[rng.randrange(2) :]

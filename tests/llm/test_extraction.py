@@ -36,7 +36,10 @@ CASES = [
     (f"<body class=sidebar><form><div class=has-sidebar><main><p>{LONG}</p></main></div></form>", LONG),
     ("<article><pre>x <span class=comment># why</span></pre><h2 id=menu>Menu</h2></article>", "x # why Menu"),
     ("<article><ul><li class=share>x<li>one<li>two</ul><table><tr><td>a<td>b</table></i></article>", "one two a b"),
-    (f"{MENU}<div><div>{LONG}</div><div>A short line here</div><div>{LONG}</div></div>{MENU}", f"{LONG} A short line here {LONG}"),
+    (
+        f"{MENU}<div><div>{LONG}</div><div>A short line here</div><div>{LONG}</div></div>{MENU}",
+        f"{LONG} A short line here {LONG}",
+    ),
     ("<div>" * 20_000 + "deep", "deep"),
     ("<article>" + "<p>line" * 20_000, " ".join(["line"] * 20_000)),
 ]
@@ -83,7 +86,8 @@ def test_the_cut_is_the_cheapest_labelling_with_the_least_content(seed):
         preferences = [rng.randint(-6, 6) for _ in range(8)]
         edges = [(*rng.sample(range(8), 2), rng.randint(1, 4)) for _ in range(10)]
         costs = {
-            labels: sum(cost for a, b, cost in edges if labels[a] != labels[b]) - sum(itertools.compress(preferences, labels))
+            labels: sum(cost for a, b, cost in edges if labels[a] != labels[b])
+            - sum(itertools.compress(preferences, labels))
             for labels in itertools.product([False, True], repeat=8)
         }
         cheapest = min((cost, sum(labels), labels) for labels, cost in costs.items())[2]

@@ -46,7 +46,8 @@ def test_the_lasso_keeps_few_rules_and_ignores_unusable_labels(spark):
 
 
 def test_rules_compile_to_their_weights(spark):
-    rows = [(1, "BUY NOW"), (2, "BUY IT RIGHT NOW"), (3, "calm"), (4, ""), (5, None), (None, "x " * 200_000), (3, "calm")]
+    rows = [(1, "BUY NOW"), (2, "BUY IT RIGHT NOW"), (3, "calm"), (4, ""), (5, None)]
+    rows += [(None, "x " * 200_000), (3, "calm")]
     odds = [-3, 1, 1, -0.5, -0.5, 1, 1]
     expected = unordered((row[0], 1 / (1 + math.exp(-value))) for row, value in zip(rows, odds))
     assert rows_of(score_quality(frame(spark, rows), BY_HAND)) == [pytest.approx(row) for row in expected]

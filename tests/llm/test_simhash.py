@@ -30,7 +30,8 @@ def smallest_linked(nodes, links):
 
 
 def groups_within(values, radius):
-    return smallest_linked(values, (pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= radius))
+    close = ((a, b) for a, b in combinations(set(values), 2) if (a ^ b).bit_count() <= radius)
+    return smallest_linked(values, close)
 
 
 def crowd(rng, n):
@@ -44,7 +45,8 @@ def test_groups_equal_brute_force(spark, small, tmp_path):
     chain = [prose(rng, 900, vocabulary=4000)]
     for _ in range(80):
         chain.append(f"{chain[-1]} {prose(rng, 4)}")
-    rows = odd_rows([*chain, prose(rng, 70_000)]) + [(n + 100, t) for n, t in given(small, "documents", "doc_id", "text")]
+    rows = odd_rows([*chain, prose(rng, 70_000)])
+    rows += [(n + 100, text) for n, text in given(small, "documents", "doc_id", "text")]
     prints = [(n, fingerprint(text)) for n, text in rows]
     group, ids = groups_within([value for _, value in prints], 2), defaultdict(set)
     for n, value in prints:

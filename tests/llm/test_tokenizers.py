@@ -49,7 +49,8 @@ def test_every_character_of_the_first_two_planes_is_encoded_as_by_the_library():
 
 def test_counts_equal_the_library(spark, small, tmp_path, hard_texts):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
-    rows = odd_rows([*hard_texts, " ".join("a" * 4096), " ".join("a" * 4097)]) + given(small, "documents", "doc_id", "text")
+    rows = odd_rows([*hard_texts, " ".join("a" * 4096), " ".join("a" * 4097)])
+    rows += given(small, "documents", "doc_id", "text")
     counts = ((n, len((text or "").encode()), len(library.encode(text or ""))) for n, text in rows)
     found = jobs.token_counts(spark, deliver(tmp_path, documents=rows))
     assert rows_of(found) == unordered((*row, row[2] > 4096) for row in counts)

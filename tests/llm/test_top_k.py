@@ -38,7 +38,8 @@ def test_ties_few_candidates_and_wide_scores_over_many_blocks(spark, largest, k)
 
 def test_queries_without_candidates_and_empty_sides_give_no_rows(spark):
     one, none = frame(spark, [(1, [3])], VECTORS), frame(spark, [], VECTORS)
-    assert all(top_k(queries, candidates, 5).isEmpty() for queries, candidates in [(one, one), (one, none), (none, one)])
+    for queries, candidates in [(one, one), (one, none), (none, one)]:
+        assert top_k(queries, candidates, 5).isEmpty()
 
 
 def test_scores_that_cannot_be_exact_are_refused(spark):
