@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +17,7 @@ from svframes.workspace import single_row
 COUNTS = ["gq", "read_depth", "paired_reads", "split_reads"]
 EVIDENCE = ["qual", "filter_status", "svtype", "svlen", "gt", "ft", *COUNTS]
 SIZE_STEPS = (50, 100, 300, 1_000, 10_000, 100_000)
+MAX_PASSES = 100
 _SCORE_BINS = 10_000
 
 
@@ -45,16 +48,19 @@ def with_features(calls: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit a logistic regression to rows with ``features`` and ``confirmed``.
 
-    Reweighted least squares needs only a few passes over the examples. One featureless example of
+    Reweighted least squares converges in a few passes over the examples. One featureless example of
     each label is added, which keeps the fit defined for any training set.
     """
     nothing = [F.lit(None).cast(kind).alias(name) for name, kind in columns_of("sv_calls") if name in EVIDENCE]
     prior = single_row(examples.sparkSession, *nothing, F.explode(F.lit([False, True])).alias("confirmed"))
     both = examples.select("features", "confirmed").union(with_features(prior).select("features", "confirmed"))
     regression = GeneralizedLinearRegression(
-        family="binomial", predictionCol="probability", regParam=1e-3, maxIter=5, tol=1e-2
+        family="binomial", predictionCol="probability", regParam=1e-3, maxIter=MAX_PASSES, tol=1e-5
     )
-    return regression.fit(both.withColumn("label", F.col("confirmed").cast("double")))
+    model = regression.fit(both.withColumn("label", F.col("confirmed").cast("double")))
+    if model.summary.numIterations >= MAX_PASSES:
+        warnings.warn(f"the confirmation model has not converged after {MAX_PASSES} passes", stacklevel=2)
+    return model
 
 
 def score(described: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:

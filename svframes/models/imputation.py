@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from functools import partial
 
 import numpy as np
@@ -14,15 +14,17 @@ from svframes.arrays import to_lists, to_matrix
 from svframes.operators.cohort import Cohort
 from svframes.operators.dosages import site_id
 from svframes.operators.linkage import linked_pairs, packed_sites
-from svframes.operators.relationship import kinship, kinship_rows, require_dense_square
+from svframes.operators.relationship import numbered_kinship
 from svframes.operators.sample_merge import SITE
-from svframes.workspace import concurrently, materialize, measure, ship_with_tasks
+from svframes.workspace import concurrently, deal_by, materialize, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 HOLD_OUT_EVERY = 10
 KINSHIP_RIDGE = 1.0
 MIN_LINK_R2 = 0.2
+PANEL_SAMPLES = 1024
+_CELLS_PER_TASK = 4_000_000
 
 
 def impute(dosages: DataFrame, cohort: Cohort, hold_out_every: int = HOLD_OUT_EVERY) -> DataFrame:
@@ -32,7 +34,6 @@ def impute(dosages: DataFrame, cohort: Cohort, hold_out_every: int = HOLD_OUT_EV
     measures the error. An estimate is the site's mean plus what relatives and linked sites suggest;
     the weights of the suggestions are a least-squares fit to the visible cells.
     """
-    require_dense_square(cohort)
     visible_dosage = F.when(F.col("call_id") % hold_out_every != 0, F.col("dosage"))
     masked = materialize(dosages.withColumns({"observed": F.col("dosage"), "dosage": visible_dosage}))
     features = [F.col(source) * weight for source in ("by_kin", "by_link") for weight in (1, F.col("strength"))]
@@ -53,17 +54,14 @@ def _suggestions(masked: DataFrame, cohort: Cohort) -> DataFrame:
     """Every cell with its site's mean and what relatives and linked sites say of its distance from that mean."""
     mean = F.zeroifnull(F.avg("dosage")).alias("mean")
     wide = cohort.widen(masked, SITE, F.struct("dosage", "observed"), site_id(), mean)
-    sites = materialize(wide.select("site_id", "mean", F.col("cells.dosage").alias("cells"), "cells.observed"))
+    lists = wide.select("site_id", "mean", F.col("cells.dosage").alias("cells"), "cells.observed")
+    sites, size = measure(lists, sites=F.count("*"))
     relatives, links = concurrently(
-        masked.sparkSession, partial(_ask_relatives, sites, cohort), partial(_ask_linked_sites, sites, masked, cohort)
-    )
-    return (
-        relatives.select("site_id", "mean", "cells", "observed", F.posexplode("suggested").alias("sample_no", "by_kin"))
-        .withColumns({"dosage": F.get("cells", "sample_no"), "observed": F.get("observed", "sample_no")})
-        .drop("cells")
-        .join(links, ["site_id", "sample_no"], "left")
-        .fillna({"by_link": 0, "strength": 0})
+        masked.sparkSession,
+        partial(_ask_relatives, sites, size["sites"], len(cohort)),
+        partial(_ask_linked_sites, sites, masked, cohort),
     )
+    return relatives.join(links, ["site_id", "sample_no"], "left").fillna({"by_link": 0, "strength": 0})
 
 
 def _fit(cells: DataFrame, features: list[Column], target: Column) -> tuple[DataFrame, np.ndarray]:
@@ -78,20 +76,50 @@ def _fit(cells: DataFrame, features: list[Column], target: Column) -> tuple[Data
     return cells, np.linalg.solve(equations[:, :-1] + np.eye(len(features)), equations[:, -1])
 
 
-def _ask_relatives(sites: DataFrame, cohort: Cohort) -> DataFrame:
-    """Add ``suggested``: each sample's expected distance from the site's mean, given all other samples."""
-    n = len(cohort)
-    rows = kinship_rows(kinship(sites, cohort)).toArrow().sort_by("sample_name")
-    related = to_matrix(rows["cells"].combine_chunks(), n) if len(rows) else np.zeros((n, n))
-    precision = np.linalg.inv(related + KINSHIP_RIDGE * np.eye(n))
-    influence = sites.sparkSession.sparkContext.broadcast(np.eye(n) - precision / precision.diagonal())
+def _ask_relatives(sites: DataFrame, n_sites: int, n_samples: int) -> DataFrame:
+    """Every cell with ``by_kin``: its expected distance from the site's mean, given the other samples of its panel.
 
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            centred = np.nan_to_num(to_matrix(batch["cells"], n) - batch["mean"].to_numpy()[:, None])
-            yield batch.append_column("suggested", to_lists(centred @ influence.value))
-
-    return sites.mapInArrow(suggest, f"{sites.schema.toDDL()}, suggested array<double>")
+    Samples are dealt into equal panels of at most PANEL_SAMPLES, which bounds the matrix that a task inverts.
+    """
+    n_panels = math.ceil(n_samples / PANEL_SAMPLES) or 1
+    width = math.ceil(n_samples / n_panels) or 1
+    n_shards = n_sites * width // _CELLS_PER_TASK + sites.sparkSession.sparkContext.defaultParallelism
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def influences(pairs: pa.Table) -> pa.Table:
+        related = pairs.sort_by([("i", "ascending"), ("j", "ascending")])["kinship"].to_numpy().reshape(width, width)
+        precision = np.linalg.inv(related + KINSHIP_RIDGE * np.eye(width))
+        influence = np.eye(width) - precision / precision.diagonal()
+        return pa.table({"panel": pairs["panel"][:1], "influence": to_lists(influence.reshape(1, -1))})
+
+    def suggest(some: pa.Table, model: pa.Table) -> pa.Table:
+        # A panel without variation has no model, and then no sample influences another.
+        influence = to_matrix(model["influence"].combine_chunks(), width**2).sum(axis=0).reshape(width, width)
+        centred = np.nan_to_num(to_matrix(some["cells"].combine_chunks(), width) - some["mean"].to_numpy()[:, None])
+        return some.append_column("suggested", to_lists(centred @ influence))
+
+    members = f"sequence(panel, panel + {n_panels * (width - 1)}, {n_panels})"
+    own_cells = {name: F.expr(f"transform({members}, at -> get({name}, at))") for name in ("cells", "observed")}
+    panels = sites.withColumn("panel", each(n_panels)).withColumns(own_cells)
+    pairs = numbered_kinship(panels.withColumn("class_set", F.col("panel").cast("string")), width)
+    by_panel = pairs.withColumn("panel", F.col("class_set").cast("int")).groupBy("panel")
+    models = materialize(by_panel.applyInArrow(influences, "panel int, influence array<double>"))
+
+    sharded = panels.withColumn("shard", F.pmod(F.hash("site_id"), n_shards))
+    shards, copies = (
+        deal_by(rows, "panel", "shard", tasks=n_panels * n_shards).groupBy("panel", "shard")
+        for rows in (sharded, models.withColumn("shard", each(n_shards)))
+    )
+    suggested = shards.cogroup(copies).applyInArrow(suggest, f"{sharded.schema.toDDL()}, suggested array<double>")
+    return (
+        suggested.select("*", F.posexplode("suggested").alias("place", "by_kin"))
+        .withColumns({"dosage": F.get("cells", "place"), "observed": F.get("observed", "place")})
+        .withColumn("sample_no", F.col("panel") + F.col("place") * n_panels)
+        .where(F.col("sample_no") < n_samples)
+        .select("site_id", "sample_no", "mean", "dosage", "observed", "by_kin")
+    )
 
 
 def _ask_linked_sites(sites: DataFrame, masked: DataFrame, cohort: Cohort) -> DataFrame:

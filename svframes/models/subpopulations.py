@@ -2,81 +2,53 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from functools import partial
+from itertools import count
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svframes.arrays import to_matrix
-from svframes.operators.cohort import Cohort
-from svframes.operators.relationship import kinship_rows, require_dense_square
-from svframes.workspace import deal_by, ship_with_tasks
-
-ship_with_tasks(__name__)
+from svframes.functions.text import constant_array
+from svframes.operators.relationship import kinship_rows
+from svframes.workspace import concurrently, materialize
 
-SEARCHES = 8
-MAX_STEPS = 1000
+STARTS = 24
+_UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-12}
 
 
-def subpopulations(kinship: DataFrame, cohort: Cohort, n_clusters: int = 4) -> DataFrame:
+def subpopulations(kinship: DataFrame, n_clusters: int = 4, starts: int = STARTS) -> DataFrame:
     """k-means clusters, numbered by their first sample, and each sample's distance to its cluster's mean.
 
-    There is one point per sample, so the parallel work is the random starts: the tightest split wins.
+    There are fewer than ``n_clusters`` only if there are fewer distinct samples.
     """
-    require_dense_square(cohort)
-
-    def search(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("sample_name")
-        # Equal samples must be equal points, whatever the order in which their sums were added.
-        points = to_matrix(rows["cells"].combine_chunks(), len(rows)).round(10)
-        random = np.random.default_rng(rows["seed"][0].as_py())
-        splits = (_k_means(points, n_clusters, random) for _ in range(_n_starts(len(points))))
-        # A start can lose a cluster on the way, so those that kept the most come first.
-        cluster, squares = min(splits, key=lambda split: (-split[0].max(), split[1].sum()))
-        first_members = np.unique(cluster, return_index=True)[1]
-        return pa.table(
-            {
-                "sample_name": rows["sample_name"],
-                "seed": rows["seed"],
-                "cost": np.full(len(rows), squares.sum()),
-                "cluster_no": (first_members.argsort().argsort()[cluster] + 1).astype(np.int32),
-                "distance": np.sqrt(squares),
-            }
-        )
-
-    seeded = kinship_rows(kinship).withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SEARCHES))))
-    schema = "sample_name string, seed int, cost double, cluster_no int, distance double"
-    splits = deal_by(seeded, "seed").groupBy("seed").applyInArrow(search, schema)
-    best = splits.groupBy("sample_name").agg(F.min(F.struct("cost", "seed", "cluster_no", "distance")).alias("best"))
-    return best.select("sample_name", "best.cluster_no", "best.distance")
-
-
-def _n_starts(n_points: int) -> int:
-    """Starts per search. Each costs the square of the cohort, so large cohorts get fewer."""
-    return min(max(3000 // n_points, 2), 25)
-
-
-def _spread_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """A k-means++ start: up to k distinct points, each likely to lie far from those before it."""
-    centres, nearest = [points[random.integers(len(points))]], np.inf
-    while len(centres) < k and (nearest := np.minimum(nearest, _squares(points - centres[-1]))).any():
-        centres.append(points[random.choice(len(points), p=nearest / nearest.sum())])
-    return np.stack(centres)
-
-
-def _squares(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
-
-
-def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Clusters and squared distances of one start, refined until no point has a nearer mean."""
-    centres, cluster = _spread_centres(points, k, random), None
-    for _ in range(MAX_STEPS):
-        # A point's own length is the same for all centres, so one matrix product finds the nearest.
-        nearest = (_squares(centres) - 2 * points @ centres.T).argmin(axis=1)
-        if np.array_equal(nearest, cluster):
-            break
-        cluster = np.unique(nearest, return_inverse=True)[1]
-        members = np.eye(cluster.max() + 1)[cluster]
-        centres = members.T @ points / members.sum(axis=0)[:, None]
-    return cluster, _squares(points - centres[cluster])
+    # Equal samples must be equal points, whatever the order in which their sums were added.
+    rows = kinship_rows(kinship.withColumn("kinship", F.round("kinship", 10)))
+    points = materialize(rows.sortWithinPartitions("sample_name")).withColumn("features", array_to_vector("cells"))
+    k = points.select("cells").distinct().limit(n_clusters).count()
+    if k > 1:
+        model = _tightest_split(points, k, starts)
+        assigned, means = model.transform(points), [centre.tolist() for centre in model.clusterCenters()]
+    else:
+        by_place = points.select(F.posexplode("cells")).groupBy("pos").avg("col").collect()
+        assigned, means = points.withColumn("prediction", F.lit(0)), [[mean for _, mean in sorted(by_place)]]
+
+    firsts = assigned.groupBy("prediction").agg(F.min("sample_name").alias("first")).collect()
+    order = constant_array([row.prediction for row in sorted(firsts, key=lambda row: row["first"])], "int")
+    own_mean = F.get(constant_array(means, "array<double>"), "prediction")
+    squares = F.zip_with("cells", own_mean, lambda x, y: (x - y) ** 2)
+    return assigned.select(
+        "sample_name",
+        F.array_position(order, F.col("prediction")).cast("int").alias("cluster_no"),
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
+    )
+
+
+def _tightest_split(points: DataFrame, k: int, starts: int) -> KMeansModel:
+    """The best of ``starts`` seeded runs. A run that loses a cluster does not count, and new seeds follow if all do."""
+    for first_seed in count(step=starts):
+        runs = (KMeans(k=k, seed=seed, **_UNTIL_CONVERGED) for seed in range(first_seed, first_seed + starts))
+        models = concurrently(points.sparkSession, *(partial(run.fit, points) for run in runs))
+        if whole := [model for model in models if sum(map(bool, model.summary.clusterSizes)) == k]:
+            return min(whole, key=lambda model: model.summary.trainingCost)

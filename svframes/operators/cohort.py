@@ -1,4 +1,4 @@
-"""The list of samples behind wide rows and square matrices.
+"""The samples of a study: as a table for long results, and as a list for wide rows and files.
 
 Wide data takes two forms. ``calls`` lists (sample_name, value) for just the samples that have a
 value, and is what gets shuffled. ``cells`` has one entry for every sample in name order, and is
@@ -14,30 +14,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes.functions.text import column, constant_array
-from svframes.operators.ordering import grouped
-from svframes.workspace import lookup_table, single_row
+from svframes.operators.ordering import grouped, number_rows
+from svframes.workspace import counted_lookup_table, join_side, lookup_table, single_row
 
-MAX_SAMPLES = 30_000
+_BYTES_PER_ROW = 24
+
+
+@dataclass(frozen=True)
+class Roster:
+    """A lookup table of each sample's ``name`` and its ``number``, from 0 in name order. The names stay in Spark."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: Column | str) -> Roster:
+        numbered = number_rows(rows.select(column(name).alias("name")).distinct(), ["name"], "number")
+        return cls(*counted_lookup_table(numbered.withColumn("number", (F.col("number") - 1).cast("int"))))
+
+    def __len__(self) -> int:
+        return self.size
+
+    def numbered(self, rows: DataFrame, name: str, number: str) -> DataFrame:
+        """Add the ``number`` of the sample in the column ``name``."""
+        return rows.join(self.table.toDF(name, number), name)
+
+    def named(self, rows: DataFrame, number: str, name: str) -> DataFrame:
+        """Add the ``name`` of the sample in the column ``number``."""
+        return rows.join(self.table.toDF(name, number), number)
 
 
 @dataclass(frozen=True)
 class Cohort:
     """Sample names in name order; a sample's place in the list is its ``sample_no``.
 
-    Its checked size is the bound on every list per site or segment, every matrix row and every
-    broadcast of names.
+    The list is as long as one wide row, or as the header line of a wide file.
     """
 
     names: tuple[str, ...]
 
-    def __post_init__(self) -> None:
-        if len(self.names) > MAX_SAMPLES:
-            raise ValueError(f"a matrix holds at most {MAX_SAMPLES} samples; use the long tables for more")
-
     @classmethod
     def of(cls, rows: DataFrame, name: Column | str = "sample_name") -> Cohort:
-        found = rows.select(column(name).alias("name")).distinct().orderBy("name").limit(MAX_SAMPLES + 1)
-        return cls(tuple(row.name for row in found.collect()))
+        found = rows.select(column(name).alias("name")).distinct()
+        return cls(tuple(sorted(row.name for row in found.collect())))
 
     def __len__(self) -> int:
         return len(self.names)
@@ -54,7 +73,8 @@ class Cohort:
 
     def numbered(self, rows: DataFrame, name: str = "sample_name", number: str = "sample_no") -> DataFrame:
         """Add each row's sample number; rows of other samples go."""
-        return rows.join(F.broadcast(self.frame(rows.sparkSession, name, number)), name)
+        weight = sum(len(sample.encode()) + _BYTES_PER_ROW for sample in self.names)
+        return rows.join(join_side(self.frame(rows.sparkSession, name, number), weight), name)
 
     def spread(self, calls: Column | str, fill: Column) -> Column:
         """The cells for ``calls``, which must name only members of the cohort and none of them twice."""

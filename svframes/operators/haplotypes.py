@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.arrays import to_lists, to_matrix
-from svframes.functions.text import constant_array
-from svframes.operators.cohort import Cohort
+from svframes.operators.cohort import Roster
 from svframes.operators.segments import number_stretches
-from svframes.workspace import materialize, ship_with_tasks
+from svframes.workspace import lookup_table, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -23,33 +22,35 @@ SEGMENT = ["chrom", "start_pos", "stop_pos"]
 _ALONE = 0
 
 
-def sharing_ranks(groups: DataFrame, strains: Cohort) -> DataFrame:
+def sharing_ranks(groups: DataFrame, strains: Roster) -> DataFrame:
     """Strains ranked by the length of their shared segments, each weighted by the group's size."""
     length = F.col("stop_pos") - F.col("start_pos")
     members = groups.select(length.alias("length"), F.posexplode("sizes").alias("strain_no", "size"))
     shared = F.when(F.col("size") > 1, F.col("length") * F.col("size")).otherwise(0)
     totals = members.groupBy("strain_no").agg(F.sum(shared).alias("sharing"))
-    # The window sees one row per strain of the size-checked cohort.
+    # The window sees two numbers per strain, less than a single row of the groups.
     rank = F.row_number().over(Window.orderBy(F.desc("sharing"), "strain_no")).cast("bigint")
-    return totals.select(strains.name_of("strain_no").alias("strain"), "sharing", rank.alias("sharing_rank"))
+    ranked = strains.named(totals.withColumn("sharing_rank", rank), "strain_no", "strain")
+    return ranked.select("strain_no", "strain", "sharing", "sharing_rank")
 
 
 @dataclass(frozen=True)
 class Haplotypes:
     """Stored segment groups in which every group of two or more is named after its best-ranked strain.
 
-    ``rank_of`` holds the strains' sharing ranks in the order of their names.
+    ``ranks`` is the lookup table of sharing_ranks, and ``rank_of`` has the bare ranks by strain_no.
     """
 
     groups: DataFrame
-    strains: Cohort
-    rank_of: tuple[int, ...]
+    ranks: DataFrame
+    rank_of: np.ndarray
 
     @classmethod
-    def of(cls, groups: DataFrame, strains: Cohort) -> Haplotypes:
+    def of(cls, groups: DataFrame, strains: Roster) -> Haplotypes:
         groups = materialize(groups)
-        ranks = {row.strain: row.sharing_rank for row in sharing_ranks(groups, strains).collect()}
-        return cls(groups, strains, tuple(ranks[name] for name in strains.names))
+        ranks = lookup_table(sharing_ranks(groups, strains))
+        numbers = ranks.select("strain_no", "sharing_rank").toArrow().sort_by("strain_no")
+        return cls(groups, ranks, numbers["sharing_rank"].to_numpy())
 
     def table(self) -> DataFrame:
         """One row per segment and strain. Strains without a haplotype count as one set."""
@@ -66,9 +67,9 @@ class Haplotypes:
 
         Every segment knows the groups of the one before it, so only the changes are shuffled.
         """
-        schema = "chrom string, start_pos bigint, strain_no int, rank short"
+        schema = "chrom string, start_pos bigint, previous_stop bigint, strain_no int, rank int"
         changes = self.groups.drop("sizes").mapInArrow(partial(_changes, self.rank_of), schema)
-        runs = number_stretches(materialize(changes), ["chrom", "strain_no"], {"run_no": F.lit(1)})
+        runs = number_stretches(materialize(changes), ["chrom", "strain_no"], {"run_no": F.lit(1)}, "previous_stop")
         return self._named(runs.where(F.col("rank") != _ALONE)).select(
             "chrom", "isotype", "run_no", "haplotype", "start_pos", "stop_pos",
             (F.col("stop_pos") - F.col("start_pos")).alias("hap_length"),
@@ -77,9 +78,9 @@ class Haplotypes:
 
     def _cells(self) -> DataFrame:
         segments = self.groups.dropna(subset="stop_pos").select(*SEGMENT, "sizes", "leaders")
-        schema = f"{segments.drop('leaders').schema.toDDL()}, ranks array<short>"
+        schema = f"{segments.drop('leaders').schema.toDDL()}, ranks array<int>"
         alone = {
-            "n_alone": len(self.strains) - F.size(F.array_remove("ranks", _ALONE)),
+            "n_alone": len(self.rank_of) - F.size(F.array_remove("ranks", _ALONE)),
             "first_alone": F.array_position("ranks", _ALONE),
         }
         ranked = segments.mapInArrow(partial(_with_ranks, self.rank_of), schema).withColumns(alone)
@@ -89,37 +90,31 @@ class Haplotypes:
 
     def _named(self, rows: DataFrame) -> DataFrame:
         """Spell out strain_no and its haplotype's ``rank``."""
-        by_rank = [None, *(name for _, name in sorted(zip(self.rank_of, self.strains.names)))]
-        return rows.withColumns(
-            {
-                "isotype": self.strains.name_of("strain_no"),
-                "isotype_rank": F.get(constant_array(self.rank_of, "bigint"), "strain_no"),
-                "haplotype": F.get(constant_array(by_rank, "string"), "rank"),
-                "haplotype_rank": F.nullif(F.col("rank").cast("bigint"), F.lit(_ALONE)),
-            }
-        )
+        isotypes = self.ranks.selectExpr("strain_no", "strain AS isotype", "sharing_rank AS isotype_rank")
+        namers = self.ranks.selectExpr("sharing_rank AS rank", "strain AS haplotype", "sharing_rank AS haplotype_rank")
+        return rows.join(isotypes, "strain_no").join(namers, "rank", "left")
 
 
-def _best_ranks(leaders: pa.Array, rank_of: tuple[int, ...]) -> np.ndarray:
+def _best_ranks(leaders: pa.Array, rank_of: np.ndarray) -> np.ndarray:
     """Per segment and strain, the best rank in its group, unless it is alone."""
     n = len(rank_of)
     group = (to_matrix(leaders, n) + n * np.arange(len(leaders))[:, None]).ravel()
     best = np.full(len(group), n)
     np.minimum.at(best, group, np.tile(rank_of, len(leaders)))
-    return np.where(np.bincount(group)[group] > 1, best[group], _ALONE).astype(np.int16).reshape(-1, n)
+    return np.where(np.bincount(group)[group] > 1, best[group], _ALONE).astype(np.int32).reshape(-1, n)
 
 
-def _with_ranks(rank_of: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_ranks(rank_of: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.drop_columns("leaders").append_column("ranks", to_lists(_best_ranks(batch["leaders"], rank_of)))
 
 
-def _changes(rank_of: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _changes(rank_of: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The places where a strain's chromosome starts or its haplotype becomes another."""
     for batch in batches:
         now, before = (_best_ranks(batch[name], rank_of) for name in ("leaders", "previous"))
         segment, strain = np.nonzero((now != before) | (batch["segment_no"].to_numpy() == 1)[:, None])
-        places = {name: batch[name].take(segment) for name in ("chrom", "start_pos")}
+        places = {name: batch[name].take(segment) for name in ("chrom", "start_pos", "previous_stop")}
         yield pa.record_batch(places | {"strain_no": strain.astype(np.int32), "rank": now[segment, strain]})
 
 

@@ -8,33 +8,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.functions.calls import overlaps
+from svframes.functions.text import constant_array
+from svframes.operators.joins import spread_join
+from svframes.workspace import measure
 
 BIN_BITS = 14
 TILE_BITS = 20
+_WIDER_BITS = 8
 
 
-def each_bin(first: Column, last: Column, bits: int) -> Column:
+def bin_of(position: Column, bits: Column | int) -> Column:
+    """The number of the bin of 2**bits bases that holds a position."""
+    return F.call_function("shiftright", position, F.lit(bits))
+
+
+def each_bin(first: Column, last: Column, bits: Column | int) -> Column:
     """Repeats a row for every bin of 2**bits bases from its first to its last base."""
-    return F.explode(F.sequence(F.shiftright(first, bits), F.shiftright(last, bits)))
+    return F.explode(F.sequence(bin_of(first, bits), bin_of(last, bits)))
 
 
-def overlap_join(spans: DataFrame, features: DataFrame, how: str = "inner", bin_bits: int = BIN_BITS) -> DataFrame:
+def overlap_join(spans: DataFrame, features: DataFrame, bin_bits: int = BIN_BITS) -> DataFrame:
     """Pair (chrom, span_start, span_end) rows with the (chrom, first_base, last_base) rows they touch.
 
     Both sides are spread over genome bins, and a pair is reported only in the bin of its first
-    shared base, so it appears once. A left join is meant to be aggregated by span: it adds a row
-    of nulls for each bin in which the span reports nothing.
+    shared base, so it appears once. A span that would fill more than 256 bins takes wider ones, and
+    features enter the bins of every width in use. The pairs of a crowded bin are dealt over many tasks.
     """
-    start, end, first, last = map(F.col, ("span_start", "span_end", "first_base", "last_base"))
-    left = spans.withColumn("_bin", each_bin(start, end, bin_bits))
-    right = features.withColumnRenamed("chrom", "_chrom").withColumn("_feature_bin", each_bin(first, last, bin_bits))
-    meet = [
-        F.col("_bin") == F.col("_feature_bin"),
-        F.col("chrom") == F.col("_chrom"),
-        overlaps(start, end, first, last),
-        F.shiftright(F.greatest(start, first), bin_bits) == F.col("_bin"),
-    ]
-    return left.join(right, meet, how).drop("_bin", "_feature_bin", "_chrom")
+    start, end, first, last, bits = map(F.col, ("span_start", "span_end", "first_base", "last_base", "_bits"))
+    n_bins = bin_of(end, bin_bits) - bin_of(start, bin_bits) + 1
+    widening = (F.log2(n_bins) / _WIDER_BITS).cast("int") * _WIDER_BITS
+    sized, found = measure(spans.withColumn("_bits", bin_bits + widening), widths=F.collect_set("_bits"))
+
+    left = sized.withColumn("_bin", each_bin(start, end, bits))
+    right = features.withColumn("_bits", F.explode(constant_array(found["widths"], "int")))
+    met = spread_join(left, right.withColumn("_bin", each_bin(first, last, bits)), ["_bin", "_bits", "chrom"])
+    reported_here = bin_of(F.greatest(start, first), bits) == F.col("_bin")
+    return met.where(overlaps(start, end, first, last) & reported_here).drop("_bin", "_bits")
 
 
 def union_in_tiles(intervals: DataFrame, within: Sequence[str], tile_bits: int = TILE_BITS) -> DataFrame:

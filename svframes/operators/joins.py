@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.workspace import deal_by, lookup_table, shuffle_width
+from svframes.workspace import counted_lookup_table, deal_by, shuffle_width
 
 ROWS_PER_SHARE = 256
 CELLS_PER_PARTITION = 16
@@ -22,10 +22,9 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     two modest inputs. Here each side of a hot key is dealt into shares, and every cell of the grid
     of left and right shares becomes a join key of its own.
     """
-    hot = _hot_keys(left, right, keys)
-    if hot.isEmpty():
+    shares, n_hot = counted_lookup_table(_hot_keys(left, right, keys))
+    if not n_hot:
         return left.join(right, list(keys))
-    shares = lookup_table(hot)
     lefts, rights = _deal(left, shares, keys, *_GRID), _deal(right, shares, keys, *reversed(_GRID))
     return lefts.join(rights, [*keys, *_GRID]).drop(*_GRID)
 

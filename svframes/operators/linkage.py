@@ -92,7 +92,7 @@ def linked_pairs(sites: DataFrame, cohort: Cohort, window: int = WINDOW) -> Data
     """The dosage correlation of packed sites within ``window`` bases, over the samples called at both.
 
     Of each pair, site_id and pos are the earlier site's and later_id and later_pos the other's. The
-    moments are whole numbers, scaled by the square of n_samples, so r2 is rounded only once.
+    moments are scaled by the square of n_samples, so they are whole numbers and lose nothing to rounding.
     """
 
     def both(own: str, other: str) -> Column:
@@ -108,9 +108,9 @@ def linked_pairs(sites: DataFrame, cohort: Cohort, window: int = WINDOW) -> Data
         "xy": sum(both(own, other) for own in ("carrier", "double") for other in ("carrier", "double")),
     }
     moments = {
-        "covariance": F.expr("n_samples * xy - x * y"),
-        "variance": F.expr("n_samples * xx - x * x"),
-        "later_variance": F.expr("n_samples * yy - y * y"),
+        "covariance": F.expr("double(n_samples * xy - x * y)"),
+        "variance": F.expr("double(n_samples * xx - x * x)"),
+        "later_variance": F.expr("double(n_samples * yy - y * y)"),
     }
     spread = F.col("variance") * F.col("later_variance")
     return (
@@ -149,9 +149,11 @@ def tag_sites(conflicts: DataFrame, conflicts_per_task: int = CONFLICTS_PER_TASK
     while size["conflicts"]:
         waiting = pending.select(F.col("later_id").alias("site_id"), F.lit(True).alias("waits")).distinct()
         tasks = size["conflicts"] // conflicts_per_task + 1
-        marked = pending.join(waiting, "site_id", "left")
-        stretches = marked.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        found = materialize(stretches.select("later_id", "site_id", "waits").mapInArrow(_sweep, "site_id bigint"))
+        # A rival without conflicts of its own is kept, which settles the later site without a sweep.
+        rivals = F.when(F.every(F.col("waits").isNotNull()), F.collect_list("site_id"))
+        sites = pending.join(waiting, "site_id", "left").groupBy(*order).agg(rivals.alias("rivals"))
+        stretches = sites.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        found = materialize(stretches.select("later_id", "rivals").mapInArrow(_sweep, "site_id bigint"))
         dropped = dropped.unionByName(found)
         if tasks == 1:
             break
@@ -164,14 +166,13 @@ def tag_sites(conflicts: DataFrame, conflicts_per_task: int = CONFLICTS_PER_TASK
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sites of one sorted stretch that surely conflict with a kept site.
 
-    An earlier site that ``waits`` on conflicts of its own is undecided unless this stretch settled it.
+    Null ``rivals`` say that one of them is known to be kept. A site is kept once all its rivals are dropped.
     """
-    is_kept: dict[int, bool | None] = {}
+    kept, dropped = set(), set()
     for batch in batches:
-        for site, earlier, waits in zip(*(values.to_pylist() for values in batch.columns)):
-            rival_kept = is_kept.get(earlier) if waits else True
-            if rival_kept:
-                is_kept[site] = False
-            elif is_kept.setdefault(site, True) and rival_kept is None:
-                is_kept[site] = None
-    yield pa.record_batch({"site_id": pa.array([site for site, kept in is_kept.items() if kept is False], pa.int64())})
+        for site, rivals in zip(*(values.to_pylist() for values in batch.columns)):
+            if rivals is None or not kept.isdisjoint(rivals):
+                dropped.add(site)
+            elif dropped.issuperset(rivals):
+                kept.add(site)
+    yield pa.record_batch({"site_id": pa.array(sorted(dropped), pa.int64())})

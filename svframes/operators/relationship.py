@@ -1,13 +1,14 @@
-"""Sample-by-sample matrices summed over sites, and their principal components.
+"""Sample-by-sample matrices summed over sites.
 
-Each task multiplies the sites that it reads into one square of partial sums and Spark adds the
-squares, so no site is ever expanded into its pairs of samples.
+Samples are cut into blocks. A task multiplies its sites into the partial sums of one pair of blocks,
+from the upper triangle only, and Spark adds these up. No site is ever expanded into its pairs of samples.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,56 +16,106 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svframes.arrays import to_lists, to_matrix
+from svframes.arrays import opens_run, to_lists, to_matrix
 from svframes.functions.markers import own_set_and_all
 from svframes.operators.cohort import Cohort
-from svframes.workspace import materialize, ship_with_tasks
+from svframes.workspace import deal_by, ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
-PAIRS_PER_TASK = 4_000_000
-MAX_DENSE_SAMPLES = 10_000
-MIN_VARIANCE_RATIO = 1e-10
+SAMPLES_PER_BLOCK = 1024
 
-# Takes the sites' cells, the cohort's size and a band of samples; returns a stack of band-by-cohort sums.
-Summary = Callable[[pa.Array, int, slice], np.ndarray]
+# Takes sites with the cells of a ``left`` and a ``right`` block; returns a stack of left-by-right sums.
+Summary = Callable[[pa.RecordBatch], np.ndarray]
 
+_TILE = ["first_i", "first_j"]
 
-def _partial_sums(sites: DataFrame, n: int, summarize: Summary, names: Sequence[str]) -> DataFrame:
-    """Per task, ``class_set`` and pair of samples (i, j), the sums that ``summarize`` makes of the cells.
 
-    A square too large for a task's memory is built in bands of rows, each in a pass of its own.
-    """
-
-    def accumulate(band: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for name in batch["class_set"].unique().to_pylist():
-                cells = batch["cells"].filter(pc.equal(batch["class_set"], name))
-                totals[name] = totals.get(name, 0) + summarize(cells, n, band)
-        samples = np.arange(n, dtype=np.int32)
-        i, j = (numbers.ravel() for numbers in np.meshgrid(samples[band], samples, indexing="ij"))
-        for name, sums in totals.items():
-            values = dict(zip(names, sums.reshape(len(names), len(i))))
-            yield pa.record_batch({"class_set": pa.repeat(name, len(i)), "i": i, "j": j, **values})
-
-    height = max(PAIRS_PER_TASK // max(n, 1), 1)
-    bands = [slice(top, top + height) for top in range(0, max(n, 1), height)]
-    cells = sites.select("class_set", "cells")
-    source = materialize(cells) if len(bands) > 1 else cells
-    schema = ", ".join(["class_set string", "i int", "j int", *(f"{name} double" for name in names)])
-    return reduce(DataFrame.unionByName, (source.mapInArrow(partial(accumulate, band), schema) for band in bands))
+def _tiles(sites: DataFrame, n: int) -> DataFrame:
+    """Each site's cells for every pair of blocks, with the rows of such a tile side by side in their tasks."""
+    size = SAMPLES_PER_BLOCK
+    if n <= size:
+        return sites.withColumns(dict.fromkeys(_TILE, F.lit(0)) | dict.fromkeys(["left", "right"], F.col("cells")))
+    tiles = (
+        sites.withColumn("first_i", F.explode(F.sequence(F.lit(0), F.lit(n - 1), F.lit(size))))
+        .withColumn("first_j", F.explode(F.sequence("first_i", F.lit(n - 1), F.lit(size))))
+        .withColumns({side: F.slice("cells", F.col(first) + 1, size) for side, first in zip(["left", "right"], _TILE)})
+    )
+    n_shards = math.ceil(shuffle_width(sites) / math.comb(math.ceil(n / size) + 1, 2))
+    sharded = tiles.drop("cells").withColumn("shard", F.pmod(F.hash("left", "right"), n_shards))
+    return deal_by(sharded, *_TILE, "shard", tasks=shuffle_width(sites)).sortWithinPartitions(*_TILE)
+
+
+def _runs_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in batches:
+        tiles = np.stack([batch[name].to_numpy() for name in _TILE])
+        for start, end in pairwise([*np.flatnonzero(opens_run(tiles)), len(batch)]):
+            yield tiles[:, start].tolist(), batch[start:end]
+
+
+def _pair_sums(sites: DataFrame, n: int, summarize: Summary, names: Sequence[str], pool: bool = False) -> DataFrame:
+    """Per ``class_set`` and two samples i <= j, the sums that ``summarize`` makes; ``pool`` adds a set of all sites."""
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (first_i, first_j), runs in groupby(_runs_by_tile(batches), key=lambda run: run[0]):
+            totals = {}
+            for _, run in runs:
+                for name in run["class_set"].unique().to_pylist():
+                    totals[name] = totals.get(name, 0) + summarize(run.filter(pc.equal(run["class_set"], name)))
+            for name, sums in totals.items():
+                i = np.arange(first_i, first_i + sums.shape[1], dtype=np.int32)
+                keys = {"class_set": pa.repeat(name, len(i)), "i": i, "first_j": np.full_like(i, first_j)}
+                yield pa.record_batch(keys | dict(zip(names, map(to_lists, sums))))
+
+    schema = ", ".join(["class_set string, i int, first_j int", *(f"{name} array<double>" for name in names)])
+    strips = _tiles(sites, n).drop("cells").mapInArrow(accumulate, schema)
+    if pool:
+        strips = strips.withColumn("class_set", own_set_and_all())
+    # Strips travel as arrays, and become single pairs only where they are added up.
+    strip = ["class_set", "i", "first_j"]
+    return (
+        strips.repartition(*strip)
+        .select(*strip, F.posexplode(F.arrays_zip(*names)).alias("place", "sums"))
+        .groupBy(*strip, (F.col("first_j") + F.col("place")).alias("j"))
+        .agg(*(F.sum(f"sums.{name}").alias(name) for name in names))
+        .where(F.col("i") <= F.col("j"))
+    )
 
 
-def _pair_sums(partials: DataFrame, cohort: Cohort, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    sums = partials.groupBy(*by, "i", "j").agg(*(F.sum(name).alias(name) for name in names))
-    return sums.select(*by, cohort.name_of("i").alias("sample_i"), cohort.name_of("j").alias("sample_j"), *names)
+def _named(pairs: DataFrame, cohort: Cohort) -> DataFrame:
+    return pairs.withColumns({"sample_i": cohort.name_of("i"), "sample_j": cohort.name_of("j")})
 
 
 def _sums_of_different(sites: DataFrame, cohort: Cohort, summarize: Summary, names: Sequence[str]) -> DataFrame:
     """The sums over all sites for each two different samples, the smaller name first."""
-    partials = _partial_sums(sites.withColumn("class_set", F.lit("")), len(cohort), summarize, names)
-    return _pair_sums(partials.where(F.col("i") < F.col("j")), cohort, names)
+    sums = _pair_sums(sites.select(F.lit("").alias("class_set"), "cells"), len(cohort), summarize, names)
+    return _named(sums.where(F.col("i") < F.col("j")), cohort).select("sample_i", "sample_j", *names)
+
+
+def _coded_blocks(sites: pa.RecordBatch) -> list[np.ndarray]:
+    """Both blocks as matrices in which equal cells have equal numbers, and null cells -1."""
+    left, right = sites["left"].flatten(), sites["right"].flatten()
+    codes = pa.concat_arrays([left, right]).dictionary_encode().indices.fill_null(-1).to_numpy()
+    return [block.reshape(len(sites), -1) for block in np.split(codes, [len(left)])]
+
+
+def numbered_kinship(sites: DataFrame, n: int, hom_ref: int = 0, pool: bool = False) -> DataFrame:
+    """Per ``class_set`` and all sample numbers i and j, the ``kinship`` and ``n_markers`` of sites with n cells."""
+
+    def summarize(some: pa.RecordBatch) -> np.ndarray:
+        mean = some["mean"].to_numpy()
+        left, right = (to_matrix(some[side], len(some[side][0])) - mean[:, None] for side in ("left", "right"))
+        p = (mean - hom_ref) / 2
+        product = np.nan_to_num(left).T @ np.nan_to_num(right)
+        return np.stack(np.broadcast_arrays(product, 2 * (p * (1 - p)).sum(), ((p > 0) & (p < 1)).sum()))
+
+    total = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + F.coalesce(cell, F.lit(0)))
+    mean = F.coalesce(F.try_divide(total, F.size(F.array_compact("cells"))), F.lit(hom_ref))
+    names = ["product", "scale", "n_markers"]
+    sums = _pair_sums(sites.select("class_set", "cells", mean.alias("mean")), n, summarize, names, pool)
+    both_ways = F.array_distinct(F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    value = (F.col("product") / F.col("scale")).alias("kinship")
+    return sums.where("n_markers > 0").select("class_set", F.inline(both_ways), value, F.col("n_markers").cast("long"))
 
 
 def kinship(sites: DataFrame, cohort: Cohort, hom_ref: int = 0, by_class: bool = False) -> DataFrame:
@@ -73,104 +124,45 @@ def kinship(sites: DataFrame, cohort: Cohort, hom_ref: int = 0, by_class: bool =
     ``cells`` are dosages counted from ``hom_ref``; a null one takes its site's mean. Sites without
     variation are left out. ``by_class`` gives one matrix per class_set and one over all of them.
     """
-
-    def summarize(cells: pa.Array, n: int, band: slice) -> np.ndarray:
-        dosages = to_matrix(cells, n).astype(np.float64) - hom_ref
-        p = np.nansum(dosages, axis=1) / np.maximum(2 * (~np.isnan(dosages)).sum(axis=1), 1)
-        varies = (p > 0) & (p < 1)
-        centred = np.nan_to_num(dosages[varies] - 2 * p[varies, None])
-        return np.stack(np.broadcast_arrays(centred[:, band].T @ centred, 2 * (p * (1 - p)).sum(), varies.sum()))
-
-    names, by = ["product", "scale", "n_markers"], ["class_set"] if by_class else []
-    if by_class:
-        partials = _partial_sums(sites, len(cohort), summarize, names).withColumn("class_set", own_set_and_all())
-    else:
-        partials = _partial_sums(sites.withColumn("class_set", F.lit("")), len(cohort), summarize, names)
-    sums = _pair_sums(partials, cohort, names, by).where(F.col("n_markers") > 0)
-    value = F.col("product") / F.col("scale")
-    return sums.select(*by, "sample_i", "sample_j", value.alias("kinship"), F.col("n_markers").cast("bigint"))
+    classed, by = (sites, ["class_set"]) if by_class else (sites.withColumn("class_set", F.lit("")), [])
+    pairs = _named(numbered_kinship(classed, len(cohort), hom_ref, pool=by_class), cohort)
+    return pairs.select(*by, "sample_i", "sample_j", "kinship", "n_markers")
 
 
 def discordance(sites: DataFrame, cohort: Cohort) -> DataFrame:
     """For each two samples, at how many of the ``n_sites`` both ``cells`` are filled, and at how many they differ."""
 
-    def summarize(cells: pa.Array, n: int, band: slice) -> np.ndarray:
-        codes = cells.flatten().dictionary_encode().indices.fill_null(-1).to_numpy().reshape(len(cells), n)
-        filled = (codes >= 0).astype(np.float64)
-        compared = filled[:, band].T @ filled
+    def summarize(some: pa.RecordBatch) -> np.ndarray:
+        left, right = _coded_blocks(some)
+        compared = (left >= 0).T.astype(np.float64) @ (right >= 0)
         differing = compared.copy()
         # Each step takes one genotype out of every site, so rare genotypes cost only their own sites.
-        while len(codes := codes[(codes >= 0).any(axis=1)]):
-            taken = codes == codes.max(axis=1, keepdims=True)
-            differing -= taken[:, band].T.astype(np.float64) @ taken
-            codes = np.where(taken, -1, codes)
-        return np.stack(np.broadcast_arrays(compared, differing, len(cells)))
+        while (remaining := (left >= 0).any(axis=1)).any():
+            left, right = left[remaining], right[remaining]
+            taken = left.max(axis=1, keepdims=True)
+            differing -= (left == taken).T.astype(np.float64) @ (right == taken)
+            left = np.where(left == taken, -1, left)
+        return np.stack(np.broadcast_arrays(compared, differing, len(some)))
 
     names = ["n_compared", "discordance", "n_sites"]
     sums = _sums_of_different(sites, cohort, summarize, names).where(F.col("n_compared") > 0)
     return sums.withColumns({name: F.col(name).cast("bigint") for name in names})
 
 
-def jaccard(sites: DataFrame, cohort: Cohort) -> DataFrame:
-    """For each two samples, the sites where both ``cells`` are 1 as a share of those where either is."""
+def jaccard(slots: DataFrame, cohort: Cohort) -> DataFrame:
+    """For each two samples, the slots where their ``cells`` are equal as a share of those where either is filled."""
 
-    def summarize(cells: pa.Array, n: int, band: slice) -> np.ndarray:
-        present = to_matrix(cells, n).astype(np.float64)
-        sizes, both = present.sum(axis=0), present[:, band].T @ present
-        return np.stack([both, sizes[band, None] + sizes - both])
+    def summarize(some: pa.RecordBatch) -> np.ndarray:
+        left, right = _coded_blocks(some)
+        equal = np.stack([(own[:, None] == right).sum(axis=0) for own in left.T])
+        neither = (left < 0).T.astype(np.float64) @ (right < 0)
+        return np.stack([equal - neither, len(some) - neither])
 
-    sums = _sums_of_different(sites, cohort, summarize, ["n_both", "n_either"])
-    return sums.select("sample_i", "sample_j", (F.col("n_both") / F.col("n_either")).alias("jaccard"))
+    sums = _sums_of_different(slots, cohort, summarize, ["n_equal", "n_either"])
+    return sums.select("sample_i", "sample_j", (F.col("n_equal") / F.col("n_either")).alias("jaccard"))
 
 
 def kinship_rows(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each sample's kinship to all samples, in name order, as ``cells``."""
     row = F.sort_array(F.collect_list(F.struct("sample_j", "kinship"))).kinship
     return pairs.groupBy(*by, "sample_i").agg(row.alias("cells")).withColumnRenamed("sample_i", "sample_name")
-
-
-def require_dense_square(cohort: Cohort) -> None:
-    """Refuse a cohort whose kinship matrix is too large to be decomposed in one piece."""
-    if len(cohort) > MAX_DENSE_SAMPLES:
-        raise ValueError(f"a kinship matrix of more than {MAX_DENSE_SAMPLES} samples cannot be held as one array")
-
-
-def principal_components(pairs: DataFrame, cohort: Cohort, by: str | None = None) -> DataFrame:
-    """Each sample's ``scores`` on the components of its kinship matrix, and the components' ``variances``.
-
-    Columns are centred but not scaled, and each component's largest score is positive. A matrix has
-    the size of the cohort squared however many sites went into it, so a task decomposes it directly.
-    """
-    require_dense_square(cohort)
-    matrices = pairs.withColumn("matrix", F.col(by) if by else F.lit("")).repartition("matrix")
-    schema = "matrix string, sample_name string, scores array<double>, variances array<double>"
-    rows = kinship_rows(matrices, ["matrix"]).groupBy("matrix").applyInArrow(_decompose, schema)
-    return rows.withColumnRenamed("matrix", by) if by else rows.drop("matrix")
-
-
-def _decompose(rows: pa.Table) -> pa.Table:
-    rows, n = rows.sort_by("sample_name"), len(rows)
-    matrix = to_matrix(rows["cells"].combine_chunks(), n)
-    # Kinship is symmetric and its columns sum to zero, so centring leaves it symmetric.
-    directions, lengths, _ = np.linalg.svd(matrix - matrix.mean(axis=0), hermitian=True)
-    variances = lengths**2 / max(n - 1, 1)
-    scores = directions * lengths * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(n)])
-    kept = variances > MIN_VARIANCE_RATIO * variances[0]
-    return (
-        rows.select(["matrix", "sample_name"])
-        .append_column("scores", to_lists(scores[:, kept]))
-        .append_column("variances", to_lists(np.tile(variances[kept], (n, 1))))
-    )
-
-
-def component_scores(components: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per sample and component, numbered from 1 by falling variance."""
-    summed = components.withColumn("total", F.aggregate("variances", F.lit(0.0), lambda total, part: total + part))
-    variance = F.get("variances", "place")
-    return summed.select("*", F.posexplode("scores").alias("place", "score")).select(
-        *by, "sample_name",
-        (F.col("place") + 1).alias("component"),
-        "score",
-        variance.alias("pc_variance"),
-        (variance / F.col("total")).alias("variance_share"),
-    )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from svframes.arrays import smallest_reachable, to_lists
 from svframes.functions.text import floor_div
-from svframes.operators.cohort import Cohort
+from svframes.operators.cohort import Roster
 from svframes.operators.intervals import TILE_BITS, union_intervals
 from svframes.operators.ordering import number_rows, scan
-from svframes.workspace import concurrently, deal_by, lookup_table, measure, ship_with_tasks
+from svframes.workspace import concurrently, deal_by, lookup_table, materialize, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -38,14 +38,19 @@ def _linking(matches: DataFrame) -> DataFrame:
     return matches.where((F.col("stop_pos") > F.col("start_pos")) & (F.col("strain1") != F.col("strain2")))
 
 
-def number_stretches(starts: DataFrame, within: list[str], running: Mapping[str, Column]) -> DataFrame:
-    """Make each distinct start_pos of a group a stretch up to the next, with ``running`` sums.
+def _block(position: str) -> Column:
+    # A block that cannot be null gets no null filter, which would keep the scan from sharing its input's shuffle.
+    return F.zeroifnull(F.shiftright(position, TILE_BITS))
+
+
+def number_stretches(
+    starts: DataFrame, within: list[str], running: Mapping[str, Column], ends_previous: str = "start_pos"
+) -> DataFrame:
+    """Make each distinct start_pos of a group a stretch up to the next row's ``ends_previous``, with ``running`` sums.
 
     The last start of a group gets a null stop_pos.
     """
-    # A block that cannot be null gets no null filter, which would keep the scan from sharing its input's shuffle.
-    block = F.zeroifnull(F.shiftright("start_pos", TILE_BITS))
-    return scan(starts, within, block, ["start_pos"], running, following={"stop_pos": "start_pos"})
+    return scan(starts, within, _block("start_pos"), ["start_pos"], running, following={"stop_pos": ends_previous})
 
 
 def breakpoints(matches: DataFrame) -> DataFrame:
@@ -68,36 +73,50 @@ def segment_depth(matches: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def segment_groups(matches: DataFrame) -> tuple[DataFrame, Cohort]:
-    """The connected groups of strains in every segment, and the list of strains.
+def segment_groups(matches: DataFrame, min_size: int = 0) -> tuple[DataFrame, Roster]:
+    """The connected groups of strains in every segment longer than ``min_size``, and the strains.
 
     There is one row per breakpoint; a chrom's last has no stop_pos and no links. Three lists have an
     entry per strain: the first strain of its group (``leaders``), the group's size (``sizes``), and
-    the leader that it had in the segment before (``previous``).
+    the leader that it had in the segment before (``previous``), which ended at ``previous_stop``.
     """
     strains, (segments, size) = concurrently(
         matches.sparkSession,
-        partial(Cohort.of, matches, F.explode(F.array("strain1", "strain2"))),
+        partial(Roster.of, matches, F.explode(F.array("strain1", "strain2"))),
         partial(measure, breakpoints(matches).drop("n_matches"), segments=F.count("*")),
     )
-    tiled = segments.withColumn("tile", _tile_of("segment_no"))
+    if min_size:
+        segments, kept = _without_small_segments(segments, min_size)
+    else:
+        kept = segments.withColumn("previous_stop", F.col("start_pos"))
+    tiled = kept.withColumn("tile", _tile_of("segment_no"))
     masks = _pair_masks(matches, segments, strains)
     n_strains = len(strains)
     tasks = size["segments"] * n_strains // _CELLS_PER_TASK
     tiles, pairs = (deal_by(rows, "chrom", "tile", tasks=tasks).groupBy("chrom", "tile") for rows in (tiled, masks))
     groups = tiles.cogroup(pairs).applyInArrow(
         lambda tile, linked: _group_tile(tile, linked, n_strains),
-        "chrom string, segment_no bigint, start_pos bigint, stop_pos bigint, "
-        "leaders array<short>, sizes array<short>, previous array<short>",
+        "chrom string, segment_no bigint, start_pos bigint, stop_pos bigint, previous_stop bigint, "
+        "leaders array<int>, sizes array<int>, previous array<int>",
     )
     return groups, strains
 
 
+def _without_small_segments(segments: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """Every breakpoint with the number of the first kept segment from there on, and the kept segments."""
+    is_kept = F.coalesce(F.col("stop_pos") - F.col("start_pos") > min_size, F.lit(True)).cast("int")
+    counted = scan(segments.drop("segment_no"), ["chrom"], _block("start_pos"), ["start_pos"], {"n_kept": is_kept})
+    numbered = materialize(counted.withColumn("segment_no", F.col("n_kept") + 1 - is_kept))
+    mirrored = numbered.where(is_kept == 1).withColumns({"back": -F.col("start_pos"), "back_stop": -F.col("stop_pos")})
+    kept = scan(mirrored, ["chrom"], _block("back"), ["back"], {}, following={"earlier": "back_stop"})
+    return numbered, kept.select(*segments.columns, (-F.col("earlier")).alias("previous_stop"))
+
+
 def _tile_of(segment_no: str) -> Column:
     return floor_div(F.col(segment_no) - 1, _TILE_SEGMENTS)
 
 
-def _pair_masks(matches: DataFrame, segments: DataFrame, strains: Cohort) -> DataFrame:
+def _pair_masks(matches: DataFrame, segments: DataFrame, strains: Roster) -> DataFrame:
     """Per tile and two strains, a ``mask`` with a bit for each segment in which they are linked.
 
     All their matches fold into it before the shuffle, so the cohort bounds a tile's work however
@@ -127,28 +146,27 @@ def _group_tile(tile: pa.Table, linked: pa.Table, n: int) -> pa.Table:
         roots = smallest_reachable(len(roots), one, other)[roots]
 
     bit = (tile["segment_no"].to_numpy() - 1) % _TILE_SEGMENTS + 1
-    leaders, sizes = (values.astype(np.int16).reshape(-1, n) for values in (roots % n, np.bincount(roots)[roots]))
+    leaders, sizes = (values.astype(np.int32).reshape(-1, n) for values in (roots % n, np.bincount(roots)[roots]))
     lists = {"leaders": leaders[bit], "sizes": sizes[bit], "previous": leaders[bit - 1]}
-    segments = {name: tile[name] for name in ("chrom", "segment_no", "start_pos", "stop_pos")}
+    segments = {name: tile[name] for name in ("chrom", "segment_no", "start_pos", "stop_pos", "previous_stop")}
     return pa.table(segments | {name: to_lists(values) for name, values in lists.items()})
 
 
-def group_frequencies(groups: DataFrame, strains: Cohort) -> DataFrame:
+def group_frequencies(groups: DataFrame, strains: Roster) -> DataFrame:
     """One row per segment and group, with its share of all strains."""
     members = groups.dropna(subset="stop_pos").select("*", F.posexplode("leaders").alias("strain_no", "leader"))
     size = F.get("sizes", "strain_no").cast("bigint")
-    return members.where(F.col("strain_no") == F.col("leader")).select(
-        "chrom", "start_pos", "stop_pos",
-        strains.name_of("strain_no").alias("first_strain"),
+    return strains.named(members.where(F.col("strain_no") == F.col("leader")), "strain_no", "first_strain").select(
+        "chrom", "start_pos", "stop_pos", "first_strain",
         size.alias("n_strains"),
         (size / len(strains)).alias("frequency"),
     )
 
 
-def homozygosity(groups: DataFrame, strains: Cohort) -> DataFrame:
+def homozygosity(groups: DataFrame, strains: Roster) -> DataFrame:
     """Per segment, the chance that two strains drawn at random are in one group."""
     # Adding every strain's own group size gives the sum of the squared group sizes.
-    squares = F.aggregate("sizes", F.lit(0), lambda total, size: total + size)
+    squares = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, size: total + size)
     return groups.dropna(subset="stop_pos").select(
         "chrom", "start_pos", "stop_pos",
         F.size(F.array_distinct("leaders")).cast("bigint").alias("n_groups"),

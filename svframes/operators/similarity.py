@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ BANDS = 32
 BAND_HASHES = 8
 
 _CONTIGS_PER_TASK = 10_000
+_CONTIGS_AT_ONCE = 128
 
 
 def kmers(sequence: Column | str, k: int) -> Column:
@@ -57,25 +60,28 @@ def _proposals(texts: DataFrame) -> DataFrame:
 
 
 def _jaccard(pairs: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
-    """The digests of both texts and the exact overlap of their k-mer sets."""
+    """The digests of both texts and the exact overlap of their k-mer sets, each of which is made once."""
+    pairs = materialize(pairs)
+    proposed = texts.join(pairs.select(F.explode(F.array("text_a", "text_b")).alias("text")), "text", "left_semi")
+    sets = materialize(deal_by(proposed, "digest", tasks=tasks).select("text", "digest", kmers("contig", KMER)))
     for side in "ab":
-        renamed = texts.select("text", "digest", "contig").toDF(f"text_{side}", f"digest_{side}", side)
-        pairs = pairs.join(renamed, f"text_{side}")
-    sets = deal_by(pairs, "text_a", "text_b", tasks=tasks).withColumns({side: kmers(side, KMER) for side in "ab"})
+        pairs = pairs.join(sets.toDF(f"text_{side}", f"digest_{side}", side), f"text_{side}")
     shared = F.size(F.array_intersect("a", "b"))
-    return sets.select("digest_a", "digest_b", (shared / (F.size("a") + F.size("b") - shared)).alias("jaccard"))
+    return pairs.select("digest_a", "digest_b", (shared / (F.size("a") + F.size("b") - shared)).alias("jaccard"))
 
 
 def _with_band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each contig's MinHash signature, folded into one key per band."""
+    """Add each contig's MinHash signature, folded into one key per band. Contigs are hashed together, end to end."""
     random, shapes = np.random.default_rng(0), (KMER, BANDS * BAND_HASHES, (BANDS, BAND_HASHES))
     letter_weights, orders, band_weights = (random.integers(0, 2**64, shape, dtype=np.uint64) | 1 for shape in shapes)
     for batch in batches:
-        keys = np.empty((len(batch), BANDS), dtype=np.uint64)
-        for row, contig in enumerate(batch["contig"].to_pylist()):
-            letters = np.frombuffer(contig.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-            hashes = np.lib.stride_tricks.sliding_window_view(letters, KMER) @ letter_weights
-            parts = np.array_split(hashes ^ (hashes >> 32), len(hashes) // 256 + 1)
-            least = np.min([(part[:, None] * orders).min(axis=0) for part in parts], axis=0)
-            keys[row] = (least.reshape(BANDS, BAND_HASHES) * band_weights).sum(axis=1)
-        yield batch.append_column("keys", to_lists(keys.view(np.int64)))
+        for some in pa.table(batch).to_batches(_CONTIGS_AT_ONCE):
+            letters = np.frombuffer("".join(some["contig"].to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+            owner = np.repeat(np.arange(len(some)), pc.utf8_length(some["contig"]).to_numpy())
+            within = owner[: 1 - KMER] == owner[KMER - 1 :]
+            hashes = (sliding_window_view(letters.astype(np.uint64), KMER) @ letter_weights)[within]
+            hashes ^= hashes >> 32
+            starts = np.searchsorted(owner[KMER - 1 :][within], np.arange(len(some)))
+            least = np.column_stack([np.minimum.reduceat(hashes * order, starts) for order in orders])
+            keys = (least.reshape(-1, BANDS, BAND_HASHES) * band_weights).sum(axis=2)
+            yield some.append_column("keys", to_lists(keys.view(np.int64)))

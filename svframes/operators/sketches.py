@@ -11,12 +11,11 @@ from svframes.functions.calls import call_end, sv_size
 from svframes.functions.text import constant_array
 from svframes.operators.cohort import Cohort
 from svframes.operators.relationship import jaccard
-from svframes.workspace import measure
+from svframes.workspace import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 COUNT_SKETCH_BITS = 15
-SITES_PER_SAMPLE = 8192
-_LARGEST_HASH = 2**63 - 1
+SKETCH_SLOTS = 16_384
 
 
 def discovery_curve(calls: DataFrame) -> DataFrame:
@@ -46,20 +45,14 @@ def size_quantiles(calls: DataFrame, percentiles: Sequence[int] = PERCENTILES) -
     )
 
 
-def sample_similarity(carried: DataFrame, sites_per_sample: int = SITES_PER_SAMPLE) -> DataFrame:
-    """The Jaccard index of every two samples' sites, estimated from FracMinHash sketches.
+def sample_similarity(carried: DataFrame, slots: int = SKETCH_SLOTS) -> DataFrame:
+    """The Jaccard index of every two samples' sites, estimated by one-permutation hashing (Li et al. 2012).
 
-    Every site is hashed, and a sample's sketch is its hashes below a limit that all samples share.
-    The limit leaves even the smallest sample about ``sites_per_sample``. That gives a standard error
-    below 0.006, and the exact index if some sample has no more sites than that.
+    Every site is hashed into a slot, and a sample's sketch is its smallest hash in each. So no sketch
+    outgrows ``slots``, whatever the other samples hold. The default gives a standard error below 0.004.
     """
-    site = F.shiftrightunsigned(F.xxhash64("chrom", "pos", call_end(), "alt_allele"), 1)
-    hashed = carried.select("sample_name", site.alias("site"))
-    sizes = hashed.groupBy("sample_name").agg(F.approx_count_distinct("site").alias("n_sites"))
-    sizes, smallest = measure(sizes, n_sites=F.min("n_sites"))
-    limit = _LARGEST_HASH * sites_per_sample // max(smallest["n_sites"] or 0, sites_per_sample)
-
-    cohort = Cohort.of(sizes)
-    carriers = F.collect_set(F.struct("sample_name", F.lit(1))).alias("calls")
-    sites = hashed.where(F.col("site") <= limit).groupBy("site").agg(carriers)
-    return jaccard(sites.withColumn("cells", cohort.spread("calls", F.lit(0))), cohort)
+    site = F.xxhash64("chrom", "pos", call_end(), "alt_allele")
+    by_slot = carried.groupBy("sample_name", F.pmod(site, slots).alias("slot"))
+    sketches = materialize(by_slot.agg(F.min(site).alias("least")))
+    cohort = Cohort.of(sketches)
+    return jaccard(cohort.widen(sketches, ["slot"], "least"), cohort)

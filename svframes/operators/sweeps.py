@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from svframes.operators.cohort import Cohort
 from svframes.operators.dosages import site_id
 from svframes.operators.intervals import each_bin
 from svframes.operators.sample_merge import SITE
@@ -26,40 +25,38 @@ _RUN_BIN_BITS = 17
 
 
 def _carried_lengths(runs: DataFrame) -> DataFrame:
-    """Runs summed per chrom, isotype and haplotype, beside the chrom's swept haplotype.
-
-    A chrom has at most one such row for each two strains, which bounds the windows over it.
-    """
+    """Runs summed per chrom, isotype and haplotype, stored because several steps read them."""
     carried = runs.groupBy("chrom", "isotype", "haplotype").agg(
         F.sum("hap_length").alias("length"), F.max("hap_length").alias("longest"), F.count("*").alias("n_runs")
     )
-    total = F.sum("length").over(Window.partitionBy("chrom", "haplotype"))
-    swept = F.first("haplotype").over(Window.partitionBy("chrom").orderBy(F.desc("total_length"), "haplotype"))
-    return carried.repartition("chrom").withColumn("total_length", total).withColumn("swept_haplotype", swept)
+    return materialize(carried)
+
+
+def _swept_haplotypes(stretches: DataFrame, length: str) -> DataFrame:
+    """Each chrom's ``swept_haplotype``: that with the largest total length, and the first by name in a tie."""
+    totals = stretches.groupBy("chrom", "haplotype").agg(F.sum(length).alias("total"))
+    longest = F.min_by("haplotype", F.struct(-F.col("total"), "haplotype"))
+    return totals.groupBy("chrom").agg(longest.alias("swept_haplotype"))
 
 
 def length_totals(runs: DataFrame) -> DataFrame:
     """Each haplotype's length per chrom; the longest is the swept one."""
-    isotypes = F.size(F.collect_set("isotype").over(Window.partitionBy("chrom"))).cast("bigint")
-    return (
-        _carried_lengths(runs)
-        .withColumn("chrom_isotypes", isotypes)
-        .groupBy("chrom", "haplotype")
-        .agg(
-            F.sum("length").alias("total_length"),
-            F.sum("n_runs").alias("n_runs"),
-            F.count("*").alias("n_isotypes"),
-            F.max("chrom_isotypes").alias("chrom_isotypes"),
-            F.bool_or(F.col("haplotype") == F.col("swept_haplotype")).alias("is_swept_haplotype"),
-        )
+    carried = _carried_lengths(runs)
+    totals = carried.groupBy("chrom", "haplotype").agg(
+        F.sum("length").alias("total_length"), F.sum("n_runs").alias("n_runs"), F.count("*").alias("n_isotypes")
     )
+    isotypes = carried.groupBy("chrom").agg(F.count_distinct("isotype").alias("chrom_isotypes"))
+    chroms = lookup_table(isotypes.join(_swept_haplotypes(carried, "length"), "chrom"))
+    is_swept = F.col("haplotype") == F.col("swept_haplotype")
+    return totals.join(chroms, "chrom").withColumn("is_swept_haplotype", is_swept).drop("swept_haplotype")
 
 
 def swept_shares(runs: DataFrame, min_share: float = MIN_SWEPT_SHARE, min_run: int = MIN_SWEPT_RUN) -> DataFrame:
     """How much of the swept haplotype each isotype carries, relative to the one that carries most."""
     on_sweep = F.col("haplotype") == F.col("swept_haplotype")
+    lengths = _carried_lengths(runs)
     carried = (
-        _carried_lengths(runs)
+        lengths.join(lookup_table(_swept_haplotypes(lengths, "length")), "chrom")
         .groupBy("chrom", "isotype", "swept_haplotype")
         .agg(
             F.sum(F.when(on_sweep, F.col("length")).otherwise(0)).alias("swept_length"),
@@ -106,8 +103,8 @@ def carriers_by_sweep(dosages: DataFrame, runs: DataFrame) -> DataFrame:
     runs = materialize(runs.select("chrom", "isotype", "haplotype", "start_pos", "stop_pos", "hap_length"))
     swept, isotypes = concurrently(
         runs.sparkSession,
-        partial(lookup_table, length_totals(runs).where("is_swept_haplotype").select("chrom", "haplotype")),
-        partial(Cohort.of, runs, "isotype"),
+        partial(lookup_table, _swept_haplotypes(runs, "hap_length").toDF("chrom", "haplotype")),
+        partial(lookup_table, runs.selectExpr("isotype AS sample_name", "true AS has_runs").distinct()),
     )
     stretches = runs.join(swept, ["chrom", "haplotype"], "left_semi").select(
         F.col("chrom").alias("run_chrom"),
@@ -121,11 +118,12 @@ def carriers_by_sweep(dosages: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("sample_name") == F.col("isotype"),
         (F.col("start_pos") <= pos) & (pos < F.col("stop_pos")),
     ]
-    counted = F.col("sample_name").isin(*isotypes.names) & F.col("dosage").isNotNull()
+    counted = F.col("has_runs") & F.col("dosage").isNotNull()
     on, carries = F.col("isotype").isNotNull(), F.col("dosage") > 0
     counts = {"n_on": on, "carriers_on": on & carries, "n_off": ~on, "carriers_off": ~on & carries}
     sites = (
-        dosages.join(stretches, lies_on, "left")
+        dosages.join(isotypes, "sample_name", "left")
+        .join(stretches, lies_on, "left")
         .groupBy(*SITE)
         .agg(site_id(), *(F.count_if(counted & condition).alias(name) for name, condition in counts.items()))
         .where(F.col("n_on") + F.col("n_off") > 0)

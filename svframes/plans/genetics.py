@@ -10,12 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes.functions.calls import RECALL
-from svframes.operators import linkage, relationship
+from svframes.operators import filters, linkage, relationship
 from svframes.operators.cohort import Cohort
+from svframes.operators.copy_number import variable_regions
+from svframes.operators.decomposition import principal_components
 from svframes.operators.dosages import allele_frequencies, dosage_matrix, latest_dosages
 from svframes.sources.inputs import read_call_set
+from svframes.sources.tables import read_table
 
-__all__ = ["site_allele_frequencies", "sv_kinship", "sv_linkage_pairs", "prune_linked_sites", "pruned_sv_pca"]
+__all__ = [
+    "site_allele_frequencies",
+    "copy_number_regions",
+    "sv_kinship",
+    "sv_linkage_pairs",
+    "prune_linked_sites",
+    "pruned_sv_pca",
+]
 
 
 def site_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +34,16 @@ def site_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return allele_frequencies(latest_dosages(calls), calls.select("sample_name").distinct().count())
 
 
+def copy_number_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite all samples' overlapping deletions and duplications, and count who has lost or gained each region.
+
+    The calls are those of filter_sample_calls, from both callers. peak_samples is the largest number
+    of samples that cover one base of the region.
+    """
+    calls = filters.ready_for_merge(read_table(spark, data_dir, "sv_calls"))
+    return variable_regions(calls, calls.select("sample_name").distinct().count())
+
+
 def sv_kinship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the additive relationship matrix over all sites, with missing genotypes at the site's mean."""
     dosages, cohort = read_dosages(spark, data_dir)
@@ -65,7 +85,7 @@ def pruned_sv_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = linkage.packed_sites(dosages, cohort)
     kept = sites.join(linkage.prune_sites(sites, cohort).where("kept"), "site_id", "left_semi")
     pairs = relationship.kinship(kept.withColumn("cells", linkage.unpacked_dosages(cohort)), cohort)
-    return relationship.component_scores(relationship.principal_components(pairs, cohort))
+    return principal_components(pairs, cohort)
 
 
 def read_dosages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cohort]:

@@ -1,4 +1,8 @@
-"""Jobs from identity-by-descent (IBD) matches to haplotypes and selective sweeps."""
+"""Jobs from identity-by-descent (IBD) matches to haplotypes and selective sweeps.
+
+Chromosomes are cut into segments at every match breakpoint. Where a job has the option min_size,
+segments of at most that length are left out before strains are grouped, and runs pass over them.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from svframes.functions.calls import RECALL
 from svframes.operators import haplotypes, segments, sweeps
-from svframes.operators.cohort import Cohort
+from svframes.operators.cohort import Roster
 from svframes.operators.dosages import latest_dosages
 from svframes.operators.haplotypes import Haplotypes
 from svframes.sinks.tables import write_table
@@ -42,6 +46,7 @@ def ibd_sweep_summary(
     match_file: str | None = None,
     chroms: Sequence[str] = sweeps.CHROMOSOMES,
     never_swept: Sequence[str] = sweeps.NEVER_SWEPT,
+    min_size: int = 0,
 ) -> DataFrame:
     """Run the whole haplotype analysis and tell which chromosomes are swept in each isotype.
 
@@ -49,7 +54,7 @@ def ibd_sweep_summary(
     the long haplotype table, the haplotype counts, the ranked strains and the summary.
     """
     folder = output_folder(spark, out_dir, "sweeps")
-    named = _haplotypes(spark, data_dir, match_file)
+    named = _haplotypes(spark, data_dir, match_file, min_size)
 
     def summarize() -> DataFrame:
         shares = sweeps.swept_shares(named.runs())
@@ -58,7 +63,7 @@ def ibd_sweep_summary(
         return summary
 
     def list_strains() -> None:
-        write_delimited(haplotypes.sharing_ranks(named.groups, named.strains), f"{folder}/ranked_strains.tsv")
+        write_delimited(named.ranks.drop("strain_no"), f"{folder}/ranked_strains.tsv", order=["sharing_rank"])
 
     summary, *_ = concurrently(spark, summarize, partial(_publish_haplotypes, named, folder), list_strains)
     return summary
@@ -76,91 +81,108 @@ def pairwise_ibd_sharing(spark: SparkSession, data_dir: str, match_file: str | N
     return segments.shared_blocks(_matches(spark, data_dir, match_file))
 
 
-def segment_haplotype_frequencies(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def segment_haplotype_frequencies(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """Find the groups of strains that share a haplotype in each segment, and their frequencies.
 
     Chromosomes are cut at every match breakpoint. In a segment, strains are in one group if a chain
     of covering matches joins them; any other strain is a group of its own.
     """
-    return segments.group_frequencies(*_groups(spark, data_dir, match_file))
+    return segments.group_frequencies(*_groups(spark, data_dir, match_file, min_size))
 
 
-def haplotype_homozygosity(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def haplotype_homozygosity(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """Scan for low diversity: per segment, the chance that two strains drawn at random share a haplotype."""
-    return segments.homozygosity(*_groups(spark, data_dir, match_file))
+    return segments.homozygosity(*_groups(spark, data_dir, match_file, min_size))
 
 
-def strain_sharing_rank(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def strain_sharing_rank(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """Rank the strains by the length of genome that they share, weighted by how many they share it with."""
-    return haplotypes.sharing_ranks(*_groups(spark, data_dir, match_file))
+    return haplotypes.sharing_ranks(*_groups(spark, data_dir, match_file, min_size)).drop("strain_no")
 
 
 def ibd_haplotypes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, match_file: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, match_file: str | None = None, min_size: int = 0
 ) -> DataFrame:
     """Name every strain's haplotype in each segment after the best-ranked strain that has it.
 
     That keeps a widespread haplotype's name steady along the chromosome. A strain that shares with
     no other has none. Writes the long table and the counts per segment and haplotype.
     """
-    return _publish_haplotypes(_haplotypes(spark, data_dir, match_file), output_folder(spark, out_dir, "haplotypes"))
+    named = _haplotypes(spark, data_dir, match_file, min_size)
+    return _publish_haplotypes(named, output_folder(spark, out_dir, "haplotypes"))
 
 
-def haplotype_counts(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def haplotype_counts(spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0) -> DataFrame:
     """Count the strains that have each named haplotype in every segment, and those that have none."""
-    return _haplotypes(spark, data_dir, match_file).counts()
+    return _haplotypes(spark, data_dir, match_file, min_size).counts()
 
 
-def haplotype_runs(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def haplotype_runs(spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0) -> DataFrame:
     """Condense each isotype's consecutive segments of one haplotype into runs.
 
     Stretches without a haplotype are numbered too and then left out, so run numbers can have gaps.
     """
-    return _haplotypes(spark, data_dir, match_file).runs().drop("isotype_rank", "haplotype_rank")
+    return _haplotypes(spark, data_dir, match_file, min_size).runs().drop("isotype_rank", "haplotype_rank")
 
 
-def haplotype_length_totals(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def haplotype_length_totals(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """Total each haplotype's runs per chromosome, and mark the one with the largest total as swept."""
-    return sweeps.length_totals(haplotype_runs(spark, data_dir, match_file))
+    return sweeps.length_totals(haplotype_runs(spark, data_dir, match_file, min_size))
 
 
-def haplotype_length_histogram(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def haplotype_length_histogram(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """Count the haplotype runs of up to a megabase in five logarithmic length bins per decade."""
-    return haplotypes.length_histogram(haplotype_runs(spark, data_dir, match_file))
+    return haplotypes.length_histogram(haplotype_runs(spark, data_dir, match_file, min_size))
 
 
-def swept_haplotype_shares(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def swept_haplotype_shares(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """Measure and rank how much of each chromosome's swept haplotype the isotypes carry.
 
     An isotype is swept if it has over 3% of what the top carrier has, and one run of it above 100 kb.
     """
-    return sweeps.swept_shares(haplotype_runs(spark, data_dir, match_file))
+    return sweeps.swept_shares(haplotype_runs(spark, data_dir, match_file, min_size))
 
 
-def swept_haplotype_runs(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def swept_haplotype_runs(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """List every haplotype run with the ranks and the sweep flag that a chromosome painting needs.
 
     isotype_rank or share_rank gives a run its row, and haplotype_rank or is_swept_run its colour.
     """
-    return sweeps.mark_swept_runs(_haplotypes(spark, data_dir, match_file).runs())
+    return sweeps.mark_swept_runs(_haplotypes(spark, data_dir, match_file, min_size).runs())
 
 
-def svs_on_swept_haplotypes(spark: SparkSession, data_dir: str, match_file: str | None = None) -> DataFrame:
+def svs_on_swept_haplotypes(
+    spark: SparkSession, data_dir: str, match_file: str | None = None, min_size: int = 0
+) -> DataFrame:
     """Find variants that travel with a sweep by comparing carriers on and off the swept haplotype."""
     dosages = latest_dosages(read_call_set(spark, data_dir, RECALL))
-    return sweeps.carriers_by_sweep(dosages, haplotype_runs(spark, data_dir, match_file))
+    return sweeps.carriers_by_sweep(dosages, haplotype_runs(spark, data_dir, match_file, min_size))
 
 
 def _matches(spark: SparkSession, data_dir: str, match_file: str | None) -> DataFrame:
     return segments.rename_strains(read_input(spark, data_dir, "ibd_matches", match_file))
 
 
-def _groups(spark: SparkSession, data_dir: str, match_file: str | None) -> tuple[DataFrame, Cohort]:
-    return segments.segment_groups(_matches(spark, data_dir, match_file))
+def _groups(spark: SparkSession, data_dir: str, match_file: str | None, min_size: int) -> tuple[DataFrame, Roster]:
+    return segments.segment_groups(_matches(spark, data_dir, match_file), min_size)
 
 
-def _haplotypes(spark: SparkSession, data_dir: str, match_file: str | None) -> Haplotypes:
-    return Haplotypes.of(*_groups(spark, data_dir, match_file))
+def _haplotypes(spark: SparkSession, data_dir: str, match_file: str | None, min_size: int) -> Haplotypes:
+    return Haplotypes.of(*_groups(spark, data_dir, match_file, min_size))
 
 
 def _publish_haplotypes(named: Haplotypes, folder: str) -> DataFrame:
@@ -170,4 +192,4 @@ def _publish_haplotypes(named: Haplotypes, folder: str) -> DataFrame:
         partial(write_table, table, f"{folder}/haplotypes"),
         lambda: write_table(named.counts(), f"{folder}/haplotype_counts"),
     )
-    return table
+    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/haplotypes")

@@ -101,8 +101,15 @@ def pairwise_snp_discordance(spark: SparkSession, data_dir: str, vcf_files: str
 
 
 def snp_concordance(spark: SparkSession, data_dir: str, vcf_files: str | None = None) -> DataFrame:
-    """Apply the isotype threshold straight to VCF files, with their number of SNP records as the site count."""
-    return _snp_discordance(spark, data_dir, vcf_files).withColumns(IsotypeRules().pair_columns(F.col("n_sites")))
+    """Apply the isotype threshold straight to VCF files, over the SNPs at which both samples are called.
+
+    same_isotype is null for two samples that agree at too few sites for the threshold to tolerate a
+    single difference. n_sites is the number of SNP records in all files.
+    """
+    rules, n_compared = IsotypeRules(), F.col("n_compared")
+    pairs = _snp_discordance(spark, data_dir, vcf_files).withColumns(rules.pair_columns(n_compared))
+    is_decided = (F.col("discordance") > 0) | (n_compared * (1 - rules.min_concordance) > 1)
+    return pairs.withColumn("same_isotype", F.when(is_decided, F.col("same_isotype")))
 
 
 def _comparisons(spark: SparkSession, data_dir: str, n_sites: int) -> tuple[DataFrame, DataFrame, IsotypeRules]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from svframes.functions.markers import MATRIX_NAMES, own_set_and_all
 from svframes.operators import alleles, relationship, repeats
 from svframes.operators.cohort import Cohort
+from svframes.operators.decomposition import principal_components
 from svframes.schemas import MARKER_HEADER
 from svframes.sinks.text import titled, write_delimited, write_matrices
 from svframes.sources.lines import landed_lines
@@ -144,8 +145,10 @@ def publish_kinship(pairs: DataFrame, cohort: Cohort, path: str, *by: str) -> Da
 
 def publish_components(pairs: DataFrame, cohort: Cohort, path: str, *by: str) -> DataFrame:
     """Write each matrix's principal components with a row per sample and a column per component."""
-    rows, widest = measure(relationship.principal_components(pairs, cohort, *by), components=F.max(F.size("scores")))
-    scores = [F.expr(f"get(scores, {place}) AS PC{place + 1}") for place in range(widest["components"] or 0)]
-    columns = [F.col("sample_name").alias("SAMPLE"), *scores]
+    scores, widest = measure(principal_components(pairs, cohort, by), components=F.max("component"))
+    in_order = F.sort_array(F.collect_list(F.struct("component", "score"))).score
+    rows = scores.repartitionByRange(*by, "sample_name").groupBy(*by, "sample_name").agg(in_order.alias("scores"))
+    each = [F.expr(f"get(scores, {place}) AS PC{place + 1}") for place in range(widest["components"] or 0)]
+    columns = [F.col("sample_name").alias("SAMPLE"), *each]
     write_delimited(rows, path, columns, folders=by, order=["sample_name"], ranged=True)
-    return relationship.component_scores(rows, by)
+    return scores

@@ -67,7 +67,7 @@ def score_call_confirmation(spark: SparkSession, data_dir: str, model_dir: str)
 def cluster_samples(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> DataFrame:
     """Group the samples into subpopulations by k-means on their kinship to all others."""
     dosages, cohort = read_dosages(spark, data_dir)
-    return subpopulations(kinship(dosage_matrix(dosages, cohort), cohort), cohort, n_clusters)
+    return subpopulations(kinship(dosage_matrix(dosages, cohort), cohort), n_clusters)
 
 
 def impute_recall_genotypes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -205,7 +205,9 @@ def publish_matched_hits(keyed: DataFrame, hits: DataFrame, folder: str) -> Data
     """Store keyed rows beside their hits by report file; a report without matches adds no rows."""
     matched = spread_join(keyed, hits, ["query_key"])
     write_table(matched, f"{folder}/matched_hits", ["chunk_file"])
-    return matched
+    stored = matched.sparkSession.read.schema(matched.schema).parquet(f"{folder}/matched_hits")
+    # A folder name cannot tell empty text from null, and chunk_file is never null.
+    return stored.fillna({"chunk_file": ""}).select(*matched.columns)
 
 
 def publish_genotype_matrices(lines: DataFrame, folder: str) -> None:

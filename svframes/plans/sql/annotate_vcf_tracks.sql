@@ -9,7 +9,7 @@ WITH placed AS (
     FROM placed p
     JOIN feature_tracks f
         ON f.chrom = p.chrom AND start_pos < greatest(pos, last_pos) AND end_pos >= least(pos, last_pos)
-    WHERE track <> 'gene' AND end_pos > start_pos AND abs(last_pos - pos) <= 100000
+    WHERE track <> 'gene' AND end_pos > start_pos
 ), items AS (
     SELECT file_name, line_no, key, string_agg(coalesce(label, '.'), ',' ORDER BY start_pos, feature_id) AS labels
     FROM labels GROUP BY file_name, line_no, track, key

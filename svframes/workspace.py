@@ -59,9 +59,19 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The rows are materialized and weighed. Up to BROADCAST_BYTES they are broadcast. A heavier table
     is shuffled afresh, which is the plan shape in which adaptive execution can split a hot key.
     """
+    return counted_lookup_table(rows)[0]
+
+
+def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A lookup_table and its number of rows, from the same pass."""
     row_bytes = f"{_BYTES_PER_FIELD * len(rows.columns)} + octet_length(string(struct(*)))"
-    stored, size = measure(rows, weight=F.expr(f"sum({row_bytes})"))
-    return stored.hint("broadcast" if (size["weight"] or 0) <= BROADCAST_BYTES else "merge")
+    stored, size = measure(rows, weight=F.expr(f"sum({row_bytes})"), n_rows=F.count("*"))
+    return join_side(stored, size["weight"] or 0), size["n_rows"]
+
+
+def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Rows of a known weight, marked to be broadcast if they are light and to be shuffled if not."""
+    return rows.hint("broadcast" if n_bytes <= BROADCAST_BYTES else "merge")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def test_modules_with_task_code_travel_with_their_tasks():
     root = Path(workspace.__file__).parents[1]
     with_task_code = [path for path in root.glob("svframes/**/*.py") if "import pyarrow" in path.read_text()]
     names = {".".join(path.relative_to(root).with_suffix("").parts) for path in with_task_code}
-    assert names and names <= cloudpickle.list_registry_pickle_by_value()
+    shipped = cloudpickle.list_registry_pickle_by_value()
+    assert names and all(name in shipped or name.rpartition(".")[0] in shipped for name in names)
 
 
 def test_cluster_without_a_shared_folder_is_refused():

@@ -8,7 +8,7 @@ import pytest
 
 from svframes.catalog import JOBS
 from svframes.definitions import definition
-from svframes.operators import linkage, relationship
+from svframes.operators import decomposition, linkage, relationship
 from svframes.plans import genetics, kinship, learning
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.tables import call, deliver
@@ -61,6 +61,13 @@ def test_filtered_components(spark, awkward):
     assert found.groupby("component").variance_share.first().sum() == pytest.approx(1)
 
 
+def test_components_are_the_same_when_no_task_holds_the_matrix(spark, awkward, monkeypatch):
+    monkeypatch.setattr(decomposition, "CELLS_PER_TASK", 80)
+    matrix = square_of(run_sql(awkward, definition("filtered_repeat_kinship")).to_pandas())
+    assert matrix.size > 80
+    assert_components(kinship.filtered_repeat_pca(spark, awkward).toPandas(), matrix)
+
+
 def test_components_of_each_class_set(spark, awkward):
     found = kinship.repeat_pca_by_class(spark, awkward).toPandas()
     expected = run_sql(awkward, definition("repeat_kinship_by_class")).to_pandas()
@@ -70,8 +77,8 @@ def test_components_of_each_class_set(spark, awkward):
 
 
 @pytest.mark.parametrize("job", ["sv_kinship", "pairwise_snp_discordance"])
-def test_squares_built_in_bands_are_the_same(spark, awkward, monkeypatch, job):
-    monkeypatch.setattr(relationship, "PAIRS_PER_TASK", 65)
+def test_squares_built_in_blocks_are_the_same(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(relationship, "SAMPLES_PER_BLOCK", 5)
     assert_matches_sql(JOBS[job](spark, awkward), awkward, definition(job))
 
 

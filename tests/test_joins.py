@@ -25,7 +25,9 @@ def test_spread_join_is_complete_and_splits_a_hot_key(spark, set_option, monkeyp
     assert max(shares) < sum(shares) / 4
 
 
-@pytest.mark.parametrize("job", ["join_refseq_hits", "sv_linkage_pairs", "stream_caller_pairs"])
+@pytest.mark.parametrize(
+    "job", ["join_refseq_hits", "sv_linkage_pairs", "stream_caller_pairs", "annotate_gene_effects", "match_known_svs"]
+)
 def test_results_stay_the_same_when_most_keys_are_hot(spark, monkeypatch, awkward, job):
     monkeypatch.setattr(joins, "ROWS_PER_SHARE", 1)
     assert_matches_sql(JOBS[job](spark, awkward), awkward, definition(job))
@@ -36,7 +38,7 @@ def test_overlap_join_reports_each_touching_pair_once(spark):
 
     def intervals() -> list[tuple]:
         starts = [pick.randrange(-40, 200) for _ in range(80)]
-        return [(n, pick.choice("IX"), at, at + pick.choice([0, 1, 15, 16, 90])) for n, at in enumerate(starts)]
+        return [(n, pick.choice("IX"), at, at + pick.choice([0, 1, 15, 16, 90, 9000])) for n, at in enumerate(starts)]
 
     spans, features = intervals(), intervals()
     joined = overlap_join(
@@ -48,6 +50,15 @@ def test_overlap_join_reports_each_touching_pair_once(spark):
     assert rows_of(joined, "span", "feature") == expected
 
 
+def test_pairs_of_a_crowded_locus_are_spread_over_all_tasks(spark, set_option):
+    set_option("spark.sql.shuffle.partitions", 8)
+    spans = spark.range(2500).selectExpr("'I' AS chrom", "id AS span_start", "id + 900 AS span_end")
+    features = spark.range(2000).selectExpr("'I' AS chrom", "2 * id AS first_base", "2 * id + 5 AS last_base")
+    shares = [row["count"] for row in overlap_join(spans, features).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == sum(start - 5 <= first <= start + 900 for start in range(2500) for first in range(0, 4000, 2))
+    assert len(shares) == 8 and max(shares) < sum(shares) / 4
+
+
 def test_union_merges_intervals_across_tiles(spark):
     pick = random.Random(2)
     starts = [(pick.choice("ab"), pick.randrange(-50, 600)) for _ in range(120)]

@@ -3,6 +3,7 @@
 import pytest
 
 from svframes.definitions import definition
+from svframes.models import imputation
 from svframes.plans import learning
 from tests.comparison import assert_matches_sql, assert_same_rows, read_delimited_parts, run_sql
 from tests.tables import deliver
@@ -59,7 +60,8 @@ def test_imputation_beats_the_site_mean(spark, request, tables, tmp_path):
     assert (float(report["model_mse"]), float(report["baseline_mse"])) == pytest.approx((model, baseline))
 
 
-def test_imputation_fills_every_cell_without_seeing_hidden_ones(spark, awkward, awkward_rows, tmp_path):
+def test_imputation_fills_every_cell_without_seeing_hidden_ones(spark, awkward, awkward_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(imputation, "PANEL_SAMPLES", 5)
     imputed = learning.impute_recall_genotypes(spark, awkward)
     cells = f"""
         WITH records AS ({definition("recall_records")})

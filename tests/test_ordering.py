@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from svframes.operators.cohort import MAX_SAMPLES, Cohort
+from svframes.operators.cohort import Cohort, Roster
 from svframes.operators.ordering import keep_first, number_rows, number_within, scan, tile_number
 from tests.comparison import assert_same_rows, rows_of
 
@@ -58,6 +58,7 @@ def test_cells_follow_the_names_by_code_point(spark):
     assert wide.first().cells == [None if name == "b" else name for name in names]
 
 
-def test_oversized_cohort_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="at most"):
-        Cohort.of(spark.range(MAX_SAMPLES + 5), F.col("id").cast("string"))
+def test_large_cohorts_are_numbered_whole(spark):
+    rows = spark.range(40_000).select("id", F.format_string("s%05d", "id").alias("sample_name"))
+    for samples in (Cohort.of(rows), Roster.of(rows, "sample_name")):
+        assert len(samples) == samples.numbered(rows, "sample_name", "number").where("number = id").count() == 40_000
