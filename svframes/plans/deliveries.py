@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,12 @@ from svframes.functions.calls import call_end
 from svframes.functions.text import floor_div, or_text
 from svframes.operators.ordering import keep_last, number_within
 from svframes.operators.quality import with_verdicts
-from svframes.sinks.stages import Stages, fingerprints, fingerprints_by
-from svframes.sinks.tables import write_table
+from svframes.sinks.tables import append_next, read_appended
 from svframes.sinks.text import write_numbered_lines
 from svframes.sinks.vcf import sv_info, vcf_header, vcf_line
 from svframes.sinks.versioned import VersionedTable
 from svframes.sources.tables import read_table
-from svframes.workspace import concurrently, output_folder
+from svframes.workspace import measure, output_folder
 
 __all__ = ["land_sv_calls", "upsert_latest_calls", "write_sample_vcfs"]
 
@@ -32,27 +31,24 @@ def land_sv_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Store each sound call once, sorted for region lookups, and quarantine the others with their fault.
 
     The faults are, in this order: unknown_sample, end_before_pos and bad_allele_index. Returns every
-    call with its verdict, as read back. A second run on the same input writes no rows.
+    call with its verdict, as read back. Each run appends only the calls that neither table holds yet.
     """
     calls, manifest = read_table(spark, data_dir, "sv_calls"), read_table(spark, data_dir, "sample_manifest")
-    is_sound = F.col("verdict") == "ok"
-
-    def land(folder: str) -> None:
-        checked = with_verdicts(calls, manifest)
-        sound, faulty = checked.where(is_sound).drop("verdict").distinct(), checked.where(~is_sound).distinct()
-        concurrently(
-            spark,
-            partial(write_table, sound, f"{folder}/calls", ["chrom"], ["pos", "call_id"]),
-            partial(write_table, faulty, f"{folder}/quarantine"),
-        )
-
-    with Stages(spark, output_folder(spark, out_dir, "landing")) as stages:
-        folder = stages.run("landed", fingerprints(calls, manifest), land).folder
-    # A folder name cannot tell empty text from null, and chrom is never null.
-    stored = spark.read.schema(calls.schema).parquet(f"{folder}/calls").fillna({"chrom": ""})
-    sound = stored.withColumn("verdict", F.lit("ok"))
-    faulty = spark.read.schema(sound.schema).parquet(f"{folder}/quarantine")
-    return sound.unionByName(faulty).select("call_id", "sample_name", "chrom", "pos", "verdict")
+    folder, is_sound = output_folder(spark, out_dir, "landing"), F.col("verdict") == "ok"
+
+    def landed() -> DataFrame:
+        # A folder name cannot tell empty text from null, and chrom is never null.
+        stored = read_appended(spark, calls.schema, f"{folder}/calls").fillna({"chrom": ""})
+        sound = stored.withColumn("verdict", F.lit("ok"))
+        return sound.unionByName(read_appended(spark, sound.schema, f"{folder}/quarantine"))
+
+    new = with_verdicts(calls.join(landed().select("call_id"), "call_id", "left_anti").distinct(), manifest)
+    new, counts = measure(new, sound=F.count_if(is_sound), faulty=F.count_if(~is_sound))
+    if counts["sound"]:
+        append_next(new.where(is_sound).select(*calls.columns), f"{folder}/calls", ["chrom"], ["pos", "call_id"])
+    if counts["faulty"]:
+        append_next(new.where(~is_sound), f"{folder}/quarantine")
+    return landed().select("call_id", "sample_name", "chrom", "pos", "verdict")
 
 
 def upsert_latest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None, merges: int = 2) -> DataFrame:
@@ -60,24 +56,33 @@ def upsert_latest_calls(spark: SparkSession, data_dir: str, out_dir: str | None
 
     A record replaces those with the same sample, call set, position, end and allele and a lower
     call_id. The waiting days are applied in up to the given number of merges, each of them all or
-    nothing. A day that has gained rows since it was applied waits again.
+    nothing. Deliveries are told by their file names, so a file that is wholly applied is never read again.
     """
     calls = read_table(spark, data_dir, "sv_calls").select(*CURRENT_CALL)
     table = VersionedTable(spark, f"{output_folder(spark, out_dir, 'current-calls')}/current_calls")
+    progress = {"done": [], "begun": [], "days": []} | (table.progress or {})
+    begun, new = progress["begun"], sorted(set(calls.inputFiles()).difference(progress["done"], progress["begun"]))
     day = floor_div(F.unix_seconds("called_at"), SECONDS_PER_DAY)
-    delivered = fingerprints_by(calls, day)
-    applied = table.progress or {}
-    waiting = sorted(number for number, key in delivered.items() if applied.get(str(number)) != key)
 
+    def rows_of(paths: list[str]) -> DataFrame:
+        return spark.read.schema(calls.schema).parquet(*map(unquote, paths)) if paths else calls.limit(0)
+
+    delivered = rows_of(begun).where(~day.isin(progress["days"])).union(rows_of(new))
+    waiting = sorted(number for (number,) in delivered.select(day).distinct().collect())
+    applied = sorted(set(progress["days"]).difference(waiting))
     days_per_merge = max(math.ceil(len(waiting) / merges), 1)
     for first in range(0, len(waiting), days_per_merge):
         days = waiting[first : first + days_per_merge]
-        # The range lets the scan skip the files of other days.
+        applied = [*applied, *days]
+        if days[-1] == waiting[-1]:
+            progress = {"done": [*progress["done"], *begun, *new]}
+        else:
+            progress = progress | {"begun": [*begun, *new], "days": applied}
+        # The range lets the scan skip the row groups of other days.
         since, until = (F.timestamp_seconds(F.lit(number * SECONDS_PER_DAY)) for number in (days[0], days[-1] + 1))
-        applied = applied | {str(number): delivered[number] for number in days}
-        merge_delivery(table, calls.where(F.col("called_at").between(since, until) & day.isin(*days)), applied)
+        merge_delivery(table, delivered.where(F.col("called_at").between(since, until) & day.isin(days)), progress)
     if not table.version:
-        merge_delivery(table, calls, applied)
+        merge_delivery(table, delivered)
     return table.read()
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from svframes import files
 from svframes.operators.ordering import in_order
@@ -22,7 +23,9 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order:
     rows.write.partitionBy(*folders).parquet(path)
 
 
-def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_once(
+    rows: DataFrame, path: str, batch_id: int, folders: Sequence[str] = (), order: Sequence[str] = ()
+) -> None:
     """Add a batch to a table as a folder of its own, unless an earlier attempt already did."""
     spark, folder = rows.sparkSession, f"{path}/{BATCH_COLUMN}={batch_id}"
     if files.exists(spark, folder):
@@ -30,5 +33,17 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
         rows.write.format("noop").mode("append").save()
     else:
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
+        write_table(rows, draft, folders, order)
         files.publish(spark, draft, folder)
+
+
+def append_next(rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+    """Add rows to a table as its next batch, all or nothing."""
+    append_once(rows, path, len(files.list_names(rows.sparkSession, path)), folders, order)
+
+
+def read_appended(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
+    """The rows appended at a path; none if there has not been a batch yet."""
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)

@@ -7,7 +7,7 @@ however late or often it comes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from svframes.functions.calls import (
@@ -27,10 +27,10 @@ from svframes.operators.ordering import grouped
 from svframes.operators.overlap import SPAN
 from svframes.operators.partners import partner_pairs
 from svframes.operators.sample_merge import SITE
-from svframes.sinks.tables import BATCH_COLUMN, append_once
+from svframes.sinks.tables import append_once, read_appended
 from svframes.sinks.versioned import VersionedTable
 from svframes.sources.tables import read_table, stream_table
-from svframes.streaming.runner import append_to_table, drain, keep_summary, keep_updated, read_appended
+from svframes.streaming.runner import append_to_table, drain, keep_updated, stored_or_empty, with_history
 from svframes.workspace import lookup_table, materialize, output_folder
 
 __all__ = [
@@ -46,6 +46,13 @@ PAIR_SCHEMA = (
     "manta_call_id bigint, smoove_call_id bigint, sample_name string, chrom string, "
     "pos_gap bigint, end_gap bigint, paired_at timestamp"
 )
+SESSIONS_SCHEMA = (
+    "sample_name string, call_set string, sessions array<struct<first_at timestamp, last_at timestamp, n_calls bigint>>"
+)
+CARRIER_COUNTS = ("n_samples", "n_carriers", "n_hom_alt")
+CARRIER_SCHEMA = (
+    "chrom string, pos bigint, end_pos bigint, alt_allele string, n_samples bigint, n_carriers bigint, n_hom_alt bigint"
+)
 HIT_SCHEMA = "call_id bigint, gene_id string, gene_name string, sample_name string, svtype string, n_exons bigint"
 
 
@@ -83,50 +90,72 @@ def stream_delivery_sessions(
 
     A pause of more than gap_minutes ends a session. A late call can unite two of them.
     """
-    calls = _once(stream_table(spark, data_dir, "sv_calls").select("call_id", "sample_name", "call_set", "called_at"))
-    sessions = calls.groupBy("sample_name", "call_set", F.session_window("called_at", f"{gap_minutes} minutes")).agg(
-        F.min("called_at").alias("first_at"), F.max("called_at").alias("last_at"), F.count("*").alias("n_calls")
-    )
-    return keep_summary(sessions.drop("session_window"), output_folder(spark, out_dir, "delivery-sessions"))
-
+    folder, keys = output_folder(spark, out_dir, "delivery-sessions"), ["sample_name", "call_set"]
+    table = VersionedTable(spark, f"{folder}/table")
 
-def _count_carriers(records: DataFrame) -> DataFrame:
-    """Per site, the counts over each sample's latest record, and those records for later corrections."""
-    latest = records.groupBy(*SITE, "sample_name").agg(
-        F.max("call_id").alias("call_id"), *(F.max_by(flag, "call_id").alias(flag) for flag in ("carrier", "hom_alt"))
-    )
-    return grouped(latest, SITE).agg(
-        F.count("*").alias("n_samples"),
-        F.count_if("carrier").alias("n_carriers"),
-        F.count_if("hom_alt").alias("n_hom_alt"),
-        (F.count_if("carrier") / F.count("*")).alias("carrier_share"),
-        F.collect_list(F.struct("sample_name", "call_id", "carrier", "hom_alt")).alias("records"),
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        bursts = batch.groupBy(*keys, F.session_window("called_at", f"{gap_minutes} minutes")).agg(
+            F.min("called_at").alias("first_at"), F.max("called_at").alias("last_at"), F.count("*").alias("n_calls")
+        )
+        sessions = materialize(bursts.drop("session_window"))
+        if table.progress != batch_id:
+            if table.version:
+                sessions = sessions.union(table.read(only=sessions).select(*keys, F.inline("sessions")))
+            table.upsert(_unite_sessions(sessions, keys, gap_minutes), keys, batch_id)
+
+    calls = _once(stream_table(spark, data_dir, "sv_calls").select("call_id", *keys, "called_at"))
+    drain(spark, calls.writeStream.foreachBatch(upsert), folder)
+    return stored_or_empty(table, SESSIONS_SCHEMA).select(*keys, F.inline("sessions"))
+
+
+def _unite_sessions(sessions: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """One row per key with the list of its ``sessions``, those at most the gap apart united."""
+    in_time = Window.partitionBy(*keys).orderBy("first_at")
+    busy_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        sessions.withColumn("opens", F.unix_micros("first_at") - F.unix_micros(busy_until) > gap_minutes * 60_000_000)
+        .withColumn("session_no", F.count_if("opens").over(in_time))
+        .groupBy(*keys, "session_no")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_calls").alias("n_calls"))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("first_at", "last_at", "n_calls")).alias("sessions"))
     )
 
 
-def _carrier_records(calls: DataFrame) -> DataFrame:
-    marked = filters.of_call_sets(calls, RECALL).withColumns(
-        {"end_pos": call_end(), "carrier": is_carrier("gt"), "hom_alt": holds(F.col("gt") == HOM_ALT)}
+def _carrier_changes(records: DataFrame) -> DataFrame:
+    """What the records that are ``is_new`` add to each site's counts, less what the records that they replace gave."""
+    counted = F.struct(*(F.col(name).cast("bigint").alias(name) for name in CARRIER_COUNTS))
+    latest = grouped(records, [*SITE, "sample_name"]).agg(
+        F.bool_or("is_new").alias("is_touched"),
+        F.max_by(counted, "call_id").alias("now"),
+        F.max_by(counted, F.when(~F.col("is_new"), F.col("call_id"))).alias("before"),
     )
-    return marked.select(*SITE, "sample_name", "call_id", "carrier", "hom_alt")
+    changes = ((F.col(f"now.{name}") - F.zeroifnull(f"before.{name}")).alias(name) for name in CARRIER_COUNTS)
+    return latest.where("is_touched").select(*SITE, *changes)
 
 
 def stream_site_carriers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each site's carrier counts current while re-genotyped samples and corrections arrive."""
+    """Keep each site's carrier counts current while re-genotyped samples and corrections arrive.
+
+    A batch writes its own records and the counts of the sites that it touches, however many samples came before.
+    """
     folder = output_folder(spark, out_dir, "site-carriers")
     table = VersionedTable(spark, f"{folder}/table")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The latest record wins whatever the order, so a replayed batch changes nothing.
-        if table.version:
-            stored = table.read(only=batch.select(*SITE).distinct())
-            batch = batch.unionByName(stored.select(*SITE, F.inline("records")))
-        table.upsert(_count_carriers(batch), SITE, batch_id)
-
-    records = _carrier_records(stream_table(spark, data_dir, "sv_calls"))
+        counts = _carrier_changes(with_history(batch, batch_id, f"{folder}/records"))
+        if table.progress != batch_id:
+            if table.version:
+                counts = materialize(counts)
+                counts = counts.unionByName(table.read(only=counts))
+            totals = counts.groupBy(*SITE).agg(*(F.sum(name).alias(name) for name in CARRIER_COUNTS))
+            table.upsert(totals, SITE, batch_id)
+
+    flags = dict(zip(CARRIER_COUNTS, [F.lit(True), is_carrier("gt"), holds(F.col("gt") == HOM_ALT)]))
+    calls = filters.of_call_sets(stream_table(spark, data_dir, "sv_calls"), RECALL)
+    records = calls.withColumns(flags | {"end_pos": call_end()}).select(*SITE, "sample_name", "call_id", *flags)
     drain(spark, records.writeStream.foreachBatch(upsert), folder)
-    sites = table.read() if table.version else _count_carriers(spark.createDataFrame([], records.schema))
-    return sites.select(*SITE, "n_samples", "n_carriers", "n_hom_alt", "carrier_share")
+    return stored_or_empty(table, CARRIER_SCHEMA).withColumn("carrier_share", F.col("n_carriers") / F.col("n_samples"))
 
 
 def stream_caller_pairs(
@@ -143,13 +172,7 @@ def stream_caller_pairs(
     calls = _once(passing.select(*columns))
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch, f"{folder}/calls", batch_id)
-        seen = spark.read.schema(calls.schema).parquet(f"{folder}/calls")
-        seen = seen.withColumn("is_new", F.col(BATCH_COLUMN) == batch_id)
-        if batch_id:
-            # Stored calls matter only where this batch has calls too.
-            active = seen.where("is_new").select("sample_name", "chrom").distinct()
-            seen = seen.join(lookup_table(active), active.columns, "left_semi")
+        seen = with_history(batch, batch_id, f"{folder}/calls")
         append_once(partner_pairs(seen, max_distance), f"{folder}/table", batch_id)
 
     drain(spark, calls.writeStream.foreachBatch(pair), folder)

@@ -5,12 +5,16 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from svframes import files
-from svframes.sinks.tables import BATCH_COLUMN
+from svframes.sinks.tables import BATCH_COLUMN, append_once, read_appended
 from svframes.sinks.versioned import VersionedTable
+from svframes.workspace import lookup_table
+
+SAMPLE_BUCKETS = 64
 
 # Calls count however late they are, so state never expires and belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -41,16 +45,25 @@ def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     query.awaitTermination()
 
 
-def stored_or_empty(table: VersionedTable, like: DataFrame) -> DataFrame:
+def stored_or_empty(table: VersionedTable, schema: StructType | str) -> DataFrame:
     """The table's rows; none if the stream has not had a batch yet."""
-    return table.read() if table.version else table.spark.createDataFrame([], like.schema)
+    return table.read() if table.version else table.spark.createDataFrame([], schema)
+
 
+def with_history(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store a batch, and return the stored rows of its samples with a flag ``is_new`` for the batch's own.
 
-def read_appended(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
-    """The rows appended at a path; none if the stream has not had a batch yet."""
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
+    The store has a folder per bucket of samples, so the rows of other buckets are not read.
+    """
+    spark, bucket = batch.sparkSession, F.pmod(F.hash("sample_name"), SAMPLE_BUCKETS)
+    append_once(batch.withColumn("bucket", bucket), path, batch_id, ["bucket"])
+    touched = [int(name.partition("=")[2]) for name in files.list_names(spark, f"{path}/{BATCH_COLUMN}={batch_id}")]
+    stored = spark.read.schema(f"{batch.schema.toDDL()}, {BATCH_COLUMN} bigint, bucket int").parquet(path)
+    is_new = (F.col(BATCH_COLUMN) == batch_id).alias("is_new")
+    seen = stored.where(F.col("bucket").isin(touched)).select(*batch.columns, is_new)
+    if not batch_id:
+        return seen
+    return seen.join(lookup_table(seen.where("is_new").select("sample_name").distinct()), "sample_name", "left_semi")
 
 
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
@@ -67,11 +80,4 @@ def keep_updated(stream: DataFrame, keys: list[str], folder: str) -> DataFrame:
         table.upsert(changed, keys, batch_id)
 
     drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(upsert), folder)
-    return stored_or_empty(table, stream)
-
-
-def keep_summary(stream: DataFrame, folder: str) -> DataFrame:
-    """Drain a small aggregate, storing its whole corrected state after every batch, and return the last one."""
-    table = VersionedTable(stream.sparkSession, f"{folder}/table")
-    drain(stream.sparkSession, stream.writeStream.outputMode("complete").foreachBatch(table.replace), folder)
-    return stored_or_empty(table, stream)
+    return stored_or_empty(table, stream.schema)

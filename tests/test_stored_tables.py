@@ -10,7 +10,7 @@ from svframes.definitions import definition
 from svframes.plans import annotation, deliveries, population
 from svframes.sinks import versioned
 from svframes.sinks.versioned import VersionedTable
-from tests.comparison import assert_matches_sql, assert_same_rows, part_files, rows_of
+from tests.comparison import assert_matches_sql, part_files, rows_of
 from tests.tables import START, bed, deliver, text_file
 
 
@@ -57,11 +57,15 @@ def test_upsert_goes_on_after_a_stop_and_takes_late_rows(spark, awkward, awkward
     assert_matches_sql(current, awkward, definition("upsert_latest_calls"))
 
 
-def test_landing_twice_writes_nothing_new(spark, awkward, tmp_path):
-    first = deliveries.land_sv_calls(spark, awkward, str(tmp_path))
-    written = part_files(tmp_path)
-    assert_same_rows(deliveries.land_sv_calls(spark, awkward, str(tmp_path)), first)
-    assert part_files(tmp_path) == written
+def test_landing_appends_only_calls_that_it_has_not_seen(spark, awkward, awkward_rows, tmp_path):
+    calls, data, out_dir = awkward_rows["sv_calls"], tmp_path / "data", tmp_path / "out"
+    deliver(data, sample_manifest=awkward_rows["sample_manifest"])
+    for delivery in (calls[:1000], calls[500:]):
+        deliveries.land_sv_calls(spark, deliver(data, sv_calls=delivery), str(out_dir))
+    written = part_files(out_dir)
+    landed = deliveries.land_sv_calls(spark, deliver(data, sv_calls=calls[:1]), str(out_dir))
+    assert part_files(out_dir) == written
+    assert_matches_sql(landed, awkward, definition("land_sv_calls"))
 
 
 def test_population_grows_by_loads_and_ignores_a_repeated_one(spark, tmp_path):

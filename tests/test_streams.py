@@ -1,11 +1,14 @@
 """Streams that get their calls late, twice and in several deliveries, and that are stopped in between."""
 
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 
 from svframes.definitions import definition
 from svframes.streaming import calls as streams
-from tests.comparison import assert_matches_sql
-from tests.tables import deliver
+from tests.comparison import assert_matches_sql, part_files, rows_of
+from tests.tables import START, call, deliver
 
 
 def forget_last_commit(out_dir) -> None:
@@ -29,6 +32,28 @@ def test_restarts_and_replays_lose_and_repeat_nothing(spark, awkward, awkward_ro
     assert_matches_sql(run_after(calls[2000:] + calls[:300]), awkward, definition(job))
 
 
+def test_a_later_sample_costs_no_more_written_rows_than_the_first(spark, tmp_path):
+    written = []
+    for sample in range(3):
+        calls = [call(50 * sample + site, site, call_set="recall", sample_name=f"S{sample}") for site in range(50)]
+        sites = streams.stream_site_carriers(spark, deliver(tmp_path / "data", sv_calls=calls), str(tmp_path / "out"))
+        written.append(sum(pq.read_metadata(part).num_rows for part in part_files(tmp_path / "out")))
+    assert written == [100, 200, 300]
+    assert not any(kind.startswith("array") for _, kind in sites.dtypes)
+    assert set(rows_of(sites, "n_samples", "n_hom_alt")) == {(3, 3)}
+
+
+def test_exactly_an_hour_continues_a_session_within_and_across_batches(spark, tmp_path):
+    def sessions_after(*seconds: int) -> list[int]:
+        calls = [call(second, called_at=START + timedelta(seconds=second)) for second in seconds]
+        data_dir = deliver(tmp_path / "data", sv_calls=calls)
+        found = streams.stream_delivery_sessions(spark, data_dir, str(tmp_path / "out"))
+        return [n_calls for _, n_calls in rows_of(found, "first_at", "n_calls")]
+
+    assert sessions_after(0, 3600, 7201, 14_401) == [2, 1, 1]
+    assert sessions_after(10_801, 18_002) == [2, 3, 1]
+
+
 def test_state_settings_do_not_stay_in_the_session(spark, empty):
     streams.stream_filter_calls(spark, empty)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
