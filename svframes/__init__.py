@@ -1,3 +1,3 @@
 """Cohort analytics for structural variants on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

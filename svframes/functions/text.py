@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
+_LINE_BREAK_CODES = (("%", "%25"), ("\r", "%0D"), ("\n", "%0A"))
 
 
 def column(value: Column | str) -> Column:
@@ -57,6 +58,20 @@ def joined(values: Column | str, separator: str = ",") -> Column:
     return F.when(F.array_max(values).isNotNull(), F.concat_ws(separator, column(values).cast("array<string>")))
 
 
+def on_one_line(text: Column | str) -> Column:
+    """The text with its line breaks percent-encoded, so that a file of such values can be split at any line."""
+    for character, code in _LINE_BREAK_CODES:
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text
+
+
+def with_line_breaks(text: Column | str) -> Column:
+    """The reverse of on_one_line."""
+    for character, code in reversed(_LINE_BREAK_CODES):
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return text
+
+
 def floor_div(value: Column | str, divisor: Column | int) -> Column:
     """Integer division rounding down, exact over the whole bigint range."""
     value, divisor = column(value), F.lit(divisor)

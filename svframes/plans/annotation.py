@@ -1,7 +1,6 @@
 """Jobs that annotate variants with genes, feature tracks and earlier findings.
 
-A call's span runs from the smaller to the larger of its breakpoints, both included. Calls known to
-be longer than 100 kb are not annotated.
+A call's span runs from the smaller to the larger of its breakpoints, both included.
 """
 
 from __future__ import annotations
@@ -9,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from svframes.operators import annotations, filters, overlap
+from svframes.operators import annotations, filters, gene_model, overlap
 from svframes.operators.annotations import RECORD
+from svframes.operators.fusions import gene_fusions
 from svframes.operators.transcripts import transcript_effects
-from svframes.sinks.text import write_delimited, write_numbered_lines
-from svframes.sinks.vcf import info_text, track_definition
+from svframes.sinks.text import LINES_PER_FILE, write_delimited
+from svframes.sinks.vcf import info_text, rewrite_vcfs, track_definition
 from svframes.sinks.versioned import VersionedTable
 from svframes.sources import vcf
 from svframes.sources.inputs import read_input
@@ -24,6 +24,8 @@ from svframes.workspace import lookup_table, materialize, output_folder
 __all__ = [
     "annotate_gene_effects",
     "predict_transcript_effects",
+    "build_transcript_regions",
+    "predict_gene_fusions",
     "annotate_feature_tracks",
     "annotate_vcf_tracks",
     "gene_burden",
@@ -40,6 +42,7 @@ def annotate_gene_effects(spark: SparkSession, data_dir: str, track_config: str
     """Give every distinct variant span the genes it touches and its worst effect on them.
 
     The effect is whole_gene if it encloses a gene, else exon, else intron. The first two have high impact.
+    Calls known to be longer than 100 kb are left out, as in the cohort's call sets.
     """
     spans = overlap.distinct_spans(filters.drop_oversize(read_table(spark, data_dir, "sv_calls")))
     return overlap.gene_effects(spans, read_input(spark, data_dir, "feature_tracks", track_config))
@@ -48,16 +51,47 @@ def annotate_gene_effects(spark: SparkSession, data_dir: str, track_config: str
 def predict_transcript_effects(spark: SparkSession, data_dir: str, track_config: str | None = None) -> DataFrame:
     """Predict each variant's consequences per transcript, such as frameshift, splice change or gene fusion.
 
-    Terms are those of the Sequence Ontology, joined by '&' with the gravest first.
+    Terms are those of the Sequence Ontology, joined by '&' with the gravest first. Variants of any size count.
     """
-    calls = filters.drop_oversize(read_table(spark, data_dir, "sv_calls"))
+    calls = read_table(spark, data_dir, "sv_calls")
     return transcript_effects(calls, read_input(spark, data_dir, "feature_tracks", track_config))
 
 
+def build_transcript_regions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gtf_file: str | None = None
+) -> DataFrame:
+    """Cut every sound transcript of the gene model into coding, untranslated and intron stretches, and store them.
+
+    The stored regions replace the earlier ones. Writes each unusable transcript with its reason.
+    """
+    folder = output_folder(spark, out_dir, "transcripts")
+    model = read_input(spark, data_dir, "gene_model", gtf_file)
+    checked = materialize(gene_model.check_transcripts(model))
+    unusable = checked.dropna(subset="reason").select("transcript_id", "reason")
+    VersionedTable(spark, f"{folder}/unusable_transcripts").replace(unusable)
+    table = VersionedTable(spark, f"{folder}/transcript_regions")
+    table.replace(gene_model.transcript_regions(model, checked))
+    return table.read()
+
+
+def predict_gene_fusions(spark: SparkSession, data_dir: str, regions_table: str | None = None) -> DataFrame:
+    """List the transcripts of two genes that a variant joins head to tail, and whether the reading frame survives.
+
+    A variant is named by the lowest call_id among the calls with its place, type and allele.
+    Transcripts come from gene_model, or from the table that build_transcript_regions stored.
+    """
+    if regions_table:
+        regions = VersionedTable(spark, regions_table).read()
+    else:
+        model = read_table(spark, data_dir, "gene_model")
+        regions = gene_model.transcript_regions(model, gene_model.check_transcripts(model))
+    return gene_fusions(read_table(spark, data_dir, "sv_calls"), regions)
+
+
 def annotate_feature_tracks(spark: SparkSession, data_dir: str, track_config: str | None = None) -> DataFrame:
     """Label the spans of passing variants with the overlapping features of every track but the genes.
 
-    A span that touches nothing keeps one row with an empty track.
+    A span that touches nothing keeps one row with an empty track. Calls over 100 kb are left out.
     """
     spans = overlap.distinct_spans(filters.drop_oversize(filters.passing(read_table(spark, data_dir, "sv_calls"))))
     labels = overlap.track_labels(spans, _label_tracks(spark, data_dir, track_config))
@@ -70,6 +104,7 @@ def annotate_vcf_tracks(
     out_dir: str | None = None,
     vcf_files: str | None = None,
     track_config: str | None = None,
+    lines_per_file: int = LINES_PER_FILE,
 ) -> DataFrame:
     """Rewrite VCF files with an INFO item for each feature track that a record overlaps, and return the items.
 
@@ -80,15 +115,16 @@ def annotate_vcf_tracks(
     records = vcf.records(vcf.check_lines(lines), keep=("line_text",))
     stored = materialize(records.select(*RECORD, "chrom", "pos", "end_pos", "ref_allele", "line_text"))
     labelled = overlap.with_track_items(stored, _label_tracks(spark, data_dir, track_config))
-    labelled = labelled.withColumn("track_info", info_text("items"))
+    labelled = materialize(labelled.withColumn("track_info", info_text("items")))
 
     keys = labelled.select("file_name", F.explode("items.key").alias("key")).groupBy("file_name")
     used = lookup_table(keys.agg(F.sort_array(F.collect_set(track_definition("key"))).alias("definitions")))
     definitions = F.when(F.col("line_text").startswith("#CHROM"), F.col("definitions"))
-    _rewrite_vcfs(
+    rewrite_vcfs(
         lines.join(used, "file_name", "left").withColumn("line_text", F.concat_ws("\n", definitions, "line_text")),
         labelled.withColumn("line_text", vcf.with_more_info(F.col("track_info"))),
         f"{output_folder(spark, out_dir, 'track-annotated')}/annotated.vcf",
+        lines_per_file,
     )
     return labelled.select(*RECORD, "track_info")
 
@@ -136,6 +172,7 @@ def rename_ann_genes(
     out_dir: str | None = None,
     vcf_files: str | None = None,
     dictionary: str | None = None,
+    lines_per_file: int = LINES_PER_FILE,
 ) -> DataFrame:
     """Rewrite annotated VCF files so that gene ids in the name field of ANN become readable names.
 
@@ -150,7 +187,7 @@ def rename_ann_genes(
     records = annotations.rename_genes(vcf.records(vcf.check_lines(lines), keep=("line_text",)), names)
     line = vcf.with_info_value("ANN", F.col("ann"))
     renamed = materialize(records.select(*RECORD, "ann", "n_renamed", line.alias("line_text")))
-    _rewrite_vcfs(lines, renamed, f"{output_folder(spark, out_dir, 'renamed')}/renamed.vcf")
+    rewrite_vcfs(lines, renamed, f"{output_folder(spark, out_dir, 'renamed')}/renamed.vcf", lines_per_file)
     return renamed.drop("line_text")
 
 
@@ -170,9 +207,3 @@ def effect_stats(
 
 def _label_tracks(spark: SparkSession, data_dir: str, track_config: str | None) -> DataFrame:
     return read_input(spark, data_dir, "feature_tracks", track_config).where(F.col("track") != "gene")
-
-
-def _rewrite_vcfs(lines: DataFrame, records: DataFrame, path: str) -> None:
-    """Write each file again from its header lines and its changed records."""
-    comments = lines.where(F.col("line_text").startswith("#")).select(*RECORD, "line_text")
-    write_numbered_lines(comments.union(records.select(*comments.columns)), path, "file_name", "line_no")

@@ -51,8 +51,9 @@ def vcf_bed_lines(spark: SparkSession, data_dir: str, vcf_files: str | None = No
     """Turn VCF files that other tools merged and annotated into BED lines with their first annotation.
 
     The lines have the 15 columns that clean_sample_beds takes, one for each record and sample column.
+    Without vcf_files, the files are those in the table caller_vcf_lines.
     """
-    return vcf.bed_lines(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files)))
+    return vcf.bed_lines(vcf.check_lines(landed_lines(spark, data_dir, "vcf", vcf_files, "caller_vcf_lines")))
 
 
 def read_repeat_reports(

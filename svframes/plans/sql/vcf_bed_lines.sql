@@ -1,4 +1,4 @@
--- uses: read_vcf_records
+-- uses: caller_lines as text_lines, read_vcf_records
 WITH cells AS (
     SELECT r.*, generate_subscripts(f[10:], 1)::INT AS column_no, unnest(titles[10:]) AS caller_label,
         string_split(f[9], ':') AS keys, string_split(unnest(f[10:]), ':') AS parts,

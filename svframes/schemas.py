@@ -30,6 +30,7 @@ TABLES = {
         "repeat_match_start bigint, repeat_match_end string, rm_no int, multi_match string"
     ),
     "text_lines": "file_name string, file_kind string, line_no bigint, line_text string",
+    "caller_vcf_lines": "file_name string, file_kind string, line_no bigint, line_text string",
     "strains": "strain string, coverage double, isotype string",
     "strain_pairs": "strain_i string, strain_j string, discordance bigint",
     "ibd_matches": (
@@ -43,6 +44,10 @@ TABLES = {
     "gene_ids": (
         "line_no bigint, taxon string, gene_id string, symbol string, sequence_name string, gene_status string"
     ),
+    "gene_model": (
+        "record_id bigint, chrom string, feature string, first_pos bigint, last_pos bigint, strand string, "
+        "frame int, gene_id string, transcript_id string, biotype string"
+    ),
 }
 
 # Columns of a cleaned BED and their names in its header line.

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svframes import files
 from svframes.functions.text import floor_div
 from svframes.operators.ordering import in_order
-from svframes.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 LINES_PER_FILE = 500_000
 
@@ -74,30 +69,11 @@ def write_lines(rows: DataFrame, path: str, line: Column, folders: Sequence[str]
     ordered.select(*folders, line.alias("line")).write.partitionBy(*folders).text(path)
 
 
-def write_headed_lines(ordered: DataFrame, path: str, header: Column, line: Column, folder: str | None = None) -> None:
-    """Write sorted rows as text in which the header opens every part, optionally by the values of ``folder``."""
-
-    def headed(opens_file: Column, text: Column) -> Column:
-        return F.concat_ws("\n", F.when(opens_file, header), text)
-
-    place = F.monotonically_increasing_id()
-    if folder is None:
-        # The low 33 bits of the id count the rows of a partition, and each partition becomes a file.
-        ordered.select(headed(place % (1 << 33) == 0, line)).write.text(path)
-    else:
-        lines = ordered.select(folder, place.alias("place"), line.alias("line"))
-        marked = lines.mapInArrow(_mark_first_rows, f"{lines.schema.toDDL()}, opens_file boolean")
-        write_lines(marked, path, headed(F.col("opens_file"), F.col("line")), [folder], ["place"])
-
-
-def _mark_first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell which rows of a partition differ in their first column from the row before."""
-    last = None
-    for batch in batches:
-        folders = batch.column(0)
-        opens = np.append(folders[0].as_py() != last, np.diff(folders.dictionary_encode().indices.to_numpy()) != 0)
-        last = folders[-1].as_py()
-        yield batch.append_column("opens_file", pa.array(opens))
+def write_headed_lines(ordered: DataFrame, path: str, header: Column, line: Column, compression: str = "none") -> None:
+    """Write sorted rows as text in which the header opens every part."""
+    # The low 33 bits of the id count the rows of a partition, and each partition becomes a file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    ordered.select(F.concat_ws("\n", F.when(opens_file, header), line)).write.text(path, compression)
 
 
 def write_numbered_lines(
@@ -105,17 +81,16 @@ def write_numbered_lines(
     path: str,
     folder: str,
     number: str,
-    header: Column | None = None,
+    header: Column,
     lines_per_file: int = LINES_PER_FILE,
+    compression: str = "none",
 ) -> None:
     """Write ``line_text`` as one file per value of ``folder``, continued in a new part when it is full.
 
-    Rows are numbered from 1 in each file. With a ``header``, which opens every part, the numbers
-    must have no gaps.
+    Rows are numbered from 1 in each file, without gaps. The ``header`` opens every part.
     """
-    line, earlier_lines = F.col("line_text"), F.col(number) - 1
-    if header is not None:
-        line = F.when(earlier_lines % lines_per_file == 0, F.concat_ws("\n", header, line)).otherwise(line)
-    parts = rows.repartitionByRange(folder, floor_div(earlier_lines, lines_per_file))
-    ordered = parts.sortWithinPartitions(folder, number).select(folder, line.alias("line"))
-    ordered.write.partitionBy(folder).option("maxRecordsPerFile", lines_per_file).text(path)
+    earlier_lines = F.col(number) - 1
+    line = F.concat_ws("\n", F.when(earlier_lines % lines_per_file == 0, header), "line_text").alias("line")
+    parts = rows.select(folder, number, line).repartitionByRange(folder, floor_div(earlier_lines, lines_per_file))
+    ordered = parts.sortWithinPartitions(folder, number).drop(number)
+    ordered.write.partitionBy(folder).option("maxRecordsPerFile", lines_per_file).text(path, compression)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes import files
-from svframes.functions.text import null_if, padded_fields, pieces
+from svframes.functions.text import null_if, padded_fields, pieces, whole_number, with_line_breaks
 from svframes.operators.ordering import number_rows
 from svframes.schemas import CLEANED_BED, column_names, columns_of
 from svframes.sources.lines import read_lines, read_text, with_fields
@@ -104,6 +104,31 @@ def read_gene_list(spark: SparkSession, path: str) -> DataFrame:
     return _read_numbered(spark, path, "gene_ids")
 
 
+def read_gtf_file(spark: SparkSession, path: str) -> DataFrame:
+    """A GTF file as a gene_model table. Comments and lines without a place or a gene id are left out."""
+
+    def attribute(key: str) -> Column:
+        value = F.regexp_extract(F.get("fields", 8), rf'(?:^|;)\s*(?:{key})\s+("[^"]*"|[^;\s]+)', 1)
+        return F.btrim(null_if(value, ""), F.lit('"'))
+
+    lines = with_fields(read_lines(spark, path).where(~F.col("line_text").startswith("#")), pieces("line_text", "\t"))
+    typed = lines.withColumns(
+        {
+            "chrom": F.get("fields", 0),
+            "feature": F.get("fields", 2),
+            "first_pos": whole_number(F.get("fields", 3)),
+            "last_pos": whole_number(F.get("fields", 4)),
+            "strand": F.get("fields", 6),
+            "frame": F.get("fields", 7).try_cast("int"),
+            "gene_id": attribute("gene_id"),
+            "transcript_id": attribute("transcript_id"),
+            "biotype": attribute("gene_biotype|transcript_biotype|gene_type"),
+        }
+    )
+    placed = typed.drop("line_text", "fields").dropna(subset=["first_pos", "last_pos", "gene_id"])
+    return number_rows(placed, ["file_name", "line_no"], "record_id").select(*column_names("gene_model"))
+
+
 def read_refseq_file(spark: SparkSession, path: str) -> DataFrame:
     """A headerless, whitespace-separated 12-column file as a refseq_calls table."""
     return read_delimited(spark, path, TABLE_LAYOUTS["refseq_calls"])
@@ -131,7 +156,8 @@ def read_pair_file(spark: SparkSession, path: str) -> DataFrame:
 def read_cleaned_beds(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned BED files, separate or concatenated, with numeric positions and without header lines."""
     schema = ", ".join(f"{name} string" for name in CLEANED_BED)
-    rows = spark.read.csv(path, schema, sep="\t", escape='"', multiLine=True, recursiveFileLookup=True).fillna("")
+    rows = spark.read.csv(path, schema, sep="\t", escape='"', recursiveFileLookup=True).fillna("")
+    rows = rows.withColumns({name: with_line_breaks(name) for name in CLEANED_BED})
     numbers = {name: F.col(name).try_cast("bigint") for name in ("start_pos", "end_pos", "supp", "sv_size")}
     always_filled = ("chrom", "sample_name", "caller", "svtype", "svtype_clean")
     texts = {name: null_if(name, "NA") for name in CLEANED_BED if name not in always_filled}

@@ -18,6 +18,7 @@ FILE_READERS = {
     "strain_pairs": delimited.read_pair_file,
     "feature_tracks": delimited.read_track_files,
     "gene_ids": delimited.read_gene_list,
+    "gene_model": delimited.read_gtf_file,
 }
 
 

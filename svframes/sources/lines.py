@@ -43,11 +43,13 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return numbered.select("file_name", (F.col("place") + F.col("offset")).alias("line_no"), "line_text")
 
 
-def landed_lines(spark: SparkSession, data_dir: str, file_kind: str, text_path: str | None = None) -> DataFrame:
-    """The lines of the files at ``text_path``, or else of one kind of file in the text_lines table."""
+def landed_lines(
+    spark: SparkSession, data_dir: str, file_kind: str, text_path: str | None = None, table: str = "text_lines"
+) -> DataFrame:
+    """The lines of the files at ``text_path``, or else of one kind of file in a table of lines."""
     if text_path:
         return read_lines(spark, text_path)
-    return read_table(spark, data_dir, "text_lines").where(F.col("file_kind") == file_kind).drop("file_kind")
+    return read_table(spark, data_dir, table).where(F.col("file_kind") == file_kind).drop("file_kind")
 
 
 def with_fields(lines: DataFrame, fields: Column) -> DataFrame:

@@ -50,6 +50,8 @@ class AwkwardStudy:
             "ibd_matches": self.ibd_matches(),
             "feature_tracks": self.feature_tracks(),
             "gene_ids": self.gene_ids(),
+            "caller_vcf_lines": self.shuffled(self.vcf_lines()),
+            "gene_model": self.gene_model(),
         }
 
     def pick(self, *choices):
@@ -298,6 +300,19 @@ class AwkwardStudy:
 
         return self.with_copies([row() for _ in range(450)] + [match("alone", "alone", 5, 5, "Un_07")])
 
+    def gene_model(self) -> list[dict]:
+        faults = [{"strand": None}, {"strand": "."}, {"chrom": "V"}, {"gene_id": "g9"}, {"last_pos": 0}]
+        rows = []
+        for number in range(150):
+            start = max(self.position() - self.random.randrange(120), 1)
+            shared = dict(chrom=self.pick(*CHROMS), strand=self.pick("+", "-"), gene_id=self.pick(*GENES[:-1]))
+            for feature in self.some(["exon", "exon", "exon", "CDS", "CDS", "stop_codon", "transcript"], 12):
+                first = start + self.random.randrange(150)
+                place = dict(first_pos=first, last_pos=first + self.pick(0, 2, 9, 20, 40), feature=feature)
+                fault = self.pick(*faults, {"transcript_id": None}) if self.random.random() < 0.03 else {}
+                rows.append(shared | place | {"transcript_id": f"t{number}"} | fault)
+        return [row | {"record_id": number} for number, row in enumerate(self.with_copies(rows))]
+
     def feature_tracks(self) -> list[dict]:
         def row(feature_id: int) -> dict:
             start = self.position() - self.pick(0, 1)

@@ -30,7 +30,8 @@ def assert_in_position_order(rows: list[list[str]]) -> None:
 
 
 def test_merged_call_set_and_its_statistics(spark, tiny, tmp_path):
-    merged = call_sets.merge_manta_cohort(spark, tiny, str(tmp_path))
+    merged = call_sets.merge_manta_cohort(spark, tiny, str(tmp_path), compression="gzip")
+    assert {part.suffix for part in part_files(tmp_path / "calls.vcf")} == {".gz"}
     samples, records = read_vcf_parts(tmp_path / "calls.vcf")
     assert samples == sorted(samples) and len(part_files(tmp_path / "calls.vcf")) > 1
     found = [(row[0], int(row[1]), row[4], ",".join(row[9:])) for row in records]
@@ -126,6 +127,41 @@ def test_renamed_vcf_differs_only_in_gene_names(spark, tmp_path):
     assert [lines_of(part) for part in part_files(tmp_path / "out")] == [after]
 
 
+@pytest.mark.parametrize("job", ["rename_ann_genes", "annotate_vcf_tracks"])
+def test_every_part_of_a_rewritten_vcf_has_its_files_header(spark, tmp_path, job):
+    titles = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO"
+    records = [f"I\t{pos}\t.\tA\tT\t.\t.\t." for pos in range(1, 12)]
+    lines = text_file("a.vcf", "vcf", ["##a", titles, *records]) + text_file("b.vcf", "vcf", ["##b", titles])
+    data_dir = deliver(tmp_path / "data", text_lines=lines, gene_ids=[], feature_tracks=[])
+    getattr(annotation, job)(spark, data_dir, str(tmp_path / "out"), lines_per_file=4)
+    *of_a, of_b = map(lines_of, part_files(tmp_path / "out"))
+    assert [part[:2] for part in of_a] == [["##a", titles]] * 3 and of_b == ["##b", titles]
+    assert [line for part in of_a for line in part[2:]] == records
+    assert ingest.read_vcf_records(spark, "", vcf_files=str(tmp_path / "out")).count() == len(records)
+
+
+def test_published_vcf_gives_the_same_bed_lines_as_the_export(spark, tmp_path):
+    calls = [call(1), call(2, 1010, svtype="DUP"), call(3, 1020, call_set="recall", strands="+-"), call(4, 9000)]
+    calls.append(call(5, 50_000, svtype="INV", end_pos=49_500))
+    data_dir = deliver(tmp_path / "data", sv_calls=calls, feature_tracks=[feature(1, "gene", 900, 2000, "g")])
+    population.publish_merged_vcfs(spark, data_dir, str(tmp_path))
+    [part] = part_files(tmp_path / "annotated_calls.vcf")
+    samples, [complex_site, _] = read_vcf_parts(part.parent)
+    assert (part.suffix, samples) == (".gz", ["A_manta", "A_smoove"])
+    assert complex_site[7:] == [
+        "END=1500;SVTYPE=DEL;SUPP=2;SUPP_VEC=11;ANN=<DEL>|intron|MODIFIER|g|g",
+        "GT:ST:TY:CO",
+        "1/1:--:DEL,DUP:I_1000-I_1500,I_1010-I_1510",
+        "1/1:+-:DEL:I_1020-I_1520",
+    ]
+    assert len(read_vcf_parts(tmp_path / "merged_calls.vcf")[1]) == 3
+    _, counts = read_delimited_parts(tmp_path / "effect_counts.csv" / "sample_name=A", ",")
+    assert sorted(counts) == [["", "", "1", "1", "0", "0.5"], ["intron", "MODIFIER", "1", "1", "1", "0.5"]]
+
+    exported = population.export_caller_bed(spark, data_dir).drop("lead_call_id", "high_quality")
+    assert_same_rows(ingest.vcf_bed_lines(spark, "", str(part.parent)).select(*exported.columns), exported)
+
+
 def test_fasta_chunks_hold_each_key_above_its_contig(spark, tiny, tmp_path):
     sites = repeats.chunk_contigs_fasta(spark, tiny, str(tmp_path), chunks=2).toPandas()
     for (chrom, chunk), own in sites.groupby(["chrom", "chunk"]):
