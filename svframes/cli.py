@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from svframes.catalog import JOBS
 from svframes.session import build_session
 
+DESCRIPTION = "Cohort analytics for structural variants on Spark."
 SHOWN_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("svframes", description="Cohort analytics for structural variants on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("svframes", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -43,9 +44,11 @@ def _add_option(command: argparse.ArgumentParser, argument: inspect.Parameter) -
         command.add_argument(flag, type=type(argument.default), default=argument.default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, description: str = DESCRIPTION
+) -> None:
+    options = vars(build_parser(jobs, description).parse_args(arguments))
+    job, result_path = jobs[options.pop("job")], options.pop("result")
     spark = build_session(options.pop("local_cores"))
     result = job(spark, **options)
     if result_path:
