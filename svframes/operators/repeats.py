@@ -57,7 +57,7 @@ def chunk_sites(sites: DataFrame, chunks: int = CHUNKS_PER_CHROM) -> DataFrame:
 
 def keyed_contigs(contigs: DataFrame) -> DataFrame:
     """Every contig line with its site's range and search key."""
-    return contigs.join(lookup_table(contig_sites(contigs).drop("first_line", "contig")), CONTIG_SITE)
+    return contigs.join(contig_sites(contigs).drop("first_line", "contig"), CONTIG_SITE)
 
 
 def keyed_calls(refseq_calls: DataFrame) -> DataFrame:
@@ -186,8 +186,7 @@ def marker_calls(searched: DataFrame, hits: DataFrame) -> DataFrame:
     ``sample:filter`` on a contig line, which has one genotype for all, and ``genotype:filter`` on a
     cohort call, whose no-calls read as reference.
     """
-    markers = lookup_table(_best_markers(searched, hits))
-    lines = use_all_cores(searched.where("is_complete")).join(markers, _SEQUENCE)
+    lines = use_all_cores(searched.where("is_complete")).join(_best_markers(searched, hits), _SEQUENCE)
     paired = F.arrays_zip(pieces("entries", ",").alias("entry"), pieces("samples", ",").alias("sample"))
     entry = F.substring_index("entry", ":", 2)
     passing = lines.select("*", F.inline(paired)).where(entry.endswith(":PASS") | entry.endswith(":."))

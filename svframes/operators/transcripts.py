@@ -47,7 +47,9 @@ def _transcript_parts(features: DataFrame) -> DataFrame:
 
 def _affected_places(calls: DataFrame) -> DataFrame:
     """Each distinct variant's span and, for a breakend, also the base of its mate."""
-    variants = calls.withColumn("end_pos", call_end()).groupBy(*VARIANT).agg(F.max(sv_size()).alias("size"))
+    variants = calls.withColumn("end_pos", call_end()).groupBy(*VARIANT).agg(
+        F.min("call_id").alias("first_call_id"), F.max(sv_size()).alias("size")
+    )
     mate_pos = whole_number(F.regexp_extract("alt_allele", _MATE, 2))
 
     def place(chrom: Column, start: Column, end: Column, is_mate: bool) -> Column:
@@ -58,7 +60,7 @@ def _affected_places(calls: DataFrame) -> DataFrame:
         place(F.col("chrom"), F.least("pos", "end_pos"), F.greatest("pos", "end_pos"), False),
         place(F.regexp_extract("alt_allele", _MATE, 1), mate_pos, mate_pos, True),
     )
-    described = F.struct(*VARIANT).alias("variant"), "size", mate_pos.isNotNull().alias("has_mate")
+    described = F.struct("first_call_id", *VARIANT).alias("variant"), "size", mate_pos.isNotNull().alias("has_mate")
     return variants.select(*described, F.inline(places)).dropna(subset="span_start")
 
 
@@ -92,7 +94,8 @@ def _touched_transcripts(calls: DataFrame, features: DataFrame) -> DataFrame:
 def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
     """One row per distinct variant and touched transcript: its terms joined by '&', and the worst impact.
 
-    Two transcripts are fused if each holds just one of the variant's breakpoints.
+    Two transcripts are fused if each holds just one of the variant's breakpoints. A variant's
+    first_call_id is the lowest among its calls.
     """
     touched = _touched_transcripts(calls, features)
     first_only = F.col("has_first_break") & ~F.col("has_second_break") & ~F.col("whole_transcript")
@@ -104,6 +107,7 @@ def transcript_effects(calls: DataFrame, features: DataFrame) -> DataFrame:
     terms = _consequences()
     listed = F.concat_ws("&", *(F.when(applies, term) for term, _, applies in terms))
     return marked.select(
+        "first_call_id",
         *VARIANT,
         "gene_id",
         F.coalesce(null_if(listed, ""), F.lit("intron_variant")).alias("effect"),

@@ -20,8 +20,17 @@ JOINING_JOBS = [
 
 
 @pytest.mark.parametrize("job", JOINING_JOBS)
-def test_joins_have_keys_and_no_python_runs_per_row(spark, tiny, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(JOBS[job](spark, tiny)))
+def test_joins_have_keys_and_no_python_runs_per_row(spark, tiny, monkeypatch, job):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def record_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record_and_checkpoint)
+    plans.append(plan_of(JOBS[job](spark, tiny)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, tiny):
