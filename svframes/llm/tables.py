@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from svframes.workspace import use_all_cores
+from pyspark.sql import functions as F
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,8 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table whose rows each take much work, spread over all cores."""
-    return use_all_cores(read_table(spark, data_dir, name))
+    """A table whose rows each take much work. If its few files would leave most cores idle, the rows are dealt out."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) < cores and 2 * table.select(F.spark_partition_id()).distinct().count() <= cores:
+        return table.repartition(cores)
+    return table
 
 
 def vocabulary_file(path: str | None, default_name: str) -> str:
