@@ -16,8 +16,9 @@ from svframes.workspace import output_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that rules learned from the labelled ones accept."""
-    return quality.keep_good(docs, quality.fit_rule_ensemble(docs, jobs.training_labels(spark, sf_dir)))
+    """Keep the documents that are accepted by rules learned from the folder's labelled documents."""
+    ensemble = quality.fit_rule_ensemble(read_texts(spark, sf_dir), jobs.training_labels(spark, sf_dir))
+    return quality.keep_good(docs, ensemble)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
