@@ -23,7 +23,7 @@ from svframes.workspace import deal_by, measure, ship_with_tasks
 ship_with_tasks(__name__)
 
 CELLS_PER_TASK = 8_000_000
-TOLERANCE = 1e-13
+TOLERANCE = 1e-12
 MIN_VARIANCE_RATIO = 1e-10
 
 
@@ -72,15 +72,19 @@ def _rotate(columns: pa.Table) -> pa.Table:
     """Centre the columns and make them orthogonal; ``skew`` tells how far from that they were."""
     vectors = to_matrix(columns["cells"].combine_chunks(), len(columns["cells"][0]))
     vectors = vectors - vectors.mean(axis=1, keepdims=True)
-    _, lengths, directions = np.linalg.svd(vectors, full_matrices=False)
-    signs = np.sign(directions[np.arange(len(lengths)), np.abs(directions).argmax(axis=1)])
-
-    products, tiny = vectors @ vectors.T, np.finfo(float).tiny
-    before = np.sqrt(products.diagonal())
-    longest = max(lengths[0], columns["longest_seen"].to_numpy().max())
-    skew = (np.abs(np.triu(products, 1)) / (longest * np.maximum.outer(before, before) + tiny)).max()
+    products = vectors @ vectors.T
+    lengths = np.sqrt(products.diagonal())
+    longest = max(lengths.max(), columns["longest_seen"].to_numpy().max())
+    skew = (np.abs(np.triu(products, 1)) / (longest * np.maximum.outer(lengths, lengths) + np.finfo(float).tiny)).max()
+    if skew > TOLERANCE:
+        # Each new column takes the place of the old one of the same rank. Columns that wandered between
+        # blocks might never meet.
+        by_length = np.argsort(-lengths)
+        _, lengths[by_length], directions = np.linalg.svd(vectors, full_matrices=False)
+        vectors[by_length] = directions * lengths[by_length, None]
+    signs = np.sign(vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)])
     changed = {
-        "cells": to_lists(directions * (lengths * signs)[:, None]),
+        "cells": to_lists(vectors * signs[:, None]),
         "length": lengths,
         "longest_seen": np.full(len(lengths), longest),
         "skew": np.full(len(lengths), skew),
