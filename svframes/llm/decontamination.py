@@ -4,8 +4,8 @@ Every window of a benchmark item is the set of its word shingles, each with its
 holds ``needed`` of these n shingles must hold one of any n - needed + 1 of them, so only that many, the rarest in the
 corpus, are joined. Length and position then decide whether the window fits there, and the words themselves verify it.
 
-Documents are never shuffled. A bit filter of fixed size lets through the shingles that may join, with the words around
-them; a larger benchmark makes it let more through, but never changes the result.
+Documents are never shuffled. A Bloom filter of fixed size lets through the shingles that may join, with the words
+around them; a larger benchmark makes it let more through, but never changes the result.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from svframes.workspace import lookup_table, materialize, measure
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 WORDS_PER_HIT = 20
-FILTER_BITS = 1 << 26
+FILTER_WORDS = 1 << 20
 
+# The low bits of a hash choose a word of the filter, and the six bits from each of these places a bit in it.
+_BIT_CHOICES = (32, 40, 48)
 _MIXER = np.int64(0x2545F4914F6CDD1D)
 
 
@@ -99,7 +101,10 @@ class _Shingled:
         found = []
         for size in sizes:
             hashes = self.hashes(size)
-            at = np.flatnonzero(bit_filter[(hashes & FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1)
+            words = bit_filter[hashes & FILTER_WORDS - 1]
+            at = np.flatnonzero(words)
+            for place in _BIT_CHOICES:
+                at = at[words[at] >> (hashes[at] >> place & 63) & 1 == 1]
             owner = np.searchsorted(self.offsets, at, "right") - 1
             found.append(np.stack([at, owner, hashes[at]])[:, at + size <= self.offsets[owner + 1]])
         together = np.hstack(found)
@@ -134,10 +139,11 @@ def _windows(benchmark: DataFrame, window_words: int, containment: float) -> Dat
 
 
 def _bit_filter(rows: DataFrame) -> Broadcast:
-    """FILTER_BITS bits in words of 64, one of them set by the low bits of each ``shingle``."""
-    slots = rows.select(F.shiftright(F.col("shingle").bitwiseAND(FILTER_BITS - 1), 6).alias("word"), "shingle")
-    words = slots.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits")).toArrow()
-    bit_filter = np.zeros(FILTER_BITS // 64, np.int64)
+    """A blocked Bloom filter of the column ``shingle``, FILTER_WORDS words long however many shingles there are."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {place}) & 63))" for place in _BIT_CHOICES)
+    by_word = rows.groupBy(F.pmod("shingle", FILTER_WORDS).alias("word"))
+    words = by_word.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    bit_filter = np.zeros(FILTER_WORDS, np.int64)
     bit_filter[words["word"].to_numpy()] = words["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(bit_filter)
 
