@@ -18,11 +18,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.llm.columns import computed_once, set_aside
+from svframes.llm.columns import computed_once, let, set_aside
 from svframes.workspace import materialize, measure
 
 MAX_TRAINING_ROWS = 20_000
 ACCEPT_FROM = 0.3
+PASSAGE_WORDS = 100
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
@@ -101,8 +102,8 @@ def keep_good(docs: DataFrame, ensemble: RuleEnsemble, accept_from: float = ACCE
 
 
 def _statistics() -> dict[str, Column]:
-    """Measures of a ``text`` and its ``words`` and ``lines`` that mean the same in any language."""
-    n_chars, n_words, n_lines = F.col("length"), F.size("words"), F.size("lines")
+    """Measures of a ``text`` that mean the same in any language. The shares do not drift with its length."""
+    n_chars, n_words, n_lines = F.col("length"), F.col("words"), F.size("lines")
 
     def per(count: Column, whole: Column) -> Column:
         return count / F.greatest(whole, F.lit(1))
@@ -114,8 +115,7 @@ def _statistics() -> dict[str, Column]:
         "n_words": n_words.cast("double"),
         "chars_per_word": per(n_chars, n_words),
         "words_per_line": per(n_words, n_lines),
-        "distinct_word_share": per(F.col("n_distinct"), n_words),
-        "vocabulary_growth": F.log(F.col("n_distinct") + 2) / F.log(n_words + 2),
+        "distinct_word_share": per(F.col("distinct_words"), n_words),
         "distinct_line_share": per(F.size(F.array_distinct("lines")), n_lines),
         "capital_share": per(matches(r"\p{Lu}"), n_chars),
         "digit_share": per(matches("[0-9]"), n_chars),
@@ -124,12 +124,23 @@ def _statistics() -> dict[str, Column]:
     }
 
 
+def _passage_counts(text: Column) -> Column:
+    """Each passage's ``words`` and ``distinct_words``. Counted over a whole book, any prose would look repetitive."""
+
+    def counts(words: Column) -> Column:
+        return F.struct(F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct_words"))
+
+    passages = F.regexp_extract_all(text, F.lit(rf"\S++(?:\s++\S++){{0,{PASSAGE_WORDS - 1}}}+"), 0)
+    return F.transform(passages, lambda passage: let(F.split(passage, r"\s+"), counts))
+
+
 def _with_statistics(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
     """The rows with one column per statistic, and the expressions that give their own columns back."""
     texts, columns = set_aside(docs)
-    words, lines = (F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (r"\S+", r"[^\n]+"))
-    parts = computed_once(texts, words=words, lines=lines, length=F.length("text"))
-    counted = computed_once(parts, n_distinct=F.size(F.array_distinct("words")))
+    lines = F.regexp_extract_all("text", F.lit(r"[^\n]+"), 0)
+    parts = computed_once(texts, passages=_passage_counts(F.col("text")), lines=lines, length=F.length("text"))
+    totals = {name: F.aggregate(f"passages.{name}", F.lit(0), operator.add) for name in ("words", "distinct_words")}
+    counted = computed_once(parts, **totals)
     return computed_once(counted, **_statistics()), columns
 
 

@@ -45,6 +45,13 @@ def test_the_lasso_keeps_few_rules_and_ignores_unusable_labels(spark):
     assert kept == {n for n in range(200) if n % 4}
 
 
+def test_a_very_long_text_is_not_taken_for_a_repetitive_one(spark):
+    rng = random.Random(3)
+    rows = [(1, prose(rng, 300)), (2, prose(rng, 60_000)), (3, f"{prose(rng, 30)} {'echo ' * 300}")]
+    varied = RuleEnsemble(-3.0, {(Condition("distinct_word_share", True, 0.4),): 6.0})
+    assert rows_of(keep_good(frame(spark, rows), varied), "doc_id") == [(1,), (2,)]
+
+
 def test_rules_compile_to_their_weights(spark):
     rows = [(1, "BUY NOW"), (2, "BUY IT RIGHT NOW"), (3, "calm"), (4, ""), (5, None)]
     rows += [(None, "x " * 200_000), (3, "calm")]
