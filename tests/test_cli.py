@@ -1,5 +1,6 @@
 """The command line, the session and what a cluster needs."""
 
+from importlib import import_module
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -43,8 +44,9 @@ def test_modules_with_task_code_travel_with_their_tasks():
     root = Path(workspace.__file__).parents[1]
     with_task_code = [path for path in root.glob("svframes/**/*.py") if "import pyarrow" in path.read_text()]
     names = {".".join(path.relative_to(root).with_suffix("").parts) for path in with_task_code}
+    modules = list(map(import_module, names))
     shipped = cloudpickle.list_registry_pickle_by_value()
-    assert names and all(name in shipped or name.rpartition(".")[0] in shipped for name in names)
+    assert modules and all({module.__name__, module.__package__} & shipped for module in modules)
 
 
 def test_cluster_without_a_shared_folder_is_refused():
