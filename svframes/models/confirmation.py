@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from svframes.workspace import single_row
 COUNTS = ["gq", "read_depth", "paired_reads", "split_reads"]
 EVIDENCE = ["qual", "filter_status", "svtype", "svlen", "gt", "ft", *COUNTS]
 SIZE_STEPS = (50, 100, 300, 1_000, 10_000, 100_000)
-MAX_PASSES = 100
+MAX_PASSES = 1000
 _SCORE_BINS = 10_000
 
 
@@ -45,31 +45,29 @@ def with_features(calls: DataFrame) -> DataFrame:
     return calls.withColumns(derived).withColumn("features", features).drop(*derived)
 
 
-def train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
+def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to rows with ``features`` and ``confirmed``.
 
-    Reweighted least squares converges in a few passes over the examples. One featureless example of
-    each label is added, which keeps the fit defined for any training set.
+    One featureless example of each label is added, which keeps the fit defined for any training set.
     """
     nothing = [F.lit(None).cast(kind).alias(name) for name, kind in columns_of("sv_calls") if name in EVIDENCE]
     prior = single_row(examples.sparkSession, *nothing, F.explode(F.lit([False, True])).alias("confirmed"))
     both = examples.select("features", "confirmed").union(with_features(prior).select("features", "confirmed"))
-    regression = GeneralizedLinearRegression(
-        family="binomial", predictionCol="probability", regParam=1e-3, maxIter=MAX_PASSES, tol=1e-5
-    )
+    regression = LogisticRegression(regParam=1e-2, maxIter=MAX_PASSES, tol=1e-5)
     model = regression.fit(both.withColumn("label", F.col("confirmed").cast("double")))
-    if model.summary.numIterations >= MAX_PASSES:
+    if model.summary.totalIterations >= MAX_PASSES:
         warnings.warn(f"the confirmation model has not converged after {MAX_PASSES} passes", stacklevel=2)
     return model
 
 
-def score(described: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
+def score(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the ``probability`` of confirmation to calls with ``features``."""
-    return model.transform(described)
+    scored = model.transform(described).drop("rawPrediction", "prediction")
+    return scored.withColumn("probability", vector_to_array("probability")[1])
 
 
-def load(path: str) -> GeneralizedLinearRegressionModel:
-    return GeneralizedLinearRegressionModel.load(path)
+def load(path: str) -> LogisticRegressionModel:
+    return LogisticRegressionModel.load(path)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
