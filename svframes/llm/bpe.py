@@ -126,6 +126,16 @@ def decode(encoded: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_i
     return map_rows(encoded, keep, token_ids, lambda ids: [tokenizer.decode(ids)], "decoded string", size=1 << 20)
 
 
+def round_trip(docs: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``token_ids`` and ``decoded`` as from encode and decode, with one Python worker per task instead of two."""
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        token_ids = tokenizer.encode(texts)
+        return [token_ids, tokenizer.decode(token_ids)]
+
+    return map_rows(docs, keep, whole_text(), both_ways, "token_ids array<int>, decoded string")
+
+
 def _byte_letters() -> list[str]:
     """The letter that spells each byte in a vocabulary: its own if visible in Latin-1, else one from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == ragged.SPACE or not chr(byte).isprintable()]

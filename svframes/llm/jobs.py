@@ -117,7 +117,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's ``token_ids`` with their number and digest, and the digest of the text that they decode to."""
     tokenizer = bpe.WordBpe(vocabulary_file(tokenizer_file, WORD_VOCABULARY))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer, keep=("doc_id", "token_ids")).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
