@@ -73,6 +73,7 @@ class _Open(NamedTuple):
     """An open element and what holds inside it. An inline element shares the last four fields of its block."""
 
     name: str
+    number: int
     hidden: bool
     in_link: bool
     tag: str
@@ -82,9 +83,20 @@ class _Open(NamedTuple):
 
 
 def split_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space collapsed. Blank blocks are left out."""
-    reader = _Reader()
+    """The page's blocks in order, with references decoded and white space collapsed. Blank blocks are left out.
+
+    A name like ``sidebar-left`` or ``comments-open`` may describe the layout and not the element that bears it. So a
+    page that seems to have no article is read again without the names around its first article's top heading.
+    """
     parts = _MARKUP.split(page)
+    reader = _read(parts, frozenset())
+    if reader.around_title and all(block.zone < MAIN for block in reader.blocks):
+        reader = _read(parts, reader.around_title)
+    return reader.blocks
+
+
+def _read(parts: list[str], unnamed: frozenset[int]) -> _Reader:
+    reader = _Reader(unnamed)
     reader.add_text(parts[0])
     for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
@@ -94,15 +106,17 @@ def split_blocks(page: str) -> list[Block]:
         if text:
             reader.add_text(text)
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
 class _Reader:
-    """Follows the open elements of a page and gathers its text into blocks."""
+    """Follows the open elements of a page and gathers its text into blocks, ignoring the names of the ``unnamed``."""
 
-    def __init__(self) -> None:
+    def __init__(self, unnamed: frozenset[int]) -> None:
+        self.unnamed = unnamed
+        self.around_title: frozenset[int] = frozenset()
         self.blocks: list[Block] = []
-        self.stack = [_Open("", False, False, "", UNMARKED, 0, -1)]
+        self.stack = [_Open("", 0, False, False, "", UNMARKED, 0, -1)]
         self.places: dict[str, list[int]] = {}
         self.pieces: list[str] = []
         self.link_chars = self.n_elements = 0
@@ -134,15 +148,20 @@ class _Reader:
             return
         outer = self.stack[-1]
         words, hidden = _read_attributes(attributes, name) if attributes else (frozenset(), False)
-        zone = outer.zone if outer.tag == "pre" or self.places.get("code") else _zone(name, words, outer)
         self.n_elements += 1
+        if self.n_elements in self.unnamed:
+            words = frozenset()
+        zone = outer.zone if outer.tag == "pre" or self.places.get("code") else _zone(name, words, outer)
         if name in _BLOCKS or zone != outer.zone:
             self.end_block()
             block = (name if name in _BLOCKS else outer.tag, zone, self.n_elements, outer.element)
         else:
             block = outer[-4:]
         self.places.setdefault(name, []).append(len(self.stack))
-        self.stack.append(_Open(name, outer.hidden or hidden or name in _UNSEEN, outer.in_link or name == "a", *block))
+        hidden = outer.hidden or hidden or name in _UNSEEN
+        self.stack.append(_Open(name, self.n_elements, hidden, outer.in_link or name == "a", *block))
+        if name == "h1" and self.places.get("article") and not self.around_title:
+            self.around_title = frozenset(element.number for element in self.stack)
 
     def close(self, name: str) -> None:
         """Close the innermost open element of that name, and all inside it. A stray end tag closes nothing."""

@@ -34,6 +34,14 @@ CASES = [
     ),
     (f"<article>Story</article><section id=userComments><article><p>{LONG}</p></article></section>", "Story"),
     (f"<body class=sidebar><form><div class=has-sidebar><main><p>{LONG}</p></main></div></form>", LONG),
+    (
+        "<div class='page sidebar-left'><article class='post comments-open'><h1>Title</h1><p>Story</p>"
+        f"<div class=comments><p>{LONG}</p></div></article><div class=sidebar><p>{LONG}</p></div></div>",
+        "Title Story",
+    ),
+    ("<div class=related><article><h1>Teaser</h1></article></div><article><p>Story</p></article>", "Story"),
+    ("<div class=related><article><h1>Teaser</h1></article></div><main><p>Story</p></main>", "Story"),
+    ("<aside><article><h1>Teaser</h1></article></aside><div id=comments><article>First!</article></div>", ""),
     ("<article><pre>x <span class=comment># why</span></pre><h2 id=menu>Menu</h2></article>", "x # why Menu"),
     ("<article><ul><li class=share>x<li>one<li>two</ul><table><tr><td>a<td>b</table></i></article>", "one two a b"),
     (
