@@ -53,7 +53,12 @@ RULES = (
 )
 
 # Something that each kind's matches must contain and that is quicker to look for.
-_TELLTALES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+"}
+_TELLTALES = {
+    "email": lambda text: text.contains("@"),
+    "ip": lambda text: text.rlike(r"\.[0-9]++\.[0-9]++\.[0-9]"),
+    "card": lambda text: text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"),
+    "phone": lambda text: text.contains("+"),
+}
 
 
 def sanitise(
@@ -71,7 +76,7 @@ def sanitise(
     """
     texts, columns = set_aside(docs)
     text, doc = F.col("text"), F.struct(columns).alias("doc")
-    may_match = [text.rlike(_TELLTALES[rule.kind]) if rule in RULES else F.lit(True) for rule in rules]
+    may_match = [_TELLTALES[rule.kind](text) if rule in RULES else F.lit(True) for rule in rules]
     scanned = computed_once(texts, spans=find_spans(text, rules, may_match))
     clean = scanned.where(F.size("spans") == 0).select(doc, doc["text"].alias("sanitised"), "spans")
 
