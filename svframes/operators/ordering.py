@@ -62,12 +62,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return sliced.withColumn(name, number).drop("_slice", "_place")
 
 
-def number_within(rows: DataFrame, within: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], name: str, ranged: bool = False
+) -> DataFrame:
     """Number the rows of each group from 1, and add its ``group_size``.
 
     ``order`` must tell the rows of a group apart, and the group columns must not be null.
+    ``ranged`` rows come from a checkpoint that is cut into ranges of both, and are numbered where they lie.
     """
-    sliced, shares = _slices(rows, within, order)
+    sliced, shares = _slices(rows, within, order, ranged)
     group = Window.partitionBy(*within)
     before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     offsets = shares.withColumns({"_offset": before + 1 - F.col("_first"), "group_size": F.sum("_rows").over(group)})
@@ -75,13 +78,16 @@ def number_within(rows: DataFrame, within: Sequence[str], order: Sequence[str],
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name), "group_size")
 
 
-def _slices(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _slices(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], ranged: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The sorted rows with their _slice and a _place that counts up in it, and each group's share of each slice.
 
     The checkpoint freezes the sampled range bounds, so that every later reader sees the same slices.
     """
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(in_order(rows, [*within, *order]).withColumns(marks))
+    marked = in_order(rows, [*within, *order], ranged).withColumns(marks)
+    sliced = marked if ranged else materialize(marked)
     return sliced, sliced.groupBy("_slice", *within).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
 
 

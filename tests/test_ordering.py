@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from svframes.operators.cohort import Cohort, Roster
 from svframes.operators.ordering import keep_first, number_rows, number_within, scan, tile_number
+from svframes.workspace import materialize
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -62,3 +63,11 @@ def test_large_cohorts_are_numbered_whole(spark):
     rows = spark.range(40_000).select("id", F.format_string("s%05d", "id").alias("sample_name"))
     for samples in (Cohort.of(rows), Roster.of(rows, "sample_name")):
         assert len(samples) == samples.numbered(rows, "sample_name", "number").where("number = id").count() == 40_000
+
+
+def test_stored_ranges_are_numbered_where_they_lie(spark):
+    rows = spark.range(900).selectExpr("if(id % 2 = 0, 3, id % 7) AS family", "id * 37 % 900 AS place")
+    stored = materialize(rows.repartitionByRange(5, "family", "place"))
+    numbered = number_within(stored, ["family"], ["place"], "number", ranged=True).drop("group_size")
+    number = F.row_number().over(Window.partitionBy("family").orderBy("place"))
+    assert sorted(numbered.collect()) == sorted(rows.withColumn("number", number).collect())
