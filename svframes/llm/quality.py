@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.llm.columns import computed_once, let, set_aside
+from svframes.llm.columns import computed_once, set_aside
 from svframes.workspace import materialize, measure
 
 MAX_TRAINING_ROWS = 20_000
@@ -102,20 +102,20 @@ def keep_good(docs: DataFrame, ensemble: RuleEnsemble, accept_from: float = ACCE
 
 
 def _statistics() -> dict[str, Column]:
-    """Measures of a ``text`` that mean the same in any language. The shares do not drift with its length."""
-    n_chars, n_words, n_lines = F.col("length"), F.col("words"), F.size("lines")
+    """Measures of a text that mean the same in any language. The shares do not drift with its length."""
+    n_chars, n_words, n_lines = F.col("length"), F.size("words"), F.size("lines")
 
     def per(count: Column, whole: Column) -> Column:
         return count / F.greatest(whole, F.lit(1))
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+        return F.regexp_count("marks", F.lit(pattern))
 
     return {
         "n_words": n_words.cast("double"),
         "chars_per_word": per(n_chars, n_words),
         "words_per_line": per(n_words, n_lines),
-        "distinct_word_share": per(F.col("distinct_words"), n_words),
+        "distinct_word_share": per(_distinct_words(F.col("words")), n_words),
         "distinct_line_share": per(F.size(F.array_distinct("lines")), n_lines),
         "capital_share": per(matches(r"\p{Lu}"), n_chars),
         "digit_share": per(matches("[0-9]"), n_chars),
@@ -124,24 +124,30 @@ def _statistics() -> dict[str, Column]:
     }
 
 
-def _passage_counts(text: Column) -> Column:
-    """Each passage's ``words`` and ``distinct_words``. Counted over a whole book, any prose would look repetitive."""
+def _distinct_words(words: Column) -> Column:
+    """The sum of each passage's distinct words. Counted over a whole book, any prose would look repetitive."""
 
-    def counts(words: Column) -> Column:
-        return F.struct(F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct_words"))
+    def add_passage(total: Column, before: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, before + 1, PASSAGE_WORDS)))
 
-    passages = F.regexp_extract_all(text, F.lit(rf"\S++(?:\s++\S++){{0,{PASSAGE_WORDS - 1}}}+"), 0)
-    return F.transform(passages, lambda passage: let(F.split(passage, r"\s+"), counts))
+    return F.aggregate(F.sequence(F.lit(0), F.size(words), F.lit(PASSAGE_WORDS)), F.lit(0), add_passage)
 
 
 def _with_statistics(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The rows with one column per statistic, and the expressions that give their own columns back."""
+    """The rows with one column per statistic, and the expressions that give their own columns back.
+
+    In ``marks`` each run of small letters and spaces is one space. That leaves little of a text to search, but all its
+    capitals, digits and signs.
+    """
     texts, columns = set_aside(docs)
-    lines = F.regexp_extract_all("text", F.lit(r"[^\n]+"), 0)
-    parts = computed_once(texts, passages=_passage_counts(F.col("text")), lines=lines, length=F.length("text"))
-    totals = {name: F.aggregate(f"passages.{name}", F.lit(0), operator.add) for name in ("words", "distinct_words")}
-    counted = computed_once(parts, **totals)
-    return computed_once(counted, **_statistics()), columns
+    parts = computed_once(
+        texts,
+        words=F.array_remove(F.split(F.regexp_replace("text", r"[\t-\r]", " "), " "), ""),
+        lines=F.array_remove(F.split("text", "\n"), ""),
+        marks=F.regexp_replace("text", "[a-z ]+", " "),
+        length=F.length("text"),
+    )
+    return computed_once(parts, **_statistics()), columns
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import math
 import random
+import re
 import zlib
 
 import pytest
 
-from svframes.llm import jobs
+from svframes.llm import jobs, quality
 from svframes.llm.quality import Condition, RuleEnsemble, fit_rule_ensemble, keep_good, score_quality
 from tests.llm.corpus import deliver, frame, given, odd_rows, prose, rows_of, unordered
 
@@ -52,6 +53,32 @@ def test_a_very_long_text_is_not_taken_for_a_repetitive_one(spark):
     assert rows_of(keep_good(frame(spark, rows), varied), "doc_id") == [(1,), (2,)]
 
 
+def plain_statistics(text):
+    words, lines = re.findall(r"\S+", text, re.ASCII), re.findall("[^\n]+", text)
+    distinct_words = sum(len(set(words[start : start + 100])) for start in range(0, len(words), 100))
+    shares = [
+        (len(words), 1),
+        (len(text), len(words)),
+        (len(words), len(lines)),
+        (distinct_words, len(words)),
+        (len(set(lines)), len(lines)),
+        (sum(map(str.isupper, text)), len(text)),
+        (sum(map(str.isdigit, text)), len(text)),
+        (len(re.findall("[#|]+", text)), len(words)),
+        (text.count(".") + text.count("?"), len(words)),
+    ]
+    return tuple(count / max(whole, 1) for count, whole in shares)
+
+
+def test_statistics_equal_their_plain_definitions(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abÉZ7#|.?é\U0001f600\xa0   \t\n\r\v\f", k=n)) for n in range(0, 1500, 13)]
+    texts += [" \n", "a " * 100, "a " * 101]
+    measured, (doc_id, *_) = quality._with_statistics(frame(spark, list(enumerate(texts))))
+    expected = unordered((n, *plain_statistics(text)) for n, text in enumerate(texts))
+    assert rows_of(measured.select(doc_id, *quality._statistics())) == expected
+
+
 def test_rules_compile_to_their_weights(spark):
     rows = [(1, "BUY NOW"), (2, "BUY IT RIGHT NOW"), (3, "calm"), (4, ""), (5, None)]
     rows += [(None, "x " * 200_000), (3, "calm")]
