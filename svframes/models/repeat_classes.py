@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.functions.text import null_if
+from svframes.operators.joins import Lookup
 from svframes.operators.similarity import kmers
-from svframes.workspace import lookup_table
 
 KMER = 12
 
@@ -36,10 +36,10 @@ def classify(sites: DataFrame, k: int = KMER) -> DataFrame:
     words = words.withColumn("word", F.xxhash64(either_strand))
     counts = words.where(in_training).groupBy("word", F.col("known_class").alias("voted_class")).count()
     agreement = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
-    votes = lookup_table(counts.select("word", "voted_class", (agreement**4 * 1e6).cast("bigint").alias("vote")))
+    votes = Lookup(counts.select("word", "voted_class", (agreement**4 * 1e6).cast("bigint").alias("vote")))
 
     winners = (
-        words.join(votes, "word")
+        votes.join_to(words.select("first_line", "word"), ["word"])
         .groupBy("first_line", "voted_class")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("first_line")

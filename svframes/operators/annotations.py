@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svframes.functions.text import null_if, or_text, pieces
-from svframes.workspace import lookup_table, measure
+from svframes.operators.joins import Lookup
+from svframes.workspace import measure
 
 RECORD = ["file_name", "line_no"]
 ANN_FIELDS = ("ann_allele", "effect", "impact", "gene_name", "gene_id")
@@ -48,7 +49,7 @@ def rename_genes(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     entries = pieces("ann", ",")
     wanted = records.select(*RECORD, F.explode(F.array_distinct(F.transform(entries, named_in))).alias("gene_id"))
-    found = wanted.join(lookup_table(dictionary), "gene_id").groupBy(*RECORD)
+    found = Lookup(dictionary).join_to(wanted, ["gene_id"]).groupBy(*RECORD)
     names = found.agg(F.map_from_entries(F.collect_list(F.struct("gene_id", "gene_name"))).alias("names"))
 
     def rewrite(entry: Column, name: Column) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svframes.functions.text import column, constant_array
+from svframes.operators.joins import Lookup
 from svframes.operators.ordering import grouped, number_rows
-from svframes.workspace import counted_lookup_table, join_side, lookup_table, single_row
+from svframes.workspace import counted_lookup_table, join_side, single_row
 
 _BYTES_PER_ROW = 24
 
@@ -94,7 +95,7 @@ class Cohort:
         Rows stay wide, so no cell is shuffled alone. A sample that a header names twice has its first column.
         """
         order = F.transform(self.array(), lambda name: F.array_position("samples", name).cast("int") - 1)
-        ordered = rows.join(lookup_table(headers.select("file_name", order.alias("_order"))), "file_name")
+        ordered = Lookup(headers.select("file_name", order.alias("_order"))).join_to(rows, ["file_name"])
         cells = F.transform("_order", lambda place: F.coalesce(F.get("cells", place), fill))
         return ordered.withColumn("cells", cells).drop("_order")
 

@@ -1,4 +1,4 @@
-"""A many-to-many join that spreads the output of hot keys over many tasks."""
+"""Joins that spread hot keys over many tasks: many to few by salting, and many to many over a grid."""
 
 from __future__ import annotations
 
@@ -7,14 +7,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from svframes.workspace import counted_lookup_table, deal_by, shuffle_width
+from svframes.workspace import counted_lookup_table, deal_by, may_broadcast, measure, shuffle_width, weigh
 
 ROWS_PER_SHARE = 256
 CELLS_PER_PARTITION = 16
+SHARES_PER_PARTITION = 4
 
 _GRID = ["_left_share", "_right_share"]
 
 
+class Lookup:
+    """A stored and weighed ``table`` with few rows per key, for rows whose keys may be hot."""
+
+    def __init__(self, table: DataFrame):
+        self.table, self._n_bytes, _ = weigh(table)
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows.join(table, keys, how)``: a broadcast while the table is light, and a salted_join beyond that."""
+        if may_broadcast(self._n_bytes):
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The inner, left, semi or anti join of rows whose keys may be hot with a table that has few rows per key.
+
+    One more pass over the rows counts their keys. A hot key's rows are dealt into shares by their content, so
+    a retried task deals them the same way, and each share gets a copy of the table's rows for that key. At most
+    SHARES_PER_PARTITION keys per shuffle partition can be hot, and only their hashes are broadcast.
+    """
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_key_hash")
+    counts = rows.groupBy(key_hash).count()
+    frequent, seen = measure(counts.where(F.col("count") > ROWS_PER_SHARE), n_rows=F.sum("count"))
+    if not seen["n_rows"]:
+        return rows.join(table.hint("merge"), list(keys), how)
+    per_share = max(ROWS_PER_SHARE, seen["n_rows"] / (SHARES_PER_PARTITION * shuffle_width(rows)))
+    n_shares = F.col("_n_shares")
+    hot = frequent.select("_key_hash", F.ceil(F.col("count") / per_share).alias("_n_shares")).where(n_shares > 1)
+
+    def dealt(side: DataFrame, share: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.withColumn("_share", share).drop(*hot.columns)
+
+    content = F.xxhash64(*(name for name, kind in types.items() if "map<" not in kind))
+    own_share = F.when(n_shares.isNotNull(), F.pmod(content, n_shares)).otherwise(0)
+    every_share = F.explode(F.sequence(F.lit(0), F.coalesce(n_shares, F.lit(1)) - 1))
+    return dealt(rows, own_share).join(dealt(table, every_share).hint("merge"), [*keys, "_share"], how).drop("_share")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that can be frequent on both sides.
 

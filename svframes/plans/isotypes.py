@@ -11,6 +11,7 @@ from svframes.functions.genotypes import unphased
 from svframes.operators import concordance, relationship
 from svframes.operators.cohort import Cohort
 from svframes.operators.concordance import IsotypeRules
+from svframes.operators.joins import Lookup
 from svframes.operators.statistics import allele_kinds
 from svframes.sinks.text import write_delimited
 from svframes.sources import vcf
@@ -18,7 +19,7 @@ from svframes.sources.delimited import read_strain_files
 from svframes.sources.inputs import read_input
 from svframes.sources.lines import landed_lines
 from svframes.sources.tables import read_table
-from svframes.workspace import concurrently, lookup_table, output_folder
+from svframes.workspace import concurrently, output_folder
 
 __all__ = [
     "isotype_groups",
@@ -120,8 +121,8 @@ def _comparisons(spark: SparkSession, data_dir: str, n_sites: int) -> tuple[Data
 
 def _snp_discordance(spark: SparkSession, data_dir: str, vcf_files: str | None) -> DataFrame:
     lines = landed_lines(spark, data_dir, "vcf", vcf_files)
-    headers = lookup_table(vcf.headers(lines))
+    headers = Lookup(vcf.headers(lines))
     snps = vcf.records(vcf.check_lines(lines, headers), keep=("fields",)).where(F.array_contains(allele_kinds(), "snp"))
     called = vcf.with_format_values(snps, "GT", "cells").withColumn("cells", F.transform("cells", unphased))
-    cohort = Cohort.of(headers, F.explode("samples"))
-    return relationship.discordance(cohort.align(called, headers, F.lit(None)), cohort)
+    cohort = Cohort.of(headers.table, F.explode("samples"))
+    return relationship.discordance(cohort.align(called, headers.table, F.lit(None)), cohort)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from svframes import files
 from svframes.functions.text import null_if, padded_fields, pieces, whole_number, with_line_breaks
+from svframes.operators.joins import Lookup
 from svframes.operators.ordering import number_rows
 from svframes.schemas import CLEANED_BED, column_names, columns_of
 from svframes.sources.lines import read_lines, read_text, with_fields
-from svframes.workspace import lookup_table
 
 WHITE_SPACE = " "
 
@@ -66,7 +66,7 @@ def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
     wanted = ", ".join(name for name, _ in layout.columns)
     lacking = F.raise_error(F.concat("file_path", F.lit(f" has no header with the columns {wanted}")))
-    data = lines.where(~is_header).join(lookup_table(headers), "file_path", "left")
+    data = Lookup(headers).join_to(lines.where(~is_header), ["file_path"], "left")
     return _typed(data, layout, [F.get(F.coalesce("places", lacking), place) for place in range(len(spellings))])
 
 

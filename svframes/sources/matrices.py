@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from svframes.functions.text import null_if, padded_fields, whole_number
 from svframes.operators.cohort import Cohort
+from svframes.operators.joins import Lookup
 from svframes.schemas import MARKER_HEADER
 from svframes.sources.lines import accepted, with_fields
-from svframes.workspace import lookup_table, materialize, use_all_cores
+from svframes.workspace import materialize, use_all_cores
 
 _SECTION_BITS = 14
 
@@ -27,7 +28,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame) -> DataFrame:
     """Non-blank data lines with their fields, their file's samples and, if broken, the ``reason``."""
     data = use_all_cores(lines.where(F.col("line_no") > 1))
-    placed = data.join(lookup_table(_headers(lines)), "file_name", "left")
+    placed = Lookup(_headers(lines)).join_to(data, ["file_name"], "left")
     reason = (
         F.when(F.col("n_fields").isNull(), "no_header")
         .when(F.size("fields") != F.col("n_fields"), "field_count")

@@ -54,24 +54,35 @@ def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str,
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join whose key may be hot on the other side.
+    """Prepare the smaller side of a join.
 
     The rows are materialized and weighed. Up to BROADCAST_BYTES they are broadcast. A heavier table
     is shuffled afresh, which is the plan shape in which adaptive execution can split a hot key.
+    ``operators.joins.Lookup`` splits hot keys itself, for tables that grow with the data.
     """
     return counted_lookup_table(rows)[0]
 
 
 def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """A lookup_table and its number of rows, from the same pass."""
+    stored, n_bytes, n_rows = weigh(rows)
+    return join_side(stored, n_bytes), n_rows
+
+
+def weigh(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The materialized rows, their weight in bytes and their number."""
     row_bytes = f"{_BYTES_PER_FIELD * len(rows.columns)} + octet_length(string(struct(*)))"
     stored, size = measure(rows, weight=F.expr(f"sum({row_bytes})"), n_rows=F.count("*"))
-    return join_side(stored, size["weight"] or 0), size["n_rows"]
+    return stored, size["weight"] or 0, size["n_rows"]
+
+
+def may_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= BROADCAST_BYTES
 
 
 def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Rows of a known weight, marked to be broadcast if they are light and to be shuffled if not."""
-    return rows.hint("broadcast" if n_bytes <= BROADCAST_BYTES else "merge")
+    return rows.hint("broadcast" if may_broadcast(n_bytes) else "merge")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -25,6 +25,39 @@ def test_spread_join_is_complete_and_splits_a_hot_key(spark, set_option, monkeyp
     assert max(shares) < sum(shares) / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_heavy_lookup_joins_like_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", 8)
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", -1)
+    key = F.expr("CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END").alias("key")
+    rows = spark.range(600).select((F.col("id") % 50).alias("value"), key)
+    table = spark.range(400).select(F.col("id").alias("entry"), (F.col("id") % 300).cast("int").alias("key"))
+    joined, expected = joins.Lookup(table).join_to(rows, ["key"], how), rows.join(table, "key", how)
+    assert joined.columns == expected.columns
+    assert_same_rows(joined, expected)
+
+
+def test_a_heavy_lookup_splits_a_hot_key_without_adaptive_execution(spark, set_option, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", -1)
+    set_option("spark.sql.adaptive.enabled", False)
+    set_option("spark.sql.shuffle.partitions", 16)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000).select("id", key, F.create_map("id", "id").alias("unhashable"))
+    joined = joins.Lookup(spark.range(30_000).toDF("key")).join_to(rows, ["key"])
+    shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert "SortMergeJoin" in plan_of(joined)
+    assert sum(shares) == 30_000 and max(shares) < 30_000 / 8
+
+
+@pytest.mark.parametrize(
+    "job", ["read_vcf_genotypes", "combine_repeat_matrices", "merge_discovery_sites", "annotate_vcf_tracks"]
+)
+def test_results_stay_the_same_when_lookups_are_salted(spark, monkeypatch, awkward, job):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", 1)
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", -1)
+    assert_matches_sql(JOBS[job](spark, awkward), awkward, definition(job))
+
+
 @pytest.mark.parametrize(
     "job", ["join_refseq_hits", "sv_linkage_pairs", "stream_caller_pairs", "annotate_gene_effects", "match_known_svs"]
 )
