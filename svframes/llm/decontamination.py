@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from svframes.llm import ragged
 from svframes.llm.batches import map_rows, slices
 from svframes.llm.columns import document_key, match_documents, whole_text
-from svframes.workspace import lookup_table, materialize, measure
+from svframes.operators.joins import Lookup
+from svframes.workspace import materialize, measure
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -58,8 +59,8 @@ def find_contamination(
         raise ValueError("containment must be above 0 and at most 1")
     windows, seen = measure(_windows(benchmark, window_words, containment), sizes=F.collect_set("shingle_words"))
     sizes = seen["sizes"] or [SHINGLE_WORDS]
-    prefixes = lookup_table(_prefixes(windows, _corpus_counts(docs, windows, sizes)))
-    probed = materialize(_probe(docs, _bit_filter(prefixes), sizes, window_words))
+    prefixes = Lookup(_prefixes(windows, _corpus_counts(docs, windows, sizes)))
+    probed = materialize(_probe(docs, _bit_filter(prefixes.table), sizes, window_words))
 
     hit_words = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.size("words") - 1))))
     item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
@@ -195,10 +196,10 @@ def _probe(docs: DataFrame, bit_filter: Broadcast, sizes: list[int], window_word
     return probed.withColumn("row", F.monotonically_increasing_id())
 
 
-def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _occurrences(probed: DataFrame, prefixes: Lookup) -> DataFrame:
     """The verified occurrences: ``row``, the ``start`` in its words, and the window's ``words`` and ``item_ids``."""
     start, length, size = F.col("start"), F.size("words"), F.col("shingle_words")
-    candidates = probed.select("row", "n_words", F.inline("probes")).join(prefixes, "shingle")
+    candidates = prefixes.join_to(probed.select("row", "n_words", F.inline("probes")), ["shingle"])
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     shift = start - F.col("context_start")
     places = F.sequence(F.lit(1), length - size + 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from svframes.llm.columns import computed_once, let, set_aside, whole_text
 from svframes.llm.spans import Rule, covered_before, find_spans, locate, replace_spans, span, with_excerpts
+from svframes.operators.joins import Lookup, salted_join
 from svframes.workspace import lookup_table, materialize
 
 MAX_DISCLOSURE = 0.9
@@ -84,7 +85,7 @@ def sanitise(
     flagged = materialize(scanned.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()))
     neighbours = materialize(_neighbours(flagged, reach))
     revealing = _disclosure(neighbours, docs).where(F.col("disclosure") >= max_disclosure).select("entity", "form")
-    added = _term_spans(flagged, _verdicts(neighbours, lookup_table(revealing)), order=len(rules))
+    added = _term_spans(flagged, _verdicts(neighbours, revealing), order=len(rules))
 
     merged = F.sort_array(F.concat("spans", F.coalesce("added", F.array())))
     outside_entities = let(merged, lambda spans: _drop_covered_terms(spans, len(rules)))
@@ -135,17 +136,24 @@ def _disclosure(neighbours: DataFrame, docs: DataFrame) -> DataFrame:
     with_entity = documents(neighbours.select("entity"), "with_entity")
     information = F.log(n_docs / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
-    counts = with_both.join(with_form, "form").join(with_entity, "entity")
+    counts = salted_join(Lookup(with_entity).join_to(with_both, ["entity"]), with_form, ["form"])
     return counts.select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
 def _verdicts(neighbours: DataFrame, revealing: DataFrame) -> DataFrame:
     """Each ``row`` and revealing ``term``, and whether it ``must_go`` because its stem is no safer."""
-    terms = neighbours.withColumn("term", F.explode("terms")).withColumn("stem", _stem(F.col("term")))
-    stems = revealing.select("entity", F.col("form").alias("stem"), F.lit(True).alias("stem_reveals"))
-    risky = terms.join(revealing.toDF("entity", "term"), ["entity", "term"]).join(stems, ["entity", "stem"], "left")
-    must_go = F.bool_or(F.col("stem").isNull() | F.col("stem_reveals").isNotNull())
-    return risky.groupBy("row", "term").agg(must_go.alias("must_go"))
+    term, form = F.col("term"), F.col("form")
+    terms = neighbours.select("row", "entity", F.explode("terms").alias("term"))
+    forms = terms.withColumn("form", F.explode(F.array_compact(F.array(term, _stem(term)))))
+    return (
+        Lookup(revealing)
+        .join_to(forms, ["entity", "form"])
+        .groupBy("row", "term", "entity")
+        .agg(F.bool_or(form == term).alias("term_reveals"), F.bool_or(form != term).alias("stem_reveals"))
+        .where("term_reveals")
+        .groupBy("row", "term")
+        .agg(F.bool_or(_stem(term).isNull() | F.col("stem_reveals")).alias("must_go"))
+    )
 
 
 def _term_spans(flagged: DataFrame, verdicts: DataFrame, order: int) -> DataFrame:

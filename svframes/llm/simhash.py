@@ -24,7 +24,8 @@ from svframes.llm.batches import map_rows
 from svframes.llm.bit_planes import BITS, close_pairs
 from svframes.llm.columns import document_key, match_documents, whole_text
 from svframes.operators.components import connected_components
-from svframes.workspace import lookup_table, materialize, measure
+from svframes.operators.joins import Lookup
+from svframes.workspace import materialize, measure
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -54,10 +55,10 @@ def near_duplicates(
     linked = distinct.join(connected_components(links).toDF("fingerprint", "group"), "fingerprint", "left")
     group = F.coalesce("group", "fingerprint")
     shared = materialize(linked.where(F.col("group").isNotNull() | (F.col("copies") > 1)).withColumn("group", group))
-    smallest = lookup_table(shared.groupBy("group").agg(F.min("first_id").alias("component_id")))
-    labels = lookup_table(shared.join(smallest, "group").select("fingerprint", "group", "component_id"))
+    smallest = Lookup(shared.groupBy("group").agg(F.min("first_id").alias("component_id")))
+    labels = Lookup(smallest.join_to(shared, ["group"]).select("fingerprint", "group", "component_id"))
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    return rows.join(labels, "fingerprint", "left").select(*rows.columns, group.alias("group"), component_id)
+    return labels.join_to(rows, ["fingerprint"], "left").select(*rows.columns, group.alias("group"), component_id)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -66,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     keys = materialize(members.groupBy("group", "doc_id", "document_key").count())
     first = F.min_by("document_key", F.struct(F.isnull("doc_id"), "doc_id", "document_key"))
     crowds = keys.groupBy("group").agg(first.alias("keeper"), F.sum("count").alias("rows")).where(F.col("rows") > 1)
-    judged = keys.join(lookup_table(crowds), "group").withColumn("stays", F.col("document_key") == F.col("keeper"))
+    judged = Lookup(crowds).join_to(keys, ["group"]).withColumn("stays", F.col("document_key") == F.col("keeper"))
     touched, seen = measure(judged.where(~F.col("stays") | (F.col("count") > 1)), repeated_keepers=F.count_if("stays"))
 
     kept = match_documents(docs, touched, "anti")
@@ -147,7 +148,7 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
         crowded, seen = measure(sizes.where(F.col("count") > bucket_size).drop("count"), masks=F.collect_set("mask"))
         masks, kept_parts = [mask % (1 << BITS) for mask in seen["masks"]], 1
         if masks:
-            crowded = lookup_table(crowded)
-            pending, dealt = (dealt.join(crowded, ["mask", "key"], how) for how in ("semi", "anti"))
+            listed = Lookup(crowded)
+            pending, dealt = [listed.join_to(dealt, ["mask", "key"], how) for how in ("semi", "anti")]
         settled.append(dealt)
     return reduce(DataFrame.unionByName, settled)
