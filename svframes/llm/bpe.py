@@ -24,6 +24,9 @@ from svframes.llm.batches import map_rows
 from svframes.llm.columns import whole_text
 from svframes.llm.merges import MergeTable
 
+# Encoding holds some twenty bytes for each byte of text, so it takes smaller slices than the other operators.
+SLICE_SIZE = 1 << 20
+
 # The normalizer that a tokenizer file must declare.
 _NORMALIZER = {
     "type": "Sequence",
@@ -117,13 +120,13 @@ def encode(docs: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_id",
     A special token's string inside a text becomes its id. A null, empty or blank text has no ids. Null ids and repeated
     rows stay as they are, other columns are ignored, and no documents give no rows.
     """
-    return map_rows(docs, keep, whole_text(), lambda texts: [tokenizer.encode(texts)], "token_ids array<int>")
+    return map_rows(docs, keep, whole_text(), lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", SLICE_SIZE)
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns and the text ``decoded`` from every row's ``token_ids``; empty if these are null or none."""
     token_ids = F.coalesce("token_ids", F.array())
-    return map_rows(encoded, keep, token_ids, lambda ids: [tokenizer.decode(ids)], "decoded string", size=1 << 20)
+    return map_rows(encoded, keep, token_ids, lambda ids: [tokenizer.decode(ids)], "decoded string", SLICE_SIZE)
 
 
 def round_trip(docs: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -133,7 +136,7 @@ def round_trip(docs: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_
         token_ids = tokenizer.encode(texts)
         return [token_ids, tokenizer.decode(token_ids)]
 
-    return map_rows(docs, keep, whole_text(), both_ways, "token_ids array<int>, decoded string")
+    return map_rows(docs, keep, whole_text(), both_ways, "token_ids array<int>, decoded string", SLICE_SIZE)
 
 
 def _byte_letters() -> list[str]:
