@@ -120,7 +120,8 @@ def encode(docs: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_id",
     A special token's string inside a text becomes its id. A null, empty or blank text has no ids. Null ids and repeated
     rows stay as they are, other columns are ignored, and no documents give no rows.
     """
-    return map_rows(docs, keep, whole_text(), lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", SLICE_SIZE)
+    schema = "token_ids array<int>"
+    return map_rows(docs, keep, whole_text(), lambda texts: [tokenizer.encode(texts)], schema, SLICE_SIZE)
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
