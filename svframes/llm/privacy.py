@@ -9,22 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.llm.columns import computed_once, let, set_aside, whole_text
-from svframes.llm.spans import Rule, covered_before, find_spans, locate, replace_spans, span, with_excerpts
+from svframes.llm.spans import Rule, covered_before, find_spans, locate, replace_spans, span
 from svframes.operators.joins import Lookup, salted_join
 from svframes.workspace import lookup_table, materialize
 
 MAX_DISCLOSURE = 0.9
-REACH = 80
 STEM_LENGTH = 3
 GENERALISED, REMOVED = "generalised", "removed"
 
 _LETTER = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_LETTER}]++"
-_UNCUT_TERM = f"[^{_LETTER}]({_TERM})(?=[^{_LETTER}])"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 
 
@@ -62,13 +60,11 @@ _TELLTALES = {
 }
 
 
-def sanitise(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, max_disclosure: float = MAX_DISCLOSURE, reach: int = REACH
-) -> DataFrame:
+def sanitise(docs: DataFrame, rules: Sequence[Rule] = RULES, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Every row as a struct ``doc``, its ``sanitised`` text, and the ``spans`` of the original text that changed.
 
-    A match of a rule becomes its kind, as in ``[EMAIL]``. A term occurs with an entity if it stands within ``reach``
-    characters of it. If it discloses at least ``max_disclosure`` of that entity, it is generalised to its stem, as in
+    A match of a rule becomes its kind, as in ``[EMAIL]``. A term occurs with an entity if they share a document, at
+    any distance. If it discloses at least ``max_disclosure`` of that entity, it is generalised to its stem, as in
     ``Zim*``, throughout the document. If it has no shorter stem, or the stem discloses as much, it is ``[REMOVED]``.
 
     A document without entities is unchanged and has no spans; a null text stays null. An entity that is in every
@@ -83,9 +79,11 @@ def sanitise(
 
     # Only documents with an entity are stored and joined.
     flagged = materialize(scanned.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()))
-    neighbours = materialize(_neighbours(flagged, reach))
-    revealing = _disclosure(neighbours, docs).where(F.col("disclosure") >= max_disclosure).select("entity", "form")
-    added = _term_spans(flagged, _verdicts(neighbours, revealing), order=len(rules))
+    n_docs = docs.count()
+    candidates = materialize(_candidates(flagged, docs, n_docs, max_disclosure))
+    together = candidates.groupBy("entity", "form", "with_entity", "with_form").count()
+    revealing = together.where(_disclosure(F.col("count"), n_docs) >= max_disclosure).select("entity", "form")
+    added = _term_spans(flagged, _verdicts(candidates, revealing), order=len(rules))
 
     merged = F.sort_array(F.concat("spans", F.coalesce("added", F.array())))
     outside_entities = let(merged, lambda spans: _drop_covered_terms(spans, len(rules)))
@@ -99,60 +97,59 @@ def _stem(term: Column) -> Column:
     return F.when(F.length(term) > STEM_LENGTH, F.concat(F.substring(term, 1, STEM_LENGTH), F.lit("*")))
 
 
-def _terms(text: Column, pattern: str, group: int) -> Column:
-    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), group)), lambda term: F.lower(term))
-
-
-def _forms(terms: Column) -> Column:
-    """The distinct terms and stems."""
+def _forms(text: Column) -> Column:
+    """The distinct terms of a text, in lower case, and their stems."""
+    terms = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0)), lambda term: F.lower(term))
     return let(terms, lambda own: F.array_union(own, F.transform(own, lambda term: F.coalesce(_stem(term), term))))
 
 
-def _neighbours(flagged: DataFrame, reach: int) -> DataFrame:
-    """Each ``row`` and ``entity`` with the ``terms`` near its mentions; the reach bounds the terms of a mention."""
-    margin = F.lit(" " * (reach + 1))
+def _entities(flagged: DataFrame) -> DataFrame:
+    """Each ``row`` and ``entity`` in it, and the number of documents ``with_entity``.
+
+    Entities that are in just the same documents get the same score from every term, so they go by one hash of those
+    documents. A list of thousands of addresses is then paired with its terms once, not once per address.
+    """
 
-    def mention(found: Column, excerpt) -> Column:
+    def identity(found: Column) -> Column:
         kind, value = found["kind"], found["value"]
-        entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
-        context = excerpt(found["start"], found["end"] + 2 * (reach + 1))
-        return F.struct(entity.alias("entity"), _terms(context, _UNCUT_TERM, 1).alias("terms"))
+        return F.xxhash64(kind, F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
+
+    mentions = flagged.select("row", F.explode(F.array_distinct(F.transform("spans", identity))).alias("identity"))
+    entities = mentions.groupBy("identity").agg(
+        F.bit_xor(F.xxhash64("row")).alias("entity"), F.count("*").alias("with_entity")
+    )
+    return Lookup(entities).join_to(mentions, ["identity"]).drop("identity").distinct()
 
-    padded = F.concat(margin, "text", margin)
-    mentions = with_excerpts(padded, lambda excerpt: F.transform("spans", lambda found: mention(found, excerpt)))
-    terms = F.array_distinct(F.flatten(F.collect_list("terms")))
-    return flagged.select("row", F.inline(mentions)).groupBy("row", "entity").agg(terms.alias("terms"))
 
+def _disclosure(with_both: Column, n_docs: int) -> Column:
+    """The share of an entity's information that a form discloses if ``with_both`` documents have the two."""
+    information = F.log(float(n_docs) / F.col("with_entity"))
+    return F.try_divide(information + F.log(with_both / F.col("with_form")), information)
 
-def _disclosure(neighbours: DataFrame, docs: DataFrame) -> DataFrame:
-    """The share of each ``entity``'s information that a ``form`` near it discloses. All sides are counted first."""
 
-    def documents(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias(name))
+def _candidates(flagged: DataFrame, docs: DataFrame, n_docs: int, max_disclosure: float) -> DataFrame:
+    """Each ``row`` with every ``entity`` and ``form`` in it whose document counts allow ``max_disclosure``.
 
-    n_docs = float(docs.count())
-    with_form = documents(docs.select(F.explode(_forms(_terms(whole_text(), _TERM, 0))).alias("form")), "with_form")
-    with_both = documents(neighbours.select("entity", F.explode(_forms(F.col("terms"))).alias("form")), "with_both")
-    with_entity = documents(neighbours.select("entity"), "with_entity")
-    information = F.log(n_docs / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
-    counts = salted_join(Lookup(with_entity).join_to(with_both, ["entity"]), with_form, ["form"])
-    return counts.select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
+    A form is left out only if it is so common that it would fall short even in all of the entity's documents.
+    """
+    with_form = docs.select(F.explode(_forms(whole_text())).alias("form")).groupBy("form").count()
+    forms = flagged.select("row", F.explode(_forms(F.col("text"))).alias("form"))
+    counted = salted_join(forms, with_form.toDF("form", "with_form"), ["form"])
+    at_most = _disclosure(F.col("with_entity"), n_docs)
+    return counted.join(lookup_table(_entities(flagged)), "row").where(at_most >= max_disclosure)
 
 
-def _verdicts(neighbours: DataFrame, revealing: DataFrame) -> DataFrame:
+def _verdicts(candidates: DataFrame, revealing: DataFrame) -> DataFrame:
     """Each ``row`` and revealing ``term``, and whether it ``must_go`` because its stem is no safer."""
-    term, form = F.col("term"), F.col("form")
-    terms = neighbours.select("row", "entity", F.explode("terms").alias("term"))
-    forms = terms.withColumn("form", F.explode(F.array_compact(F.array(term, _stem(term)))))
+    form = F.col("form")
+    is_stem = form.endswith("*")
     return (
         Lookup(revealing)
-        .join_to(forms, ["entity", "form"])
-        .groupBy("row", "term", "entity")
-        .agg(F.bool_or(form == term).alias("term_reveals"), F.bool_or(form != term).alias("stem_reveals"))
-        .where("term_reveals")
-        .groupBy("row", "term")
-        .agg(F.bool_or(_stem(term).isNull() | F.col("stem_reveals")).alias("must_go"))
+        .join_to(candidates.select("row", "entity", "form"), ["entity", "form"])
+        .withColumn("stem_reveals", F.bool_or(is_stem).over(Window.partitionBy("row", "entity", _stem(form))))
+        .where(~is_stem)
+        .groupBy("row", form.alias("term"))
+        .agg(F.bool_or(_stem(form).isNull() | F.col("stem_reveals")).alias("must_go"))
     )
 
 

@@ -1,5 +1,6 @@
 """Entity spans against plain regular expressions, and disclosure by hand. All personal data is made up for the test."""
 
+import math
 import random
 import re
 
@@ -59,7 +60,44 @@ def test_revealing_terms_are_generalised_or_removed_throughout_the_document(spar
     far = " the" * 40
     private = f"﻿please write to Zimmermann Quibble: qu@example.org{far} Zimmermann faraway"
     result = sanitised(spark, [private, None, "", *common])
-    assert result == [f"﻿please write to Zim* [REMOVED]: [EMAIL]{far} Zim* faraway", None, "", *common]
+    assert result == [f"﻿please write to Zim* [REMOVED]: [EMAIL]{far} Zim* [REMOVED]", None, "", *common]
+
+
+def test_a_term_counts_with_an_entity_at_any_distance(spark):
+    # The name is in all four documents of the address, but beside it in only one.
+    gaps = [" ", *[" the " * 100] * 3]
+    texts = [f"Quibble{gap}qu@example.org" for gap in gaps] + ["the"] * 20
+    assert sanitised(spark, texts)[:4] == [f"[REMOVED]{gap}[EMAIL]" for gap in gaps]
+
+
+def test_disclosure_equals_scoring_every_entity_and_term_of_a_document(spark):
+    rng, threshold = random.Random(8), 0.7
+    words = [start + end for start in ("ab", "cde", "fgh", "ijk", "lmn") for end in "opqrstuvwxyz"]
+    addresses = [f"192.0.2.{n}" for n in range(25)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    docs = [(rng.choices(words, weights, k=4), rng.sample(addresses, rng.choice([0, 0, 1, 3]))) for _ in range(60)]
+
+    def reveals(form, address):
+        with_entity = {n for n, (_, own) in enumerate(docs) if address in own}
+        with_form = {n for n, (own, _) in enumerate(docs) if any(re.fullmatch(form, term) for term in own)}
+        information = math.log(len(docs) / len(with_entity))
+        return 1 + math.log(len(with_entity & with_form) / len(with_form)) / information >= threshold
+
+    def shown(term, own):
+        revealed = [address for address in own if reveals(term, address)]
+        if any(len(term) <= 3 or reveals(term[:3] + ".+", address) for address in revealed):
+            return "[REMOVED]"
+        return term[:3] + "*" if revealed else term
+
+    gap = " " * 100
+    expected = [gap.join([shown(term, own) for term in terms] + ["[IP]"] * len(own)) for terms, own in docs]
+    assert all(mark in "".join(expected) for mark in ("*", "[REMOVED]"))
+    assert sanitised(spark, [gap.join(terms + own) for terms, own in docs], max_disclosure=threshold) == expected
+
+
+def test_a_long_list_of_addresses_is_scored_whole(spark):
+    listed = " ".join(f"user{n}@example.org" for n in range(10_000)) + " " * 100 + "Quibble"
+    assert sanitised(spark, [listed, "other"]) == [" ".join(["[EMAIL]"] * 10_000) + " " * 100 + "[REMOVED]", "other"]
 
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
