@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from svframes.operators.dosages import site_id
 from svframes.operators.linkage import linked_pairs, packed_sites
 from svframes.operators.relationship import numbered_kinship
 from svframes.operators.sample_merge import SITE
-from svframes.workspace import concurrently, deal_by, materialize, measure, ship_with_tasks
+from svframes.workspace import concurrently, deal_by, join_side, materialize, measure, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -25,6 +26,7 @@ KINSHIP_RIDGE = 1.0
 MIN_LINK_R2 = 0.2
 PANEL_SAMPLES = 1024
 _CELLS_PER_TASK = 4_000_000
+_TILE = ["source", "target"]
 
 
 def impute(dosages: DataFrame, cohort: Cohort, hold_out_every: int = HOLD_OUT_EVERY) -> DataFrame:
@@ -76,49 +78,98 @@ def _fit(cells: DataFrame, features: list[Column], target: Column) -> tuple[Data
     return cells, np.linalg.solve(equations[:, :-1] + np.eye(len(features)), equations[:, -1])
 
 
+def _each(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
+def _precision(sites: DataFrame, n_samples: int, n_panels: int, width: int) -> DataFrame:
+    """The inverse of the whole kinship matrix plus its ridge, as a square ``tile`` for every two panels.
+
+    This is block Gauss-Jordan elimination, one pass per panel, in which a new tile is made from at most four old ones.
+    The matrix is positive definite, so the pivots can be taken in order. Unrelated samples pad the last panel.
+    """
+
+    def stored(rows: DataFrame, make: Callable[[int, int, pa.Table], np.ndarray]) -> DataFrame:
+        def as_row(group: pa.Table) -> pa.Table:
+            tile = make(*(group[side][0].as_py() for side in _TILE), group)
+            return group.select(_TILE)[:1].append_column("tile", to_lists(tile.reshape(1, -1)))
+
+        groups = deal_by(rows, *_TILE, tasks=n_panels**2).groupBy(*_TILE)
+        return materialize(groups.applyInArrow(as_row, "source int, target int, tile array<double>"))
+
+    def gather(source: int, target: int, pairs: pa.Table) -> np.ndarray:
+        tile = KINSHIP_RIDGE * np.eye(width) * (source == target)
+        tile[pairs["i"].to_numpy() % width, pairs["j"].to_numpy() % width] += pairs["kinship"].to_numpy()
+        return tile
+
+    def eliminate(pivot: int, source: int, target: int, sent: pa.Table) -> np.ndarray:
+        squares = to_matrix(sent["tile"].combine_chunks(), width**2).reshape(-1, width, width)
+        old = dict(zip(zip(sent["old_source"].to_pylist(), sent["old_target"].to_pylist()), squares))
+        scaled = np.linalg.solve(old[pivot, pivot], np.eye(width) if target == pivot else old[pivot, target])
+        if source == pivot:
+            return scaled
+        return (0 if target == pivot else old[source, target]) - old[source, pivot] @ scaled
+
+    def needed_by(panel: Column, pivot: int) -> Column:
+        return F.explode(F.when(panel == pivot, F.sequence(F.lit(0), F.lit(n_panels - 1))).otherwise(F.array(panel)))
+
+    pairs = numbered_kinship(sites.withColumn("class_set", F.lit("")), n_samples).select("i", "j", "kinship")
+    panels = {side: F.floor(F.col(sample) / width).cast("int") for side, sample in zip(_TILE, "ij")}
+    tiles = stored(pairs.withColumns(panels), gather)
+    for pivot in range(n_panels):
+        copies = tiles.toDF("old_source", "old_target", "tile")
+        for side in _TILE:
+            copies = copies.withColumn(side, needed_by(F.col(f"old_{side}"), pivot))
+        tiles = stored(copies, partial(eliminate, pivot))
+    return tiles
+
+
 def _ask_relatives(sites: DataFrame, n_sites: int, n_samples: int) -> DataFrame:
-    """Every cell with ``by_kin``: its expected distance from the site's mean, given the other samples of its panel.
+    """Every cell with ``by_kin``: its expected distance from the site's mean, given all other samples.
 
-    Samples are dealt into equal panels of at most PANEL_SAMPLES, which bounds the matrix that a task inverts.
+    Samples are cut into panels of at most PANEL_SAMPLES, which bound a task's matrices and change no estimate. A task
+    works out what one ``source`` panel suggests for one ``target`` panel, and Spark adds up all sources.
     """
     n_panels = math.ceil(n_samples / PANEL_SAMPLES) or 1
     width = math.ceil(n_samples / n_panels) or 1
-    n_shards = n_sites * width // _CELLS_PER_TASK + sites.sparkSession.sparkContext.defaultParallelism
-
-    def each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    def influences(pairs: pa.Table) -> pa.Table:
-        related = pairs.sort_by([("i", "ascending"), ("j", "ascending")])["kinship"].to_numpy().reshape(width, width)
-        precision = np.linalg.inv(related + KINSHIP_RIDGE * np.eye(width))
-        influence = np.eye(width) - precision / precision.diagonal()
-        return pa.table({"panel": pairs["panel"][:1], "influence": to_lists(influence.reshape(1, -1))})
+    cores = sites.sparkSession.sparkContext.defaultParallelism
+    n_shards = n_sites * width // _CELLS_PER_TASK + math.ceil(cores / n_panels**2)
+    own_panel = F.col("source") == F.col("target")
 
     def suggest(some: pa.Table, model: pa.Table) -> pa.Table:
-        # A panel without variation has no model, and then no sample influences another.
-        influence = to_matrix(model["influence"].combine_chunks(), width**2).sum(axis=0).reshape(width, width)
+        # A cohort without variation has no model, and then no sample influences another.
+        influence = np.zeros((width, width))
+        if len(model):
+            precision = to_matrix(model["tile"].combine_chunks(), width**2).reshape(width, width)
+            diagonal = to_matrix(model["diagonal"].combine_chunks(), width)
+            influence = np.eye(width) * model["source"].equals(model["target"]) - precision / diagonal
         centred = np.nan_to_num(to_matrix(some["cells"].combine_chunks(), width) - some["mean"].to_numpy()[:, None])
         return some.append_column("suggested", to_lists(centred @ influence))
 
-    members = f"sequence(panel, panel + {n_panels * (width - 1)}, {n_panels})"
-    own_cells = {name: F.expr(f"transform({members}, at -> get({name}, at))") for name in ("cells", "observed")}
-    panels = sites.withColumn("panel", each(n_panels)).withColumns(own_cells)
-    pairs = numbered_kinship(panels.withColumn("class_set", F.col("panel").cast("string")), width)
-    by_panel = pairs.withColumn("panel", F.col("class_set").cast("int")).groupBy("panel")
-    models = materialize(by_panel.applyInArrow(influences, "panel int, influence array<double>"))
+    tiles = _precision(sites, n_samples, n_panels, width)
+    diagonal = F.expr(f"transform(sequence(0, {width - 1}), at -> tile[at * {width + 1}])").alias("diagonal")
+    models = tiles.join(join_side(tiles.where(own_panel).select("target", diagonal), 8 * n_panels * width), "target")
 
+    members = f"sequence(source * {width}, source * {width} + {width - 1})"
+    own_cells = {name: F.expr(f"transform({members}, at -> get({name}, at))") for name in ("cells", "observed")}
+    panels = sites.withColumn("source", _each(n_panels)).withColumns(own_cells).withColumn("target", _each(n_panels))
     sharded = panels.withColumn("shard", F.pmod(F.hash("site_id"), n_shards))
     shards, copies = (
-        deal_by(rows, "panel", "shard", tasks=n_panels * n_shards).groupBy("panel", "shard")
-        for rows in (sharded, models.withColumn("shard", each(n_shards)))
+        deal_by(rows, *_TILE, "shard", tasks=n_panels**2 * n_shards).groupBy(*_TILE, "shard")
+        for rows in (sharded, models.withColumn("shard", _each(n_shards)))
     )
     suggested = shards.cogroup(copies).applyInArrow(suggest, f"{sharded.schema.toDDL()}, suggested array<double>")
+    # Suggestions travel as arrays, and become single cells only where they are added up.
     return (
-        suggested.select("*", F.posexplode("suggested").alias("place", "by_kin"))
-        .withColumns({"dosage": F.get("cells", "place"), "observed": F.get("observed", "place")})
-        .withColumn("sample_no", F.col("panel") + F.col("place") * n_panels)
+        suggested.repartition("site_id")
+        .select("*", F.posexplode("suggested").alias("place", "part"))
+        .groupBy("site_id", (F.col("target") * width + F.col("place")).alias("sample_no"), "mean")
+        .agg(
+            F.max(F.when(own_panel, F.get("cells", "place"))).alias("dosage"),
+            F.max(F.when(own_panel, F.get("observed", "place"))).alias("observed"),
+            F.sum("part").alias("by_kin"),
+        )
         .where(F.col("sample_no") < n_samples)
-        .select("site_id", "sample_no", "mean", "dosage", "observed", "by_kin")
     )
 
 

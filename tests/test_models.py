@@ -1,5 +1,6 @@
 """Held-out quality of the models, and that held-out values never reach them."""
 
+import numpy as np
 import pytest
 
 from svframes.definitions import definition
@@ -79,6 +80,34 @@ def test_imputation_fills_every_cell_without_seeing_hidden_ones(spark, awkward,
     assert_same_rows(again.drop("observed", "held_out"), imputed.drop("observed", "held_out"))
 
 
+def test_imputed_dosages_do_not_depend_on_the_panel_size(spark, awkward, monkeypatch):
+    def estimates():
+        return learning.impute_recall_genotypes(spark, awkward).toPandas().sort_values(["site_id", "sample_name"])
+
+    whole = estimates()
+    monkeypatch.setattr(imputation, "PANEL_SAMPLES", 5)
+    assert whole.sample_name.nunique() > 5
+    np.testing.assert_allclose(estimates().imputed, whole.imputed, atol=1e-9)
+
+
+def test_imputation_regresses_each_sample_on_all_others_across_panels(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "PANEL_SAMPLES", 4)
+    dosages = np.random.default_rng(3).choice([0, 1, 2, np.nan], size=(30, 11))
+    means = np.nanmean(dosages, axis=1)
+    lists = [[None if np.isnan(cell) else int(cell) for cell in row] for row in dosages]
+    rows = [(site, float(means[site]), cells, cells) for site, cells in enumerate(lists)]
+    sites = spark.createDataFrame(rows, "site_id long, mean double, cells array<int>, observed array<int>")
+    found = imputation._ask_relatives(sites, *dosages.shape).toPandas().pivot(index="site_id", columns="sample_no")
+
+    centred = np.nan_to_num(dosages - means[:, None])
+    related = centred.T @ centred / (means * (1 - means / 2)).sum() + imputation.KINSHIP_RIDGE * np.eye(11)
+    for sample in range(11):
+        others = np.arange(11) != sample
+        weights = np.linalg.solve(related[others][:, others], related[others, sample])
+        np.testing.assert_allclose(found.by_kin[sample], centred[:, others] @ weights, atol=1e-10)
+    np.testing.assert_array_equal(found.dosage, dosages)
+
+
 def test_repeat_classes_beat_the_commonest_class(spark, medium, tmp_path):
     sites = learning.classify_unknown_repeats(spark, medium, str(tmp_path)).toPandas()
     training, tested = (sites[sites.held_out == held_out].dropna(subset="known_class") for held_out in (False, True))
