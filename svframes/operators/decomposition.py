@@ -48,7 +48,8 @@ def principal_components(pairs: DataFrame, cohort: Cohort, by: Sequence[str] = (
 
 def _orthogonal_columns(rows: DataFrame, cohort: Cohort, by: Sequence[str]) -> DataFrame:
     """Rotate until every two blocks have met without a change. Kinship is symmetric, so its rows serve as columns."""
-    n_meetings = math.ceil(len(cohort) ** 2 / CELLS_PER_TASK) or 1
+    # A single meeting would hand one task the whole matrix.
+    n_meetings = max(math.ceil(len(cohort) ** 2 / CELLS_PER_TASK), 2)
     n_rounds = 2 * n_meetings - 1
     notes = dict.fromkeys(["length", "longest_seen", "skew"], F.lit(0.0))
     columns = cohort.numbered(rows, number="column_no").select(*by, "column_no", "cells").withColumns(notes)

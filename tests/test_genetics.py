@@ -68,6 +68,19 @@ def test_components_are_the_same_when_no_task_holds_the_matrix(spark, awkward, m
     assert_components(kinship.filtered_repeat_pca(spark, awkward).toPandas(), matrix)
 
 
+def test_components_of_a_small_cohort_are_rotated_in_blocks_too(spark, awkward, monkeypatch):
+    rotate = decomposition._rotate
+
+    def rotate_part(columns):
+        if len(columns) == len(columns["cells"][0]):
+            raise ValueError("one group holds the whole matrix")
+        return rotate(columns)
+
+    monkeypatch.setattr(decomposition, "_rotate", rotate_part)
+    matrix = square_of(run_sql(awkward, definition("filtered_repeat_kinship")).to_pandas())
+    assert_components(kinship.filtered_repeat_pca(spark, awkward).toPandas(), matrix)
+
+
 def test_components_of_each_class_set(spark, awkward):
     found = kinship.repeat_pca_by_class(spark, awkward).toPandas()
     expected = run_sql(awkward, definition("repeat_kinship_by_class")).to_pandas()
