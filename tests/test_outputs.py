@@ -80,6 +80,26 @@ def test_each_sample_gets_a_vcf_with_a_column_per_caller(spark, small, tmp_path)
     assert read_delimited_parts(tmp_path / "samples_left_out.tsv")[1]
 
 
+def test_only_an_overfull_sample_is_cut_into_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("svframes.sinks.text.LINES_PER_FILE", 100)
+    monkeypatch.setattr("svframes.workspace.BROADCAST_BYTES", 0)
+    places = {"A": range(5000, 3_000_001, 5000), "B": range(5000, 500_001, 5000)}
+    calls = [
+        call(pos + offset, pos, sample_name=name, call_set="manta" if pos % 10_000 else "recall")
+        for offset, (name, own) in enumerate(places.items())
+        for pos in own
+    ]
+    data_dir = deliver(tmp_path / "data", sv_calls=calls, feature_tracks=[feature(1, "gene", 900, 9000, "g1")])
+    records = population.publish_merged_vcfs(spark, data_dir, str(tmp_path))
+    numbered = [(name, number, pos) for name, own in places.items() for number, pos in enumerate(own, 1)]
+    assert rows_of(records, "sample_name", "record_no", "pos") == numbered
+    for output in ("merged_calls.vcf", "annotated_calls.vcf"):
+        for name, own in places.items():
+            folder = tmp_path / output / f"sample_name={name}"
+            assert [int(row[1]) for row in read_vcf_parts(folder)[1]] == list(own)
+            assert (len(part_files(folder)) > 1) == (name == "A")
+
+
 def test_beds_lead_through_files_to_the_same_matrix(spark, tiny, tmp_path):
     beds = population.export_caller_bed(spark, tiny, str(tmp_path))
     for folder in (tmp_path / "all.bed").glob("sample_name=*"):

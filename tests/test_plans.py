@@ -5,7 +5,10 @@ import re
 import pytest
 
 from svframes.catalog import JOBS
+from svframes.operators import sample_merge
+from svframes.sources.tables import read_table
 from tests.comparison import plan_of
+from tests.tables import call, deliver, feature
 
 JOINING_JOBS = [
     "annotate_gene_effects",
@@ -33,6 +36,30 @@ def test_joins_have_keys_and_no_python_runs_per_row(spark, tiny, monkeypatch, jo
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
+@pytest.mark.parametrize("merge", [sample_merge.merge_by_position, sample_merge.paste_square])
+def test_sample_merges_shuffle_the_calls_once(spark, tmp_path, merge):
+    calls = [call(1), call(2, gt="0/1"), call(3, sample_name="B")]
+    sites = merge(read_table(spark, deliver(tmp_path, sv_calls=calls), "sv_calls"))
+    assert plan_of(sites).count(") Exchange") == 1
+    assert [sorted(site.calls) for site in sites.collect()] == [[("A", "0/1"), ("B", "1/1")]]
+
+
+@pytest.mark.parametrize("job", ["merge_manta_cohort", "paste_recall_square", "publish_merged_vcfs"])
+def test_vcf_lines_are_written_without_a_shuffle(spark, tmp_path, monkeypatch, job):
+    frame, plans = type(spark.range(0)), []
+    write = frame.write.fget
+
+    def record_and_write(rows):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(record_and_write))
+    calls, genes = [call(1), call(2, call_set="recall")], [feature(1, "gene", 900, 2000, "g1")]
+    JOBS[job](spark, deliver(tmp_path, sv_calls=calls, feature_tracks=genes))
+    vcf_plans = [plan for plan in plans if "##fileformat" in plan]
+    assert vcf_plans and not any(") Exchange" in plan for plan in vcf_plans)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny):
     plan = plan_of(JOBS["approx_distinct_sites"](spark, tiny))
     [filters], [columns] = re.findall("PushedFilters: (.*)", plan), re.findall("ReadSchema: (.*)", plan)

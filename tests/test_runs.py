@@ -73,6 +73,23 @@ def test_cohort_run_resumes_and_redoes_only_what_changed(spark, study, tmp_path,
     assert stages_that("completed", resumed) == {"sample_check", "discovery_sites"}
 
 
+def test_cohort_run_compresses_its_beds_on_request(spark, study, tmp_path):
+    out_dir, bed_stages = tmp_path / "out", {"sample_beds", "cleaned_beds", "population_matrix"}
+
+    def bed_parts() -> list:
+        folders = [last_trace(out_dir)[stage][1] for stage in bed_stages]
+        return sorted(part for folder in folders for bed in folder.glob("*.bed") for part in part_files(bed))
+
+    cohort_run.cohort_sv_run(spark, study, str(out_dir))
+    plain = bed_parts()
+    assert {part.suffix for part in plain} == {".bed"}
+
+    assert rows_of(cohort_run.cohort_sv_run(spark, study, str(out_dir), bed_compression="gzip")) == MATRIX
+    assert stages_that("completed", out_dir) == bed_stages
+    assert {part.suffix for part in bed_parts()} == {".gz"}
+    assert list(map(lines_of, bed_parts())) == list(map(lines_of, plain))
+
+
 def test_cohort_run_takes_single_sample_vcf_files(spark, study, tmp_path):
     for row in CALLS:
         path = tmp_path / "vcf" / row["call_set"] / f"{row['sample_name']}.vcf"
