@@ -100,6 +100,30 @@ def test_only_an_overfull_sample_is_cut_into_ranges(spark, tmp_path, monkeypatch
             assert (len(part_files(folder)) > 1) == (name == "A")
 
 
+def test_records_of_lone_calls_with_nulls_and_repeated_ids(spark, tmp_path):
+    calls = [
+        call(1),
+        *[call(2, 5000, call_set="recall", strands="+-")] * 2,
+        call(3, 9000, None, svtype=None, gt=None),
+        call(4, 13_000, svtype="", gt=""),
+        call(5, 17_000),
+        call(5, 17_000, 3000),
+        call(6, 25_000, -500, svtype="INV"),
+        call(7, 29_000),
+    ]
+    genes = [feature(1, "gene", 4900, 6000, "g1"), feature(2, "gene", 8900, 9100, None)]
+    records = population.publish_merged_vcfs(spark, deliver(tmp_path, sv_calls=calls, feature_tracks=genes))
+    absent = "./.:--:NaN:NaN"
+    assert rows_of(records, "lead_call_id", "supp_vec", "ann", "manta_field", "smoove_field") == [
+        (1, "10", None, "1/1:--:DEL:I_1000-I_1500", absent),
+        (2, "01", "<DEL>|intron|MODIFIER|g1|g1", absent, "1/1:+-:DEL:I_5000-I_5500"),
+        (3, "10", "<DEL>|intron|MODIFIER||", "./.:--:NaN:I_9000-I_9000", absent),
+        (4, "10", None, ":--::I_13000-I_13500", absent),
+        (5, "10", None, "1/1:--:DEL,DEL:I_17000-I_17500,I_17000-I_20000", absent),
+        (7, "10", None, "1/1:--:DEL:I_29000-I_29500", absent),
+    ]
+
+
 def test_beds_lead_through_files_to_the_same_matrix(spark, tiny, tmp_path):
     beds = population.export_caller_bed(spark, tiny, str(tmp_path))
     for folder in (tmp_path / "all.bed").glob("sample_name=*"):

@@ -5,9 +5,9 @@ import re
 import pytest
 
 from svframes.catalog import JOBS
-from svframes.operators import sample_merge
+from svframes.operators import caller_merge, filters, sample_merge
 from svframes.sources.tables import read_table
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_of
 from tests.tables import call, deliver, feature
 
 JOINING_JOBS = [
@@ -60,6 +60,47 @@ def test_vcf_lines_are_written_without_a_shuffle(spark, tmp_path, monkeypatch, j
     assert vcf_plans and not any(") Exchange" in plan for plan in vcf_plans)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of everything that is checkpointed or written during the test."""
+    frame, plans = type(spark.range(0)), []
+
+    def recording(store):
+        def record_and_store(rows):
+            plans.append(plan_of(rows))
+            return store(rows)
+
+        return record_and_store
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
+def shuffled_columns(plans: list[str]) -> list[set[str]]:
+    """For each shuffle in the plans, the columns that it carries."""
+    inputs = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_lone_calls_are_not_gathered(spark, tmp_path):
+    calls = [call(1), call(2, 5000), call(3, 9000), call(4, 9010, call_set="recall"), call(5, 13_000)]
+    ready = filters.ready_for_merge(read_table(spark, deliver(tmp_path, sv_calls=calls), "sv_calls"))
+    sites = caller_merge.merge_callers(ready, brief=True)
+    assert rows_of(sites, "lead_call_id", "n_calls") == [(1, 1), (2, None), (3, 2), (5, 1)]
+    completed = rows_of(caller_merge.with_evidence(sites), "lead_call_id", "n_calls", "supp_vec")
+    assert completed == [(1, 1, "10"), (2, 1, "10"), (3, 2, "11"), (5, 1, "10")]
+
+
+def test_published_sites_are_joined_once_and_shuffled_brief(spark, tmp_path, stored_plans):
+    calls, genes = [call(1), call(2, call_set="recall")], [feature(1, "gene", 900, 2000, "g1")]
+    JOBS["publish_merged_vcfs"](spark, deliver(tmp_path, sv_calls=calls, feature_tracks=genes))
+    [ranging] = [plan for plan in stored_plans if "rangepartitioning" in plan and "gene_list" in plan]
+    assert "Join" not in ranging
+    of_sites = [columns for columns in shuffled_columns(stored_plans) if "lead_call_id" in columns]
+    assert len(of_sites) == 2 and not {"supp_vec", "span_start"} & set.union(*of_sites)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny):
     plan = plan_of(JOBS["approx_distinct_sites"](spark, tiny))
     [filters], [columns] = re.findall("PushedFilters: (.*)", plan), re.findall("ReadSchema: (.*)", plan)
