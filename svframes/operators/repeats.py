@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from svframes.functions.genotypes import HOM_ALT, is_carrier, no_call_as_ref
-from svframes.functions.markers import class_set, marker_name
+from svframes.functions.markers import ALL_REPEATS, class_set, marker_name, own_set_and_all
 from svframes.functions.text import null_if, or_text, pieces
 from svframes.operators.ordering import grouped, number_within, tile_number
 from svframes.schemas import MARKER_HEADER
@@ -66,6 +66,16 @@ def keyed_calls(refseq_calls: DataFrame) -> DataFrame:
     return refseq_calls.dropna().withColumn("query_key", key)
 
 
+def hits_for_contigs(hits: DataFrame) -> DataFrame:
+    """Without the hits whose key cannot be one of keyed_contigs."""
+    return hits.where(F.col("query_key").startswith("CONTIGS="))
+
+
+def hits_for_calls(hits: DataFrame) -> DataFrame:
+    """Without the hits whose key cannot be one of keyed_calls, which all hold ``-pos-end_``."""
+    return hits.where(F.col("query_key").rlike("-[0-9]+--?[0-9]+_"))
+
+
 def has_even_lists() -> Column:
     """Whether a cohort call lists as many genotypes as samples."""
     return F.size(pieces("gt_ft", ",")) == F.size(pieces("samples", ","))
@@ -208,6 +218,27 @@ def unite_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return united.withColumn("calls", greatest_calls())
 
 
+def matrix_lines(lines: DataFrame) -> DataFrame:
+    """Stored marker lines with each sample's greatest genotype, and the ``matrices`` that show them.
+
+    Lines of two class sets spell the same marker only if their repeats' names and classes read the
+    same, as a_b with c and a with b_c. The repeat library bounds such spellings, and only their lines
+    are shuffled to be united. Any other line serves both its own set and the matrix of all repeats.
+    """
+    after_site = F.length(F.concat_ws("_", "chrom", "pos", "alt_allele")) + 1
+    spelled, spelling = lines.withColumn("repeat", F.substr("marker", after_site)), ["hit_source", "repeat"]
+    sets = spelled.groupBy(*spelling).agg(F.count_distinct("class_set").alias("n_sets"))
+    ambiguous = lookup_table(sets.where(F.col("n_sets") > 1))
+
+    keys = ["hit_source", *MARKER_HEADER]
+    shared = spelled.join(ambiguous, spelling, "left_semi").withColumn("class_set", own_set_and_all())
+    united = unite_lines(shared, MARKER_LINE).select(*keys, "calls", F.array("class_set").alias("matrices"))
+    single = spelled.join(ambiguous, spelling, "left_anti").select(
+        *keys, greatest_calls().alias("calls"), F.array("class_set", F.lit(ALL_REPEATS)).alias("matrices")
+    )
+    return united.unionByName(single)
+
+
 def greatest_calls() -> Column:
     """Of a line's sorted ``calls``, the last one of each sample."""
     return F.filter("calls", lambda call, place: ~F.get("calls", place + 1).sample_name.eqNullSafe(call.sample_name))

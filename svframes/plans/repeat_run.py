@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from svframes.functions.markers import ALL_REPEATS
 from svframes.operators import repeats
 from svframes.operators.cohort import Cohort
 from svframes.plans.kinship import filtered_kinship, publish_components, publish_kinship
@@ -16,7 +17,6 @@ from svframes.plans.repeats import (
     publish_matched_hits,
     quarantine_uneven_calls,
 )
-from svframes.schemas import MARKER_HEADER
 from svframes.sinks.stages import Stage, Stages, fingerprints
 from svframes.sources.inputs import read_input
 from svframes.workspace import concurrently, materialize, output_folder
@@ -51,16 +51,18 @@ def run_repeats(stages: Stages, contigs: DataFrame, calls: DataFrame, hits: Data
     spark = stages.spark
     contigs_key, calls_key, hits_key = fingerprints(contigs, calls, hits)
     of_contigs, of_calls = [contigs_key, hits_key], [calls_key, hits_key]
+    contig_hits, call_hits = repeats.hits_for_contigs(hits), repeats.hits_for_calls(hits)
 
     def match_contigs(folder: str) -> None:
-        publish_matched_hits(repeats.keyed_contigs(contigs).dropna(), hits, folder)
+        # Stored, or the search for hot keys would shuffle all contigs to their sites a second time.
+        publish_matched_hits(materialize(repeats.keyed_contigs(contigs).dropna()), contig_hits, folder)
 
     def match_calls(folder: str) -> None:
-        publish_matched_hits(repeats.keyed_calls(calls), hits, folder)
+        publish_matched_hits(repeats.keyed_calls(calls), call_hits, folder)
         quarantine_uneven_calls(calls, folder)
 
-    def genotype(name: str, inputs: list[str], searched: DataFrame) -> Stage:
-        return stages.table(name, inputs, lambda _: marker_lines(searched, hits))
+    def genotype(name: str, inputs: list[str], searched: DataFrame, own_hits: DataFrame) -> Stage:
+        return stages.table(name, inputs, lambda _: marker_lines(searched, own_hits))
 
     def export(name: str, source: Stage) -> Stage:
         return stages.run(name, [source.key], partial(publish_genotype_matrices, source.rows()))
@@ -68,8 +70,8 @@ def run_repeats(stages: Stages, contigs: DataFrame, calls: DataFrame, hits: Data
     def genotype_and_relate() -> Stage:
         contig_lines, call_lines = concurrently(
             spark,
-            partial(genotype, "contig_genotypes", of_contigs, repeats.searched_contigs(contigs)),
-            partial(genotype, "refseq_genotypes", of_calls, repeats.searched_calls(calls)),
+            partial(genotype, "contig_genotypes", of_contigs, repeats.searched_contigs(contigs), contig_hits),
+            partial(genotype, "refseq_genotypes", of_calls, repeats.searched_calls(calls), call_hits),
         )
         relate = partial(_relate, contig_lines.rows().unionByName(call_lines.rows()))
         related, *_ = concurrently(
@@ -97,7 +99,7 @@ def _relate(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     united, cohort = concurrently(
         spark,
-        partial(materialize, repeats.unite_lines(lines, ["hit_source", *MARKER_HEADER])),
+        lambda: materialize(repeats.matrix_lines(lines).where(F.array_contains("matrices", ALL_REPEATS))),
         partial(Cohort.of, lines, F.explode("calls.sample_name")),
     )
     matrix = united.withColumns(

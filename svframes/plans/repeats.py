@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from svframes.functions.markers import MATRIX_NAMES, own_set_and_all
+from svframes.functions.markers import MATRIX_NAMES
 from svframes.operators import repeats, similarity
 from svframes.operators.cohort import Cohort
 from svframes.operators.joins import spread_join
@@ -214,9 +214,11 @@ def publish_genotype_matrices(lines: DataFrame, folder: str) -> None:
     """Write one source's stored marker lines as the four matrices, and list the genotypes in conflict."""
 
     def write_four() -> None:
-        cohort, keys = Cohort.of(lines, F.explode("calls.sample_name")), ["class_set", *MARKER_HEADER]
-        ranged = lines.withColumn("class_set", own_set_and_all()).repartitionByRange(*keys)
-        wide = repeats.unite_lines(ranged, keys).withColumn("cells", cohort.spread("calls", F.lit("NA")))
+        cohort = Cohort.of(lines, F.explode("calls.sample_name"))
+        # A range holds one stretch of every matrix, so a line is shuffled once for all that show it.
+        ranged = repeats.matrix_lines(lines).repartitionByRange(*MARKER_HEADER)
+        spread = ranged.withColumn("cells", cohort.spread("calls", F.lit("NA")))
+        wide = spread.withColumn("class_set", F.explode("matrices"))
         columns = titled(MARKER_HEADER) + cohort.columns()
         write_matrices(wide, f"{folder}/matrices", "class_set", MATRIX_NAMES, columns, list(MARKER_HEADER))
 

@@ -101,6 +101,16 @@ def test_published_sites_are_joined_once_and_shuffled_brief(spark, tmp_path, sto
     assert len(of_sites) == 2 and not {"supp_vec", "span_start"} & set.union(*of_sites)
 
 
+def test_repeat_run_shuffles_no_rows_twice_for_one_purpose(spark, tiny, stored_plans):
+    JOBS["repeat_kinship_run"](spark, tiny)
+    assert sum("contig_range" in plan and "sv_contigs.parquet" in plan for plan in stored_plans) == 1
+    of_hits = [plan for plan in stored_plans if "repeat_hits.parquet" in plan and "hashpartitioning(query_key" in plan]
+    assert of_hits and all(re.search(r"(StartsWith|RLIKE)\(query_key", plan) for plan in of_hits)
+    uniting = [plan for plan in stored_plans if "collect_list(calls" in plan]
+    assert uniting and all("LeftSemi" in plan for plan in uniting)
+    assert not any("rangepartitioning(class_set" in plan for plan in stored_plans)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny):
     plan = plan_of(JOBS["approx_distinct_sites"](spark, tiny))
     [filters], [columns] = re.findall("PushedFilters: (.*)", plan), re.findall("ReadSchema: (.*)", plan)

@@ -5,7 +5,7 @@ import pytest
 from svframes.definitions import definition
 from svframes.plans import cohort_run, population, repeat_run
 from tests.comparison import assert_matches_sql, assert_same_rows, lines_of, part_files, read_delimited_parts, rows_of
-from tests.tables import call, deliver, feature
+from tests.tables import call, deliver, feature, hit
 
 SAMPLES = ("A", "B", "no_recall")
 MANIFEST = [dict(sample_name=name, file_name=name + suffix) for name in SAMPLES for suffix in (".bam", ".bam.bai")]
@@ -119,3 +119,39 @@ def test_repeat_run_resumes(spark, tiny, tmp_path, monkeypatch):
 
     assert_same_rows(repeat_run.repeat_kinship_run(spark, tiny, str(tmp_path)), kinship)
     assert not stages_that("completed", tmp_path)
+
+
+def test_repeat_run_with_equal_spellings_odd_keys_nulls_and_copies(spark, tmp_path):
+    # The names and sequences are made up for the test.
+    alleles = dict(ref_allele="A", alt_allele="T", svtype="INS")
+    line = alleles | dict(chrom="I", pos=5, contig="ACGT", group_gt="1/1", samples="A:PASS")
+    contigs = [line | dict(line_no=1), line | dict(line_no=2, group_gt="0/1"), line | dict(line_no=3, contig=None)]
+    site = alleles | dict(chrom="CONTIGS=", pos=-9, variant_id="", svlen=1, caller="", ann="", samples="A,B")
+    calls = [
+        *[site | dict(end_pos=-2, gt_ft="1/1:PASS,0/0:Low")] * 2,
+        site | dict(end_pos=4, gt_ft="0/1:PASS,0/0:PASS"),
+        site | dict(end_pos=None, gt_ft="1/1:PASS,1/1:PASS"),
+    ]
+    hits = [
+        *[hit("CONTIGS=1-3=I_5", 9, None, None)] * 2,
+        hit("CONTIGS=--9--2_INS", 9, "x", "Low_complexity"),
+        hit("CONTIGS=--9-4_INS", 9, "x_Low", "complexity"),
+        hit("", 9, "y", "DNA"),
+        hit(None, 9, "y", "DNA"),
+    ]
+    data_dir = deliver(tmp_path / "data", sv_contigs=contigs, refseq_calls=calls, repeat_hits=hits)
+    kinship = repeat_run.repeat_kinship_run(spark, data_dir, str(tmp_path))
+    assert rows_of(kinship) == [("A", "A", 2, 1), ("A", "B", -2, 1), ("B", "A", -2, 1), ("B", "B", 2, 1)]
+
+    folders = {stage: folder for stage, (_, folder) in last_trace(tmp_path).items()}
+    for stage, n_rows in {"contig_hits": 4, "refseq_hits": 3}.items():
+        assert spark.read.parquet(str(folders[stage] / "matched_hits")).count() == n_rows
+    for stage, name, cells in [
+        ("contig_matrices", "SimpleRepeats", ["1/1"]),
+        ("contig_matrices", "All_Repeats", ["1/1"]),
+        ("refseq_matrices", "Unknown", ["1/1", "NA"]),
+        ("refseq_matrices", "Transposon", ["0/1", "0/0"]),
+        ("refseq_matrices", "All_Repeats", ["1/1", "0/0"]),
+    ]:
+        _, [row] = read_delimited_parts(folders[stage] / "matrices" / f"class_set={name}")
+        assert row[5:] == cells
