@@ -124,6 +124,24 @@ def test_records_of_lone_calls_with_nulls_and_repeated_ids(spark, tmp_path):
     ]
 
 
+def test_effect_counts_with_nulls_and_repeated_ids(spark, tmp_path):
+    calls = [
+        call(1, gt="0/1"),
+        *[call(2, 1010, call_set="recall")] * 2,
+        call(3, 5000, None, svtype=None, gt=None),
+        call(4, 9000, gt=""),
+        call(4, 9000, gt="", alt_allele=""),
+        call(5, 13_000, -500, svtype="INV"),
+        call(6, sample_name="no_recall"),
+    ]
+    genes = [feature(1, "gene", 900, 2000, "g1&&g2"), feature(2, "gene", 4900, 5100, None)]
+    data_dir = deliver(tmp_path / "data", sv_calls=calls, feature_tracks=genes)
+    counts = rows_of(population.sample_effect_stats(spark, data_dir, str(tmp_path)))
+    assert counts == [("A", "", "", 1, 0, 0, 1 / 3), ("A", "intron", "MODIFIER", 2, 1, 2, 2 / 3)]
+    _, written = read_delimited_parts(tmp_path / "effect_counts.csv", ",")
+    assert sorted(written) == [list(map(str, row[1:])) for row in counts]
+
+
 def test_beds_lead_through_files_to_the_same_matrix(spark, tiny, tmp_path):
     beds = population.export_caller_bed(spark, tiny, str(tmp_path))
     for folder in (tmp_path / "all.bed").glob("sample_name=*"):

@@ -101,6 +101,15 @@ def test_published_sites_are_joined_once_and_shuffled_brief(spark, tmp_path, sto
     assert len(of_sites) == 2 and not {"supp_vec", "span_start"} & set.union(*of_sites)
 
 
+def test_effect_counts_shuffle_only_what_they_count(spark, tmp_path, stored_plans):
+    calls, genes = [call(1), call(2, call_set="recall")], [feature(1, "gene", 900, 2000, "g1")]
+    JOBS["sample_effect_stats"](spark, deliver(tmp_path, sv_calls=calls, feature_tracks=genes))
+    shuffles = shuffled_columns(stored_plans)
+    assert not {"lead_call_id", "manta_calls"} & set.union(*shuffles)
+    of_sites = [columns for columns in shuffles if "high_quality" in columns]
+    assert of_sites == [{"sample_name", "chrom", "pos", "end_pos", "high_quality"}]
+
+
 def test_repeat_run_shuffles_no_rows_twice_for_one_purpose(spark, tiny, stored_plans):
     JOBS["repeat_kinship_run"](spark, tiny)
     assert sum("contig_range" in plan and "sv_contigs.parquet" in plan for plan in stored_plans) == 1
